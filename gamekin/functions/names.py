@@ -1,6 +1,5 @@
 """Putting names that come from data into a plan."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,5 +12,5 @@ def quoted(name: str) -> str:
 
 
 def string_array(values: Sequence[str]) -> Column:
-    """A constant array of strings. One JSON text reaches the JVM far faster than hundreds of literals."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+    """A constant array of strings, which may be empty."""
+    return F.lit(list(values)).cast("array<string>")

@@ -1,37 +1,51 @@
 """Reading vote totals out of the review service's JSON answers."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SUMMARY = "query_summary"
 COUNTS = ("num_reviews", "total_positive", "total_negative")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SUMMARY = "struct<" + ", ".join(f"{name}: variant" for name in COUNTS) + ">"
 
 
-def query_summary(body: Column) -> Column:
-    """The body's ``query_summary`` with each count as a variant; null unless the body is one whole JSON object."""
-    body = F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)
-    # Spark's parser stops after the first value and ignores what follows. Inside an array that ends with a
-    # marker, it has to accept every character of the body in order to reach the marker.
-    framed = F.concat(F.lit("["), body, F.lit(',{"end":true}]'))
+def summary_counts(body: Column) -> Column:
+    """A struct of the summary's ``COUNTS``; null unless the body is one whole JSON object with a summary.
 
-    def member(kind: str) -> Column:
-        values = F.from_json(framed, f"array<struct<query_summary: {kind}, end: string>>", _STRICT_JSON)
-        whole = F.filter(F.array(values), lambda v: (F.size(v) == 2) & (F.get(v, 1)["end"] == "true"))
-        return F.get(F.get(whole, 0), 0)["query_summary"]
-
-    # Of repeated members the last counts, but Spark keeps an earlier object if the last is something else.
-    repeated = F.substring_index(body, '"query_summary"', 2) != body
-    return F.when(~repeated | member("string").startswith("{"), member(_SUMMARY))
+    A count is null unless it is written as a 64-bit integer, without quotes, fraction or exponent. A leading byte
+    order mark is ignored, and of repeated members the last counts.
+    """
+    body = F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)
 
+    def integers(summary: Column) -> Column:
+        is_integer = {name: F.schema_of_variant(summary[name]) == "BIGINT" for name in COUNTS}
+        return F.struct(*(F.when(is_integer[name], summary[name].cast("long")).alias(name) for name in COUNTS))
 
-def json_integer(value: Column) -> Column:
-    """A variant as a number if it was written as a 64-bit integer: no quotes, fraction or exponent."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("long"))
+    # If the last of a repeated member has the wrong type, Spark keeps an earlier one. Variants accept any type, but
+    # are slow to inspect, so they are used only for the few bodies that mention a member twice.
+    repeats = (F.substring_index(body, f'"{name}"', 2) != body for name in (SUMMARY, *COUNTS))
+    variants = F.when(_summary(body, "string").startswith("{"), _summary(body, _counts_as("variant")))
+    careful = F.transform(F.array(variants), integers)[0]
+    return F.when(reduce(operator.or_, repeats), careful).otherwise(_summary(body, _counts_as("bigint")))
 
 
 def response_status(reviews: Column, positive: Column, negative: Column) -> Column:
     """``'no_reviews'`` for a withdrawn game, ``'ok'`` if all three counts are there, else ``'malformed'``."""
     complete = reviews.isNotNull() & positive.isNotNull() & negative.isNotNull()
     return F.when(reviews == 0, "no_reviews").when(complete, "ok").otherwise("malformed")
+
+
+def _summary(body: Column, kind: str) -> Column:
+    # Spark's parser stops after the first value and ignores what follows. Inside an array that ends with a marker,
+    # it has to accept every character of the body in order to reach the marker.
+    framed = F.concat(F.lit("["), body, F.lit(',{"end":true}]'))
+    values = F.from_json(framed, f"array<struct<{SUMMARY}: {kind}, end: string>>", _STRICT_JSON)
+    whole = F.filter(F.array(values), lambda found: (F.size(found) == 2) & (F.get(found, 1)["end"] == "true"))
+    return F.get(F.get(whole, 0), 0)[SUMMARY]
+
+
+def _counts_as(kind: str) -> str:
+    return "struct<" + ", ".join(f"{name}: {kind}" for name in COUNTS) + ">"

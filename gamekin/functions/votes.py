@@ -12,23 +12,18 @@ def vote_array(groups: Sequence[Sequence[str]]) -> Column:
     """One count per group of vote columns: the greatest in the group, with null counting as 0."""
 
     def merged(columns: Sequence[str]) -> str:
-        if len(columns) == 1:
-            return quoted(columns[0])
-        return "greatest(" + ", ".join(f"coalesce({quoted(column)}, 0L)" for column in columns) + ")"
+        counts = ", ".join(f"coalesce({quoted(column)}, 0L)" for column in columns)
+        return f"greatest({counts})" if len(columns) > 1 else counts
 
     # One SQL text builds far faster than hundreds of column objects.
-    counts = f"CAST(array({', '.join(map(merged, groups))}) AS array<bigint>)"
-    return F.expr(f"transform({counts}, votes -> coalesce(votes, 0L))")
+    return F.expr(f"array({', '.join(map(merged, groups))})") if groups else F.array().cast("array<bigint>")
 
 
-def leading_positions(votes: Column, count: int) -> Column:
-    """The positions, from 1, of the ``count`` greatest votes, greatest first. Ties go to the earlier position."""
-
-    def add_position(found: Column, wanted: Column) -> Column:
-        previous = F.try_element_at(found, F.lit(-1))
-        skipped = F.when(F.try_element_at(votes, previous) == wanted, previous).otherwise(0)
-        position = skipped + F.array_position(F.slice(votes, skipped + 1, F.size(votes)), wanted)
-        return F.array_append(found, position.cast("int"))
-
-    greatest = F.slice(F.sort_array(votes, asc=False), 1, count)
-    return F.aggregate(greatest, F.array().cast("array<int>"), add_position)
+def leading_places(votes: Column, count: int) -> Column:
+    """The places, from 0, of the ``count`` greatest votes, greatest first. Ties go to the earlier place."""
+    every_place = F.slice(F.sequence(F.lit(0), F.size(votes)), 1, F.size(votes))
+    # Most votes are 0, and unless some are negative only the first few of those can be needed.
+    contenders = F.filter(every_place, lambda place: (votes[place] > 0) | (place < count))
+    contenders = F.when(F.array_min(votes) < 0, every_place).otherwise(contenders)
+    ranked = F.sort_array(F.transform(contenders, lambda place: F.struct(-votes[place], place.alias("place"))))
+    return F.slice(ranked, 1, count)["place"]

@@ -37,7 +37,7 @@ def corpus_of(tables: Tables, out: str | None = None, *, overwrite: bool = False
 
 def built_index(corpus: Corpus, out: str, wanted: Sequence[Setting], k: int, *, overwrite: bool = False) -> SimilarityIndex:
     """The index in an output folder, after building whichever wanted settings it lacks."""
-    index = SimilarityIndex(corpus.dataset.sparkSession, f"{out}/index")
+    index = SimilarityIndex(corpus.spark, f"{out}/index")
     index.build(corpus, wanted, k, overwrite=overwrite)
     return index
 

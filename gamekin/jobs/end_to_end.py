@@ -3,10 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from gamekin.concurrency import concurrently, for_each
 from gamekin.jobs.common import output_folder
 from gamekin.metrics import DOT
+from gamekin.operators.stacking import stacked_by
 from gamekin.plans import ratings, recommend
 from gamekin.plans.catalog import refresh_catalog
 from gamekin.plans.datasets import content_dataset, rating_dataset
@@ -29,8 +30,9 @@ def recommend_from_raw_files(
     """Refresh the catalog, build both datasets and the features, and answer every request by content and by rating.
 
     ``raw_dir`` holds the files that ``gamekin.sources.raw_files`` names. Without it they are first exported from the
-    tables to ``raw``. Each stage is stored in the output folder, and a restart takes up the first unfinished one.
-    ``overwrite`` redoes them all.
+    tables to ``raw``. Stores ``refreshed_catalog`` and, under ``content`` and ``rating``, each method's ``dataset``,
+    ``matches``, ``unmatched_titles`` and ``recommendations``. A restart takes up the unfinished stages only, unless
+    ``overwrite`` is set.
     """
     out = output_folder(spark, out_dir)
     if not raw_dir:
@@ -44,26 +46,29 @@ def recommend_from_raw_files(
         activity = ratings.fetch_activity(ratings.classify(files.responses))
         return refresh_catalog(files.games, activity, files.tag_votes, files.tag_fixes, files.edition_phrases)
 
-    def matched(dataset: DataFrame) -> DataFrame:
-        return recommend.match_titles(files.requests.select("query_no", "title"), recommend.title_candidates(dataset))
-
     catalog = stored("refreshed_catalog", refreshed)
-    content = stored("content_dataset", lambda: content_dataset(catalog, files.descriptions, files.stop_words))
-    rated = stored("rating_dataset", lambda: rating_dataset(catalog))
-    content_matches = stored("content_matches", lambda: matched(content))
-    rating_matches = stored("rating_matches", lambda: matched(rated))
-    stored("unmatched_by_method", lambda: _by_method(*map(recommend.unmatched, (content_matches, rating_matches))))
+    requests = files.requests.select("query_no", "title")
+    names = catalog.selectExpr("appid", "nullif(name, '') AS name")
 
-    def answered() -> DataFrame:
-        corpus = Corpus(content, f"{out}/refreshed_features", overwrite=overwrite)
-        similar = content_neighbors(corpus, DOT, True, k, of=recommend.asked_games(content_matches))
-        alike_rated = rating_neighbors(rated, k, of=recommend.asked_games(rating_matches))
-        names = catalog.selectExpr("appid", "nullif(name, '') AS name")
-        answers = _by_method(recommend.answer(content_matches, similar, names), recommend.answer(rating_matches, alike_rated, names))
-        return answers.drop("title", "matched_name")
+    def matched(method: str, dataset: DataFrame) -> DataFrame:
+        matches = stored(
+            f"{method}/matches", lambda: recommend.match_titles(requests, recommend.title_candidates(dataset))
+        )
+        stored(f"{method}/unmatched_titles", lambda: recommend.unmatched(matches))
+        return matches
 
-    return stored("recommendations", answered, f"top{k}")
+    def by_content() -> DataFrame:
+        dataset = stored("content/dataset", lambda: content_dataset(catalog, files.descriptions, files.stop_words))
+        corpus = Corpus(dataset, f"{out}/content/features", overwrite=overwrite)
+        matches, _ = concurrently(spark, lambda: matched("content", dataset), corpus.features)
+        lists = content_neighbors(corpus, DOT, True, k, of=recommend.asked_games(matches))
+        return recommend.answer(matches, lists, names)
 
+    def by_rating() -> DataFrame:
+        dataset = stored("rating/dataset", lambda: rating_dataset(catalog))
+        matches = matched("rating", dataset)
+        return recommend.answer(matches, rating_neighbors(dataset, k, of=recommend.asked_games(matches)), names)
 
-def _by_method(content: DataFrame, rating: DataFrame) -> DataFrame:
-    return content.select(F.lit("content").alias("method"), "*").union(rating.select(F.lit("rating"), "*"))
+    methods = {"content": by_content, "rating": by_rating}
+    answers = for_each(spark, methods, lambda name: stored(f"{name}/recommendations", methods[name], f"top{k}"))
+    return stacked_by("method", answers).drop("title", "matched_name")

@@ -5,16 +5,17 @@ ties go to the lower id.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from gamekin.concurrency import for_each
 from gamekin.jobs.common import built_index, corpus_of, output_folder
 from gamekin.metrics import COSINE, DOT, EUCLIDEAN, JACCARD, Metric, metric_named
 from gamekin.operators import dense
 from gamekin.operators.neighbors import POSITIVE, approximately_nearest
 from gamekin.operators.pairs import approximately_similar_pairs, similar_pairs
+from gamekin.operators.stacking import stacked_by
 from gamekin.plans import listings, similarity
 from gamekin.plans.datasets import content_dataset, rating_dataset
 from gamekin.plans.features import BLOCKS, Corpus
@@ -103,8 +104,8 @@ def knn_join(spark: SparkSession, tables_dir: str, *, metrics: Sequence[str] = d
     """List the nearest neighbours of every embedding under Euclidean and cosine distance."""
     names = [metric_named(name, dense.METRICS).name for name in metrics]
     vectors = _embeddings(Tables(spark, tables_dir))
-    lists = (dense.knn_join(vectors, vectors, name, k).select(F.lit(name), "*") for name in names)
-    return reduce(DataFrame.union, lists).toDF("metric", "vec_id", "rank", "neighbor_id", "distance")
+    lists = for_each(spark, names, lambda name: dense.knn_join(vectors, vectors, name, k))
+    return stacked_by("metric", lists).toDF("metric", "vec_id", "rank", "neighbor_id", "distance")
 
 
 def approx_knn_join(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS, recall: float = 0.9) -> DataFrame:

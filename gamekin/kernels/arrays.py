@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A tile's scores are computed a strip of rows at a time, so that a strip stays in the processor's cache.
-STRIP_CELLS = 1 << 18
+STRIP_CELLS = 1 << 19
 
 
 def strips(rows: int, columns: int) -> Iterator[slice]:

@@ -20,7 +20,7 @@ from gamekin.kernels.components import merge_roots
 from gamekin.metrics import Metric
 
 # A feature shared by more than this part of a tile's pairs is cheaper in a matrix product than in a posting list.
-DENSE_SHARE = 0.006
+DENSE_SHARE = 0.012
 
 
 class Entries(NamedTuple):
@@ -40,6 +40,10 @@ class Entries(NamedTuple):
     def squared_norms(self) -> np.ndarray:
         return np.bincount(self.rows, self.weights**2, minlength=self.height).astype(float)
 
+    def is_exact_in_float32(self) -> bool:
+        """Small counts multiply and add without error in single precision, which is twice as fast."""
+        return np.array_equal(self.weights, np.rint(self.weights)) and self.squared_norms().max() < 1 << 24
+
 
 def nearest_in_tile(queries: pa.Table, items: pa.Table, metric: Metric, k: int) -> pa.Table:
     """Each query's ``k`` closest items of the tile. Vectors that share one of their ``labels`` are kept apart."""
@@ -111,9 +115,11 @@ def _products(left: Entries, right: Entries) -> Iterator[tuple[slice, np.ndarray
     left_counts, right_counts = (np.bincount(c, minlength=len(coded.dictionary)) for c in (left_codes, right_codes))
     common = left_counts * right_counts > max(DENSE_SHARE * left.height * right.height, 1)
     slots = np.cumsum(common) - 1
+    kind = np.float32 if left.is_exact_in_float32() and right.is_exact_in_float32() else np.float64
+    left_weights = left.weights.astype(kind)
 
     def common_matrix(side: Entries, codes: np.ndarray) -> np.ndarray:
-        matrix, chosen = np.zeros((side.height, common.sum())), common[codes]
+        matrix, chosen = np.zeros((side.height, common.sum()), kind), common[codes]
         matrix[side.rows[chosen], slots[codes[chosen]]] = side.weights[chosen]
         return matrix
 
@@ -121,7 +127,7 @@ def _products(left: Entries, right: Entries) -> Iterator[tuple[slice, np.ndarray
     listed = ~common & (left_counts > 0) & (right_counts > 0)
     postings = np.flatnonzero(listed[right_codes])
     postings = postings[np.argsort(right_codes[postings])]
-    posting_rows, posting_weights = right.rows[postings], right.weights[postings]
+    posting_rows, posting_weights = right.rows[postings], right.weights[postings].astype(kind)
     list_starts = np.cumsum(right_counts * listed) - right_counts
     probes = np.flatnonzero(listed[left_codes])
     probe_rows = left.rows[probes]
@@ -132,5 +138,5 @@ def _products(left: Entries, right: Entries) -> Iterator[tuple[slice, np.ndarray
         lengths = right_counts[left_codes[here]]
         hits = ranges(list_starts[left_codes[here]], lengths)
         cells = np.repeat((left.rows[here] - strip.start) * right.height, lengths) + posting_rows[hits]
-        np.add.at(products.reshape(-1), cells, np.repeat(left.weights[here], lengths) * posting_weights[hits])
-        yield strip, products
+        np.add.at(products.reshape(-1), cells, np.repeat(left_weights[here], lengths) * posting_weights[hits])
+        yield strip, products.astype(float, copy=False)

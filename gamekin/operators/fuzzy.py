@@ -137,7 +137,7 @@ class _Routes:
 
     def postings(self, texts: DataFrame) -> DataFrame:
         """A text is found under each of its segments, and by length if a text too long for segments could match."""
-        texts = texts.withColumn("length", F.length("id"))
+        texts = texts.select("id", F.length("id").alias("length"))
         length = F.col("length")
         by_length = texts.where(self._longest(length) > self.segmented_length).withColumn("key", F.lit(0).cast("long"))
         by_segment = self._segments(texts.where(self._shortest(length) <= self.segmented_length))

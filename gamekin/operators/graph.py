@@ -28,9 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         # Large star: a node hands its higher neighbours to the lowest node that it knows.
         upward = balanced_join(links.toDF("node", "other"), around, "node")
-        handed = stage(upward.select(F.least("node", "lowest").alias("a"), F.col("other").alias("b")).distinct())
+        handed = checkpoint(upward.select(F.least("node", "lowest").alias("a"), F.col("other").alias("b")).distinct())
         # Small star: a node hands itself and its lower neighbours to the lowest of them.
-        downward = balanced_join(handed, handed.frame.groupBy("b").agg(F.min("a").alias("lowest")), "b")
+        downward = balanced_join(handed, handed.groupBy("b").agg(F.min("a").alias("lowest")), "b")
         links = downward.selectExpr("lowest AS a", "if(a = lowest, b, a) AS b")
 
 

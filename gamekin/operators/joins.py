@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamekin.concurrency import concurrently
 from gamekin.functions.names import quoted
 from gamekin.limits import Limits
 from gamekin.sources.workspace import Staged, checkpoint, stage
@@ -11,20 +12,20 @@ from gamekin.sources.workspace import Staged, checkpoint, stage
 MAX_SALTED_KEYS = 100_000
 
 
-def balanced_join(rows: DataFrame | Staged, table: DataFrame | Staged, key: str, how: str = "inner") -> DataFrame:
+def balanced_join(rows: DataFrame, table: DataFrame | Staged, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join in which no task has to handle a heavy key alone.
 
     ``table`` is measured and, if small enough, broadcast. Otherwise both sides are counted per key, and each key
     that would overload a task is spread over a grid of salts in which every row still meets every partner once.
+    Counting reads the key of ``rows`` in a pass of its own, so checkpoint rows that are costly to compute.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     table = table if isinstance(table, Staged) else stage(table)
     limits = Limits.of(table.frame.sparkSession)
     if table.bytes <= limits.broadcast_bytes:
-        return (rows.frame if isinstance(rows, Staged) else rows).join(F.broadcast(table.frame), key, how)
+        return rows.join(F.broadcast(table.frame), key, how)
 
-    rows = rows.frame if isinstance(rows, Staged) else checkpoint(rows)
     # A left join must see all partners of a row in one place to know that there are none.
     plan = F.broadcast(checkpoint(_salt_plan(rows, table.frame, key, limits, split_table=how == "inner")))
     salted_rows = _salted(rows, plan, key, own="_row_salt", other="_table_salt")
@@ -40,8 +41,9 @@ def expand_pairs(pairs: DataFrame, left: DataFrame, left_key: str, right: DataFr
     """
     spark = pairs.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    half = balanced_join(pairs, left, left_key)
-    return balanced_join(half.repartition(partitions, _row_hash(half)), right, right_key)
+    found, ours, theirs = concurrently(spark, lambda: checkpoint(pairs), lambda: stage(left), lambda: stage(right))
+    half = balanced_join(found, ours, left_key)
+    return balanced_join(half.repartition(partitions, _row_hash(half)), theirs, right_key)
 
 
 def _salt_plan(rows: DataFrame, table: DataFrame, key: str, limits: Limits, split_table: bool) -> DataFrame:

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k(frame: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """Each group's first ``k`` rows, numbered from 1 in a new column ``rank``.
+def top_k(
+    frame: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], k: int, into: str = "rank"
+) -> DataFrame:
+    """Each group's first ``k`` rows, numbered from 1 in a new column.
 
     Spark applies the limit in every task before the shuffle, so a huge group sends only ``k`` rows per task.
     """
-    ranked = frame.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
+    ranked = frame.withColumn(into, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return ranked.where(F.col(into) <= k).withColumn(into, F.col(into).cast("long"))
 
 
 def latest(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

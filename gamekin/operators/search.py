@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamekin.concurrency import concurrently
 from gamekin.operators.joins import balanced_join
 from gamekin.operators.ranking import top_k
 from gamekin.sources.workspace import Staged, stage
@@ -35,8 +36,9 @@ def ranked_neighbors(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     depth = k if itself == "keep" else k + 1
-    candidates = stage(first_copies(items, depth))
-    distinct = stage(candidates.frame.where("rank = 1") if queries is items else first_copies(queries, 1))
+    candidates, distinct = concurrently(
+        items.sparkSession, lambda: stage(first_copies(items, depth)), lambda: stage(first_copies(queries, 1))
+    )
     found = search(_bare(distinct), _bare(candidates), depth)
 
     entry = F.struct("rank", "neighbor_id", "score")

@@ -8,6 +8,7 @@ any skew. Both sides identify their rows by a column ``id``.
 
 import math
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gamekin.concurrency import concurrently
 from gamekin.limits import Limits
 from gamekin.operators.joins import balanced_join
 from gamekin.sources.workspace import Staged, checkpoint, stage
@@ -70,8 +72,8 @@ def compare_by_key(
         others_only: A row need not meet itself, so keys that no other row uses are skipped.
     """
     limits = Limits.of(probes.sparkSession)
-    probes, postings = stage(probes), stage(postings)
-    shelves = checkpoint(_shelves(probes.frame, postings.frame, limits, others_only))
+    probes, postings = concurrently(probes.sparkSession, partial(checkpoint, probes), partial(checkpoint, postings))
+    shelves = checkpoint(_shelves(probes, postings, limits, others_only))
 
     ours, theirs = F.col("left_rows"), F.col("right_rows")
     packed = ours + theirs <= limits.pack_rows
@@ -104,9 +106,10 @@ def at_one_level(keys: DataFrame) -> DataFrame:
 def _shelves(probes: DataFrame, postings: DataFrame, limits: Limits, others_only: bool) -> DataFrame:
     """Merge each key's neighbouring levels into shelves, and count the rows on both sides of every probed shelf."""
     levels = postings.groupBy("key", "level").agg(F.count("*").alias("rows"), F.min(F.xxhash64("id")).alias("holder"))
-    before = F.sum("rows").over(Window.partitionBy("key").orderBy("level")) - F.col("rows")
+    # Shelves grow fourfold, so a probe that reaches only the first few rows of a key is spared all the others.
+    so_far = F.sum("rows").over(Window.partitionBy("key").orderBy("level"))
     shelves = (
-        levels.withColumn("shelf", F.floor(before / limits.pack_rows))
+        levels.withColumn("shelf", F.floor(F.log(4.0, 1 + 24 * so_far / limits.pack_rows)))
         .groupBy("key", "shelf")
         .agg(
             F.min("level").alias("first"),

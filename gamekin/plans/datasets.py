@@ -36,9 +36,13 @@ def clean_descriptions(descriptions: DataFrame, stop_words: Sequence[str]) -> Da
     return counted.select("appid", text.alias("clean_text"), "non_ascii_tokens")
 
 
-def usable_descriptions(descriptions: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """``(appid, clean_text)`` for the descriptions that ``clean_descriptions`` does not reject. Works on a stream too."""
+def usable_descriptions(
+    descriptions: DataFrame, stop_words: Sequence[str], without: DataFrame | None = None
+) -> DataFrame:
+    """``(appid, clean_text)`` for the descriptions that pass as English, leaving out the games of ``without``."""
     usable = unique_descriptions(descriptions.where(_is_usable("about_the_game", stop_words)))
+    if without is not None:
+        usable = usable.join(without, "appid", "left_anti")
     return usable.select("appid", F.array_join(description_words("about_the_game", stop_words), " ").alias("clean_text"))
 
 

@@ -1,13 +1,14 @@
 """Games as vectors: counts of the terms in their metadata, beside TF-IDF weights of the terms in their description."""
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gamekin.concurrency import concurrently, for_each, once
 from gamekin.functions.text import run_lengths, terms
 from gamekin.operators.joins import balanced_join
+from gamekin.operators.stacking import stacked_by
 from gamekin.operators.vectors import pack_vectors
 from gamekin.sources import store
 from gamekin.sources.workspace import Staged, checkpoint, stage
@@ -21,6 +22,11 @@ def blocks_for(with_description: bool) -> tuple[str, ...]:
     return BLOCKS if with_description else (META,)
 
 
+def feature_name(block: Column) -> Column:
+    """What identifies the column ``term`` as a ``feature`` of a vector."""
+    return F.struct(block, "term").alias("feature")
+
+
 def term_bags(games: DataFrame, text: str) -> DataFrame:
     """``(appid, bag)``: the distinct terms of a cleaned text, each with its count."""
     ordered = games.select("appid", F.sort_array(terms(text)).alias("terms"))
@@ -43,13 +49,13 @@ def rarity(games: int) -> Column:
     return F.ln((1 + games) / (1 + F.col("game_count"))) + 1
 
 
-def tfidf(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``(appid, term, weight)``: counts times the vocabulary's ``idf``, at unit length. Unknown terms are dropped."""
+def tfidf(counts: DataFrame, rarities: Staged) -> DataFrame:
+    """``(appid, term, weight)``: counts times their term's ``idf``, at unit length. Unknown terms are dropped."""
     raw = F.col("term_count") * F.col("idf")
     # Summing in a fixed order gives equal texts equal weights to the last bit, so that searches see them as copies.
     game = Window.partitionBy("appid").orderBy("term").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     weight = raw / F.sqrt(F.sum(raw * raw).over(game))
-    return balanced_join(counts, vocabulary.select("term", "idf"), "term").select("appid", "term", weight.alias("weight"))
+    return balanced_join(counts, rarities, "term").select("appid", "term", weight.alias("weight"))
 
 
 def stored_features(spark: SparkSession, folder: str, blocks: Sequence[str] = BLOCKS) -> DataFrame:
@@ -65,13 +71,13 @@ class Corpus:
     """
 
     def __init__(self, dataset: DataFrame, folder: str | None = None, *, overwrite: bool = False):
+        self.spark = dataset.sparkSession
         self.dataset = dataset
         self.folder = folder
         self.overwrite = overwrite
-        self._blocks: dict[str, DataFrame] = {}
-        self._vectors: dict[tuple[str, ...], DataFrame] = {}
 
-    @cached_property
+    @property
+    @once
     def games(self) -> DataFrame:
         """``(appid, name, recommendation_info)``. Jobs that use only these never clean a description."""
         return checkpoint(self.dataset.select("appid", "name", "recommendation_info"))
@@ -86,50 +92,57 @@ class Corpus:
         """The games as the column ``id`` that the operators expect."""
         return self.games.select(F.col("appid").alias("id"))
 
-    @cached_property
+    @property
+    @once
     def description_bags(self) -> Staged:
         """The ``term_bags`` of all descriptions, empty ones included."""
         return stage(term_bags(self.dataset, "about_the_game"))
 
     def counts(self, block: str) -> DataFrame:
         """``(appid, term, term_count)`` for one block."""
-        return term_counts(term_bags(self.games, "recommendation_info") if block == META else self.description_bags.frame)
+        bags = term_bags(self.games, "recommendation_info") if block == META else self.description_bags.frame
+        return term_counts(bags)
 
     def vocabulary(self, block: str) -> DataFrame:
         """``(term, game_count, occurrences, idf)`` for one block. Metadata is not weighted and has no ``idf``."""
         idf = F.lit(None).cast("double") if block == META else rarity(self.description_bags.rows)
         return term_frequencies(self.counts(block)).withColumn("idf", idf)
 
+    @property
+    @once
+    def rarities(self) -> Staged:
+        """``(term, idf)`` for the descriptions."""
+        return stage(self.vocabulary(TEXT).select("term", "idf"))
+
+    @once
     def weights(self, block: str) -> DataFrame:
         """``(appid, term, weight)`` for one block."""
 
         def compute() -> DataFrame:
             if block == TEXT:
-                return tfidf(self.counts(TEXT), self.vocabulary(TEXT))
+                return tfidf(self.counts(TEXT), self.rarities)
             return self.counts(META).select("appid", "term", F.col("term_count").cast("double").alias("weight"))
 
-        if block not in self._blocks:
-            spark, path = self.dataset.sparkSession, f"{self.folder}/{block}"
-            self._blocks[block] = store.materialize(spark, path, compute, overwrite=self.overwrite) if self.folder else compute()
-        return self._blocks[block]
+        if not self.folder:
+            return compute()
+        return store.materialize(self.spark, f"{self.folder}/{block}", compute, overwrite=self.overwrite)
 
     def features(self, blocks: Sequence[str] = BLOCKS) -> DataFrame:
         """``(appid, block, term, weight)``. The blocks are not rescaled, and a word in both is two features."""
-        return _side_by_side({block: self.weights(block) for block in blocks})
+        return _side_by_side(for_each(self.spark, blocks, self.weights))
 
+    @once
     def vectors(self, blocks: tuple[str, ...]) -> DataFrame:
         """A vector table with a row for every game. Searches route by the first block."""
-        if blocks not in self._vectors:
-            entries = self.features(blocks).select(
-                F.col("appid").alias("id"),
-                F.struct("block", "term").alias("feature"),
-                "weight",
-                (F.col("block") != blocks[0]).alias("trailing"),
-            )
-            self._vectors[blocks] = pack_vectors(entries, self.ids)
-        return self._vectors[blocks]
+        features, ids = concurrently(self.spark, lambda: self.features(blocks), lambda: self.ids)
+        entries = features.select(
+            F.col("appid").alias("id"),
+            feature_name(F.col("block")),
+            "weight",
+            (F.col("block") != blocks[0]).alias("trailing"),
+        )
+        return pack_vectors(entries, ids)
 
 
 def _side_by_side(blocks: dict[str, DataFrame]) -> DataFrame:
-    labelled = (rows.select("appid", F.lit(block).alias("block"), "term", "weight") for block, rows in blocks.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return stacked_by("block", blocks).select("appid", "block", "term", "weight")

@@ -1,17 +1,18 @@
 """Every game's closest games, stored so that answering a title is a lookup."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gamekin.concurrency import for_each
 from gamekin.metrics import Metric, metric_named
 from gamekin.operators.joins import balanced_join
 from gamekin.operators.neighbors import nearest
 from gamekin.operators.search import closest, digest
+from gamekin.operators.stacking import stacked
 from gamekin.plans.features import Corpus, blocks_for
 from gamekin.plans.similarity import NEIGHBORS, as_lists
 from gamekin.sources import store
@@ -49,10 +50,12 @@ class SimilarityIndex:
 
     def build(self, corpus: Corpus, wanted: Sequence[Setting], k: int = NEIGHBORS, *, overwrite: bool = False) -> None:
         """Store each wanted setting, unless it is there already with lists of at least ``k`` games."""
-        for setting in wanted:
-            if overwrite or self.depth(setting) < k:
-                vectors = corpus.vectors(blocks_for(setting.with_description))
-                self._write(setting, nearest(vectors, vectors, setting.metric, k), vectors, k)
+
+        def build_one(setting: Setting) -> None:
+            vectors = corpus.vectors(blocks_for(setting.with_description))
+            self._write(setting, nearest(vectors, vectors, setting.metric, k), vectors, k)
+
+        for_each(self.spark, (setting for setting in wanted if overwrite or self.depth(setting) < k), build_one)
 
     def depth(self, setting: Setting) -> int:
         """The list length that a setting was built for, or 0."""
@@ -67,11 +70,14 @@ class SimilarityIndex:
 
     def read(self, wanted: Sequence[Setting], k: int = NEIGHBORS) -> DataFrame:
         """The ``lists`` of several settings, led by ``metric`` and ``with_description``."""
-        labelled = (
-            self.lists(s, k).select(F.lit(s.metric.name).alias("metric"), F.lit(s.with_description).alias("with_description"), "*")
-            for s in wanted
+        return stacked(
+            self.lists(setting, k).select(
+                F.lit(setting.metric.name).alias("metric"),
+                F.lit(setting.with_description).alias("with_description"),
+                "*",
+            )
+            for setting in wanted
         )
-        return reduce(DataFrame.unionByName, labelled)
 
     def update(self, corpus: Corpus, setting: Setting) -> None:
         """Make a stored setting equal to one built afresh on ``corpus``, searching only where that can matter.

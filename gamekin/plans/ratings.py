@@ -4,15 +4,15 @@ An answer carries all votes so far, so the latest usable one is the truth: the o
 then the greatest ``response_id``. Arrival order and repeated deliveries never matter.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamekin.functions.ratings import positive_share
-from gamekin.functions.responses import COUNTS, json_integer, query_summary, response_status
+from gamekin.functions.responses import COUNTS, response_status, summary_counts
 from gamekin.operators.joins import balanced_join
 from gamekin.operators.ordering import carry, in_slices
 from gamekin.operators.ranking import latest
-from gamekin.sources.workspace import checkpoint, small_table, stage
+from gamekin.sources.workspace import checkpoint, small_table
 
 STATUSES = ("ok", "no_reviews", "malformed", "not_fetched")
 _TOTALS = {"positive_ratings": "total_positive", "negative_ratings": "total_negative"}
@@ -20,12 +20,8 @@ _TOTALS = {"positive_ratings": "total_positive", "negative_ratings": "total_nega
 
 def classify(responses: DataFrame) -> DataFrame:
     """Each delivery's ``status`` and, if that is ``'ok'``, its three counts. No body can make this fail."""
-
-    def integers(summary: Column) -> Column:
-        return F.struct(*(json_integer(summary[name]).alias(name) for name in COUNTS))
-
     # Filters do not pass through a generator, so each body is parsed once whatever is asked of the result.
-    counts = F.inline(F.transform(F.array(query_summary(F.col("body"))), integers))
+    counts = F.inline(F.array(summary_counts(F.col("body"))))
     parsed = responses.select("response_id", "appid", "fetched_at", counts)
     status = response_status(*map(F.col, COUNTS))
     usable = (F.when(status == "ok", F.col(name)).alias(name) for name in COUNTS)
@@ -107,8 +103,8 @@ def ratings_as_of(requests: DataFrame, games: DataFrame, classified: DataFrame)
 
     Requests and readings are merged into one timeline per game, so no request is paired with all of its readings.
     """
-    requests = stage(requests.select("query_no", "requested_at", "appid"))
-    asked = checkpoint(games.select("appid", *_TOTALS).join(requests.frame.select("appid").distinct(), "appid"))
+    requests = requests.select("query_no", "requested_at", "appid")
+    asked = checkpoint(games.select("appid", *_TOTALS).join(requests.select("appid").distinct(), "appid"))
     readings = _readings(classified, asked).select(
         "appid", F.col("fetched_at").alias("time"), F.struct("fetched_at", *_TOTALS).alias("reading")
     )
@@ -130,5 +126,5 @@ def _readings(classified: DataFrame, games: DataFrame) -> DataFrame:
     """The usable counts of the given games, one row per game and instant."""
     totals = (F.col(total).alias(name) for name, total in _TOTALS.items())
     usable = classified.where(F.col("status") == "ok").select("appid", "fetched_at", "response_id", *totals)
-    known = balanced_join(usable, games.select("appid"), "appid")
+    known = balanced_join(checkpoint(usable), games.select("appid"), "appid")
     return latest(known, ["appid", "fetched_at"], ["response_id"]).drop("response_id")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamekin.concurrency import for_each
 from gamekin.functions.ratings import as_percent
 from gamekin.functions.text import list_pieces, terms, without_stop_words
 from gamekin.limits import Limits
@@ -18,8 +19,9 @@ from gamekin.operators.joins import balanced_join
 from gamekin.operators.neighbors import POSITIVE, nearest
 from gamekin.operators.ranking import top_k
 from gamekin.operators.search import Itself, closest
+from gamekin.operators.stacking import stacked_by
 from gamekin.operators.vectors import pack_vectors
-from gamekin.plans.features import BLOCKS, META, Corpus
+from gamekin.plans.features import BLOCKS, META, Corpus, feature_name
 from gamekin.plans.similarity import as_lists, only, rating_neighbors
 from gamekin.sources.workspace import Staged, checkpoint, stage
 
@@ -121,27 +123,34 @@ def keyword_search(requests: DataFrame, corpus: Corpus, stop_words: Sequence[str
 def explain(lists: DataFrame, features: DataFrame, count: int) -> DataFrame:
     """For each game and neighbour of ``lists``, the shared features that add most to their dot product."""
     pairs = checkpoint(lists.selectExpr("appid AS query_id", "neighbor_id AS item_id"))
-    ours = pairs.join(features.withColumnRenamed("appid", "query_id"), "query_id")
-    theirs = features.withColumnRenamed("appid", "item_id").join(pairs.select("item_id").distinct(), "item_id")
-    held = F.struct("item_id", "block", "term").alias("held")
-    shared = balanced_join(ours.select("query_id", held, "weight"), theirs.select(held, F.col("weight").alias("theirs")), "held")
-    scored = shared.select("query_id", "held.*", F.round(F.col("weight") * F.col("theirs"), 6).alias("contribution"))
-    ranked = top_k(scored, ["query_id", "item_id"], [F.desc("contribution"), "block", "term"], count)
-    return ranked.selectExpr("query_id", "item_id", "rank AS term_rank", "block", "term", "contribution")
+    involved = pairs.select(F.explode(F.array("query_id", "item_id")).alias("appid")).distinct()
+    weights = F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "block", "term"), "weight")))
+    by_game = stage(features.join(involved, "appid").groupBy("appid").agg(weights))
+    ours = pairs.join(by_game.frame.toDF("query_id", "ours"), "query_id")
+    both = balanced_join(ours, by_game._replace(frame=by_game.frame.toDF("item_id", "theirs")), "item_id")
+
+    def part(name: Column) -> Column:
+        return F.struct((-F.round(F.col("ours")[name] * F.col("theirs")[name], 6)).alias("loss"), name.alias("name"))
+
+    parts = F.transform(F.array_intersect(F.map_keys("ours"), F.map_keys("theirs")), part)
+    return both.select("query_id", "item_id", F.posexplode(F.slice(F.sort_array(parts), 1, count))).selectExpr(
+        "query_id",
+        "item_id",
+        "bigint(pos + 1) AS term_rank",
+        "split_part(col.name, ' ', 1) AS block",
+        "split_part(col.name, ' ', 2) AS term",
+        "abs(col.loss) AS contribution",
+    )
 
 
 def unmatched_by_dataset(requests: DataFrame, games: DataFrame, datasets: dict[str, DataFrame]) -> DataFrame:
     """The requests that match no game of each named dataset, and whether they match any game of the catalog."""
-    requests = requests.select("query_no", "title")
-    missed, *others = (
-        best_match(requests, "title", title_candidates(dataset))
-        .where("match IS NULL")
-        .select(F.lit(name).alias("dataset"), "query_no", "title")
-        for name, dataset in datasets.items()
-    )
-    for more in others:
-        missed = missed.unionByName(more)
-    retried = best_match(checkpoint(missed), "title", title_candidates(games))
+
+    def missed_by(name: str) -> DataFrame:
+        return unmatched(match_titles(requests.select("query_no", "title"), title_candidates(datasets[name])))
+
+    missed = stacked_by("dataset", for_each(games.sparkSession, datasets, missed_by))
+    retried = best_match(missed, "title", title_candidates(games))
     return retried.selectExpr("dataset", "query_no", "title", "match IS NOT NULL AS in_catalog")
 
 
@@ -152,7 +161,7 @@ def _labels(values: Column) -> Column:
 def _search_for_lists(profiles: DataFrame, chosen: DataFrame, corpus: Corpus, k: int) -> DataFrame:
     """A list and each of its games carry that game's id as a label, which keeps the two apart."""
     own_games = chosen.groupBy("id").agg(_labels(F.collect_list("appid")))
-    queries = pack_vectors(profiles.withColumn("feature", F.struct(F.lit(META), "term"))).join(own_games, "id")
+    queries = pack_vectors(profiles.select("*", feature_name(F.lit(META)))).join(own_games, "id")
     marked = chosen.select(F.col("appid").alias("id")).distinct().select("id", _labels(F.array("id")))
     items = corpus.vectors((META,)).join(marked, "id", "left").withColumn("labels", F.coalesce("labels", F.array()))
     return nearest(checkpoint(queries), items, DOT, k, itself="keep")

@@ -5,17 +5,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamekin.concurrency import for_each
 from gamekin.metrics import COSINE, EUCLIDEAN, JACCARD, Metric, metric_named
 from gamekin.operators.joins import balanced_join
 from gamekin.operators.neighbors import POSITIVE, nearest
 from gamekin.operators.pairs import similarity_groups
 from gamekin.operators.scalar import nearest_values
 from gamekin.operators.search import Itself
+from gamekin.operators.stacking import stacked_by
 from gamekin.operators.vectors import pack_vectors
 from gamekin.plans import tags
-from gamekin.plans.datasets import clean_descriptions
-from gamekin.plans.features import META, TEXT, Corpus, blocks_for, term_bags, term_counts, tfidf
-from gamekin.sources.workspace import checkpoint, stage
+from gamekin.plans.datasets import usable_descriptions
+from gamekin.plans.features import META, TEXT, Corpus, blocks_for, feature_name, term_bags, term_counts, tfidf
+from gamekin.sources.workspace import checkpoint
 
 NEIGHBORS = 20
 RATING_METRICS = ("euclidean", "cosine", "jaccard")
@@ -47,14 +49,13 @@ def description_neighbors(corpus: Corpus, k: int) -> DataFrame:
 
 def unlisted_weights(corpus: Corpus, games: DataFrame, descriptions: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """``(appid, term, weight)`` for the descriptions of games not in the catalog, weighted by the catalog's vocabulary."""
-    unlisted = descriptions.select("steam_appid").distinct().join(games.selectExpr("appid AS steam_appid"), "steam_appid", "left_anti")
-    cleaned = clean_descriptions(balanced_join(descriptions.select("steam_appid", "about_the_game"), unlisted, "steam_appid"), stop_words)
-    return tfidf(term_counts(term_bags(cleaned, "clean_text")), corpus.vocabulary(TEXT))
+    unlisted = usable_descriptions(descriptions, stop_words, without=games)
+    return tfidf(term_counts(term_bags(checkpoint(unlisted), "clean_text")), corpus.rarities)
 
 
 def newcomer_neighbors(corpus: Corpus, weights: DataFrame, k: int) -> DataFrame:
     """For games known only by their ``unlisted_weights``, the catalog's games with the highest positive cosine."""
-    entries = weights.select(F.col("appid").alias("id"), F.struct(F.lit(TEXT), "term").alias("feature"), "weight")
+    entries = weights.select(F.col("appid").alias("id"), feature_name(F.lit(TEXT)), "weight")
     return as_lists(nearest(pack_vectors(entries), corpus.vectors((TEXT,)), COSINE, k, floor=POSITIVE, itself="keep"))
 
 
@@ -82,14 +83,12 @@ def rating_neighbors(
 
 def pairs_in_both_settings(corpus: Corpus, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The pairs that an operator finds without and with descriptions, as ``appid_a`` and ``appid_b``."""
-    plain, described = (
-        find(corpus.vectors(blocks_for(flag))).select(F.lit(flag).alias("with_description"), "*") for flag in (False, True)
-    )
-    return plain.unionByName(described).withColumnsRenamed({"id_a": "appid_a", "id_b": "appid_b"})
+    pairs = for_each(corpus.spark, (False, True), lambda flag: find(corpus.vectors(blocks_for(flag))))
+    return stacked_by("with_description", pairs).withColumnsRenamed({"id_a": "appid_a", "id_b": "appid_b"})
 
 
 def families(corpus: Corpus, overlap: float) -> DataFrame:
     """Each game's family, named by its lowest appid: all games that a chain of overlapping metadata leads to."""
-    members = stage(similarity_groups(corpus.vectors((META,)), JACCARD, overlap).toDF("appid", "family_id"))
-    sizes = members.frame.groupBy("family_id").agg(F.count("*").alias("family_size"))
+    members = checkpoint(similarity_groups(corpus.vectors((META,)), JACCARD, overlap).toDF("appid", "family_id"))
+    sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
     return balanced_join(members, sizes, "family_id").select("appid", "family_id", "family_size")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gamekin.functions.names import string_array
 from gamekin.functions.text import list_pieces
-from gamekin.functions.votes import leading_positions, vote_array
+from gamekin.functions.votes import leading_places, vote_array
 from gamekin.kernels.arrays import flattened, true_cells
 from gamekin.operators.fuzzy import best_match, match_candidates
 from gamekin.operators.ranking import top_k
@@ -107,7 +107,8 @@ def top_tags(votes: DataFrame, tags: Sequence[Tag], count: int = TAGS_PER_GAME)
 
 def replace_tags(games: DataFrame, votes: DataFrame, tags: Sequence[Tag], count: int = TAGS_PER_GAME) -> DataFrame:
     """The catalog with each game's list replaced by its ``top_tags``. A game without a vote row keeps its list."""
-    lists = _vote_arrays(votes, tags).select("appid", F.array_join(_leading(tags, count)["tag"], ";").alias("voted_tags"))
+    voted = F.array_join(_leading(tags, count)["tag"], ";")
+    lists = _vote_arrays(votes, tags).select("appid", voted.alias("voted_tags"))
     replaced = games.join(lists, "appid", "left").withColumn("steamspy_tags", F.coalesce("voted_tags", "steamspy_tags"))
     return replaced.select(*games.columns)
 
@@ -149,7 +150,5 @@ def _names(tags: Sequence[Tag]) -> Column:
 
 def _leading(tags: Sequence[Tag], count: int) -> Column:
     """The most-voted tags of the array ``votes``, as ``(tag, votes)``."""
-    return F.transform(
-        leading_positions(F.col("votes"), count),
-        lambda at: F.struct(F.element_at(_names(tags), at).alias("tag"), F.element_at("votes", at).alias("votes")),
-    )
+    votes, names = F.col("votes"), _names(tags)
+    return F.transform(leading_places(votes, count), lambda at: F.struct(names[at].alias("tag"), votes[at].alias("votes")))

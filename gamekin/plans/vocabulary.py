@@ -5,8 +5,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamekin.concurrency import for_each
 from gamekin.operators.ranking import top_k
-from gamekin.plans.features import META, TEXT, Corpus, term_frequencies
+from gamekin.operators.stacking import stacked_by
+from gamekin.plans.features import BLOCKS, TEXT, Corpus, term_frequencies
 
 # Spark's frequent-items sketch holds at most this many terms. With n of them it errs by at most 3.5 / n of its input.
 MAX_SKETCH_TERMS = 1_000_000
@@ -15,8 +17,7 @@ SKETCH_ERROR_FACTOR = 3.5
 
 def term_statistics(corpus: Corpus) -> DataFrame:
     """Both vocabularies, as ``(block, term, game_count, occurrences, idf)``."""
-    meta, text = (corpus.vocabulary(block).select(F.lit(block).alias("block"), "*") for block in (META, TEXT))
-    return meta.unionByName(text)
+    return stacked_by("block", for_each(corpus.spark, BLOCKS, corpus.vocabulary))
 
 
 def keywords(corpus: Corpus, count: int) -> DataFrame:

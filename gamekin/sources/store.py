@@ -10,7 +10,8 @@ import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION_NAME = re.compile(r"v(\d{6,})(?:-(.+))?")
 
@@ -40,6 +41,11 @@ def current_version(spark: SparkSession, path: str) -> Version | None:
     return next(complete_versions(spark, path), None)
 
 
+def version_number() -> Column:
+    """The number of the version that a row was read from."""
+    return F.regexp_extract("_metadata.file_path", r"/v(\d+)[^/]*/[^/]+$", 1).cast("long")
+
+
 def readable_path(spark: SparkSession, path: str) -> str:
     """Where to read ``path``: its current version if it is a stored output, else the path itself."""
     return _required_version(spark, path).path if _versions(spark, path) else str(path)

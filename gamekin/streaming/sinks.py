@@ -1,7 +1,6 @@
 """Stored tables that a stream writes to. Spark may run a batch twice after a failure, which changes neither."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +54,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        layers = (self.spark.read.parquet(v.path).withColumn("_version", F.lit(v.number)) for v in self._live_versions())
-        stacked = reduce(DataFrame.unionByName, layers)
-        newest = top_k(stacked.select(*self.key, F.struct("*").alias("row")), self.key, [F.desc("row._version")], 1)
-        return newest.select("row.*").where("NOT _deleted").drop("_deleted", "_version")
+        rows = self.spark.read.parquet(*(version.path for version in self._live_versions()))
+        newest = top_k(rows.withColumn("_version", store.version_number()), self.key, [F.desc("_version")], 1, "_age")
+        return newest.where("NOT _deleted").drop("_deleted", "_version", "_age")
 
     def _live_versions(self) -> list[store.Version]:
         live = []
