@@ -90,7 +90,7 @@ def _search_exactly(queries: Staged, items: Staged, depth: int, on_sphere: bool)
     lenient = F.col("floor") + 1e-6
     ranged = raised.withColumn("radius", F.sqrt(2 * lenient) if on_sphere else lenient)
     probes = at_one_level(_cells(ranged, pivots, dense.cells_in_reach)).join(visited, ["id", "key"], "left_anti")
-    further = compare_by_key(queries._replace(frame=raised), items, probes, postings, kernel)
+    further = compare_by_key(queries.derive(raised), items, probes, postings, kernel)
     return once_per_pair(best.drop("rank").unionByName(further))
 
 

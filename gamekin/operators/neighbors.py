@@ -97,7 +97,7 @@ def _search_exactly(queries: Staged, items: Staged, metric: Metric, depth: int)
     raised = checkpoint(raised.withColumn("floor", F.coalesce("reached", "floor")).drop("reached"))
     untried = asked.where("NOT is_seed").drop("is_seed").unionByName(signatures.stranger_signatures(queries, metric))
     probes = signatures.as_probes(untried.join(raised.select("id", "floor").hint("merge"), "id"), metric)
-    second_pass = compare_by_key(queries._replace(frame=raised), items, probes, postings, kernel)
+    second_pass = compare_by_key(queries.derive(raised), items, probes, postings, kernel)
     return once_per_pair(best.drop("rank").unionByName(second_pass))
 
 
@@ -106,4 +106,4 @@ def _kernel(metric: Metric, depth: int) -> Kernel:
 
 
 def _with_floor(queries: Staged, floor: float | None) -> Staged:
-    return queries._replace(frame=queries.frame.withColumn("floor", F.lit(floor).cast("double")))
+    return queries.derive(queries.frame.withColumn("floor", F.lit(floor).cast("double")))

@@ -36,9 +36,13 @@ def ranked_neighbors(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     depth = k if itself == "keep" else k + 1
-    candidates, distinct = concurrently(
-        items.sparkSession, lambda: stage(first_copies(items, depth)), lambda: stage(first_copies(queries, 1))
-    )
+    if queries is items:
+        candidates = stage(first_copies(items, depth))
+        distinct = candidates.derive(candidates.frame.where("rank = 1"))
+    else:
+        candidates, distinct = concurrently(
+            items.sparkSession, lambda: stage(first_copies(items, depth)), lambda: stage(first_copies(queries, 1))
+        )
     found = search(_bare(distinct), _bare(candidates), depth)
 
     entry = F.struct("rank", "neighbor_id", "score")
@@ -85,4 +89,4 @@ def first_copies(vectors: DataFrame, count: int) -> DataFrame:
 
 
 def _bare(copies: Staged) -> Staged:
-    return copies._replace(frame=copies.frame.drop("digest", "rank"))
+    return copies.derive(copies.frame.drop("digest", "rank"))

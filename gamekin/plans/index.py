@@ -94,7 +94,7 @@ class SimilarityIndex:
         if not touched.rows:
             return
 
-        marks = touched._replace(frame=touched.frame.selectExpr("id AS neighbor_id", "true AS stale"))
+        marks = touched.derive(touched.frame.selectExpr("id AS neighbor_id", "true AS stale"))
         steady_lists = old.drop("fingerprint").join(touched.frame, "id", "left_anti")
         intact = balanced_join(steady_lists, marks, "neighbor_id", "left").where("stale IS NULL").drop("stale")
         steady, fresh = (vectors.join(touched.frame, "id", how) for how in ("left_anti", "left_semi"))

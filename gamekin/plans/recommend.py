@@ -127,7 +127,7 @@ def explain(lists: DataFrame, features: DataFrame, count: int) -> DataFrame:
     weights = F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "block", "term"), "weight")))
     by_game = stage(features.join(involved, "appid").groupBy("appid").agg(weights))
     ours = pairs.join(by_game.frame.toDF("query_id", "ours"), "query_id")
-    both = balanced_join(ours, by_game._replace(frame=by_game.frame.toDF("item_id", "theirs")), "item_id")
+    both = balanced_join(ours, by_game.derive(by_game.frame.toDF("item_id", "theirs")), "item_id")
 
     def part(name: Column) -> Column:
         return F.struct((-F.round(F.col("ours")[name] * F.col("theirs")[name], 6)).alias("loss"), name.alias("name"))

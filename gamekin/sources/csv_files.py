@@ -4,7 +4,7 @@ Fields may span lines, so Spark cannot split a file. Parallelism comes from the
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
@@ -20,12 +20,18 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Left at its default, the last option would make the parser swallow NUL characters.
+_READING = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
+# While the marker for null is this non-character, only an unquoted empty field is read as null.
+_NO_TEXT = "\uffff"
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace a stored CSV table. A null is written as nothing and an empty string as two quotes."""
     spark = frame.sparkSession
-    with _exact_names(spark, frame.columns):
+    # Display tags may differ only in case, which Spark otherwise rejects as duplicate columns.
+    clashing = len({name.lower() for name in frame.columns}) < len(frame.columns)
+    with _case_sensitive(spark) if clashing else nullcontext():
         writer = frame.write.format("csv").options(**_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
         store.publish(spark, writer, path)
 
@@ -42,7 +48,8 @@ def read_csv(
     """
     location = store.readable_path(spark, path)
     declared = StructType.fromDDL(schema)
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    # A line ending that the parser detects by itself is also rewritten inside quoted values.
+    reader = spark.read.options(**_DIALECT, **_READING, lineSep=_line_ending(spark, location))
     header = reader.csv(location).columns
     require_columns(str(path), header, declared.names)
 
@@ -50,18 +57,21 @@ def read_csv(
     other_type = DataType.fromDDL(others or "string")
     fields = [declared[name] if name in declared.names else StructField(name, other_type) for name in header]
     if keep_empty:
-        reader = reader.option("nullValue", "\uffff")
+        reader = reader.option("nullValue", _NO_TEXT)
     table = reader.schema(StructType(fields)).csv(location)
     return table if others else table.to(declared)
 
 
+def _line_ending(spark: SparkSession, location: str) -> str:
+    header = spark.read.text(location, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 @contextmanager
-def _exact_names(spark: SparkSession, names: Sequence[str]) -> Iterator[None]:
-    """Let Spark write columns whose names differ only in case, as display tags can."""
+def _case_sensitive(spark: SparkSession) -> Iterator[None]:
     setting = "spark.sql.caseSensitive"
     before = spark.conf.get(setting)
-    if len({name.lower() for name in names}) < len(names):
-        spark.conf.set(setting, "true")
+    spark.conf.set(setting, "true")
     try:
         yield
     finally:

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from threading import Lock
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from gamekin.functions.names import quoted
 
+_PLANNING = Lock()
+
 
 class Staged(NamedTuple):
     """A checkpointed table with its measured size."""
@@ -21,6 +24,10 @@ class Staged(NamedTuple):
     rows: int
     bytes: int
 
+    def derive(self, frame: DataFrame) -> "Staged":
+        """A table made from this one that is about as large or smaller, so that it needs no measuring."""
+        return self._replace(frame=frame)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -43,7 +50,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage."""
-    shared_folder(frame.sparkSession)
+    # Spark evaluates expressions on local tables while it optimises a plan, and lambda expressions give wrong
+    # results if two threads do that at once. So plans are optimised one at a time, and then run side by side.
+    with _PLANNING:
+        shared_folder(frame.sparkSession)
+        frame._jdf.queryExecution().optimizedPlan()
     return frame.checkpoint()
 
 

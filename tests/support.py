@@ -1,14 +1,16 @@
-"""Comparing Spark results with SQL, and building small inputs."""
+"""Comparing results, and changing settings for the length of a test."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gamekin.jobs.sql import statement
+from gamekin.limits import PREFIX
 
 INPUT_TABLES = (
     "games",
@@ -22,6 +24,35 @@ INPUT_TABLES = (
     "stop_words",
     "embeddings",
 )
+AS_IF_HUGE = {
+    "broadcast_bytes": 0,
+    "join_task_rows": 40,
+    "block_rows": 24,
+    "pack_rows": 6,
+    "crowded_rows": 4,
+    "comparisons_per_signature": 0,
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def limits(spark: SparkSession, **values: int) -> AbstractContextManager[None]:
+    """Change the library's size limits and put them back afterwards."""
+    return settings(spark, {PREFIX + name: value for name, value in values.items()})
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
