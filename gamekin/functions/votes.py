@@ -17,13 +17,3 @@ def vote_array(groups: Sequence[Sequence[str]]) -> Column:
 
     # One SQL text builds far faster than hundreds of column objects.
     return F.expr(f"array({', '.join(map(merged, groups))})") if groups else F.array().cast("array<bigint>")
-
-
-def leading_places(votes: Column, count: int) -> Column:
-    """The places, from 0, of the ``count`` greatest votes, greatest first. Ties go to the earlier place."""
-    every_place = F.slice(F.sequence(F.lit(0), F.size(votes)), 1, F.size(votes))
-    # Most votes are 0, and unless some are negative only the first few of those can be needed.
-    contenders = F.filter(every_place, lambda place: (votes[place] > 0) | (place < count))
-    contenders = F.when(F.array_min(votes) < 0, every_place).otherwise(contenders)
-    ranked = F.sort_array(F.transform(contenders, lambda place: F.struct(-votes[place], place.alias("place"))))
-    return F.slice(ranked, 1, count)["place"]

@@ -11,19 +11,23 @@ import pyarrow as pa
 
 from gamekin.kernels.arrays import gathered, ranges, strips, true_cells
 
-WORD_BITS = 64
-# A text's letter profile counts its letters in this many bins, exactly up to this depth.
-BINS, DEPTH = 32, 3
+# The letters that one machine word stands for. Its top bit is kept free for the carry.
+WORD_LETTERS = 63
+_ALL_LETTERS = np.uint64((1 << WORD_LETTERS) - 1)
+# Letters are counted in this many bins. A profile is exact for counts up to this depth.
+BINS, DEPTH = 32, 2
 
 
 class Texts(NamedTuple):
-    """A block of texts, with their letters end to end as numbers."""
+    """A block of texts, as ranges of the tile's letters."""
 
-    strings: list[str]
     letters: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
 
+    def take(self, chosen: np.ndarray | slice) -> "Texts":
+        return Texts(self.letters, self.starts[chosen], self.lengths[chosen])
+
 
 def matches_in_tile(left: pa.Table, right: pa.Table, min_score: int, best_only: bool) -> pa.Table:
     """The right rows that match each left text, as ``text``, the right columns and ``score``. Texts are in ``id``.
@@ -32,18 +36,19 @@ def matches_in_tile(left: pa.Table, right: pa.Table, min_score: int, best_only:
     whole strip, and only the pairs that could still match are scored.
     """
     ours, theirs = _encode(left["id"].to_pylist(), right["id"].to_pylist())
-    our_profiles, their_profiles = _letter_profiles(ours) * 200, _letter_profiles(theirs).T
+    our_profiles, their_profiles = 200 * _letter_profiles(ours), _letter_profiles(theirs).T
     our_lengths, their_lengths = ours.lengths.astype(np.float32), theirs.lengths.astype(np.float32)
     found = []
-    for strip in strips(left.num_rows, right.num_rows // 8):
+    for strip in strips(left.num_rows, right.num_rows // 4):
         ceilings = our_profiles[strip] @ their_profiles
         ceilings /= our_lengths[strip, None] + their_lengths
+        rows, columns = true_cells(ceilings >= min_score - 0.51)
+        lengths, common = ours.lengths[strip][rows], np.empty(len(rows))
+        # Texts of one word go separately, since they need no carries.
+        for pairs in (lengths <= WORD_LETTERS, lengths > WORD_LETTERS):
+            common[pairs] = _lcs(ours.take(strip), rows[pairs], theirs.take(columns[pairs]))
+        scores = np.rint(200 * common / (lengths + theirs.lengths[columns])).astype(np.int64)
         floors = np.full(len(ceilings), min_score)
-        if best_only:
-            likeliest = _scores(ours, theirs, strip, np.arange(len(ceilings)), ceilings.argmax(axis=1))
-            floors = np.maximum(floors, likeliest)
-        rows, columns = true_cells(ceilings >= (floors[:, None] - 0.51).astype(np.float32))
-        scores = _scores(ours, theirs, strip, rows, columns)
         if best_only:
             np.maximum.at(floors, rows, scores)
         kept = scores >= floors[rows]
@@ -55,62 +60,50 @@ def matches_in_tile(left: pa.Table, right: pa.Table, min_score: int, best_only:
 def _encode(ours: list[str], theirs: list[str]) -> tuple[Texts, Texts]:
     """Number the tile's letters, the commonest first, so that common letters get a bin of their own."""
     points = np.frombuffer("".join(ours + theirs).encode("utf-32-le"), np.uint32)
-    _, found, counts = np.unique(points, return_inverse=True, return_counts=True)
-    letters = np.argsort(np.argsort(-counts))[found]
+    codes = pa.array(points).dictionary_encode().indices.to_numpy()
     lengths = np.array([len(text) for text in ours + theirs])
-    starts = np.cumsum(lengths) - lengths
-    cut = len(ours)
-    return Texts(ours, letters, starts[:cut], lengths[:cut]), Texts(theirs, letters, starts[cut:], lengths[cut:])
+    both = Texts(np.argsort(np.argsort(-np.bincount(codes)))[codes], np.cumsum(lengths) - lengths, lengths)
+    return both.take(slice(len(ours))), both.take(slice(len(ours), None))
 
 
 def _letter_profiles(texts: Texts) -> np.ndarray:
     """Vectors whose dot product is at least the number of letters that two texts have in common."""
-    rows = np.repeat(np.arange(len(texts.strings)), texts.lengths)
-    bins = texts.letters[ranges(texts.starts, texts.lengths)] % BINS
-    counts = np.bincount(rows * BINS + bins, minlength=len(texts.strings) * BINS).reshape(-1, BINS)
-    beyond = np.sqrt(np.maximum(counts - DEPTH, 0).sum(axis=1, keepdims=True))
+    rows = np.repeat(np.arange(len(texts.starts)), texts.lengths)
+    bins = rows * BINS + texts.letters[ranges(texts.starts, texts.lengths)] % BINS
+    counts = np.bincount(bins, minlength=len(texts.starts) * BINS).reshape(-1, BINS)
+    beyond = np.sqrt(np.maximum(counts - DEPTH, 0))
     return np.hstack([*(counts > depth for depth in range(DEPTH)), beyond], dtype=np.float32)
 
 
-def _scores(ours: Texts, theirs: Texts, strip: slice, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """200 times the LCS over the summed lengths, rounded half to even, for the given cells of a strip."""
-    lengths = ours.lengths[strip][rows]
-    fits = lengths <= WORD_BITS
-    common = np.empty(len(rows), np.int64)
-    common[fits] = _word_lcs(ours, theirs, strip, rows[fits], columns[fits])
-    long_pairs = zip(rows[~fits] + strip.start, columns[~fits], strict=True)
-    common[~fits] = [_long_lcs(ours.strings[row], theirs.strings[column]) for row, column in long_pairs]
-    return np.rint(200 * common / (lengths + theirs.lengths[columns])).astype(np.int64)
-
-
-def _word_lcs(ours: Texts, theirs: Texts, strip: slice, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The LCS of many pairs at once, where our text fits one machine word."""
-    lengths = np.where(ours.lengths[strip] <= WORD_BITS, ours.lengths[strip], 0)
-    alphabet = ours.letters.max() + 1
-    places = np.zeros(len(lengths) * alphabet, np.uint64)
-    slots = np.repeat(np.arange(len(lengths)) * alphabet, lengths) + ours.letters[ranges(ours.starts[strip], lengths)]
-    np.add.at(places, slots, np.uint64(1) << ranges(np.zeros_like(lengths), lengths).astype(np.uint64))
-
-    # With the longest texts first, the pairs that still have letters to read are always the leading ones.
-    order = np.argsort(-theirs.lengths[columns])
-    bases, cursors, unread = rows[order] * alphabet, theirs.starts[columns][order], theirs.lengths[columns][order]
-    states = np.full(len(rows), ~np.uint64(0))
-    for step, active in enumerate(np.searchsorted(-unread, -np.arange(unread.max(initial=0)))):
-        state = states[:active]
-        matched = state & places[bases[:active] + theirs.letters[cursors[:active] + step]]
-        state[:] = (state + matched) | (state - matched)
-    common = np.empty(len(rows), np.int64)
-    common[order] = np.bitwise_count(~states)
-    return common
-
-
-def _long_lcs(ours: str, theirs: str) -> int:
-    """The same recurrence on Python's unbounded integers, for texts of any length."""
-    places: dict[str, int] = {}
-    for place, letter in enumerate(ours):
-        places[letter] = places.get(letter, 0) | 1 << place
-    state = -1
-    for letter in theirs:
-        matched = state & places.get(letter, 0)
-        state = (state + matched) | (state - matched)
-    return (~state).bit_count()
+def _lcs(ours: Texts, rows: np.ndarray, theirs: Texts) -> np.ndarray:
+    """The LCS of each of our ``rows`` with its text of ``theirs``, all at once.
+
+    Each word of our text is a lane. A lane reads their text one letter behind the lane before it, which is when
+    that lane's carry is known.
+    """
+    if not len(rows):
+        return rows
+    words = -(-ours.lengths // WORD_LETTERS)
+    first_words, alphabet = np.cumsum(words) - words, ours.letters.max() + 1
+    word, bit = np.divmod(ranges(first_words * WORD_LETTERS, ours.lengths), WORD_LETTERS)
+    places = np.zeros(words.sum() * alphabet, np.uint64)
+    np.add.at(places, word * alphabet + ours.letters[ranges(ours.starts, ours.lengths)], (1 << bit).astype(np.uint64))
+
+    # With the longest-running pairs first, the lanes that still have work are always the leading ones.
+    steps = theirs.lengths + words[rows] - 1
+    order = np.argsort(-steps)
+    pairs, delays = np.repeat(order, words[rows[order]]), ranges(np.zeros_like(order), words[rows[order]])
+    tables, cursors = (first_words[rows[pairs]] + delays) * alphabet, theirs.starts[pairs] - delays
+    ends, chained = delays + theirs.lengths[pairs], delays.any()
+    states, carries = np.full(len(pairs), _ALL_LETTERS), np.zeros(len(pairs), np.uint64)
+    for step, busy in enumerate(np.searchsorted(-steps[pairs], -np.arange(steps.max()))):
+        state = states[:busy]
+        matched = places.take(tables[:busy] + theirs.letters.take(cursors[:busy] + step, mode="clip")) & state
+        if chained:
+            matched *= (delays[:busy] <= step) & (step < ends[:busy])
+        total = state + matched
+        if chained:
+            total += carries[:busy]
+            carries[1:busy] = (total[:-1] >> WORD_LETTERS) * (delays[1:busy] > 0)
+        np.bitwise_and(total | (state - matched), _ALL_LETTERS, out=state)
+    return np.bincount(pairs, WORD_LETTERS - np.bitwise_count(states), len(rows))

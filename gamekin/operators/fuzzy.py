@@ -18,15 +18,19 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from gamekin.kernels.subsequence import matches_in_tile
 from gamekin.operators import minhash
 from gamekin.operators.joins import balanced_join, expand_pairs
+from gamekin.operators.stacking import stacked
 from gamekin.operators.tiles import Kernel, compare_by_key, compare_directly, compare_in_buckets, worth_routing
 from gamekin.sources.workspace import Staged, checkpoint, stage
 
 MIN_SCORE = 60
 # From this score on, segments are long enough to be selective.
 CLOSE_SCORE = 88
+# From this score on, letter counts alone rule out nearly all pairs.
+FAIR_SCORE = 74
 # A longer text would need too many segment probes, so it is routed by length.
 MAX_SEGMENTED_LENGTH = 64
-PROBES_PER_TEXT, POSTINGS_PER_TEXT = 40, 5
+# What routing a left and a right text costs, counted in signatures.
+PROBE_COST, POSTING_COST = 8, 1
 FOREST_TREES = 12
 
 
@@ -66,12 +70,13 @@ def best_match(rows: DataFrame, text: str, candidates: Staged, min_score: int =
     Without a candidate that reaches ``min_score``, the first two are null and ``ties`` is 0.
     """
     texts = _distinct(_keyed(rows, text, "_text"), "_text")
-    if min_score >= CLOSE_SCORE or not _worth_routing(texts, candidates):
-        return _with_best(rows, text, _matches(texts, candidates, min_score, best_only=True))
-    # Most texts have a close match, which is cheap to find and leaves nothing better to look for.
-    close = checkpoint(_matches(texts, candidates, CLOSE_SCORE, best_only=True))
-    unsettled = stage(texts.frame.join(close.select(F.col("text").alias("id")).distinct(), "id", "left_anti"))
-    return _with_best(rows, text, close.unionByName(_matches(unsettled, candidates, min_score, best_only=True)))
+    # Most texts have a good match, which is cheap to find and leaves nothing better to look for.
+    settled = []
+    for score, pays in ((CLOSE_SCORE, _worth_routing), (FAIR_SCORE, _worth_a_second_pass)):
+        if score > min_score and pays(texts, candidates):
+            settled.append(checkpoint(_matches(texts, candidates, score, best_only=True)))
+            texts = stage(texts.frame.join(settled[-1].selectExpr("text AS id").distinct(), "id", "left_anti"))
+    return _with_best(rows, text, stacked([*settled, _matches(texts, candidates, min_score, best_only=True)]))
 
 
 def approximate_best_match(rows: DataFrame, text: str, candidates: Staged, min_score: int = MIN_SCORE) -> DataFrame:
@@ -117,7 +122,11 @@ def _matches(left: Staged, right: Staged, min_score: int, *, best_only=False, mi
 
 
 def _worth_routing(left: Staged, right: Staged) -> bool:
-    return worth_routing(left, right, PROBES_PER_TEXT * left.rows + POSTINGS_PER_TEXT * right.rows)
+    return worth_routing(left, right, PROBE_COST * left.rows + POSTING_COST * right.rows)
+
+
+def _worth_a_second_pass(left: Staged, right: Staged) -> bool:
+    return worth_routing(left, right, (left.rows + right.rows) / 4)
 
 
 def _kernel(right: Staged, min_score: int, best_only: bool) -> Kernel:

@@ -23,6 +23,7 @@ from gamekin.sources.workspace import Staged, checkpoint, stage
 
 # Fewer comparisons than this do not repay a task of their own.
 MIN_TASK_COMPARISONS = 500_000
+MAX_TASK_OUTPUT_BYTES = 128 << 20
 MAX_PARTITIONS = 200_000
 
 
@@ -49,14 +50,23 @@ def compare_directly(left: Staged, right: Staged, kernel: Kernel, *, mirrored: b
     left_blocks = max(math.ceil(left.rows / _block_rows(left)), math.ceil(wanted / right_blocks))
     if mirrored:
         left_blocks = right_blocks = max(right_blocks, round(math.sqrt(wanted)))
+    tiles = left_blocks * right_blocks
 
     def tile(row: Column, column: Column) -> Column:
-        return F.when(F.lit(not mirrored) | (row <= column), row * right_blocks + column).cast("int")
-
-    ours = _copies(left.frame, F.lit(left_blocks), F.lit(right_blocks), tile)
-    theirs = _copies(right.frame, F.lit(right_blocks), F.lit(left_blocks), lambda own, other: tile(other, own))
-    sides = (side.dropna(subset="tile").repartitionById(left_blocks * right_blocks, "tile") for side in (ours, theirs))
-    return _run(*sides, kernel)
+        return F.when(F.lit(not mirrored) | (row <= column), row * right_blocks + column)
+
+    def dealt(side: Staged, blocks: int, other_blocks: int, number: Callable[..., Column]) -> DataFrame:
+        # A small side with many copies would otherwise be copied by a single task.
+        copiers = min(side.bytes * other_blocks // MAX_TASK_OUTPUT_BYTES, MAX_PARTITIONS)
+        rows = side.frame.repartition(copiers, "id") if copiers > blocks else side.frame
+        copies = _copies(rows, F.lit(blocks), F.lit(other_blocks), number).dropna(subset="tile")
+        if tiles > MAX_PARTITIONS:
+            return copies.repartition(MAX_PARTITIONS, "tile")
+        return copies.withColumn("tile", F.col("tile").cast("int")).repartitionById(tiles, "tile")
+
+    ours = dealt(left, left_blocks, right_blocks, tile)
+    theirs = dealt(right, right_blocks, left_blocks, lambda own, other: tile(other, own))
+    return _run(ours, theirs, kernel)
 
 
 def compare_by_key(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gamekin.functions.names import string_array
 from gamekin.functions.text import list_pieces
-from gamekin.functions.votes import leading_places, vote_array
+from gamekin.functions.votes import vote_array
 from gamekin.kernels.arrays import flattened, true_cells
 from gamekin.operators.fuzzy import best_match, match_candidates
 from gamekin.operators.ranking import top_k
@@ -93,23 +93,24 @@ def renamed_votes(votes: DataFrame, tags: Sequence[Tag]) -> DataFrame:
 
 def unpivot_votes(votes: DataFrame, tags: Sequence[Tag]) -> DataFrame:
     """The votes other than 0 as the long table ``(appid, tag, tag_pos, votes)``."""
-    cells = votes.select("appid", F.posexplode(vote_array([tag.columns for tag in tags])).alias("place", "votes"))
-    positions = F.lit(np.array([tag.position for tag in tags], dtype=np.int64))
-    place = F.col("place")
-    return cells.where("votes != 0").select("appid", _names(tags)[place].alias("tag"), positions[place].alias("tag_pos"), "votes")
+    place, positions = F.col("place"), F.lit(np.array([tag.position for tag in tags], dtype=np.int64))
+    cast = _cells(votes, tags).where("votes != 0")
+    return cast.select("appid", _names(tags)[place].alias("tag"), positions[place].alias("tag_pos"), "votes")
 
 
 def top_tags(votes: DataFrame, tags: Sequence[Tag], count: int = TAGS_PER_GAME) -> DataFrame:
     """``(appid, rank, tag, votes)`` for each row's most-voted tags. Ties, also at 0, go to the earlier tag."""
-    ranked = _vote_arrays(votes, tags).select("appid", F.posexplode(_leading(tags, count)))
-    return ranked.select("appid", (F.col("pos") + 1).cast("long").alias("rank"), "col.tag", "col.votes")
+    # Most votes are 0, and unless some are negative only the first few of those can be needed.
+    contenders = _cells(votes, tags).where((F.col("votes") > 0) | (F.col("place") < count) | (F.col("fewest") < 0))
+    ranked = top_k(contenders, ["appid"], [F.desc("votes"), "place"], count)
+    return ranked.select("appid", "rank", _names(tags)[F.col("place")].alias("tag"), "votes")
 
 
 def replace_tags(games: DataFrame, votes: DataFrame, tags: Sequence[Tag], count: int = TAGS_PER_GAME) -> DataFrame:
     """The catalog with each game's list replaced by its ``top_tags``. A game without a vote row keeps its list."""
-    voted = F.array_join(_leading(tags, count)["tag"], ";")
-    lists = _vote_arrays(votes, tags).select("appid", voted.alias("voted_tags"))
-    replaced = games.join(lists, "appid", "left").withColumn("steamspy_tags", F.coalesce("voted_tags", "steamspy_tags"))
+    voted = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "tag")))["tag"], ";")
+    lists = top_tags(votes, tags, count).groupBy("appid").agg(voted.alias("voted"))
+    replaced = games.join(lists, "appid", "left").withColumn("steamspy_tags", F.coalesce("voted", "steamspy_tags"))
     return replaced.select(*games.columns)
 
 
@@ -148,7 +149,7 @@ def _names(tags: Sequence[Tag]) -> Column:
     return string_array([tag.name for tag in tags])
 
 
-def _leading(tags: Sequence[Tag], count: int) -> Column:
-    """The most-voted tags of the array ``votes``, as ``(tag, votes)``."""
-    votes, names = F.col("votes"), _names(tags)
-    return F.transform(leading_places(votes, count), lambda at: F.struct(names[at].alias("tag"), votes[at].alias("votes")))
+def _cells(votes: DataFrame, tags: Sequence[Tag]) -> DataFrame:
+    """``(appid, place, votes)`` for every tag of every row, with the ``fewest`` votes of that row."""
+    rows = _vote_arrays(votes, tags).withColumn("fewest", F.array_min("votes"))
+    return rows.select("appid", "fewest", F.posexplode_outer("votes").alias("place", "votes"))

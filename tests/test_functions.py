@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from gamekin.functions import listings, ratings, responses, text, titles, votes
+from gamekin.functions import listings, ratings, responses, text, titles
 from gamekin.sources.workspace import small_table
 from tests.catalogs import body
 
@@ -86,13 +86,6 @@ def test_percentages_round_half_to_even(apply):
     assert apply(ratings.as_percent, [1 / 64, 0.9, None], "double") == [1.562, 90.0, None]
 
 
-def test_leading_places_equal_a_stable_sort(apply):
-    rng = random.Random(1)
-    rows = [rng.choices([0, 0, 0, 1, 5, rng.choice([0, -1])], k=size) for size in (0, 2, *[12] * 60)]
-    expected = [sorted(range(len(row)), key=row.__getitem__, reverse=True)[:5] for row in rows]
-    assert apply(lambda row: votes.leading_places(row, 5), rows, "array<bigint>") == expected
-
-
 def test_listing_records_are_checked_strictly(apply):
     cases = {
         "a,1,b,c,1,2": "ok",
