@@ -26,7 +26,20 @@ from gamekin.session import build_session
 from gamekin.sources import store
 from gamekin.sources.csv_files import write_csv
 
-JOB_MODULES = (catalog, ratings, tags, titles, datasets, similarity, recommendations, end_to_end, reach, learning, streams, steps)
+JOB_MODULES = (
+    catalog,
+    ratings,
+    tags,
+    titles,
+    datasets,
+    similarity,
+    recommendations,
+    end_to_end,
+    reach,
+    learning,
+    streams,
+    steps,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -64,7 +77,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("tables_dir", help="folder of input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_parsing(parameter.annotation))
+            parsing = _parsing(parameter.annotation)
+            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
         command.add_argument("--save", metavar="PATH", help="store the result: as CSV if PATH ends so, else as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if nothing is saved")
     return parser

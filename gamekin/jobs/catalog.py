@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamekin.jobs.common import output_folder, report
+from gamekin.jobs.common import output_folder, refreshed_catalog, report
 from gamekin.plans import catalog as upkeep
-from gamekin.plans import editions, genres, listings, ratings
+from gamekin.plans import editions, genres, listings
 from gamekin.plans.datasets import unique_descriptions
 from gamekin.plans.similarity import NEIGHBORS
 from gamekin.sources import store
@@ -35,23 +35,25 @@ def refresh_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Stores ``catalog``, the same as ``catalog.csv``, and ``skipped_games``: those whose latest response is malformed.
     Every run starts from the original catalog, so a rerun applies nothing twice.
     """
-    tables, out = Tables(spark, tables_dir), output_folder(spark, out_dir)
-    activity = checkpoint(ratings.fetch_activity(ratings.classify(tables.responses)))
-    refreshed = store.write_table(_refreshed(tables, activity), f"{out}/catalog")
-    write_csv(refreshed, f"{out}/catalog.csv")
-    report(ratings.skipped_games(tables.games, activity), f"{out}/skipped_games", "Games skipped as malformed")
-    return refreshed
+    refreshed, skipped = refreshed_catalog(Tables(spark, tables_dir))
+    out = output_folder(spark, out_dir)
+    stored = store.write_table(refreshed, f"{out}/catalog")
+    write_csv(stored, f"{out}/catalog.csv")
+    report(skipped, f"{out}/skipped_games", "Games skipped as malformed")
+    return stored
 
 
 def catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List every value that ``refresh_catalog`` would change, old beside new, to check before publishing."""
     tables = Tables(spark, tables_dir)
-    return upkeep.catalog_changes(tables.games, _refreshed(tables))
+    refreshed, _ = refreshed_catalog(tables)
+    return upkeep.catalog_changes(tables.games, refreshed)
 
 
 def best_rated_by_tag(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS) -> DataFrame:
     """List each tag's best-rated well-voted games, as they stand after a catalog refresh."""
-    return genres.best_rated_by_tag(_refreshed(Tables(spark, tables_dir)), k)
+    refreshed, _ = refreshed_catalog(Tables(spark, tables_dir))
+    return genres.best_rated_by_tag(refreshed, k)
 
 
 def listing_import(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,12 +67,14 @@ def listing_import(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return parsed.drop("csv_text")
 
 
-def catalog_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, catalog: str | None = None) -> DataFrame:
+def catalog_upsert(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, catalog: str | None = None
+) -> DataFrame:
     """Merge each game's latest usable listing into the catalog, and say whether it was inserted or updated.
 
     Stores ``catalog`` and ``rejected_listings``. Pass the stored catalog as ``catalog`` to merge into it again.
     """
-    tables, out = Tables(spark, tables_dir, catalog), output_folder(spark, out_dir)
+    tables, out = Tables(spark, tables_dir, catalog=catalog), output_folder(spark, out_dir)
     merged = checkpoint(listings.upsert(tables.games, listings.latest_listings(_screened_listings(tables, out))))
     store.write_table(merged.drop("outcome"), f"{out}/catalog")
     return merged
@@ -88,7 +92,7 @@ def strip_editions(
 
     ``phrases_file`` is a text file with one phrase per line, to use in place of the table. Stores ``catalog``.
     """
-    tables = Tables(spark, tables_dir, catalog)
+    tables = Tables(spark, tables_dir, catalog=catalog)
     phrases = read_phrases(spark, phrases_file) if phrases_file else tables.edition_phrases
     return store.write_table(editions.strip_editions(tables.games, phrases), f"{output_folder(spark, out_dir)}/catalog")
 
@@ -111,7 +115,9 @@ def title_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return editions.title_collisions(tables.games, tables.edition_phrases)
 
 
-def csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, columns: str = EXPORT_COLUMNS) -> DataFrame:
+def csv_round_trip(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, columns: str = EXPORT_COLUMNS
+) -> DataFrame:
     """Export the catalog with its HTML descriptions as ``export.csv``, and load ``columns`` back by name.
 
     Every value survives unchanged, except that an empty string comes back as null.
@@ -121,12 +127,6 @@ def csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return read_csv(spark, path, columns)
 
 
-def _refreshed(tables: Tables, activity: DataFrame | None = None) -> DataFrame:
-    if activity is None:
-        activity = ratings.fetch_activity(ratings.classify(tables.responses))
-    return upkeep.refresh_catalog(tables.games, activity, tables.tag_votes, tables.tag_fixes, tables.edition_phrases)
-
-
 def _screened_listings(tables: Tables, out: str) -> DataFrame:
     parsed = checkpoint(listings.parse_listings(tables.listing_updates.dropDuplicates(["update_id"])))
     report(listings.rejected(parsed), f"{out}/rejected_listings", "Listings set aside")

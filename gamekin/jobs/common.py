@@ -5,13 +5,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamekin.plans import recommend
+from gamekin.concurrency import concurrently
+from gamekin.plans import ratings, recommend, tags
+from gamekin.plans.catalog import refresh_catalog
 from gamekin.plans.datasets import content_dataset
 from gamekin.plans.features import Corpus
 from gamekin.plans.index import Setting, SimilarityIndex
 from gamekin.sources import store
 from gamekin.sources.tables import Tables
-from gamekin.sources.workspace import scratch_folder, small_table
+from gamekin.sources.workspace import checkpoint, scratch_folder, small_table
 
 log = logging.getLogger("gamekin")
 
@@ -29,13 +31,27 @@ def report(rows: DataFrame, path: str, what: str) -> DataFrame:
     return stored
 
 
+def refreshed_catalog(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The catalog after all three updates, and the games whose latest response had to be skipped."""
+    games = tables.games
+    activity, mapping = concurrently(
+        tables.spark,
+        lambda: checkpoint(ratings.fetch_activity(ratings.classify(tables.responses))),
+        lambda: tags.map_tags(games, tables.tag_votes, tables.tag_fixes),
+    )
+    refreshed = refresh_catalog(games, activity, tables.tag_votes, mapping, tables.edition_phrases)
+    return refreshed, ratings.skipped_games(games, activity)
+
+
 def corpus_of(tables: Tables, out: str | None = None, *, overwrite: bool = False) -> Corpus:
     """The content dataset of the tables. With ``out``, its features are stored there or reused from there."""
     dataset = content_dataset(tables.games, tables.descriptions, tables.stop_words)
     return Corpus(dataset, f"{out}/features" if out else None, overwrite=overwrite)
 
 
-def built_index(corpus: Corpus, out: str, wanted: Sequence[Setting], k: int, *, overwrite: bool = False) -> SimilarityIndex:
+def built_index(
+    corpus: Corpus, out: str, wanted: Sequence[Setting], k: int, *, overwrite: bool = False
+) -> SimilarityIndex:
     """The index in an output folder, after building whichever wanted settings it lacks."""
     index = SimilarityIndex(corpus.spark, f"{out}/index")
     index.build(corpus, wanted, k, overwrite=overwrite)

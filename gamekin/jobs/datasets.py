@@ -17,13 +17,15 @@ def clean_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     return datasets.clean_descriptions(tables.descriptions, tables.stop_words)
 
 
-def content_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, catalog: str | None = None) -> DataFrame:
+def content_dataset(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, catalog: str | None = None
+) -> DataFrame:
     """Build the cleaned texts of the English games, from which all content similarity is computed.
 
     Stores ``content_dataset.csv`` and returns it as read back.
     """
     path = f"{output_folder(spark, out_dir)}/content_dataset.csv"
-    write_csv(corpus_of(Tables(spark, tables_dir, catalog)).dataset, path)
+    write_csv(corpus_of(Tables(spark, tables_dir, catalog=catalog)).dataset, path)
     return read_content_dataset(spark, path)
 
 
@@ -39,7 +41,8 @@ def rating_dataset(
 
     Stores the figures as ``rating_dataset.csv`` and the names as ``rating_names.csv``.
     """
-    rated, out = datasets.rating_dataset(Tables(spark, tables_dir, catalog).games, min_ratings), output_folder(spark, out_dir)
+    tables, out = Tables(spark, tables_dir, catalog=catalog), output_folder(spark, out_dir)
+    rated = datasets.rating_dataset(tables.games, min_ratings)
     write_csv(rated.drop("name"), f"{out}/rating_dataset.csv")
     write_csv(rated.select("appid", "name"), f"{out}/rating_names.csv")
     return rated
@@ -62,7 +65,12 @@ def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_store(
-    spark: SparkSession, tables_dir: str | None, out_dir: str | None = None, *, catalog: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    tables_dir: str | None,
+    out_dir: str | None = None,
+    *,
+    catalog: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Store the metadata counts and description weights as ``features``, or reuse the blocks already stored.
 
@@ -71,7 +79,7 @@ def feature_store(
     out = output_folder(spark, out_dir)
     if tables_dir is None:
         return stored_features(spark, f"{out}/features")
-    return corpus_of(Tables(spark, tables_dir, catalog), out, overwrite=overwrite).features()
+    return corpus_of(Tables(spark, tables_dir, catalog=catalog), out, overwrite=overwrite).features()
 
 
 def term_statistics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,6 +93,8 @@ def description_keywords(spark: SparkSession, tables_dir: str, *, k: int = 10) -
     return vocabulary.keywords(corpus_of(Tables(spark, tables_dir)), k)
 
 
-def approx_frequent_terms(spark: SparkSession, tables_dir: str, *, share: float = 0.05, error: float = 0.01) -> DataFrame:
+def approx_frequent_terms(
+    spark: SparkSession, tables_dir: str, *, share: float = 0.05, error: float = 0.01
+) -> DataFrame:
     """Find the words that many descriptions hold, which cost the most to score and may belong on the stop list."""
     return vocabulary.frequent_terms(corpus_of(Tables(spark, tables_dir)), share, error)

@@ -5,16 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gamekin.concurrency import concurrently, for_each
-from gamekin.jobs.common import output_folder
+from gamekin.jobs.common import output_folder, refreshed_catalog
 from gamekin.metrics import DOT
 from gamekin.operators.stacking import stacked_by
-from gamekin.plans import ratings, recommend
-from gamekin.plans.catalog import refresh_catalog
+from gamekin.plans import recommend
 from gamekin.plans.datasets import content_dataset, rating_dataset
 from gamekin.plans.features import Corpus
 from gamekin.plans.similarity import NEIGHBORS, content_neighbors, rating_neighbors
 from gamekin.sources import store
-from gamekin.sources.raw_files import RawFiles, export_raw_files
+from gamekin.sources.raw_files import export_raw_files
 from gamekin.sources.tables import Tables
 
 
@@ -29,24 +28,20 @@ def recommend_from_raw_files(
 ) -> DataFrame:
     """Refresh the catalog, build both datasets and the features, and answer every request by content and by rating.
 
-    ``raw_dir`` holds the files that ``gamekin.sources.raw_files`` names. Without it they are first exported from the
-    tables to ``raw``. Stores ``refreshed_catalog`` and, under ``content`` and ``rating``, each method's ``dataset``,
-    ``matches``, ``unmatched_titles`` and ``recommendations``. A restart takes up the unfinished stages only, unless
-    ``overwrite`` is set.
+    ``raw_dir`` holds the catalog, descriptions and tag votes as CSV, the fixes as JSON and the phrases as text.
+    Without it they are first exported from the tables to ``raw``. Stores ``refreshed_catalog`` and, under ``content``
+    and ``rating``, each method's ``dataset``, ``matches``, ``unmatched_titles`` and ``recommendations``. A restart
+    takes up the unfinished stages only, unless ``overwrite`` is set.
     """
     out = output_folder(spark, out_dir)
     if not raw_dir:
         export_raw_files(Tables(spark, tables_dir), f"{out}/raw", overwrite=overwrite)
-    files = RawFiles(spark, tables_dir, raw_dir or f"{out}/raw")
+    files = Tables(spark, raw_dir or f"{out}/raw", tables_dir)
 
     def stored(name: str, build: Callable[[], DataFrame], label: str = "") -> DataFrame:
         return store.materialize(spark, f"{out}/{name}", build, label=label, overwrite=overwrite)
 
-    def refreshed() -> DataFrame:
-        activity = ratings.fetch_activity(ratings.classify(files.responses))
-        return refresh_catalog(files.games, activity, files.tag_votes, files.tag_fixes, files.edition_phrases)
-
-    catalog = stored("refreshed_catalog", refreshed)
+    catalog = stored("refreshed_catalog", lambda: refreshed_catalog(files)[0])
     requests = files.requests.select("query_no", "title")
     names = catalog.selectExpr("appid", "nullif(name, '') AS name")
 

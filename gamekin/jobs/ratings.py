@@ -16,12 +16,14 @@ def parse_review_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.classify(Tables(spark, tables_dir).responses).distinct()
 
 
-def refresh_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, catalog: str | None = None) -> DataFrame:
+def refresh_ratings(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, catalog: str | None = None
+) -> DataFrame:
     """Set each game's vote counts to those of its latest usable response. Other games keep theirs.
 
     Stores ``catalog`` and ``skipped_games``: those whose latest response is malformed.
     """
-    tables, out = Tables(spark, tables_dir, catalog), output_folder(spark, out_dir)
+    tables, out = Tables(spark, tables_dir, catalog=catalog), output_folder(spark, out_dir)
     activity = checkpoint(ratings.fetch_activity(ratings.classify(tables.responses)))
     report(ratings.skipped_games(tables.games, activity), f"{out}/skipped_games", "Games skipped as malformed")
     return store.write_table(ratings.refresh_ratings(tables.games, activity), f"{out}/catalog")
@@ -60,6 +62,8 @@ def ratings_at_request_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.ratings_as_of(requests, tables.games, ratings.classify(tables.responses))
 
 
-def approx_rating_quantiles(spark: SparkSession, tables_dir: str, *, percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+def approx_rating_quantiles(
+    spark: SparkSession, tables_dir: str, *, percents: Sequence[int] = (10, 25, 50, 75, 90)
+) -> DataFrame:
     """Estimate how the shares of positive votes spread within each tag, to judge a game against its genre."""
     return genres.rating_quantiles(Tables(spark, tables_dir).games, percents)

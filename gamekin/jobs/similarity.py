@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamekin.concurrency import for_each
+from gamekin.concurrency import concurrently, for_each
 from gamekin.jobs.common import built_index, corpus_of, output_folder
 from gamekin.metrics import COSINE, DOT, EUCLIDEAN, JACCARD, Metric, metric_named
 from gamekin.operators import dense
@@ -18,11 +18,10 @@ from gamekin.operators.pairs import approximately_similar_pairs, similar_pairs
 from gamekin.operators.stacking import stacked_by
 from gamekin.plans import listings, similarity
 from gamekin.plans.datasets import content_dataset, rating_dataset
-from gamekin.plans.features import BLOCKS, Corpus
+from gamekin.plans.features import BLOCKS, META, Corpus
 from gamekin.plans.index import INDEX_METRICS, Setting, mark_changes, settings
 from gamekin.plans.similarity import NEIGHBORS
 from gamekin.sources.tables import Tables
-from gamekin.sources.workspace import checkpoint
 
 
 def similarity_index(
@@ -42,7 +41,7 @@ def similarity_index(
     replaces the settings asked for and their features, and leaves the others.
     """
     wanted, out = settings(metrics, descriptions), output_folder(spark, out_dir)
-    corpus = corpus_of(Tables(spark, tables_dir, catalog), out, overwrite=overwrite)
+    corpus = corpus_of(Tables(spark, tables_dir, catalog=catalog), out, overwrite=overwrite)
     return built_index(corpus, out, wanted, k, overwrite=overwrite).read(wanted, k)
 
 
@@ -54,10 +53,15 @@ def index_incremental_update(
     If ``index`` is not there yet, it is first built on the catalog as it was before the updates.
     """
     setting, tables = Setting(metric_named(metric), with_description=False), Tables(spark, tables_dir)
-    index = built_index(corpus_of(tables), output_folder(spark, out_dir), [setting], k)
-    before = index.lists(setting, k)
     merged = listings.upsert(tables.games, listings.latest_listings(listings.parse_listings(tables.listing_updates)))
-    index.update(Corpus(content_dataset(checkpoint(merged), tables.descriptions, tables.stop_words)), setting)
+    original, updated = corpus_of(tables), Corpus(content_dataset(merged, tables.descriptions, tables.stop_words))
+    index, _ = concurrently(
+        spark,
+        lambda: built_index(original, output_folder(spark, out_dir), [setting], k),
+        lambda: updated.vectors((META,)),
+    )
+    before = index.lists(setting, k)
+    index.update(updated, setting)
     return mark_changes(before, index.lists(setting, k))
 
 
@@ -69,7 +73,9 @@ def top_k_neighbors(
     return similarity.content_neighbors(corpus_of(Tables(spark, tables_dir)), chosen, with_description, k)
 
 
-def approx_content_neighbors(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS, recall: float = 0.9) -> DataFrame:
+def approx_content_neighbors(
+    spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS, recall: float = 0.9
+) -> DataFrame:
     """Find most of each game's closest games by cosine, descriptions included, where exact scoring costs too much."""
     vectors = corpus_of(Tables(spark, tables_dir)).vectors(BLOCKS)
     return similarity.as_lists(approximately_nearest(vectors, COSINE, k, floor=POSITIVE, recall=recall))
@@ -100,7 +106,9 @@ def rating_neighbors(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS
     return similarity.rating_neighbors(rated, k).withColumnRenamed("score", "distance")
 
 
-def knn_join(spark: SparkSession, tables_dir: str, *, metrics: Sequence[str] = dense.METRICS, k: int = NEIGHBORS) -> DataFrame:
+def knn_join(
+    spark: SparkSession, tables_dir: str, *, metrics: Sequence[str] = dense.METRICS, k: int = NEIGHBORS
+) -> DataFrame:
     """List the nearest neighbours of every embedding under Euclidean and cosine distance."""
     names = [metric_named(name, dense.METRICS).name for name in metrics]
     vectors = _embeddings(Tables(spark, tables_dir))
@@ -133,7 +141,8 @@ def pairwise_jaccard(spark: SparkSession, tables_dir: str, *, threshold: float =
     """Find all pairs of games that have most of their terms in common, without and with descriptions."""
     # The score is shared / (features - shared), solved here for the shared count.
     shared = "bigint(round(score * features / (1 + score))) AS shared_features"
-    return _pairs(spark, tables_dir, JACCARD, threshold).selectExpr("with_description", "appid_a", "appid_b", shared, "score")
+    pairs = _pairs(spark, tables_dir, JACCARD, threshold)
+    return pairs.selectExpr("with_description", "appid_a", "appid_b", shared, "score")
 
 
 def approx_jaccard_pairs(spark: SparkSession, tables_dir: str, *, threshold: float = 0.6) -> DataFrame:

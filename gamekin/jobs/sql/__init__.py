@@ -27,4 +27,5 @@ def statement(name: str) -> str:
         bodies.setdefault(part, text.safe_substitute({nested: statement(nested) for nested in text.get_identifiers()}))
 
     include(name)
-    return "WITH " + ",\n".join(f"{part} AS MATERIALIZED (\n{body})" for part, body in bodies.items()) + f"\nSELECT * FROM {name}"
+    definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{body})" for part, body in bodies.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -8,7 +8,8 @@ walk(ours, theirs, done, ends) AS (
            list_filter(
                list_transform(
                    list_prepend(0, ends),
-                   lambda shorter, n: least(ends[n], shorter + nullif(instr(substr(theirs, shorter + 1), ours[done + 1]), 0))
+                   lambda shorter, n:
+                       least(ends[n], shorter + nullif(instr(substr(theirs, shorter + 1), ours[done + 1]), 0))
                ),
                lambda e: e IS NOT NULL
            )

@@ -7,6 +7,7 @@ WITH keywords AS (
     FROM keywords JOIN feature_store USING (term) WHERE term NOT IN (SELECT word FROM stop_words)
     GROUP BY ALL
 )
-SELECT query_no, row_number() OVER (PARTITION BY query_no ORDER BY score DESC, item_id) AS rank, item_id, matched_terms, score
+SELECT query_no, row_number() OVER (PARTITION BY query_no ORDER BY score DESC, item_id) AS rank, item_id,
+       matched_terms, score
 FROM scores
 QUALIFY rank <= 20

@@ -7,4 +7,5 @@ best AS (
     WHERE score >= 60
     QUALIFY row_number() OVER (PARTITION BY raw_tag ORDER BY score DESC, tag) = 1
 )
-SELECT raw_tag, tag_pos, matched_tag, score, coalesce(ties, 0) AS tied_candidates FROM tag_header LEFT JOIN best USING (raw_tag)
+SELECT raw_tag, tag_pos, matched_tag, score, coalesce(ties, 0) AS tied_candidates
+FROM tag_header LEFT JOIN best USING (raw_tag)

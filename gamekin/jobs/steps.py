@@ -15,7 +15,9 @@ from gamekin.sources.lists import read_mapping, read_phrases, write_phrases
 from gamekin.sources.tables import Tables
 
 
-def csv_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, columns: str = schemas.DESCRIPTIONS) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, columns: str = schemas.DESCRIPTIONS
+) -> DataFrame:
     """Export the descriptions as ``game_descriptions.csv`` and read only the named ``columns`` back."""
     path = f"{output_folder(spark, out_dir)}/game_descriptions.csv"
     write_csv(Tables(spark, tables_dir).descriptions, path)
@@ -47,8 +49,8 @@ def materialize(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, version: str = "", overwrite: bool = False
 ) -> DataFrame:
     """Store ``content_dataset`` as Parquet, or reuse it if it was stored for the same ``version`` of the inputs."""
-    path = f"{output_folder(spark, out_dir)}/content_dataset"
-    return store.materialize(spark, path, lambda: corpus_of(Tables(spark, tables_dir)).dataset, label=version, overwrite=overwrite)
+    tables, path = Tables(spark, tables_dir), f"{output_folder(spark, out_dir)}/content_dataset"
+    return store.materialize(spark, path, lambda: corpus_of(tables).dataset, label=version, overwrite=overwrite)
 
 
 def filter_english(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +114,8 @@ def clean_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show each game's name, developer and tags as the one cleaned text that its terms are counted in."""
     tables = Tables(spark, tables_dir)
-    return tables.games.select("appid", text.profile_text(datasets.PROFILE_FIELDS, tables.stop_words).alias("recommendation_info"))
+    profile = text.profile_text(datasets.PROFILE_FIELDS, tables.stop_words)
+    return tables.games.select("appid", profile.alias("recommendation_info"))
 
 
 def combine_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +130,8 @@ def rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def as_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show every game's positive share as the percentage that recommendations display."""
-    return Tables(spark, tables_dir).games.select("appid", ratings.as_percent(ratings.positive_share()).alias("percent"))
+    percent = ratings.as_percent(ratings.positive_share())
+    return Tables(spark, tables_dir).games.select("appid", percent.alias("percent"))
 
 
 def filter_min_ratings(spark: SparkSession, tables_dir: str, *, min_ratings: int = datasets.MIN_RATINGS) -> DataFrame:

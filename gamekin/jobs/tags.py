@@ -54,10 +54,15 @@ def top_tags(spark: SparkSession, tables_dir: str, *, k: int = tags.TAGS_PER_GAM
 
 
 def replace_tags(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, catalog: str | None = None, k: int = tags.TAGS_PER_GAME
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    *,
+    catalog: str | None = None,
+    k: int = tags.TAGS_PER_GAME,
 ) -> DataFrame:
     """Replace each game's short tag list with its most-voted tags under their display names. Stores ``catalog``."""
-    tables = Tables(spark, tables_dir, catalog)
+    tables = Tables(spark, tables_dir, catalog=catalog)
     display = tags.display_tags(tables.tag_votes, _mapping(tables))
     retagged = tags.replace_tags(tables.games, tables.tag_votes, display, k)
     return store.write_table(retagged, f"{output_folder(spark, out_dir)}/catalog")

@@ -5,7 +5,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from gamekin.kernels.arrays import best_per_row, closeness_floors, flattened, gathered, strips, to_millionths, true_cells
+from gamekin.kernels.arrays import (
+    best_per_row,
+    closeness_floors,
+    flattened,
+    gathered,
+    strips,
+    to_millionths,
+    true_cells,
+)
 
 Pivots = dict[int, np.ndarray]
 
@@ -13,10 +21,11 @@ Pivots = dict[int, np.ndarray]
 def by_length(vectors: pa.Array | pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """For each vector length, the rows that have it and their vectors as a matrix."""
     values, lengths = flattened(vectors)
-    return {
-        int(length): (np.flatnonzero(chosen := lengths == length), values[np.repeat(chosen, lengths)].reshape(-1, length))
-        for length in np.unique(lengths)
-    }
+    groups = {}
+    for length in np.unique(lengths).tolist():
+        chosen = lengths == length
+        groups[length] = np.flatnonzero(chosen), values[np.repeat(chosen, lengths)].reshape(-1, length)
+    return groups
 
 
 def nearest_in_tile(queries: pa.Table, items: pa.Table, on_sphere: bool, k: int) -> pa.Table:

@@ -34,7 +34,9 @@ PROBE_COST, POSTING_COST = 8, 1
 FOREST_TREES = 12
 
 
-def fuzzy_join(left: DataFrame, left_text: str, right: DataFrame, right_text: str, min_score: int = MIN_SCORE) -> DataFrame:
+def fuzzy_join(
+    left: DataFrame, left_text: str, right: DataFrame, right_text: str, min_score: int = MIN_SCORE
+) -> DataFrame:
     """Every pair of a left and a right row whose texts reach ``min_score``: all their columns and ``score``."""
     ours, theirs = _keyed(left, left_text, "_ours"), _keyed(right, right_text, "_theirs")
     found = _matches(_distinct(ours, "_ours"), _distinct(theirs, "_theirs"), min_score)
@@ -108,7 +110,8 @@ def _with_best(rows: DataFrame, text: str, found: DataFrame) -> DataFrame:
     per_score = found.groupBy("text", "score").agg(F.min("match").alias("match"), F.sum("ties").alias("ties"))
     best = per_score.groupBy(F.col("text").alias("_text")).agg(F.max(F.struct("score", "match", "ties")).alias("_best"))
     answered = balanced_join(rows.withColumn("_text", F.lower(text)), best, "_text", "left")
-    return answered.select(*rows.columns, "_best.match", "_best.score", F.coalesce("_best.ties", F.lit(0)).alias("ties"))
+    ties = F.coalesce("_best.ties", F.lit(0)).alias("ties")
+    return answered.select(*rows.columns, "_best.match", "_best.score", ties)
 
 
 def _matches(left: Staged, right: Staged, min_score: int, *, best_only=False, mirrored=False) -> DataFrame:
@@ -161,11 +164,13 @@ class _Routes:
         """
         own = F.length("id")
         shortest, longest = self._shortest(own), own if mirrored else self._longest(own)
-        by_length = texts.where(own > self.segmented_length)
-        by_length = by_length.select("id", F.lit(0).cast("long").alias("key"), shortest.alias("low"), longest.alias("high"))
+        by_length = texts.where(own > self.segmented_length).select(
+            "id", F.lit(0).cast("long").alias("key"), shortest.alias("low"), longest.alias("high")
+        )
 
         length, segment, shift = F.col("length"), F.col("segment"), F.col("shift")
-        partners = texts.where(own <= self.segmented_length).withColumn("length", F.explode(F.sequence(shortest, longest)))
+        segmented = texts.where(own <= self.segmented_length)
+        partners = segmented.withColumn("length", F.explode(F.sequence(shortest, longest)))
         start = F.col("start") + shift
         by_segment = (
             self._segments(partners)

@@ -52,7 +52,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
 
 
 def shortest_hops(nodes: DataFrame, links: DataFrame, starts: DataFrame) -> DataFrame:
-    """``(id, hops, start_id)``: the fewest links from any start, and the lowest start that near; null if none leads there."""
+    """``(id, hops, start_id)``: the fewest links from any start, and the lowest start that near. Null if cut off."""
     adjacency = checkpoint(_adjacency(nodes, links))
     frontier = stage(starts.select("id").distinct().selectExpr("id", "0L AS hops", "id AS start_id"))
     reached = frontier.frame

@@ -62,9 +62,9 @@ class SparseMatrix:
 
     def as_table(self, model: np.ndarray) -> DataFrame:
         """A model without its last column, as ``(feature, loadings)`` with one loading per output."""
-        loadings = model[:, :-1].T
-        offsets = np.arange(len(loadings) + 1, dtype=np.int32) * len(model)
-        table = pa.table({"column": np.arange(len(loadings)), "loadings": pa.ListArray.from_arrays(offsets, loadings.ravel())})
+        offsets = np.arange(self.width, dtype=np.int32) * len(model)
+        loadings = pa.ListArray.from_arrays(offsets, model[:, :-1].T.ravel())
+        table = pa.table({"column": np.arange(len(loadings)), "loadings": loadings})
         return self.vocabulary.frame.join(self.spark.createDataFrame(table), "column").drop("column")
 
 
@@ -75,8 +75,8 @@ def project(entries: DataFrame, model: DataFrame, outputs: int) -> DataFrame:
     return balanced_join(entries, model, "feature", "left").groupBy("id").agg(products)
 
 
-def principal_directions(entries: DataFrame, count: int, iterations: int = 3) -> tuple[DataFrame, int]:
-    """Up to ``count`` orthonormal directions that keep the most of the uncentred rows, and how many there are.
+def principal_directions(entries: DataFrame, count: int, iterations: int = 3) -> DataFrame:
+    """Up to ``count`` orthonormal directions that keep the most of the uncentred rows, as a model table.
 
     Randomised subspace iteration (Halko, Martinsson and Tropp, "Finding structure with randomness", 2011).
     """
@@ -88,7 +88,7 @@ def principal_directions(entries: DataFrame, count: int, iterations: int = 3) ->
         images = matrix.summed_responses(basis, lambda products, batch: products)
     kept, rotation = np.linalg.eigh(basis @ images.T)
     rank = min(count, int((kept > 1e-10 * kept.max(initial=0)).sum()))
-    return matrix.as_table(rotation.T[::-1][:rank] @ basis), rank
+    return matrix.as_table(rotation.T[::-1][:rank] @ basis)
 
 
 def rough_clusters(entries: DataFrame, count: int, iterations: int = 6) -> DataFrame:
@@ -122,8 +122,10 @@ def out_of_fold_ridge(
     matrix = SparseMatrix(entries, folds, targets.where(F.col("target").isNotNull()))
 
     def on_training_rows(model: np.ndarray, respond: Response) -> np.ndarray:
-        others = np.arange(folds)[:, None]
-        return matrix.summed_responses(model, lambda fits, batch: respond(fits, batch) * (batch["fold"].to_numpy() != others))
+        def masked(fits: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+            return respond(fits, batch) * (batch["fold"].to_numpy() != np.arange(folds)[:, None])
+
+        return matrix.summed_responses(model, masked)
 
     def inner(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         return np.maximum((ours * theirs).sum(axis=1, keepdims=True), 1e-300)

@@ -57,8 +57,9 @@ def forest_covering(sets: DataFrame, set_count: int, pairs: DataFrame, share: fl
     trees = FIRST_TREES
     places = checkpoint(forest(sets, set_count, range(trees)))
     while True:
-        ours = places.join(F.broadcast(sample.frame), "id")
-        meetings = places.withColumnRenamed("id", "neighbor_id").join(F.broadcast(ours), ["neighbor_id", "tree", "bucket"])
+        # Both broadcasts hold at most one row per sample pair and tree.
+        ours = F.broadcast(places.join(F.broadcast(sample.frame), "id"))
+        meetings = places.withColumnRenamed("id", "neighbor_id").join(ours, ["neighbor_id", "tree", "bucket"])
         first_meetings = meetings.groupBy("id", "neighbor_id").agg(F.min("tree").alias("tree"))
         met = 0
         for tree, count in sorted(first_meetings.groupBy("tree").count().collect()):

@@ -115,7 +115,8 @@ def at_one_level(keys: DataFrame) -> DataFrame:
 
 def _shelves(probes: DataFrame, postings: DataFrame, limits: Limits, others_only: bool) -> DataFrame:
     """Merge each key's neighbouring levels into shelves, and count the rows on both sides of every probed shelf."""
-    levels = postings.groupBy("key", "level").agg(F.count("*").alias("rows"), F.min(F.xxhash64("id")).alias("holder"))
+    rows, some_id = F.count("*").alias("rows"), F.min(F.xxhash64("id"))
+    levels = postings.groupBy("key", "level").agg(rows, some_id.alias("holder"))
     # Shelves grow fourfold, so a probe that reaches only the first few rows of a key is spared all the others.
     so_far = F.sum("rows").over(Window.partitionBy("key").orderBy("level"))
     shelves = (
@@ -128,7 +129,7 @@ def _shelves(probes: DataFrame, postings: DataFrame, limits: Limits, others_only
             F.min("holder").alias("holder"),
         )
     )
-    demand = probes.groupBy("key", "low", "high").agg(F.count("*").alias("rows"), F.min(F.xxhash64("id")).alias("asker"))
+    demand = probes.groupBy("key", "low", "high").agg(rows, some_id.alias("asker"))
     probed = (
         shelves.join(demand.hint("merge"), "key")
         .where("low <= last AND high >= first")

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamekin.functions.ratings import positive_share, total_votes
-from gamekin.functions.text import NON_ASCII_LIMIT, description_words, list_as_text, non_ascii_count, or_empty, profile_text
+from gamekin.functions.text import (
+    NON_ASCII_LIMIT,
+    description_words,
+    list_as_text,
+    non_ascii_count,
+    or_empty,
+    profile_text,
+)
 
 # A game's share of positive votes is trusted from this many votes on.
 MIN_RATINGS = 1000
@@ -30,7 +37,8 @@ def unique_descriptions(descriptions: DataFrame) -> DataFrame:
 
 def clean_descriptions(descriptions: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """``(appid, clean_text, non_ascii_tokens)``. The text is null if it has too many non-ASCII words."""
-    tokens = unique_descriptions(descriptions).select("appid", description_words("about_the_game", stop_words).alias("words"))
+    words = description_words("about_the_game", stop_words)
+    tokens = unique_descriptions(descriptions).select("appid", words.alias("words"))
     counted = tokens.withColumn("non_ascii_tokens", non_ascii_count("words"))
     text = F.when(F.col("non_ascii_tokens") < NON_ASCII_LIMIT, F.array_join("words", " "))
     return counted.select("appid", text.alias("clean_text"), "non_ascii_tokens")
@@ -43,7 +51,8 @@ def usable_descriptions(
     usable = unique_descriptions(descriptions.where(_is_usable("about_the_game", stop_words)))
     if without is not None:
         usable = usable.join(without, "appid", "left_anti")
-    return usable.select("appid", F.array_join(description_words("about_the_game", stop_words), " ").alias("clean_text"))
+    text = F.array_join(description_words("about_the_game", stop_words), " ")
+    return usable.select("appid", text.alias("clean_text"))
 
 
 def content_dataset(games: DataFrame, descriptions: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -73,7 +82,7 @@ def rating_dataset(games: DataFrame, min_ratings: int = MIN_RATINGS, keep: Seque
 
 def dataset_exclusions(games: DataFrame, descriptions: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """For every game and each dataset, ``'kept'`` or the first rule that removes it."""
-    verdicts = descriptions.select(F.col("steam_appid").alias("appid"), _is_usable("about_the_game", stop_words).alias("usable"))
+    verdicts = descriptions.select("steam_appid", _is_usable("about_the_game", stop_words)).toDF("appid", "usable")
     foreign = F.when(~F.col("english").eqNullSafe(1), "not_english")
     content = foreign.when(F.col("usable").isNull(), "no_description").when(~F.col("usable"), "non_ascii")
     rating = foreign.when(total_votes().isNull(), "no_counts").when(total_votes() < MIN_RATINGS, "few_votes")

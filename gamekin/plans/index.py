@@ -98,7 +98,8 @@ class SimilarityIndex:
         steady_lists = old.drop("fingerprint").join(touched.frame, "id", "left_anti")
         intact = balanced_join(steady_lists, marks, "neighbor_id", "left").where("stale IS NULL").drop("stale")
         steady, fresh = (vectors.join(touched.frame, "id", how) for how in ("left_anti", "left_semi"))
-        merged = closest(intact.unionByName(nearest(steady, fresh, metric, k, itself="keep")).drop("rank"), k, metric.sign)
+        challengers = nearest(steady, fresh, metric, k, itself="keep")
+        merged = closest(intact.unionByName(challengers).drop("rank"), k, metric.sign)
 
         # Games that an old list left out rank behind its last place, so whatever reaches that place is certain.
         place = F.struct((-metric.sign * F.col("score")).alias("cost"), "neighbor_id")

@@ -12,6 +12,7 @@ from gamekin.functions.responses import COUNTS, response_status, summary_counts
 from gamekin.operators.joins import balanced_join
 from gamekin.operators.ordering import carry, in_slices
 from gamekin.operators.ranking import latest
+from gamekin.operators.stacking import stacked
 from gamekin.sources.workspace import checkpoint, small_table
 
 STATUSES = ("ok", "no_reviews", "malformed", "not_fetched")
@@ -66,9 +67,11 @@ def refresh_report(games: DataFrame, classified: DataFrame) -> DataFrame:
         F.max_by("status", "stamp").alias("latest"), F.collect_list(F.struct("status", "responses")).alias("statuses")
     )
     known = games.select("appid").join(per_game, "appid", "left").select("latest", F.inline_outer("statuses"))
-    counted = known.selectExpr("coalesce(status, 'not_fetched')", "bigint(status <=> latest)", "coalesce(responses, 0)")
-    zeros = small_table(games.sparkSession, [(s, 0, 0) for s in STATUSES], "status string, game_count long, responses long")
-    return zeros.union(counted).groupBy("status").agg(*(F.sum(name).alias(name) for name in ("game_count", "responses")))
+    counted = known.groupBy(F.coalesce("status", F.lit("not_fetched")).alias("status")).agg(
+        F.count_if(F.col("status").eqNullSafe(F.col("latest"))).alias("game_count"),
+        F.sum("responses").alias("responses"),
+    )
+    return small_table(games.sparkSession, zip(STATUSES), "status string").join(counted, "status", "left").fillna(0)
 
 
 def refetch_queue(games: DataFrame, classified: DataFrame) -> DataFrame:
@@ -85,8 +88,8 @@ def refetch_queue(games: DataFrame, classified: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("failing_since"),
         F.max("last_ok.fetched_at").alias("last_ok_at"),
     )
-    unfetched = games.join(activity, "appid", "left_anti").selectExpr("appid", "'not_fetched' AS reason", "0L AS failures")
-    return queued.unionByName(unfetched, allowMissingColumns=True)
+    unfetched = games.join(activity, "appid", "left_anti")
+    return stacked([queued, unfetched.selectExpr("appid", "'not_fetched' AS reason", "0L AS failures")])
 
 
 def rating_history(games: DataFrame, classified: DataFrame) -> DataFrame:

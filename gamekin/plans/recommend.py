@@ -104,7 +104,7 @@ def for_title_lists(matches: DataFrame, corpus: Corpus, k: int) -> DataFrame:
 def keyword_search(requests: DataFrame, corpus: Corpus, stop_words: Sequence[str], k: int) -> DataFrame:
     """For each request, the games with the greatest summed weight of its title's terms, in either block."""
     keywords = F.array_distinct(without_stop_words(terms(F.lower("title")), stop_words))
-    asked = requests.select(F.col("query_no").alias("id"), F.explode(keywords).alias("feature"), F.lit(1).alias("weight"))
+    asked = requests.select("query_no", F.explode(keywords), F.lit(1)).toDF("id", "feature", "weight")
     features = corpus.features().selectExpr("appid AS id", "term AS feature", "weight")
     relevant = balanced_join(features, asked.select("feature").distinct(), "feature")
     queries = pack_vectors(asked)
@@ -173,4 +173,5 @@ def _score_long_lists(profiles: DataFrame, chosen: DataFrame, corpus: Corpus, k:
     games = corpus.counts(META).union(corpus.ids.selectExpr("id", "''", "0L"))
     products = F.sum(F.col("weight").cast("double") * F.col("term_count")).alias("score")
     scores = balanced_join(games, lists, "term").groupBy("id", "appid").agg(products)
-    return closest(scores.join(chosen, ["id", "appid"], "left_anti").withColumnRenamed("appid", "neighbor_id"), k, DOT.sign)
+    others = scores.join(chosen, ["id", "appid"], "left_anti")
+    return closest(others.withColumnRenamed("appid", "neighbor_id"), k, DOT.sign)

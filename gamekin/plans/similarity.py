@@ -34,7 +34,13 @@ def only(vectors: DataFrame, games: DataFrame | None) -> DataFrame:
 
 
 def content_neighbors(
-    corpus: Corpus, metric: Metric, with_description: bool, k: int, *, of: DataFrame | None = None, itself: Itself = "exclude"
+    corpus: Corpus,
+    metric: Metric,
+    with_description: bool,
+    k: int,
+    *,
+    of: DataFrame | None = None,
+    itself: Itself = "exclude",
 ) -> DataFrame:
     """The closest games by features, for every game or only for those ``of`` a one-column table."""
     vectors = corpus.vectors(blocks_for(with_description))
@@ -48,7 +54,7 @@ def description_neighbors(corpus: Corpus, k: int) -> DataFrame:
 
 
 def unlisted_weights(corpus: Corpus, games: DataFrame, descriptions: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """``(appid, term, weight)`` for the descriptions of games not in the catalog, weighted by the catalog's vocabulary."""
+    """``(appid, term, weight)`` for the descriptions of games not in the catalog, by the catalog's vocabulary."""
     unlisted = usable_descriptions(descriptions, stop_words, without=games)
     return tfidf(term_counts(term_bags(checkpoint(unlisted), "clean_text")), corpus.rarities)
 
@@ -77,7 +83,8 @@ def rating_neighbors(
     shares = rated.selectExpr("appid AS id", "rating_percentage AS value")
     if chosen is EUCLIDEAN:
         return as_lists(nearest_values(only(shares, of), shares, k, itself=itself))
-    signs = pack_vectors(shares.where("value != 0").selectExpr("id", "'share' AS feature", "sign(value) AS weight"), shares)
+    entries = shares.where("value != 0").selectExpr("id", "'share' AS feature", "sign(value) AS weight")
+    signs = pack_vectors(entries, shares)
     return as_lists(nearest(only(signs, of), signs, chosen, k, itself=itself)).withColumn("score", 1 - F.col("score"))
 
 

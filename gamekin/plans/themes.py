@@ -1,42 +1,28 @@
-"""Structure that descriptions reveal without any labels: shelves, compact vectors and topics.
+"""Structure that description weights reveal without any labels: shelves and compact vectors.
 
 Weights come as ``(appid, term, weight)``. The learned centres and directions are plain tables, so they can be stored
 and applied to games that arrive later.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamekin.functions.names import string_array
 from gamekin.operators import linear
-from gamekin.plans.features import Corpus
-from gamekin.sources.workspace import checkpoint, shared_folder, small_table, stage
+from gamekin.sources.workspace import checkpoint, stage
 
-# Shelves are final once no more than this share of the games would rather move.
+# Shelves are final once no more than this share of the games lie nearer to another shelf's centre.
 RESTLESS_SHARE = 0.05
 
-TOPIC_TERMS = 8192
-# A term in more than this share of the descriptions says nothing about a theme.
-TOPIC_MAX_SHARE = 0.15
-TOPIC_PASSES = 20
-# Each pass of the topic model learns from a fresh random batch of about this many games.
-TOPIC_BATCH_GAMES_PER_CORE = 250
-MIN_TOPIC_SHARE = 0.05
-TOPIC_LABEL_TERMS = 5
-_TOPIC_SCHEMA = "appid long, topic_id long, share double, top_terms string"
-
 
 def shelves(weights: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """k-means over the whole vocabulary: ``(appid, cluster_id, squared_distance)`` and ``(cluster_id, term, weight)``."""
+    """k-means over the whole vocabulary.
+
+    Returns the members as ``(appid, cluster_id, squared_distance)`` and the centres as ``(cluster_id, term, weight)``.
+    """
     weights = checkpoint(weights)
     members = stage(linear.rough_clusters(_entries(weights), count).toDF("appid", "cluster_id"))
     while True:
-        sizes = F.broadcast(members.frame.groupBy("cluster_id").count())
-        sums = weights.join(members.frame, "appid").groupBy("cluster_id", "term").agg(F.sum("weight").alias("weight"))
-        centres = checkpoint(sums.join(sizes, "cluster_id").selectExpr("cluster_id", "term", "weight / count AS weight"))
+        centres = checkpoint(_centres(weights, members.frame))
         placed = checkpoint(_distances(weights, centres).join(members.frame, "appid"))
         own = F.col("distances")[F.col("cluster_id")]
         if placed.where(own > F.col("nearest.squared_distance") + 1e-9).count() <= RESTLESS_SHARE * members.rows:
@@ -51,71 +37,46 @@ def nearest_shelves(weights: DataFrame, centres: DataFrame) -> DataFrame:
 
 def latent_directions(weights: DataFrame, count: int) -> DataFrame:
     """``(term, loadings)``: the orthonormal directions that keep the most of the weights, the strongest first."""
-    directions, _ = linear.principal_directions(_entries(weights), count)
-    return directions.toDF("term", "loadings")
+    return linear.principal_directions(_entries(weights), count).toDF("term", "loadings")
 
 
-def latent_coordinates(weights: DataFrame, directions: DataFrame) -> DataFrame:
-    """``(appid, component, coordinate)`` along ``latent_directions``, components counting from 1."""
+def latent_vectors(weights: DataFrame, directions: DataFrame) -> DataFrame:
+    """``(appid, vector)``: each game's coordinates along ``latent_directions``."""
     count = directions.agg(F.max(F.size("loadings"))).first()[0] or 0
-    projected = linear.project(_entries(weights), directions.toDF("feature", "loadings"), count)
-    cells = projected.select("id", F.posexplode_outer("products")).dropna()
-    return cells.selectExpr("id AS appid", "bigint(pos + 1) AS component", "col AS coordinate")
-
+    return linear.project(_entries(weights), directions.toDF("feature", "loadings"), count).toDF("appid", "vector")
 
-def topic_mixes(corpus: Corpus, count: int) -> DataFrame:
-    """``(appid, topic_id, share, top_terms)`` by latent Dirichlet allocation on the descriptions.
 
-    A game's small topics are left out, and the shares of the others add up to 1. A game whose description has no
-    telling term gets no topic.
-    """
-    spark = corpus.dataset.sparkSession
-    bags = corpus.description_bags
-    repeated = F.transform("bag", lambda entry: F.array_repeat(entry["term"], entry["term_count"].cast("int")))
-    texts = bags.frame.select("appid", F.flatten(repeated).alias("terms"))
-    most_games = max(TOPIC_MAX_SHARE * bags.rows, 20.0)
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=TOPIC_TERMS, minDF=2.0, maxDF=most_games)
-    vocabulary = counter.fit(texts)
-    words = vocabulary.vocabulary
-    if not words:
-        return small_table(spark, [], _TOPIC_SCHEMA)
-
-    shared_folder(spark)
-    counted = checkpoint(vocabulary.transform(texts).drop("terms"))
-    batch_share = min(1.0, TOPIC_BATCH_GAMES_PER_CORE * spark.sparkContext.defaultParallelism / bags.rows)
-    learner = LDA(featuresCol="counts", k=count, maxIter=TOPIC_PASSES, subsamplingRate=batch_share, learningOffset=1.0, seed=0)
-    model = learner.fit(counted)
-    topics = sorted(model.describeTopics(TOPIC_LABEL_TERMS).collect())
-    labels = string_array([" ".join(words[index] for index in topic.termIndices) for topic in topics])
-
-    mixes = model.transform(counted).select("appid", vector_to_array("topicDistribution").alias("mix"))
-    least = F.least(F.lit(MIN_TOPIC_SHARE), F.array_max("mix"))
-    kept = mixes.select("appid", F.transform("mix", lambda share: F.when(share >= least, share).otherwise(0.0)).alias("mix"))
-    total = F.aggregate("mix", F.lit(0.0), lambda so_far, share: so_far + share).alias("total")
-    return (
-        kept.select("appid", total, F.posexplode_outer("mix"))
-        .where("col > 0")
-        .select("appid", F.expr("bigint(pos) AS topic_id"), F.expr("col / total AS share"), labels[F.col("pos")].alias("top_terms"))
-    )
+def as_components(vectors: DataFrame) -> DataFrame:
+    """``latent_vectors`` as the long table ``(appid, component, coordinate)``, components counting from 1."""
+    cells = vectors.select("appid", F.posexplode("vector"))
+    return cells.selectExpr("appid", "bigint(pos + 1) AS component", "col AS coordinate")
 
 
 def _entries(weights: DataFrame) -> DataFrame:
     return weights.selectExpr("appid AS id", "term AS feature", "weight")
 
 
+def _centres(weights: DataFrame, members: DataFrame) -> DataFrame:
+    """The mean of each cluster's members."""
+    one_row_per_cluster = F.broadcast(members.groupBy("cluster_id").count())
+    sums = weights.join(members, "appid").groupBy("cluster_id", "term").agg(F.sum("weight").alias("total"))
+    return sums.join(one_row_per_cluster, "cluster_id").selectExpr("cluster_id", "term", "total / count AS weight")
+
+
 def _distances(weights: DataFrame, centres: DataFrame) -> DataFrame:
     """Each unit-length game's squared ``distances`` as a map from cluster to distance, and the ``nearest``."""
-    lengths = dict(centres.groupBy("cluster_id").agg(F.sum(F.col("weight") ** 2)).collect())
-    clusters = sorted(lengths)
-    loadings = ", ".join(f"sum(if(cluster_id = {cluster}, weight, 0D))" for cluster in clusters)
-    model = centres.groupBy(F.col("term").alias("feature")).agg(F.expr(f"CAST(array({loadings}) AS array<double>) AS loadings"))
-    listed = ", ".join(
-        f"{cluster}L, greatest(0D, 1 + {lengths[cluster]!r}D - 2 * products[{place}])" for place, cluster in enumerate(clusters)
+    lengths = sorted(centres.groupBy("cluster_id").agg(F.sum(F.col("weight") ** 2)).collect())
+    loadings = F.array(*(F.sum(F.when(F.col("cluster_id") == cluster, F.col("weight"))) for cluster, _ in lengths))
+    model = centres.groupBy(F.col("term").alias("feature")).agg(loadings.cast("array<double>").alias("loadings"))
+
+    clusters = F.lit([cluster for cluster, _ in lengths]).cast("array<bigint>")
+    squared_lengths = F.lit([length for _, length in lengths]).cast("array<double>")
+    distances = F.zip_with("products", squared_lengths, lambda dot, own: F.greatest(1 + own - 2 * dot, F.lit(0.0)))
+    measured = linear.project(_entries(weights), model, len(lengths)).select(
+        F.col("id").alias("appid"), distances.alias("squared_distance"), clusters.alias("cluster_id")
     )
-    return (
-        linear.project(_entries(weights), model, len(clusters))
-        .selectExpr("id AS appid", f"CAST(map({listed}) AS map<bigint, double>) AS distances")
-        .selectExpr(
-            "*", "array_min(transform(map_entries(distances), e -> struct(e.value AS squared_distance, e.key AS cluster_id))) AS nearest"
-        )
+    return measured.select(
+        "appid",
+        F.map_from_arrays("cluster_id", "squared_distance").alias("distances"),
+        F.array_min(F.arrays_zip("squared_distance", "cluster_id")).alias("nearest"),
     )

@@ -27,7 +27,7 @@ def keywords(corpus: Corpus, count: int) -> DataFrame:
 
 
 def frequent_terms(corpus: Corpus, share: float, error: float) -> DataFrame:
-    """``(term, estimated_games)`` for every term in ``share`` of the descriptions, and for none below ``share - error``.
+    """``(term, estimated_games)`` for each term in ``share`` of the descriptions, and none below ``share - error``.
 
     A mergeable sketch of fixed size does the counting, so the long tail of the vocabulary is never shuffled.
     """

@@ -1,8 +1,9 @@
-"""Small files that people keep by hand: the tag mapping (a JSON object) and the phrase list (text lines)."""
+"""Short lists that people keep by hand: stop words, the tag mapping (a JSON object) and phrases (text lines)."""
 
 import json
 import re
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from gamekin.limits import PREFIX, Limits
@@ -11,9 +12,23 @@ from gamekin.sources.workspace import small_table
 
 MAX_FILE_BYTES = 16 << 20
 
+# The pieces that English contractions fall into when text is split at apostrophes.
+CONTRACTION_PIECES = (
+    "ain aren couldn d didn doesn hadn hasn haven isn ll m ma mightn mustn needn o re shan shouldn ve wasn weren won "
+    "wouldn y"
+).split()
+# Modal verbs that Spark counts as stop words, but that cleaning keeps.
+KEPT_MODALS = ("cannot", "could", "ought", "would")
+
 _LINE_BREAK = re.compile(r"\r?\n")
 
 
+def english_stop_words() -> list[str]:
+    """Spark's English stop words, adapted to text that is split at apostrophes."""
+    whole = {word for word in StopWordsRemover.loadDefaultStopWords("english") if "'" not in word}
+    return sorted(whole.union(CONTRACTION_PIECES).difference(KEPT_MODALS))
+
+
 def list_entries(frame: DataFrame, what: str) -> list[Row]:
     """All rows of a hand-kept list, after checking that it is short enough to become part of a plan."""
     most = Limits.of(frame.sparkSession).list_rows

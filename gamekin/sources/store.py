@@ -30,10 +30,8 @@ class Version(NamedTuple):
 
 def complete_versions(spark: SparkSession, path: str) -> Iterator[Version]:
     """The fully written versions of an output, newest first."""
-    for version in sorted(_versions(spark, path), reverse=True):
-        files, marker = _locate(spark, f"{version.path}/_SUCCESS")
-        if files.exists(marker):
-            yield version
+    newest_first = sorted(_versions(spark, path), reverse=True)
+    return (version for version in newest_first if exists(spark, f"{version.path}/_SUCCESS"))
 
 
 def current_version(spark: SparkSession, path: str) -> Version | None:
@@ -46,6 +44,12 @@ def version_number() -> Column:
     return F.regexp_extract("_metadata.file_path", r"/v(\d+)[^/]*/[^/]+$", 1).cast("long")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
 def readable_path(spark: SparkSession, path: str) -> str:
     """Where to read ``path``: its current version if it is a stored output, else the path itself."""
     return _required_version(spark, path).path if _versions(spark, path) else str(path)

@@ -1,87 +1,119 @@
-"""The store's input tables: one ``NAME.parquet`` file or folder each, checked when first read."""
+"""The store's input tables, found by name and checked when first read.
 
-from functools import cached_property
+A table is ``NAME.parquet`` or ``NAME.csv``, each a file or a folder. The tag fixes may also be ``tag_fixes.json``,
+and the edition phrases ``edition_phrases.txt``.
+"""
+
+from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from gamekin.sources import schemas, store
 from gamekin.sources.csv_files import read_csv
-from gamekin.sources.lists import list_entries
+from gamekin.sources.lists import english_stop_words, list_entries, read_mapping, read_phrases
+
+
+class MissingTableError(FileNotFoundError):
+    """No input folder holds a table that a job needs."""
 
 
 class Tables:
-    """A folder of input tables. A job touches only the tables that it needs.
+    """The input tables in one or more folders, of which the first that has a table supplies it.
 
     Args:
-        catalog: Another catalog to use as ``games``, such as a refreshed one: CSV if its name ends so, else Parquet.
+        catalog: The path of a catalog, such as a refreshed one, to use in place of the ``games`` table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: str | None = None):
+    def __init__(self, spark: SparkSession, *folders: str, catalog: str | None = None):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folders = [str(folder).rstrip("/") for folder in folders]
         self.catalog = catalog and str(catalog).rstrip("/")
 
     @cached_property
     def games(self) -> DataFrame:
         """The catalog, one row per game."""
-        if self.catalog and self.catalog.endswith(".csv"):
-            return read_csv(self.spark, self.catalog, schemas.GAMES, others="string", keep_empty=True)
-        return self._read("games", schemas.GAMES, self.catalog and store.readable_path(self.spark, self.catalog))
+        if not self.catalog:
+            return self._find("games", schemas.GAMES)
+        read = _read_csv if self.catalog.endswith(".csv") else _read_parquet
+        return read(self.spark, self.catalog, schemas.GAMES)
 
     @cached_property
     def descriptions(self) -> DataFrame:
         """Store page texts in HTML. A game's row may be repeated."""
-        return self._read("game_descriptions", schemas.DESCRIPTIONS)
+        return self._find("game_descriptions", schemas.DESCRIPTIONS)
 
     @cached_property
     def tag_votes(self) -> DataFrame:
         """One row per game and one column of vote counts per raw tag."""
-        votes = self._read("tag_votes", schemas.TAG_VOTES)
-        counts = StructType([StructField(name, LongType()) for name in votes.columns])
-        schemas.require_schema("tag_votes", votes.schema, counts)
-        return votes
+        return self._find("tag_votes", schemas.TAG_VOTES, others="bigint")
 
     @cached_property
     def responses(self) -> DataFrame:
         """Raw answers of the review service. A response may be repeated."""
-        return self._read("review_responses", schemas.RESPONSES)
+        return self._find("review_responses", schemas.RESPONSES)
 
     @cached_property
     def requests(self) -> DataFrame:
         """Titles that people typed to get similar games."""
-        return self._read("title_requests", schemas.REQUESTS)
+        return self._find("title_requests", schemas.REQUESTS)
 
     @cached_property
     def listing_updates(self) -> DataFrame:
         """New and changed catalog entries as raw CSV records. An update may be repeated."""
-        return self._read("listing_updates", schemas.LISTING_UPDATES)
+        return self._find("listing_updates", schemas.LISTING_UPDATES)
 
     @cached_property
     def tag_fixes(self) -> DataFrame:
         """A curator's corrections to the automatic tag mapping."""
-        return self._read("tag_fixes", schemas.TAG_MAPPING)
+        return self._find("tag_fixes", schemas.TAG_MAPPING, json=read_mapping)
 
     @cached_property
     def edition_phrases(self) -> DataFrame:
         """Phrases to delete from titles; the lowest priority wins."""
-        return self._read("edition_phrases", schemas.PHRASES)
+        return self._find("edition_phrases", schemas.PHRASES, txt=read_phrases)
 
     @cached_property
     def embeddings(self) -> DataFrame:
         """Dense vectors."""
-        return self._read("embeddings", schemas.EMBEDDINGS)
+        return self._find("embeddings", schemas.EMBEDDINGS)
 
     @cached_property
     def stop_words(self) -> list[str]:
-        """The words that text cleaning drops."""
-        words = self._read("stop_words", schemas.STOP_WORDS).select("word").dropna()
-        return sorted(row.word for row in list_entries(words, "stop words"))
-
-    def _read(self, name: str, schema: str, path: str | None = None) -> DataFrame:
-        path = path or f"{self.folder}/{name}.parquet"
-        declared = StructType.fromDDL(schema)
-        table = self.spark.read.parquet(path)
-        schemas.require_schema(name, table.schema, declared)
-        typed = StructType([declared[f.name] if f.name in declared.names else f for f in table.schema])
-        return table if typed == table.schema else self.spark.read.schema(typed).parquet(path)
+        """The words that text cleaning drops. Without such a table, the usual English ones."""
+        try:
+            words = self._find("stop_words", schemas.STOP_WORDS)
+        except MissingTableError:
+            return english_stop_words()
+        return sorted(row.word for row in list_entries(words.select("word").dropna(), "stop words"))
+
+    def _find(self, name: str, schema: str, others: str | None = None, **further_formats: Callable) -> DataFrame:
+        readers = {
+            "parquet": partial(_read_parquet, schema=schema, others=others),
+            "csv": partial(_read_csv, schema=schema, others=others),
+            **further_formats,
+        }
+        for folder in self.folders:
+            for ending, read in readers.items():
+                if store.exists(self.spark, path := f"{folder}/{name}.{ending}"):
+                    return read(self.spark, path)
+        raise MissingTableError(f"Found no table {name} in {' or '.join(self.folders)}")
+
+
+def _read_parquet(spark: SparkSession, path: str, schema: str, others: str | None = None) -> DataFrame:
+    """The table with its declared types. If ``others`` is given, all undeclared columns must have that type."""
+    location = store.readable_path(spark, path)
+    table, declared = spark.read.parquet(location), StructType.fromDDL(schema)
+    if others:
+        other_type = DataType.fromDDL(others)
+        undeclared = [StructField(name, other_type) for name in table.columns if name not in declared.names]
+        declared = StructType([*declared, *undeclared])
+    schemas.require_schema(path, table.schema, declared)
+    wanted = {field.name: field for field in declared}
+    typed = StructType([wanted.get(field.name, field) for field in table.schema])
+    return table if typed == table.schema else spark.read.schema(typed).parquet(location)
+
+
+def _read_csv(spark: SparkSession, path: str, schema: str, others: str | None = None) -> DataFrame:
+    return read_csv(spark, path, schema, others=others or "string", keep_empty=True)

@@ -18,7 +18,9 @@ def quarantine(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/quarantine", ["update_id"])
 
 
-def start_catalog_upsert(updates: DataFrame, games: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def start_catalog_upsert(
+    updates: DataFrame, games: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Keep each game's listing at its latest usable update, and add the games that are new."""
     catalog = merged_catalog(games.sparkSession, folder)
     catalog.create(games)
@@ -26,7 +28,7 @@ def start_catalog_upsert(updates: DataFrame, games: DataFrame, folder: str, trig
     def write(listings: DataFrame, batch_id: int) -> None:
         catalog.upsert(upsert(games.join(listings, "appid", "left_semi"), listings).drop("outcome"))
 
-    return for_each_batch(latest_listings(parse_listings(updates)), write, f"{folder}/merged_catalog_checkpoint", trigger)
+    return for_each_batch(latest_listings(parse_listings(updates)), write, catalog, trigger)
 
 
 def start_quarantine(updates: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -34,4 +36,4 @@ def start_quarantine(updates: DataFrame, folder: str, trigger: Trigger = CATCH_U
     unusable = rejected(parse_listings(updates))
     table = quarantine(updates.sparkSession, folder)
     table.create(small_table(updates.sparkSession, [], unusable.schema.toDDL()))
-    return for_each_batch(unusable, lambda rows, batch_id: table.upsert(rows.distinct()), f"{folder}/quarantine_checkpoint", trigger)
+    return for_each_batch(unusable, lambda rows, batch_id: table.upsert(rows.distinct()), table, trigger)

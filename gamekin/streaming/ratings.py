@@ -30,7 +30,9 @@ def daily_health(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/daily_health", ["fetch_date"])
 
 
-def start_ratings_refresh(responses: DataFrame, games: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def start_ratings_refresh(
+    responses: DataFrame, games: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Keep each game's vote counts at those of its latest usable response."""
     spark = games.sparkSession
     catalog, malformed = current_catalog(spark, folder), malformed_games(spark, folder)
@@ -41,10 +43,12 @@ def start_ratings_refresh(responses: DataFrame, games: DataFrame, folder: str, t
         catalog.upsert(_refreshed(games, activity))
         malformed.upsert(activity.select("appid", "last_malformed_at").dropna())
 
-    return for_each_batch(fetch_activity(classify(responses)), write, f"{folder}/catalog_checkpoint", trigger)
+    return for_each_batch(fetch_activity(classify(responses)), write, catalog, trigger)
 
 
-def start_rating_dataset(responses: DataFrame, games: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def start_rating_dataset(
+    responses: DataFrame, games: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Keep the rating dataset current: games enter when they reach enough votes and leave when they fall below."""
     dataset = current_ratings(games.sparkSession, folder)
     dataset.create(rating_dataset(games))
@@ -54,7 +58,7 @@ def start_rating_dataset(responses: DataFrame, games: DataFrame, folder: str, tr
         qualified = rating_dataset(refreshed)
         dataset.upsert(qualified, deleted=refreshed.join(qualified, "appid", "left_anti"))
 
-    return for_each_batch(fetch_activity(classify(responses)), write, f"{folder}/rating_dataset_checkpoint", trigger)
+    return for_each_batch(fetch_activity(classify(responses)), write, dataset, trigger)
 
 
 def start_response_health(responses: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -63,18 +67,18 @@ def start_response_health(responses: DataFrame, folder: str, trigger: Trigger =
     A response counts once however late it is delivered again, so the state remembers every ``response_id``. For a
     long history, choose the RocksDB state store, which keeps the state on disk.
     """
-    status = F.col("status")
+    by_status = (F.count_if(F.col("status") == status).alias(status) for status in ("ok", "no_reviews", "malformed"))
     daily = (
         classify(responses)
         .select("response_id", F.to_date("fetched_at").alias("fetch_date"), "status")
         .dropDuplicates(["response_id"])
         .groupBy("fetch_date")
-        .agg(F.count("*").alias("responses"), *(F.count_if(status == s).alias(s) for s in ("ok", "no_reviews", "malformed")))
+        .agg(F.count("*").alias("responses"), *by_status)
         .withColumn("malformed_share", F.col("malformed") / F.col("responses"))
     )
     health = daily_health(responses.sparkSession, folder)
     health.create(small_table(responses.sparkSession, [], daily.schema.toDDL()))
-    return for_each_batch(daily, lambda days, batch_id: health.upsert(days), f"{folder}/daily_health_checkpoint", trigger)
+    return for_each_batch(daily, lambda days, batch_id: health.upsert(days), health, trigger)
 
 
 def _refreshed(games: DataFrame, activity: DataFrame) -> DataFrame:

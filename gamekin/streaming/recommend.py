@@ -25,11 +25,12 @@ def start_recommendations(
 ) -> StreamingQuery:
     """Match each request against ``(appid, name)`` and answer it from the stored neighbour ``lists``."""
     spark = names.sparkSession
+    answers, misses = answers_so_far(spark, folder), unmatched_so_far(spark, folder)
     candidates = title_candidates(names)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         matches = match_titles(batch.select("query_no", "title"), candidates)
-        answers_so_far(spark, folder).append(answer(matches, lists, names), batch_id)
-        unmatched_so_far(spark, folder).append(unmatched(matches), batch_id)
+        answers.append(answer(matches, lists, names), batch_id)
+        misses.append(unmatched(matches), batch_id)
 
-    return for_each_batch(requests, write, f"{folder}/answers_checkpoint", trigger)
+    return for_each_batch(requests, write, answers, trigger)

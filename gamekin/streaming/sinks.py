@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gamekin.operators.ranking import top_k
+from gamekin.operators.stacking import stacked
 from gamekin.sources import store
 from gamekin.sources.workspace import checkpoint
 
@@ -16,12 +17,12 @@ CATCH_UP: Trigger = {"availableNow": True}
 
 
 def for_each_batch(
-    stream: DataFrame, write: Callable[[DataFrame, int], None], progress_folder: str, trigger: Trigger
+    stream: DataFrame, write: Callable[[DataFrame, int], None], sink: "KeyedTable | BatchLog", trigger: Trigger
 ) -> StreamingQuery:
-    """Start a stream that hands ``write`` the rows that each batch adds or changes."""
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder).trigger(**trigger)
+    """Start a stream that hands ``write`` the rows that each batch adds or changes. Progress goes beside ``sink``."""
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{sink.path}_progress")
     # The checkpoint runs the whole batch exactly once, however often ``write`` reads it. That commits the state.
-    return writer.foreachBatch(lambda batch, batch_id: write(checkpoint(batch), batch_id)).start()
+    return writer.foreachBatch(lambda batch, batch_id: write(checkpoint(batch), batch_id)).trigger(**trigger).start()
 
 
 class KeyedTable:
@@ -47,7 +48,7 @@ class KeyedTable:
         """In one step, insert or replace ``rows`` and remove the keys in ``deleted``."""
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
-            changes = changes.unionByName(deleted.select(*self.key, F.lit(True).alias("_deleted")), allowMissingColumns=True)
+            changes = stacked([changes, deleted.select(*self.key, F.lit(True).alias("_deleted"))])
         store.write_table(changes, self.path, self._CHANGES)
         if len(self._live_versions()) > self.MAX_CHANGE_SETS:
             store.write_table(self.read().withColumn("_deleted", F.lit(False)), self.path, self._FULL)

@@ -24,7 +24,7 @@ def start_term_counts(
     frequencies = term_frequencies(term_counts(bags.withColumn("bag", F.concat("bag", F.array(marker)))))
     counts = _stored_counts(games.sparkSession, folder)
     counts.create(small_table(games.sparkSession, [], frequencies.schema.toDDL()))
-    return for_each_batch(frequencies, lambda rows, batch_id: counts.upsert(rows), f"{folder}/term_counts_checkpoint", trigger)
+    return for_each_batch(frequencies, lambda rows, batch_id: counts.upsert(rows), counts, trigger)
 
 
 def current_vocabulary(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,11 +135,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
         for number in range(600)
         for text in [mostly(body(rng.choice([400, 800]), 400), *odd_bodies)]
     ]
-    requests = [
-        (number, max(number % 9 - 3, 0), day(number / 4), "star racr" if number % 3 == 0 else mostly(phrase(3), "", "🎲 " * 45))
-        for number in range(45)
-    ]
-    odd_records = ("", "a,1", '"open,1,a,b,1,1', "a,2,b,c,1,1", ",,,,,", '"x, ""y""\n",1,"",Racing,007,', "Gone,0,a,b,1,1")
+    titles = ["star racr" if number % 3 == 0 else mostly(phrase(3), "", "🎲 " * 45) for number in range(45)]
+    requests = [(number, max(number % 9 - 3, 0), day(number / 4), title) for number, title in enumerate(titles)]
+    odd_records = ("", "a,1", '"open,1,a,b,1,1', "a,2,b,c,1,1", ",,,,,", '"x, ""y""\n",1,"",Racing,007,', "Gone,0,,,,")
     updates = [
         (number, rng.choice([*range(1, 20), 200, 201, 202]), day(rng.randint(0, 2)), record)
         for number in range(60)

@@ -39,7 +39,8 @@ def assert_good_lists(found: list[tuple], exact_lists: list[tuple], true_score,
 
 
 def test_content_neighbors(spark, tables):
-    cosines = {(p["appid"], p["neighbor_id"]): p["cosine"] for p in exact(tables, "pair_scores") if p["with_description"]}
+    pairs = [pair for pair in exact(tables, "pair_scores") if pair["with_description"]]
+    cosines = {(pair["appid"], pair["neighbor_id"]): pair["cosine"] for pair in pairs}
     exact_lists = [tuple(row.values()) for row in exact(tables, "top_k_neighbors") if row["score"] > 0]
     found = rows_of(similarity.approx_content_neighbors(spark, tables))
     assert_good_lists(found, exact_lists, lambda a, b: cosines[a, b], sign=1)
@@ -81,10 +82,12 @@ def test_rating_quantiles(spark, tables):
         for tag in set(tag_lists[game["appid"]].split(";")) - {""}:
             shares[tag].append(game["rating_percentage"])
     found = rows_of(ratings.approx_rating_quantiles(spark, tables))
-    assert [row[:3] for row in found] == [(tag, p, len(shares[tag])) for tag in sorted(shares) for p in (10, 25, 50, 75, 90)]
+    wanted = [(tag, percent, len(shares[tag])) for tag in sorted(shares) for percent in (10, 25, 50, 75, 90)]
+    assert [row[:3] for row in found] == wanted
     for tag, percent, _, share in found:
         assert share in shares[tag]
-        assert 100 * np.less(shares[tag], share).mean() - 1 <= percent <= 100 * np.less_equal(shares[tag], share).mean() + 1
+        assert 100 * np.less(shares[tag], share).mean() <= percent + 1
+        assert 100 * np.less_equal(shares[tag], share).mean() >= percent - 1
 
 
 @pytest.mark.parametrize(("share", "error"), [(0.05, 0.01), (0.3, 0.2), (0.05, 0.00001)])

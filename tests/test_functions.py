@@ -113,7 +113,8 @@ def test_listing_records_are_checked_strictly(apply):
 def test_listing_values_are_unquoted_whatever_their_length(apply):
     quotes = 'x"' * 100_000
     records = ['"a, ""b""\r\n",1, NA\\,"""",,""', '"' + quotes.replace('"', '""') + '",,,,,']
-    assert apply(listings.record_values, records) == [['a, "b"\r\n', "1", " NA\\", '"', None, None], [quotes, *[None] * 5]]
+    expected = [['a, "b"\r\n', "1", " NA\\", '"', None, None], [quotes, *[None] * 5]]
+    assert apply(listings.record_values, records) == expected
 
 
 def counts_by_the_book(raw: str) -> tuple:
@@ -132,7 +133,7 @@ def counts_by_the_book(raw: str) -> tuple:
 
 def assert_parsed_by_the_book(apply, bodies: list[str]) -> None:
     parsed = [tuple(counts or (None,) * 3) for counts in apply(responses.summary_counts, bodies)]
-    assert [(raw, counts) for raw, counts in zip(bodies, parsed, strict=True) if counts != counts_by_the_book(raw)] == []
+    assert dict(zip(bodies, parsed, strict=True)) == {raw: counts_by_the_book(raw) for raw in bodies}
 
 
 def test_unusual_bodies_are_read_like_strict_json(apply):

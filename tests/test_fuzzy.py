@@ -12,7 +12,7 @@ from gamekin.kernels.subsequence import matches_in_tile
 from gamekin.operators import fuzzy
 from gamekin.sources.workspace import small_table
 from tests.brute_force import fuzzy_score
-from tests.support import in_order, rows_of
+from tests.support import rows_of
 
 
 def misspelt_titles(seed: int, count: int) -> dict[int, str | None]:
@@ -98,5 +98,6 @@ def test_best_match(typed, names, all_scores, any_scale):
 
 
 def test_fuzzy_self_join(names, any_scale):
-    scored = [(a, b, NAMES[a], NAMES[b], fuzzy_score(NAMES[a], NAMES[b])) for a, b in combinations(filter(NAMES.get, NAMES), 2)]
-    assert rows_of(fuzzy.fuzzy_self_join(names, "game", "name", 90)) == in_order(pair for pair in scored if pair[-1] >= 90)
+    pairs = combinations(filter(NAMES.get, NAMES), 2)
+    scored = [(a, b, NAMES[a], NAMES[b], fuzzy_score(NAMES[a], NAMES[b])) for a, b in pairs]
+    assert rows_of(fuzzy.fuzzy_self_join(names, "game", "name", 90)) == [pair for pair in scored if pair[-1] >= 90]

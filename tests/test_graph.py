@@ -33,7 +33,8 @@ def test_page_rank_equals_the_matrix_iteration(spark):
     values = np.full(5, 0.2)
     for _ in range(7):
         values = 0.15 / 5 + 0.85 * values @ (moves / moves.sum(axis=1, keepdims=True))
-    assert_close(rows_of(page_rank(spark.range(5), small_table(spark, links, LINKS), 7, 0.85)), enumerate(values.tolist()))
+    ranks = page_rank(spark.range(5), small_table(spark, links, LINKS), 7, 0.85)
+    assert_close(rows_of(ranks), enumerate(values.tolist()))
 
 
 def test_hops_have_no_depth_limit_and_name_the_lowest_nearest_start(spark):

@@ -9,8 +9,10 @@ import pytest
 from gamekin.jobs import learning
 from gamekin.plans import themes
 from gamekin.sources import store
+from gamekin.sources.workspace import small_table
+from tests.brute_force import ranked, rounded, vector_score
 from tests.catalogs import RAW_TAGS, game, write_tables
-from tests.support import connect, expected_rows, rows_of
+from tests.support import assert_close, connect, expected_rows, rows_of
 
 THEMES = [[f"{theme}{word}" for word in range(12)] for theme in ("car", "crop", "pawn")]
 
@@ -26,10 +28,11 @@ def themed_tables(folder, changed_game: int | None = None) -> str:
     """Three kinds of games, each with its own words, tag and rating. One game can be given another tag and rating."""
     rng = random.Random(9)
     kinds = {appid: (appid + (appid == changed_game)) % 3 for appid in range(54)}
+    texts = {appid: " ".join(rng.choices(THEMES[appid % 3], k=25)) for appid in range(1, 54)}
     return write_tables(
         folder,
         games=[game(appid, f"Game {appid}", positive=1000 * kind, negative=1000) for appid, kind in kinds.items()],
-        game_descriptions=[(appid, " ".join(rng.choices(THEMES[appid % 3], k=25)) if appid else None) for appid in kinds],
+        game_descriptions=[(appid, texts.get(appid)) for appid in kinds],
         tag_votes=[(appid, *(9 * (place == kind) for place in range(len(RAW_TAGS)))) for appid, kind in kinds.items()],
     )
 
@@ -67,6 +70,26 @@ def test_latent_vectors_have_no_more_components_than_the_rank(spark, worked):
     assert sum(coordinate**2 for *_, coordinate in cells) == pytest.approx(3)
 
 
+def test_a_new_game_goes_to_the_nearest_stored_shelf(spark, worked, tmp_path):
+    centres = [(3, "fast", 1.0), (8, "crops", 0.2), (8, "moon", 0.9)]
+    store.write_table(small_table(spark, centres, "cluster_id long, term string, weight double"), f"{tmp_path}/centres")
+    assert rows_of(learning.new_game_shelves(spark, worked, str(tmp_path))) == [(9, 3, pytest.approx(2 - 2**0.5))]
+
+
+def test_latent_neighbors_are_the_nearest_along_the_stored_directions(spark, tmp_path):
+    tables, out = themed_tables(tmp_path), f"{tmp_path}/out"
+    vectors = defaultdict(dict)
+    for appid, component, coordinate in rows_of(learning.latent_description_vectors(spark, tables, out, components=8)):
+        vectors[appid][component] = coordinate
+
+    def distance(a: int, b: int) -> float | None:
+        return None if a == b else rounded(1 - vector_score("cosine", vectors[a], vectors[b]))
+
+    found = rows_of(learning.latent_neighbors(spark, tables, out, k=5))
+    assert_close(found, ranked(vectors, vectors, 5, distance, lowest=True))
+    assert all(appid % 3 == neighbor % 3 for appid, _, neighbor, _ in found)
+
+
 def test_topics_recover_planted_themes(spark, tmp_path):
     mixes = defaultdict(list)
     for appid, _, share, top_terms in rows_of(learning.description_topics(spark, themed_tables(tmp_path), topics=6)):
@@ -104,14 +127,18 @@ def test_rating_prediction_beats_the_mean(spark, sample, tmp_path):
     assert tuple(reported) == pytest.approx((len(labelled), error, labelled.actual_share.std(ddof=0)))
 
 
-@pytest.mark.parametrize(("job", "column"), [(learning.rating_prediction, "predicted_share"), (learning.tag_suggestions, "confidence")])
+@pytest.mark.parametrize(
+    ("job", "column"), [(learning.rating_prediction, "predicted_share"), (learning.tag_suggestions, "confidence")]
+)
 def test_a_games_own_label_does_not_change_its_prediction(spark, tmp_path, job, column):
-    before, after = (
-        rows_of(job(spark, themed_tables(tmp_path / str(changed), changed)).where("appid = 7"), column) for changed in (None, 7)
-    )
-    assert np.array(after) == pytest.approx(np.array(before), abs=1e-9)
+    def prediction(changed_game: int | None) -> np.ndarray:
+        tables = themed_tables(tmp_path / str(changed_game), changed_game)
+        return np.array(rows_of(job(spark, tables).where("appid = 7"), column))
+
+    assert prediction(changed_game=7) == pytest.approx(prediction(changed_game=None), abs=1e-9)
 
 
 def test_a_lone_labelled_game_is_predicted_as_neutral(spark, tmp_path):
-    tables = write_tables(tmp_path, games=[game(1, "Go", positive=900, negative=100), game(2, None)], game_descriptions=[(1, ""), (2, "")])
+    games = [game(1, "Go", positive=900, negative=100), game(2, None)]
+    tables = write_tables(tmp_path, games=games, game_descriptions=[(1, ""), (2, "")])
     assert rows_of(learning.rating_prediction(spark, tables)) == [(1, 0.9, 0.5), (2, None, pytest.approx(0.9))]

@@ -44,7 +44,8 @@ def test_content_options(spark, worked, options, expected):
 
 def test_rating_answers_show_both_percentages(spark, worked):
     answers = recommendations.recommend_by_rating(spark, worked, k=3)
-    assert rows_of(answers, "rank", "item_id", "query_percent", "percent") == [(1, 3, 90, 80), (2, 2, 90, 75), (3, 4, 90, 50)]
+    shown = rows_of(answers, "rank", "item_id", "query_percent", "percent")
+    assert shown == [(1, 3, 90, 80), (2, 2, 90, 75), (3, 4, 90, 50)]
 
 
 @pytest.mark.parametrize("metric", ["cosine", "jaccard"])

@@ -33,7 +33,8 @@ def test_refreshing_the_catalog_twice_strips_only_one_phrase(spark, worked, tmp_
     assert exported[4] == (5, "Tiny Quest  Tin Pack", "RPG")
     assert rows_of(store.read_table(spark, f"{tmp_path}/skipped_games"), "appid") == [(3,)]
     for stored in ("catalog", "catalog.csv"):
-        assert rows_of(datasets.rating_dataset(spark, worked, catalog=f"{tmp_path}/{stored}"))[0] == (1, "Star Racer", 1800, 200, 2000, 0.9)
+        rated = datasets.rating_dataset(spark, worked, catalog=f"{tmp_path}/{stored}")
+        assert rows_of(rated)[0] == (1, "Star Racer", 1800, 200, 2000, 0.9)
 
 
 def test_refreshing_a_refreshed_catalog_changes_nothing(spark, worked, tmp_path):
@@ -57,7 +58,8 @@ def test_phrases_can_come_from_a_text_file(spark, worked, tmp_path):
 
 
 def test_an_edited_mapping_renames_once_and_merges(spark, worked, tmp_path):
-    (tmp_path / "edited.json").write_text(json.dumps({"racing": "space", "space": "SPACE", "boards": "board", "qqq": None}))
+    edited = {"racing": "space", "space": "SPACE", "boards": "board", "qqq": None}
+    (tmp_path / "edited.json").write_text(json.dumps(edited))
     tags.rename_tag_columns(spark, worked, str(tmp_path), mapping_file=f"{tmp_path}/edited.json")
     lines = next(tmp_path.glob("renamed_tag_votes.csv/*/*.csv")).read_text().splitlines()
     assert lines == ["appid,space,SPACE,2.5d,a_&_b,board,qqq", "1,9,4,0,0,0,0", "4,0,0,2,1,7,0"]

@@ -35,7 +35,8 @@ def test_balanced_join_equals_a_plain_join(spark, any_scale, how):
 
 @pytest.mark.parametrize(("ours", "theirs"), [(20_000, 1), (1, 20_000), (150, 150)])
 def test_a_hot_key_is_spread_whichever_side_holds_it(spark, ours, theirs):
-    rows, table = spark.range(ours).selectExpr("id AS ours", "1 AS key"), spark.range(theirs).selectExpr("id", "1 AS key")
+    rows = spark.range(ours).selectExpr("id AS ours", "1 AS key")
+    table = spark.range(theirs).selectExpr("id AS theirs", "1 AS key")
     with limits(spark, broadcast_bytes=0, join_task_rows=200):
         assert largest_share(balanced_join(rows, table, "key"), F.spark_partition_id()) < 0.25
 
@@ -43,7 +44,8 @@ def test_a_hot_key_is_spread_whichever_side_holds_it(spark, ours, theirs):
 @pytest.mark.parametrize("backward", [False, True])
 def test_carry_crosses_slices_without_a_value(spark, backward):
     rng = random.Random(6)
-    rows = [(key, time, time if rng.random() < 0.02 else None) for key, size in enumerate([5, 400, 1, 90]) for time in range(size)]
+    times = [(key, time) for key, size in enumerate([5, 400, 1, 90]) for time in range(size)]
+    rows = [(key, time, time if rng.random() < 0.02 else None) for key, time in times]
     expected = []
     for _, sequence in groupby(sorted(rows, reverse=backward), key=lambda row: row[0]):
         seen = None

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from gamekin.sources import lists, store
 from gamekin.sources.csv_files import read_csv, write_csv
 from gamekin.sources.schemas import PHRASES, TAG_MAPPING, SchemaError
-from gamekin.sources.tables import Tables
+from gamekin.sources.tables import MissingTableError, Tables
 from gamekin.sources.workspace import scratch_folder, small_table, stage
-from tests.catalogs import write_rows
+from tests.catalogs import day, write_rows
 from tests.support import in_order, limits, rows_of
 
 TEXTS = "id long, first string, last string"
@@ -136,6 +136,19 @@ def test_inputs_are_checked_for_columns_and_types(spark, tmp_path):
     assert rows_of(tables.edition_phrases) == [("a", 1)]
 
 
+def test_the_first_folder_with_a_table_supplies_it_in_any_format(spark, worked, tmp_path):
+    (tmp_path / "title_requests.csv").write_text("title,query_no,list_id,requested_at\nGo,5,1,2024-01-03 00:00:00\n")
+    tables = Tables(spark, tmp_path, worked)
+    assert rows_of(tables.requests) == [("Go", 5, 1, day(2))]
+    assert tables.games.count() == 7
+    with pytest.raises(MissingTableError, match="no table games"):
+        assert Tables(spark, tmp_path).games
+
+
+def test_without_a_table_the_usual_english_stop_words_apply(spark, sample, tmp_path):
+    assert Tables(spark, tmp_path).stop_words == Tables(spark, sample).stop_words
+
+
 def test_staging_measures_nested_values(spark):
     staged = stage(spark.range(10).selectExpr("array(struct(repeat('x', 1000) AS text))", "sequence(1, 100)"))
     assert staged.rows == 10

@@ -36,7 +36,7 @@ VECTORS = random_vectors()
 
 
 def packed(spark, vectors: dict[int, Vector]):
-    rows = [(id_, name, float(weight), name[0] == "t") for id_, vector in vectors.items() for name, weight in vector.items()]
+    rows = [(id_, name, float(weight), name[0] == "t") for id_ in vectors for name, weight in vectors[id_].items()]
     entries = small_table(spark, rows, "id long, feature string, weight double, trailing boolean")
     return pack_vectors(entries, small_table(spark, zip(vectors), "id long"))
 
@@ -58,7 +58,8 @@ def poor_first_pass(monkeypatch):
 
 @pytest.mark.parametrize("metric", METRICS)
 def test_nearest(vectors, any_scale, metric):
-    expected = ranked(VECTORS, VECTORS, K, lambda a, b: None if a == b else score(metric, a, b), lowest=metric == "euclidean")
+    lowest = metric == "euclidean"
+    expected = ranked(VECTORS, VECTORS, K, lambda a, b: None if a == b else score(metric, a, b), lowest=lowest)
     assert_close(rows_of(nearest(vectors, vectors, METRICS[metric], K)), expected)
 
 
@@ -81,8 +82,8 @@ def test_lists_are_short_or_absent_when_items_are(spark):
 
 @pytest.mark.parametrize(("metric", "threshold"), [("dot", 6), ("cosine", 0.8), ("euclidean", 1.5), ("jaccard", 0.6)])
 def test_similar_pairs(vectors, any_scale, metric, threshold):
-    exact = (lambda a, b: vector_score(metric, VECTORS[a], VECTORS[b])) if metric == "jaccard" else None
-    scored = [(a, b, exact(a, b) if exact else score(metric, a, b)) for a, b in combinations(sorted(VECTORS), 2)]
+    finish = float if metric == "jaccard" else rounded
+    scored = [(a, b, finish(vector_score(metric, VECTORS[a], VECTORS[b]))) for a, b in combinations(sorted(VECTORS), 2)]
     expected = [pair for pair in scored if METRICS[metric].sign * (pair[2] - threshold) >= 0]
     assert_close(rows_of(similar_pairs(vectors, METRICS[metric], threshold), "id_a", "id_b", "score"), expected)
 

@@ -49,12 +49,14 @@ def test_an_older_or_bad_response_never_overwrites_a_newer_one(spark, deliver, t
     catalog = deliver(streams.refresh_ratings_stream, "review_responses", late)
     assert rows_of(catalog, *COUNTS)[:3] == [(1, 50, 5), (2, 7, 0), (3, 800, 200)]
     assert catalog.count() == 7
-    assert rows_of(ratings.malformed_games(spark, f"{tmp_path}/out/ratings_stream").read()) == [(1, day(10)), (2, day(1))]
+    malformed = ratings.malformed_games(spark, f"{tmp_path}/out/ratings_stream").read()
+    assert rows_of(malformed) == [(1, day(10)), (2, day(1))]
 
 
 def test_games_enter_and_leave_the_rating_dataset(deliver):
     def games_after(*responses: tuple) -> list[int]:
-        return [appid for (appid,) in rows_of(deliver(streams.rating_dataset_stream, "review_responses", responses), "appid")]
+        dataset = deliver(streams.rating_dataset_stream, "review_responses", responses)
+        return [appid for (appid,) in rows_of(dataset, "appid")]
 
     assert games_after((1, 5, day(1), body(999, 1)), (2, 1, day(5), body(3, 3))) == [2, 3, 4, 5, 7]
     assert games_after((3, 5, day(2), body(999, 0)), (4, 1, day(4), body(5000, 0))) == [2, 3, 4, 7]
@@ -76,15 +78,18 @@ def test_listings_are_merged_or_quarantined(spark, deliver, tmp_path):
     deliver(streams.catalog_upsert_stream, "listing_updates", first)
     later = [*first, (3, 1, day(4), "Late Name,1,,,1,1"), (4, 9, day(1), "Added,1,,,,")]
     catalog = deliver(streams.catalog_upsert_stream, "listing_updates", later).where("appid IN (1, 8, 9)")
-    assert rows_of(catalog, "appid", "name", "developer", "publisher") == [(1, "New Name", None, "Publisher"), (9, "Added", None, None)]
-    assert rows_of(listings.quarantine(spark, f"{tmp_path}/out/listings_stream").read()) == [(2, 8, day(1), "bad_record", "broken")]
+    merged = rows_of(catalog, "appid", "name", "developer", "publisher")
+    assert merged == [(1, "New Name", None, "Publisher"), (9, "Added", None, None)]
+    quarantined = listings.quarantine(spark, f"{tmp_path}/out/listings_stream").read()
+    assert rows_of(quarantined) == [(2, 8, day(1), "bad_record", "broken")]
 
 
 def test_the_vocabulary_equals_that_of_a_batch(spark, worked, deliver):
     descriptions = worked_tables()["game_descriptions"]
     deliver(streams.term_statistics_stream, "game_descriptions", descriptions[:2])
     vocabulary = deliver(streams.term_statistics_stream, "game_descriptions", descriptions)
-    assert_close(rows_of(vocabulary), datasets.term_statistics(spark, worked).where("block = 'text'").drop("block").collect())
+    in_batch = datasets.term_statistics(spark, worked).where("block = 'text'").drop("block")
+    assert_close(rows_of(vocabulary), rows_of(in_batch))
 
 
 def test_each_request_is_answered_once_despite_a_crash(spark, worked, deliver, crash_after, tmp_path):
