@@ -38,10 +38,14 @@ def recommend_from_raw_files(
         export_raw_files(Tables(spark, tables_dir), f"{out}/raw", overwrite=overwrite)
     files = Tables(spark, raw_dir or f"{out}/raw", tables_dir)
 
-    def stored(name: str, build: Callable[[], DataFrame], label: str = "") -> DataFrame:
-        return store.materialize(spark, f"{out}/{name}", build, label=label, overwrite=overwrite)
+    catalog_path = f"{out}/refreshed_catalog"
+    catalog = store.materialize(spark, catalog_path, lambda: refreshed_catalog(files)[0], overwrite=overwrite)
+    # Every later stage records the catalog that it came from, so that a restart never mixes two runs.
+    source = f"catalog{store.current_version(spark, catalog_path).number}"
+
+    def stored(name: str, build: Callable[[], DataFrame], detail: str = "") -> DataFrame:
+        return store.materialize(spark, f"{out}/{name}", build, label=source + detail)
 
-    catalog = stored("refreshed_catalog", lambda: refreshed_catalog(files)[0])
     requests = files.requests.select("query_no", "title")
     names = catalog.selectExpr("appid", "nullif(name, '') AS name")
 
@@ -54,7 +58,7 @@ def recommend_from_raw_files(
 
     def by_content() -> DataFrame:
         dataset = stored("content/dataset", lambda: content_dataset(catalog, files.descriptions, files.stop_words))
-        corpus = Corpus(dataset, f"{out}/content/features", overwrite=overwrite)
+        corpus = Corpus(dataset, f"{out}/content/features", label=source)
         matches, _ = concurrently(spark, lambda: matched("content", dataset), corpus.features)
         lists = content_neighbors(corpus, DOT, True, k, of=recommend.asked_games(matches))
         return recommend.answer(matches, lists, names)
@@ -65,5 +69,5 @@ def recommend_from_raw_files(
         return recommend.answer(matches, rating_neighbors(dataset, k, of=recommend.asked_games(matches)), names)
 
     methods = {"content": by_content, "rating": by_rating}
-    answers = for_each(spark, methods, lambda name: stored(f"{name}/recommendations", methods[name], f"top{k}"))
+    answers = for_each(spark, methods, lambda name: stored(f"{name}/recommendations", methods[name], f"-top{k}"))
     return stacked_by("method", answers).drop("title", "matched_name")

@@ -34,14 +34,15 @@ def similarity_index(
     descriptions: Sequence[bool] = (False, True),
     k: int = NEIGHBORS,
     overwrite: bool = False,
+    overwrite_features: bool = False,
 ) -> DataFrame:
     """Store every game's closest games under each metric, without and with descriptions.
 
-    Stores ``features`` and ``index``. A rerun builds only the settings that are missing. With ``overwrite`` it
-    replaces the settings asked for and their features, and leaves the others.
+    Stores ``features`` and ``index``. A rerun builds only the settings that are missing. With ``overwrite`` it replaces
+    the settings asked for and leaves the others. Stored features are reused unless ``overwrite_features`` is set.
     """
     wanted, out = settings(metrics, descriptions), output_folder(spark, out_dir)
-    corpus = corpus_of(Tables(spark, tables_dir, catalog=catalog), out, overwrite=overwrite)
+    corpus = corpus_of(Tables(spark, tables_dir, catalog=catalog), out, overwrite=overwrite_features)
     return built_index(corpus, out, wanted, k, overwrite=overwrite).read(wanted, k)
 
 

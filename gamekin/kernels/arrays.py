@@ -53,10 +53,18 @@ def best_per_row(closeness: np.ndarray, k: int, floors: np.ndarray) -> tuple[np.
     return rows[kept], columns[kept]
 
 
-def closeness_floors(queries: pa.Table, sign: int) -> np.ndarray:
-    """The optional ``floor`` column, the worst score that a query accepts, as signed millionths."""
+def closeness_floors(queries: pa.Table, item_ids: np.ndarray, sign: int) -> np.ndarray:
+    """The floors for ``best_per_row``, from two optional columns.
+
+    ``floor`` is the worst score that a query accepts, and at that score it accepts only ids below ``floor_id``.
+    """
     floors = queries["floor"].to_numpy() if "floor" in queries.column_names else np.full(queries.num_rows, np.nan)
-    return np.nan_to_num(sign * np.rint(floors * 1e6), nan=np.finfo(float).min)
+    floors = np.nan_to_num(sign * np.rint(floors * 1e6), nan=np.finfo(float).min)
+    if "floor_id" not in queries.column_names:
+        return floors
+    lower_ids = np.searchsorted(item_ids, queries["floor_id"].fill_null(0).to_numpy())
+    raised = (len(item_ids) - lower_ids + 0.5) / (len(item_ids) + 1)
+    return floors + np.where(queries["floor_id"].is_valid(), raised, 0)
 
 
 def gathered(parts: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:

@@ -31,13 +31,13 @@ def by_length(vectors: pa.Array | pa.ChunkedArray) -> dict[int, tuple[np.ndarray
 def nearest_in_tile(queries: pa.Table, items: pa.Table, on_sphere: bool, k: int) -> pa.Table:
     """Each query's ``k`` nearest items of equal length: by cosine distance if ``on_sphere``, else Euclidean."""
     items = items.sort_by("id")
-    floors = closeness_floors(queries, sign=-1)
     candidates = by_length(items["vector"])
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for length, (query_rows, ours) in by_length(queries["vector"]).items():
         if length not in candidates:
             continue
         item_rows, theirs = candidates[length]
+        floors = closeness_floors(queries, items["id"].to_numpy()[item_rows], sign=-1)
         for strip, distances in _cosine_distances(ours, theirs) if on_sphere else _distances(ours, theirs):
             closeness = np.negative(to_millionths(distances), out=distances)
             rows, columns = best_per_row(closeness, k, floors[query_rows[strip]])

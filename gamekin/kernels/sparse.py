@@ -48,7 +48,7 @@ class Entries(NamedTuple):
 def nearest_in_tile(queries: pa.Table, items: pa.Table, metric: Metric, k: int) -> pa.Table:
     """Each query's ``k`` closest items of the tile. Vectors that share one of their ``labels`` are kept apart."""
     items = items.sort_by("id")
-    floors = closeness_floors(queries, metric.sign)
+    floors = closeness_floors(queries, items["id"].to_numpy(), metric.sign)
     labelled = "labels" in queries.column_names
     barred = labelled and _products(Entries.of(queries, "labels", None), Entries.of(items, "labels", None))
     found = []

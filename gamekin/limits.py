@@ -30,7 +30,7 @@ class Limits:
     block_bytes: int = 32 << 20
     pack_rows: int = 1024
     crowded_rows: int = 16_384
-    comparisons_per_signature: int = 8000
+    comparisons_per_signature: int = 6000
     model_cells: int = 2_000_000
     list_rows: int = 50_000
 

@@ -56,7 +56,7 @@ def approximate_knn_join(items: DataFrame, k: int, recall: float = 0.9) -> DataF
         furthest = routes.join(needed, ["id", "key"]).agg(F.percentile("place", recall)).first()[0]
 
         visits = _cells(queries.frame, pivots, partial(dense.nearest_cells, count=math.ceil(furthest or 0) + 1))
-        probes, postings = at_one_level(visits), at_one_level(homes)
+        probes, postings = at_one_level(checkpoint(visits)), at_one_level(homes)
         return once_per_pair(compare_by_key(queries, candidates, probes, postings, _kernel(False, depth)))
 
     usable = _usable(items, on_sphere=False)
@@ -90,7 +90,7 @@ def _search_exactly(queries: Staged, items: Staged, depth: int, on_sphere: bool)
     lenient = F.col("floor") + 1e-6
     ranged = raised.withColumn("radius", F.sqrt(2 * lenient) if on_sphere else lenient)
     probes = at_one_level(_cells(ranged, pivots, dense.cells_in_reach)).join(visited, ["id", "key"], "left_anti")
-    further = compare_by_key(queries.derive(raised), items, probes, postings, kernel)
+    further = compare_by_key(queries.derive(raised), items, checkpoint(probes), postings, kernel)
     return once_per_pair(best.drop("rank").unionByName(further))
 
 

@@ -120,7 +120,7 @@ def _matches(left: Staged, right: Staged, min_score: int, *, best_only=False, mi
     if not _worth_routing(left, right):
         return compare_directly(left, right, kernel, mirrored=mirrored)
     routes = _Routes(min_score)
-    probes, postings = routes.probes(left.frame, mirrored), routes.postings(right.frame)
+    probes, postings = checkpoint(routes.probes(left.frame, mirrored)), routes.postings(right.frame)
     return compare_by_key(left, right, probes, postings, kernel, others_only=mirrored).distinct()
 
 

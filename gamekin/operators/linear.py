@@ -20,6 +20,7 @@ from gamekin.operators.ordering import number_rows
 from gamekin.sources.workspace import checkpoint, stage
 
 SEED = 0
+TASK_BYTES = 1 << 30
 # The tasks' sums are shuffled in this many pieces, so that no task adds up all of them.
 SUM_PIECES = 64
 
@@ -47,8 +48,9 @@ class SparseMatrix:
         if rows is not None:
             packed = rows.join(packed, "id", "left").withColumn("cells", F.coalesce("cells", F.array()))
         unzipped = packed.withColumns({"columns": F.col("cells.column"), "weights": F.col("cells.weight")})
-        # Each task returns a whole model's worth of sums, so there should be no more tasks than cores.
-        self.rows = checkpoint(unzipped.drop("cells")).coalesce(self.spark.sparkContext.defaultParallelism)
+        # Each task returns a whole model's worth of sums, so tasks should be few and large.
+        stored = stage(unzipped.drop("cells"))
+        self.rows = stored.frame.coalesce(max(self.spark.sparkContext.defaultParallelism, stored.bytes // TASK_BYTES))
 
     def summed_responses(self, model: np.ndarray, respond: Response) -> np.ndarray:
         """``respond(model @ X.T) @ X`` for this matrix ``X``, in one pass."""

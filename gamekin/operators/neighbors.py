@@ -2,9 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamekin.concurrency import concurrently
 from gamekin.kernels.sparse import nearest_in_tile
 from gamekin.metrics import Metric
 from gamekin.operators import minhash, signatures
@@ -17,7 +18,7 @@ from gamekin.operators.search import (
     once_per_pair,
     ranked_neighbors,
 )
-from gamekin.operators.tiles import Kernel, compare_by_key, compare_directly, compare_in_buckets, worth_routing
+from gamekin.operators.tiles import Kernel, at_one_level, compare_by_key, compare_directly, compare_in_buckets
 from gamekin.operators.vectors import lead_features
 from gamekin.sources.workspace import Staged, checkpoint
 
@@ -74,33 +75,39 @@ def _search_exactly(queries: Staged, items: Staged, metric: Metric, depth: int)
     the second pass visits only the signatures and levels that could still reach it.
     """
     kernel = _kernel(metric, depth)
-    if not worth_routing(queries, items, queries.rows + items.rows) or not worth_routing(
-        queries, items, sum(signatures.signature_estimate(side, metric) for side in (queries, items))
-    ):
+    if not signatures.worth_signing(queries, items, metric):
         return compare_directly(queries, items, kernel)
 
     frequencies = signatures.feature_frequencies(items, metric, queries)
-    posted = signatures.signatures(items, frequencies, items.rows, metric)
-    postings = signatures.as_postings(posted.unionByName(signatures.stranger_signatures(items, metric, depth)))
-    postings = checkpoint(postings)
 
-    by_promise = Window.partitionBy("id").orderBy("handicap", "key").rowsBetween(Window.unboundedPreceding, -1)
-    is_seed = F.coalesce(F.sum("expected").over(by_promise), F.lit(0)) < SEED_ITEMS_PER_NEIGHBOR * depth
-    asked = signatures.signatures(queries, frequencies, items.rows, metric).where("role != 'item'")
-    asked = checkpoint(asked.withColumn("is_seed", is_seed))
+    def posted() -> DataFrame:
+        signed = signatures.signatures(items, frequencies, items.rows, metric)
+        strangers = signatures.stranger_signatures(items, metric, depth)
+        return checkpoint(signatures.as_postings(signed.unionByName(strangers)))
 
-    seeds = signatures.as_probes(asked.where("is_seed").withColumn("floor", F.lit(None).cast("double")), metric)
-    first_pass = once_per_pair(compare_by_key(queries, items, seeds, postings, kernel))
-    best = checkpoint(closest(first_pass, depth, metric.sign))
+    def planned() -> DataFrame:
+        signed = signatures.signatures(queries, frequencies, items.rows, metric).where("role != 'item'")
+        return checkpoint(signed.withColumn("is_seed", _is_seed(depth)))
+
+    postings, asked = concurrently(items.frame.sparkSession, posted, planned)
+    first_pass = compare_by_key(queries, items, at_one_level(asked.where("is_seed")), at_one_level(postings), kernel)
+    best = checkpoint(closest(once_per_pair(first_pass), depth, metric.sign))
 
     raised = queries.frame.join(floors_of(best, depth).withColumnRenamed("floor", "reached"), "id", "left")
     raised = checkpoint(raised.withColumn("floor", F.coalesce("reached", "floor")).drop("reached"))
     untried = asked.where("NOT is_seed").drop("is_seed").unionByName(signatures.stranger_signatures(queries, metric))
     probes = signatures.as_probes(untried.join(raised.select("id", "floor").hint("merge"), "id"), metric)
-    second_pass = compare_by_key(queries.derive(raised), items, probes, postings, kernel)
+    second_pass = compare_by_key(queries.derive(raised), items, checkpoint(probes), postings, kernel)
     return once_per_pair(best.drop("rank").unionByName(second_pass))
 
 
+def _is_seed(depth: int) -> Column:
+    """Whether a signature is among a query's most promising. Those too rare to fill a list come last."""
+    by_promise = Window.partitionBy("id").orderBy(F.col("expected") < depth, "handicap", "key")
+    items_before = F.sum("expected").over(by_promise.rowsBetween(Window.unboundedPreceding, -1))
+    return F.coalesce(items_before, F.lit(0)) < SEED_ITEMS_PER_NEIGHBOR * depth
+
+
 def _kernel(metric: Metric, depth: int) -> Kernel:
     return Kernel(partial(nearest_in_tile, metric=metric, k=depth), FOUND)
 

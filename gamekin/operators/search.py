@@ -63,13 +63,13 @@ def closest(found: DataFrame, depth: int, sign: int) -> DataFrame:
 
 
 def once_per_pair(found: DataFrame) -> DataFrame:
-    """Merge the finds of pairs that met in several tiles."""
-    return found.groupBy("id", "neighbor_id").agg(F.max("score").alias("score"))
+    """Merge the finds of pairs that met in several tiles. Ranking them afterwards needs no second shuffle."""
+    return found.repartition("id").groupBy("id", "neighbor_id").agg(F.max("score").alias("score"))
 
 
 def floors_of(best: DataFrame, depth: int) -> DataFrame:
-    """``(id, floor)`` for the queries with a full list in ``closest``: no worse score can enter the final list."""
-    return best.where(F.col("rank") == depth).select("id", F.col("score").alias("floor"))
+    """``(id, floor, floor_id)``: the last place of each full list of ``closest``, which a further find must beat."""
+    return best.where(F.col("rank") == depth).selectExpr("id", "score AS floor", "neighbor_id AS floor_id")
 
 
 def calibration_sample(queries: Staged) -> Staged:

@@ -8,7 +8,6 @@ any skew. Both sides identify their rows by a column ``id``.
 
 import math
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gamekin.concurrency import concurrently
 from gamekin.limits import Limits
 from gamekin.operators.joins import balanced_join
 from gamekin.sources.workspace import Staged, checkpoint, stage
@@ -74,7 +72,8 @@ def compare_by_key(
 ) -> DataFrame:
     """Compare each left row with at least the right rows posted under a key and level that it probes.
 
-    A pair can meet in several tiles, and packing lets it meet without a common key.
+    A pair can meet in several tiles, and packing lets it meet without a common key. Probes and postings are read
+    more than once, so checkpoint them if they are costly to compute.
 
     Args:
         probes: ``(id, key, low, high)``: a left row asks for the levels ``low`` to ``high`` of a key.
@@ -82,7 +81,6 @@ def compare_by_key(
         others_only: A row need not meet itself, so keys that no other row uses are skipped.
     """
     limits = Limits.of(probes.sparkSession)
-    probes, postings = concurrently(probes.sparkSession, partial(checkpoint, probes), partial(checkpoint, postings))
     shelves = checkpoint(_shelves(probes, postings, limits, others_only))
 
     ours, theirs = F.col("left_rows"), F.col("right_rows")

@@ -68,12 +68,14 @@ class Corpus:
 
     Args:
         folder: Where to store the feature blocks. Blocks found there are reused unless ``overwrite`` is set.
+        label: Names the version of the dataset. Blocks stored under another label are not reused.
     """
 
-    def __init__(self, dataset: DataFrame, folder: str | None = None, *, overwrite: bool = False):
+    def __init__(self, dataset: DataFrame, folder: str | None = None, *, label: str = "", overwrite: bool = False):
         self.spark = dataset.sparkSession
         self.dataset = dataset
         self.folder = folder
+        self.label = label
         self.overwrite = overwrite
 
     @property
@@ -125,7 +127,8 @@ class Corpus:
 
         if not self.folder:
             return compute()
-        return store.materialize(self.spark, f"{self.folder}/{block}", compute, overwrite=self.overwrite)
+        path = f"{self.folder}/{block}"
+        return store.materialize(self.spark, path, compute, label=self.label, overwrite=self.overwrite)
 
     def features(self, blocks: Sequence[str] = BLOCKS) -> DataFrame:
         """``(appid, block, term, weight)``. The blocks are not rescaled, and a word in both is two features."""

@@ -7,7 +7,7 @@ from threading import Lock
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -61,10 +61,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> Staged:
     """Checkpoint a table and measure it in the same pass."""
     size = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema)
-    seen = Observation()
-    frame = checkpoint(frame.observe(seen, F.expr("count(1) AS rows"), F.expr(f"sum({size}) AS bytes")))
-    measured = seen.get
-    return Staged(frame, measured["rows"], measured["bytes"] or 0)
+    observed = frame.observe("size", F.expr("count(1)"), F.expr(f"coalesce(sum({size}), 0L)"))
+    stored = checkpoint(observed)
+    # An Observation would wait for a listener event, which a busy cluster may drop.
+    measured = observed._jdf.queryExecution().observedMetrics().apply("size")
+    return Staged(stored, measured.getLong(0), measured.getLong(1))
 
 
 def write_through(frame: DataFrame) -> DataFrame:

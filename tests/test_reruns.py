@@ -104,3 +104,11 @@ def test_a_restart_from_raw_files_redoes_only_unfinished_stages(spark, worked, t
     assert rows_of(end_to_end.recommend_from_raw_files(spark, worked, str(tmp_path))) == first
     assert rewritten(tmp_path) == unfinished
     assert rows_of(store.read_table(spark, f"{tmp_path}/rating/unmatched_titles")) == [(2, "zzzzzz")]
+
+
+def test_a_restart_does_not_reuse_stages_of_an_older_catalog(spark, worked, tmp_path):
+    end_to_end.recommend_from_raw_files(spark, worked, str(tmp_path))
+    path = f"{tmp_path}/refreshed_catalog"
+    store.write_table(store.read_table(spark, path).where("appid != 2"), path)
+    answers = end_to_end.recommend_from_raw_files(spark, worked, str(tmp_path))
+    assert {item for (item,) in rows_of(answers, "item_id")} == {3, 4, 7}
