@@ -55,11 +55,12 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the named job, then store its result or show the first rows."""
     options = vars(_parser().parse_args(arguments))
-    job, save, show = (options.pop(name) for name in ("job", "save", "show"))
+    job, save, show, conf = (options.pop(name) for name in ("job", "save", "show", "conf"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gamekin").setLevel(logging.INFO)
 
-    result = all_jobs()[job](build_session(), **options)
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in conf))
+    result = all_jobs()[job](spark, **options)
     if not save:
         result.show(show, truncate=48)
     elif save.rstrip("/").endswith(".csv"):
@@ -81,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
         command.add_argument("--save", metavar="PATH", help="store the result: as CSV if PATH ends so, else as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if nothing is saved")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 

@@ -49,12 +49,12 @@ def _cosine(products: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.nd
 
 
 def _euclidean(products: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    # The norms are shaved by a few units in the last place, so that float error cannot keep copies apart.
-    shave = 1 - 4e-15
     products *= -2
-    products += ours * shave
-    products += theirs * shave
-    return np.sqrt(np.maximum(products, 0, out=products), out=products)
+    products += ours
+    products += theirs
+    # What is left between copies is float error, which the square root would blow up.
+    np.putmask(products, products < 2e-14 * ours, 0)
+    return np.sqrt(products, out=products)
 
 
 def _jaccard(shared: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:

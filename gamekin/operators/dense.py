@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from gamekin.kernels import dense
 from gamekin.limits import Limits
 from gamekin.metrics import COSINE, metric_named
-from gamekin.operators.search import FOUND, calibration_sample, closest, floors_of, once_per_pair, ranked_neighbors
+from gamekin.operators.search import (
+    FOUND,
+    arbitrary_rows,
+    calibration_sample,
+    closest,
+    floors_of,
+    once_per_pair,
+    ranked_neighbors,
+)
 from gamekin.operators.tiles import Kernel, at_one_level, compare_by_key, compare_directly, worth_routing
 from gamekin.sources.workspace import Staged, checkpoint
 
@@ -99,7 +107,7 @@ def _pivots(items: Staged, cell_rows: int) -> Broadcast:
     spark = items.frame.sparkSession
     affordable = 8 * Limits.of(spark).model_cells * items.rows // max(items.bytes, 1)
     count = min(max(items.rows // max(cell_rows, 1), MIN_CELLS), affordable)
-    chosen = items.frame.orderBy(F.xxhash64("id", F.lit("pivot")), "id").limit(count).toArrow()["vector"]
+    chosen = arbitrary_rows(items, count, "pivots").toArrow()["vector"]
     return spark.sparkContext.broadcast({length: matrix for length, (_, matrix) in dense.by_length(chosen).items()})
 
 

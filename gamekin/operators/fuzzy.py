@@ -91,7 +91,7 @@ def approximate_best_match(rows: DataFrame, text: str, candidates: Staged, min_s
     unsettled = stage(texts.frame.join(candidates.frame, "id", "left_anti"))
 
     padded = F.concat(F.lit("  "), "id", F.lit("  "))
-    triples = F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1))
+    triples = F.transform(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1), lambda text: F.xxhash64(text))
     sets = unsettled.frame.unionByName(candidates.frame.select("id")).withColumn("tokens", triples)
     places = checkpoint(minhash.forest(sets, unsettled.rows + candidates.rows, range(FOREST_TREES)))
     near = compare_in_buckets(unsettled, candidates, places, _kernel(candidates, min_score, True), FOREST_TREES)

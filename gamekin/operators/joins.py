@@ -75,5 +75,5 @@ def _salted(side: DataFrame, plan: DataFrame, key: str, own: str, other: str) ->
 
 
 def _row_hash(frame: DataFrame) -> Column:
-    """A salt that depends on the row alone, so that a retried task sends it to the same place."""
-    return F.xxhash64(*map(quoted, frame.columns))
+    """A salt that depends on the row alone, so that a retried task sends it to the same place. Maps have no hash."""
+    return F.xxhash64(*(quoted(name) for name, kind in frame.dtypes if "map<" not in kind))

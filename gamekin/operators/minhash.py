@@ -1,7 +1,12 @@
-"""Buckets in which sets with many common tokens are likely to meet. Sets come as ``(id, tokens)``."""
+"""Buckets in which sets with many common tokens are likely to meet.
 
+Sets come as ``(id, tokens)``, the tokens being 64-bit hashes. Two sets have the same lowest token under a random
+shuffle with a chance equal to their Jaccard score.
+"""
+
+import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,41 +18,32 @@ from gamekin.limits import Limits
 from gamekin.operators.ordering import number_rows
 from gamekin.sources.workspace import checkpoint, stage
 
-HASHES_PER_BAND = 4
-HASHES_PER_TREE = 6
-FIRST_TREES, MAX_TREES = 12, 192
+HASHES_PER_KEY = 4
+# How many bits of a tree's sort key each of its min-hashes supplies.
+PATH_BITS = (32, 12, 10, 10)
+FIRST_TREES, MAX_TREES = 16, 256
+
+log = logging.getLogger(__name__)
 
 
 def band_keys(sets: DataFrame, threshold: float, miss_chance: float) -> DataFrame:
-    """``(id, key)`` such that sets of 64-bit tokens with a Jaccard score of ``threshold`` rarely share no key."""
-    agreement = min(threshold**HASHES_PER_BAND, 1 - miss_chance)
+    """``(id, key)`` such that two sets with a Jaccard score of ``threshold`` share no key with ``miss_chance``."""
+    agreement = min(threshold**HASHES_PER_KEY, 1 - miss_chance)
     bands = math.ceil(math.log(miss_chance) / math.log1p(-agreement))
-    # The tokens are hashes already, so multiplying by an odd number is enough to shuffle them anew.
-    factors = np.random.default_rng(0).integers(1 << 64, size=(bands, HASHES_PER_BAND), dtype=np.uint64) | 1
-
-    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, lengths = flattened(batch["tokens"])
-            tokens, starts = tokens.view(np.uint64), np.cumsum(lengths) - lengths
-            for band in factors:
-                keys = sum(np.minimum.reduceat(tokens * factor, starts) for factor in band)
-                yield pa.record_batch({"id": batch["id"], "key": keys.view(np.int64)})
-
-    return sets.where(F.size("tokens") > 0).mapInArrow(keys_of, "id long, key long")
+    return _min_hash_keys(sets.where(F.size("tokens") > 0), range(bands), sum).drop("trial")
 
 
 def forest(sets: DataFrame, set_count: int, trees: range) -> DataFrame:
-    """``(id, tree, bucket)``: in each tree the sets are sorted by their lowest hashes and cut into equal buckets.
+    """``(id, tree, bucket)``: in each tree the sets are sorted by a few min-hashes and cut into equal buckets.
 
     This is the LSH forest of Bawa, Condie and Ganesan (2005). Cutting by position instead of by hash value gives
     buckets of a fixed size however common a token is.
     """
-    bucket_rows = Limits.of(sets.sparkSession).pack_rows
-    planted = sets.withColumn("tree", F.explode(F.sequence(F.lit(trees.start), F.lit(trees.stop - 1))))
-    path = F.slice(F.sort_array(F.transform("tokens", lambda token: F.hash(token, "tree"))), 1, HASHES_PER_TREE)
-    ordered = number_rows(planted.select("id", "tree", path.alias("path")), ["tree", "path", "id"], "position")
-    buckets = max(1, math.ceil(set_count / bucket_rows))
-    bucket = F.floor(F.col("position") % max(set_count, 1) / (max(set_count, 1) / buckets))
+    rows_per_tree = max(set_count, 1)
+    bucket_rows = rows_per_tree / math.ceil(rows_per_tree / Limits.of(sets.sparkSession).pack_rows)
+    paths = checkpoint(_min_hash_keys(sets, trees, _as_path).withColumnRenamed("trial", "tree"))
+    bucket = F.floor(F.col("position") % rows_per_tree / bucket_rows)
+    ordered = number_rows(paths, ["tree", "key", "id"], "position")
     return ordered.select("id", "tree", F.xxhash64("tree", bucket).alias("bucket"))
 
 
@@ -66,7 +62,36 @@ def forest_covering(sets: DataFrame, set_count: int, pairs: DataFrame, share: fl
             met += count
             if met >= share * sample.rows:
                 return places.where(F.col("tree") <= tree), tree + 1
-        if not sample.rows or trees >= MAX_TREES:
+        if not sample.rows:
+            return places, trees
+        if trees >= MAX_TREES:
+            log.warning("%d trees reach a recall of only %.2f, not %.2f", trees, met / sample.rows, share)
             return places, trees
         places = places.unionByName(checkpoint(forest(sets, set_count, range(trees, 2 * trees))))
         trees *= 2
+
+
+def _min_hash_keys(sets: DataFrame, trials: range, combine: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
+    """``(id, trial, key)``, the key being combined from min-hashes that are independent of every other trial's."""
+
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, lengths = flattened(batch["tokens"])
+            tokens, starts = tokens.view(np.uint64), np.cumsum(lengths) - lengths
+            for trial in trials:
+                # The tokens are hashes already, so multiplying by an odd number is enough to shuffle them anew.
+                factors = np.random.default_rng(trial).integers(1 << 64, size=HASHES_PER_KEY, dtype=np.uint64) | 1
+                keys = combine([np.minimum.reduceat(tokens * factor, starts) for factor in factors]).view(np.int64)
+                yield pa.record_batch({"id": batch["id"], "trial": np.full(len(keys), trial), "key": keys})
+
+    tokens = F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit(0)))
+    schema = f"id {sets.schema['id'].dataType.simpleString()}, trial long, key long"
+    return sets.select("id", tokens.alias("tokens")).mapInArrow(keys_of, schema)
+
+
+def _as_path(hashes: list[np.ndarray]) -> np.ndarray:
+    """A number that sorts by the first hash, then by the second, and so on."""
+    path = np.zeros_like(hashes[0])
+    for lowest, bits in zip(hashes, PATH_BITS, strict=True):
+        path = (path << bits) | (lowest & ((1 << bits) - 1))
+    return path

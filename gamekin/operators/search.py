@@ -72,9 +72,16 @@ def floors_of(best: DataFrame, depth: int) -> DataFrame:
     return best.where(F.col("rank") == depth).selectExpr("id", "score AS floor", "neighbor_id AS floor_id")
 
 
+def arbitrary_rows(table: Staged, count: int, seed: str) -> DataFrame:
+    """The ``count`` rows whose ``id`` hashes lowest: a random choice, but the same on every run."""
+    draw = (F.xxhash64("id", F.lit(seed)) / 2.0**64) + 0.5
+    # The generous filter spares every task from sending its own ``count`` rows to the final sort.
+    return table.frame.where(draw * table.rows <= 8 * count + 64).orderBy(draw, "id").limit(count)
+
+
 def calibration_sample(queries: Staged) -> Staged:
-    """A fixed, arbitrary choice of queries on which to tune an approximate search."""
-    return stage(queries.frame.orderBy(F.hash("id"), "id").limit(CALIBRATION_QUERIES))
+    """The queries on which an approximate search is tuned."""
+    return stage(arbitrary_rows(queries, CALIBRATION_QUERIES, "calibration"))
 
 
 def digest(vectors: DataFrame) -> Column:

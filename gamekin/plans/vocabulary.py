@@ -13,6 +13,8 @@ from gamekin.plans.features import BLOCKS, TEXT, Corpus, term_frequencies
 # Spark's frequent-items sketch holds at most this many terms. With n of them it errs by at most 3.5 / n of its input.
 MAX_SKETCH_TERMS = 1_000_000
 SKETCH_ERROR_FACTOR = 3.5
+# The tasks' sketches are merged in two steps, so that no task receives them all.
+PARTIAL_SKETCHES = 256
 
 
 def term_statistics(corpus: Corpus) -> DataFrame:
@@ -34,8 +36,12 @@ def frequent_terms(corpus: Corpus, share: float, error: float) -> DataFrame:
     bags, counts = corpus.description_bags, corpus.counts(TEXT)
     terms_per_game = bags.frame.agg(F.avg(F.size("bag"))).first()[0] or 0
     tracked = max(math.ceil(SKETCH_ERROR_FACTOR * terms_per_game / (error / 2)), 16)
-    if tracked > MAX_SKETCH_TERMS:
+    if tracked > MAX_SKETCH_TERMS or not terms_per_game:
         estimates = term_frequencies(counts).select("term", "game_count")
     else:
-        estimates = counts.agg(F.expr(f"approx_top_k(term, {tracked}, {tracked})").alias("top")).select(F.inline("top"))
+        sketches = counts.groupBy(F.spark_partition_id() % PARTIAL_SKETCHES).agg(
+            F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch")
+        )
+        merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+        estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))")
     return estimates.toDF("term", "estimated_games").where(F.col("estimated_games") >= (share - error / 2) * bags.rows)

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark drops a checkpoint once no DataFrame refers to it, which keeps long streams from filling the folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job generates more classes than Spark keeps by default, and compiles many of them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

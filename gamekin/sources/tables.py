@@ -116,4 +116,6 @@ def _read_parquet(spark: SparkSession, path: str, schema: str, others: str | Non
 
 
 def _read_csv(spark: SparkSession, path: str, schema: str, others: str | None = None) -> DataFrame:
-    return read_csv(spark, path, schema, others=others or "string", keep_empty=True)
+    """Other tools may quote a missing value, so only our own exports keep empty strings apart from nulls."""
+    is_export = store.current_version(spark, path) is not None
+    return read_csv(spark, path, schema, others=others or "string", keep_empty=is_export)

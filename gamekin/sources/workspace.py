@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from gamekin.functions.names import quoted
 
@@ -93,6 +93,9 @@ def _bytes_of(value: str, kind: DataType) -> str:
         return f"16L + coalesce(octet_length({value}), 0)"
     if isinstance(kind, StructType):
         return " + ".join(["16L", *(_bytes_of(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)])
+    if isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        return _bytes_of(f"map_keys({value})", keys) + " + " + _bytes_of(f"map_values({value})", values)
     if isinstance(kind, ArrayType):
         each = _bytes_of("element", kind.elementType)
         if "element" in each:

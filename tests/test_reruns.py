@@ -86,6 +86,8 @@ def test_index_settings_are_built_and_replaced_one_by_one(spark, worked, tmp_pat
     assert build() == built
     assert rewritten(tmp_path) == {"index/jaccard"}
     build(metrics=["dot"], overwrite=True)
+    assert rewritten(tmp_path) == {"index/jaccard", "index/dot"}
+    build(metrics=["dot"], overwrite=True, overwrite_features=True)
     assert rewritten(tmp_path) == {"index/jaccard", "index/dot", "features/meta"}
 
 

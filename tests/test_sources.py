@@ -150,9 +150,10 @@ def test_without_a_table_the_usual_english_stop_words_apply(spark, sample, tmp_p
 
 
 def test_staging_measures_nested_values(spark):
-    staged = stage(spark.range(10).selectExpr("array(struct(repeat('x', 1000) AS text))", "sequence(1, 100)"))
+    values = "array(struct(repeat('x', 1000) AS text))", "sequence(1, 100)", "map(id, repeat('y', 3000))"
+    staged = stage(spark.range(10).selectExpr(*values))
     assert staged.rows == 10
-    assert 18_000 < staged.bytes < 20_000
+    assert 48_000 < staged.bytes < 51_000
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
