@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gamekin.jobs.common import output_folder, refreshed_catalog, report
+from gamekin.operators.repeats import without_repeats
 from gamekin.plans import catalog as upkeep
 from gamekin.plans import editions, genres, listings
 from gamekin.plans.datasets import unique_descriptions
@@ -128,6 +129,6 @@ def csv_round_trip(
 
 
 def _screened_listings(tables: Tables, out: str) -> DataFrame:
-    parsed = checkpoint(listings.parse_listings(tables.listing_updates.dropDuplicates(["update_id"])))
+    parsed = checkpoint(listings.parse_listings(without_repeats(tables.listing_updates, "update_id")))
     report(listings.rejected(parsed), f"{out}/rejected_listings", "Listings set aside")
     return parsed

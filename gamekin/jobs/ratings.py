@@ -65,5 +65,5 @@ def ratings_at_request_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_rating_quantiles(
     spark: SparkSession, tables_dir: str, *, percents: Sequence[int] = (10, 25, 50, 75, 90)
 ) -> DataFrame:
-    """Estimate how the shares of positive votes spread within each tag, to judge a game against its genre."""
+    """Estimate how the shares of positive votes spread within each tag, to compare a game with its genre."""
     return genres.rating_quantiles(Tables(spark, tables_dir).games, percents)

@@ -19,7 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     beyond" (2014), which need few passes even on long chains. Each task also contracts the links that it holds.
     """
     while True:
-        links = write_through(links.mapInArrow(contract_links, "a long, b long").distinct())
+        # Sorting makes a retried task contract its links in the same way as the lost one.
+        contracted = links.sortWithinPartitions("a", "b").mapInArrow(contract_links, "a long, b long")
+        links = write_through(contracted.distinct())
         both_ways = links.toDF("other", "node").unionByName(links.toDF("node", "other"))
         around = stage(both_ways.groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("degree")))
         # The graph is a set of stars once every node with a lower neighbour has no other neighbour.

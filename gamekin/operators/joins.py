@@ -1,5 +1,7 @@
 """Equi-joins for keys that may be very unevenly used, such as a popular title or a common word."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,5 +77,6 @@ def _salted(side: DataFrame, plan: DataFrame, key: str, own: str, other: str) ->
 
 
 def _row_hash(frame: DataFrame) -> Column:
-    """A salt that depends on the row alone, so that a retried task sends it to the same place. Maps have no hash."""
-    return F.xxhash64(*(quoted(name) for name, kind in frame.dtypes if "map<" not in kind))
+    """A salt that a retried task repeats. It ignores floats and collections, which a retry may compute differently."""
+    unsteady = re.compile(r"\b(double|float|array|map)\b")
+    return F.xxhash64(F.lit(0), *(quoted(name) for name, kind in frame.dtypes if not unsteady.search(kind)))

@@ -116,9 +116,10 @@ def _shelves(probes: DataFrame, postings: DataFrame, limits: Limits, others_only
     rows, some_id = F.count("*").alias("rows"), F.min(F.xxhash64("id"))
     levels = postings.groupBy("key", "level").agg(rows, some_id.alias("holder"))
     # Shelves grow fourfold, so a probe that reaches only the first few rows of a key is spared all the others.
+    first_shelf_rows = limits.pack_rows / 8
     so_far = F.sum("rows").over(Window.partitionBy("key").orderBy("level"))
     shelves = (
-        levels.withColumn("shelf", F.floor(F.log(4.0, 1 + 24 * so_far / limits.pack_rows)))
+        levels.withColumn("shelf", F.floor(F.log(4.0, 1 + 3 * so_far / first_shelf_rows)))
         .groupBy("key", "shelf")
         .agg(
             F.min("level").alias("first"),

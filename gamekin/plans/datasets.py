@@ -14,6 +14,7 @@ from gamekin.functions.text import (
     or_empty,
     profile_text,
 )
+from gamekin.operators.repeats import without_repeats
 
 # A game's share of positive votes is trusted from this many votes on.
 MIN_RATINGS = 1000
@@ -32,7 +33,7 @@ def well_voted_games(games: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFr
 
 def unique_descriptions(descriptions: DataFrame) -> DataFrame:
     """``(appid, about_the_game)``, once per game."""
-    return descriptions.select(F.col("steam_appid").alias("appid"), "about_the_game").dropDuplicates(["appid"])
+    return without_repeats(descriptions.select(F.col("steam_appid").alias("appid"), "about_the_game"), "appid")
 
 
 def clean_descriptions(descriptions: DataFrame, stop_words: Sequence[str]) -> DataFrame:

@@ -105,8 +105,8 @@ class SimilarityIndex:
         place = F.struct((-metric.sign * F.col("score")).alias("cost"), "neighbor_id")
         last_places = steady_lists.where(F.col("rank") == k).select("id", place.alias("last_place"))
         certain = F.count_if(place <= F.col("last_place")).over(Window.partitionBy("id"))
-        judged = merged.join(last_places, "id", "left").withColumn("certain", certain)
-        repaired = checkpoint(judged.where(f"last_place IS NULL OR certain = {k}").drop("last_place", "certain"))
+        checked = merged.join(last_places, "id", "left").withColumn("certain", certain)
+        repaired = checkpoint(checked.where(f"last_place IS NULL OR certain = {k}").drop("last_place", "certain"))
 
         unsettled = vectors.join(repaired.where("rank = 1"), "id", "left_anti")
         self._write(setting, repaired.unionByName(nearest(unsettled, vectors, metric, k)), vectors, k)

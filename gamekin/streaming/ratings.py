@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gamekin.operators.repeats import without_repeats
 from gamekin.plans.datasets import rating_dataset
 from gamekin.plans.ratings import classify, fetch_activity, refresh_ratings
 from gamekin.sources.workspace import small_table
@@ -71,7 +72,7 @@ def start_response_health(responses: DataFrame, folder: str, trigger: Trigger =
     daily = (
         classify(responses)
         .select("response_id", F.to_date("fetched_at").alias("fetch_date"), "status")
-        .dropDuplicates(["response_id"])
+        .transform(without_repeats, "response_id")
         .groupBy("fetch_date")
         .agg(F.count("*").alias("responses"), *by_status)
         .withColumn("malformed_share", F.col("malformed") / F.col("responses"))
