@@ -62,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(settings=dict(setting.split("=", 1) for setting in conf))
     result = all_jobs()[job](spark, **options)
     if not save:
-        result.show(show, truncate=48)
+        result.orderBy(*result.columns).show(show, truncate=48)
     elif save.rstrip("/").endswith(".csv"):
         write_csv(result, save)
     else:
