@@ -147,7 +147,7 @@ def pairwise_jaccard(spark: SparkSession, tables_dir: str, *, threshold: float =
 
 
 def approx_jaccard_pairs(spark: SparkSession, tables_dir: str, *, threshold: float = 0.6) -> DataFrame:
-    """Find nearly all pairs of ``pairwise_jaccard`` by min-hashing, whose cost does not grow with the texts' length."""
+    """Find nearly all pairs of ``pairwise_jaccard`` by min-hashing, with a fixed number of keys for any game."""
     find = partial(approximately_similar_pairs, threshold=threshold)
     return similarity.pairs_in_both_settings(corpus_of(Tables(spark, tables_dir)), find).drop("features")
 
