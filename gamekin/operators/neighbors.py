@@ -82,8 +82,9 @@ def _search_exactly(queries: Staged, items: Staged, metric: Metric, depth: int)
 
     def posted() -> DataFrame:
         signed = signatures.signatures(items, frequencies, items.rows, metric)
-        strangers = signatures.stranger_signatures(items, metric, depth)
-        return checkpoint(signatures.as_postings(signed.unionByName(strangers)))
+        signed = signed.unionByName(signatures.stranger_signatures(items, metric))
+        never_negative = all(side.frame.where("array_min(weights) < 0").isEmpty() for side in (queries, items))
+        return checkpoint(signatures.as_postings(signed, per_kind=depth if never_negative else None))
 
     def planned() -> DataFrame:
         signed = signatures.signatures(queries, frequencies, items.rows, metric).where("role != 'item'")

@@ -13,7 +13,7 @@ from gamekin.operators.pairs import similar_pairs, similarity_groups
 from gamekin.operators.vectors import pack_vectors
 from gamekin.sources.workspace import small_table, stage
 from tests.brute_force import Vector, lowest_connected, ranked, rounded, vector_score
-from tests.support import assert_close, limits, rows_of
+from tests.support import AS_IF_HUGE, assert_close, limits, rows_of
 
 K = 3
 
@@ -63,6 +63,42 @@ def test_nearest(vectors, any_scale, metric):
     assert_close(rows_of(nearest(vectors, vectors, METRICS[metric], K)), expected)
 
 
+def look_alikes(count: int) -> dict[int, Vector]:
+    """A crowd with the same common words, which differ in a few rarer ones and in their counts."""
+    rng = random.Random(12)
+    return {
+        number: {"m_studio": 1, "m_tag": rng.choice([1, 1, 2]), f"m_series{number // 3}": rng.choice([1, 1, 2])}
+        | {f"m{word}": 1 for word in rng.sample(range(4), rng.randint(0, 2))}
+        for number in range(count)
+    }
+
+
+@pytest.mark.parametrize("metric", ["dot", "euclidean"])
+def test_nearest_among_look_alikes(spark, metric):
+    crowd = look_alikes(400) | {number: vector for number, vector in VECTORS.items() if 1200 < number < 9000}
+
+    def score_in_crowd(a: int, b: int) -> float | None:
+        return None if a == b else rounded(vector_score(metric, crowd[a], crowd[b]))
+
+    table = packed(spark, crowd)
+    with limits(spark, **AS_IF_HUGE):
+        found = rows_of(nearest(table, table, METRICS[metric], K))
+    assert_close(found, ranked(crowd, crowd, K, score_in_crowd, lowest=metric == "euclidean"))
+
+
+def test_a_crowd_of_look_alikes_does_not_grow_its_buckets(spark):
+    staged = stage(packed(spark, look_alikes(9000)))
+    signed = signatures.signatures(staged, signatures.feature_frequencies(staged, DOT), staged.rows, DOT)
+    assert signatures.as_postings(signed, per_kind=K).groupBy("key").count().agg(F.max("count")).first()[0] < 100
+
+
+def test_strangers_outrank_items_with_a_negative_product(spark):
+    queries = packed(spark, {99: {"m_disliked": -1}})
+    items = packed(spark, {number: {"m_disliked" if number < 9 else f"m{number}": 1} for number in range(20)})
+    with limits(spark, **AS_IF_HUGE):
+        assert rows_of(nearest(queries, items, DOT, 2)) == [(99, 1, 9, 0), (99, 2, 10, 0)]
+
+
 def test_nearest_with_a_floor_labels_and_other_queries(vectors, any_scale):
     def allowed(a: int, b: int) -> float | None:
         barred = a % 4 == b % 4 != 0
