@@ -38,3 +38,8 @@ class Limits:
     def of(cls, spark: SparkSession) -> "Limits":
         """The limits in force for a session."""
         return cls(**{f.name: int(spark.conf.get(PREFIX + f.name, str(f.default))) for f in fields(cls)})
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many partitions a step needs to use the whole cluster."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

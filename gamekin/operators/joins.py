@@ -7,19 +7,25 @@ from pyspark.sql import functions as F
 
 from gamekin.concurrency import concurrently
 from gamekin.functions.names import quoted
-from gamekin.limits import Limits
+from gamekin.limits import Limits, parallelism
 from gamekin.sources.workspace import Staged, checkpoint, stage
 
-# The salt plan is broadcast, so it covers only this many of the heaviest keys. The others join unsalted.
-MAX_SALTED_KEYS = 100_000
+# Keys are hashed to this many slots, and the salt plan has at most one row of three numbers for each. That bounds
+# its broadcast however many keys are heavy; keys that share a slot share the finest of their grids.
+SALT_SLOTS = 1 << 20
 
 
-def balanced_join(rows: DataFrame, table: DataFrame | Staged, key: str, how: str = "inner") -> DataFrame:
+def balanced_join(
+    rows: DataFrame, table: DataFrame | Staged, key: str, how: str = "inner", *, row_cost: int = 1
+) -> DataFrame:
     """An inner or left join in which no task has to handle a heavy key alone.
 
     ``table`` is measured and, if small enough, broadcast. Otherwise both sides are counted per key, and each key
     that would overload a task is spread over a grid of salts in which every row still meets every partner once.
     Counting reads the key of ``rows`` in a pass of its own, so checkpoint rows that are costly to compute.
+
+    Args:
+        row_cost: How many plain rows one joined row is worth, if it is wide or leads to much work.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -28,8 +34,9 @@ def balanced_join(rows: DataFrame, table: DataFrame | Staged, key: str, how: str
     if table.bytes <= limits.broadcast_bytes:
         return rows.join(F.broadcast(table.frame), key, how)
 
+    task_rows = max(limits.join_task_rows // row_cost, 1)
     # A left join must see all partners of a row in one place to know that there are none.
-    plan = F.broadcast(checkpoint(_salt_plan(rows, table.frame, key, limits, split_table=how == "inner")))
+    plan = F.broadcast(checkpoint(_salt_plan(rows, table.frame, key, task_rows, split_table=how == "inner")))
     salted_rows = _salted(rows, plan, key, own="_row_salt", other="_table_salt")
     salted_table = _salted(table.frame, plan, key, own="_table_salt", other="_row_salt")
     joined = salted_rows.join(salted_table.hint("merge"), [key, "_row_salt", "_table_salt"], how)
@@ -42,14 +49,13 @@ def expand_pairs(pairs: DataFrame, left: DataFrame, left_key: str, right: DataFr
     The shuffle in between spreads a large group's members over many tasks before they meet their partners.
     """
     spark = pairs.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     found, ours, theirs = concurrently(spark, lambda: checkpoint(pairs), lambda: stage(left), lambda: stage(right))
     half = balanced_join(found, ours, left_key)
-    return balanced_join(half.repartition(partitions, _row_hash(half)), theirs, right_key)
+    return balanced_join(half.repartition(parallelism(spark), _row_hash(half)), theirs, right_key)
 
 
-def _salt_plan(rows: DataFrame, table: DataFrame, key: str, limits: Limits, split_table: bool) -> DataFrame:
-    """For the hash of each heavy key, the number of parts to cut either side into."""
+def _salt_plan(rows: DataFrame, table: DataFrame, key: str, task_rows: int, split_table: bool) -> DataFrame:
+    """For the slot of each heavy key, the number of parts to cut either side into."""
 
     def tally(side: DataFrame, is_table: bool) -> DataFrame:
         return side.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("_hash"), F.lit(is_table).alias("table"))
@@ -57,18 +63,18 @@ def _salt_plan(rows: DataFrame, table: DataFrame, key: str, limits: Limits, spli
     sides = tally(rows, False).unionByName(tally(table, True))
     counts = sides.groupBy("_hash").agg(F.count_if(~F.col("table")).alias("ours"), F.count_if("table").alias("theirs"))
     ours, theirs = F.col("ours").cast("double"), F.greatest("theirs", F.lit(1))
-    tasks = F.ceil(F.greatest(ours * theirs, theirs) / limits.join_task_rows)
+    tasks = F.ceil(F.greatest(ours * theirs, theirs) / task_rows)
     # Cells that are about square copy the fewest rows.
     row_parts = F.greatest(F.least(tasks, F.ceil(F.sqrt(tasks * ours / theirs))), F.lit(1)) if split_table else tasks
-    heaviest = counts.where(tasks > 1).orderBy(tasks.desc(), "_hash").limit(MAX_SALTED_KEYS)
-    return heaviest.select("_hash", row_parts.alias("_row_salt"), F.ceil(tasks / row_parts).alias("_table_salt"))
+    slots = counts.where(tasks > 1).groupBy(F.pmod("_hash", F.lit(SALT_SLOTS)).alias("_slot"))
+    return slots.agg(F.max(row_parts).alias("_row_salt"), F.max(F.ceil(tasks / row_parts)).alias("_table_salt"))
 
 
 def _salted(side: DataFrame, plan: DataFrame, key: str, own: str, other: str) -> DataFrame:
     """Give each row one of its own side's salts, and a copy for each of the other side's."""
-    planned = side.withColumn("_hash", F.xxhash64(key)).join(plan, "_hash", "left")
+    planned = side.withColumn("_slot", F.pmod(F.xxhash64(key), F.lit(SALT_SLOTS))).join(plan, "_slot", "left")
     # Null keys match nothing, so they may go anywhere.
-    parts = F.when(F.col(key).isNull(), MAX_SALTED_KEYS).otherwise(F.col(own))
+    parts = F.when(F.col(key).isNull(), SALT_SLOTS).otherwise(F.col(own))
     return planned.select(
         *map(quoted, side.columns),
         F.when(parts > 1, F.pmod(_row_hash(side), parts)).otherwise(0).alias(own),

@@ -50,6 +50,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that Spark takes it to have."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def readable_path(spark: SparkSession, path: str) -> str:
     """Where to read ``path``: its current version if it is a stored output, else the path itself."""
     return _required_version(spark, path).path if _versions(spark, path) else str(path)

@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from threading import Lock
@@ -8,6 +8,7 @@ from typing import NamedTuple
 from urllib.parse import urlparse
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,14 +32,18 @@ class Staged(NamedTuple):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Without that setting, a cluster uses a folder in its warehouse. A session that runs in a single process uses its
+    own folder under ``spark.local.dir``, which Spark clears when the session ends.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="gamekin-")
+        single_process = re.fullmatch(r"local(\[.*\])?", context.master)
+        parent = SparkFiles.getRootDirectory() if single_process else spark.conf.get("spark.sql.warehouse.dir")
+        folder = f"{parent.rstrip('/')}/gamekin-scratch"
     if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder
