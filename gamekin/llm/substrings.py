@@ -64,9 +64,9 @@ def remove_repeats(documents: DataFrame, window: int = 13, period: int = 7) -> D
 
     anchors = texts.mapInArrow(partial(_anchors, cover=difference_cover(period), **shape), _postings_schema("int"))
     # Both joins are outer ones of the same columns, so that Spark shuffles the texts once for the two.
-    anchored = texts.join(_recurring(anchors, first_too=True), "doc_id", "left")
+    anchored = texts.join(_recurring(anchors, buckets, first_too=True), "doc_id", "left")
     windows = anchored.mapInArrow(partial(_extensions, **shape), _postings_schema("long"))
-    judged = texts.join(_recurring(windows, first_too=False), "doc_id", "left")
+    judged = texts.join(_recurring(windows, buckets, first_too=False), "doc_id", "left")
     remainders = judged.mapInArrow(partial(_remainders, window=window), RESULT)
     return remainders.withColumn("text", F.col("text").cast("string"))
 
@@ -84,19 +84,21 @@ def _postings_schema(hash_type: str) -> str:
     return f"bucket long, hash array<{hash_type}>, doc_id array<long>, position array<int>, recurs array<boolean>"
 
 
-def _recurring(postings: DataFrame, first_too: bool) -> DataFrame:
+def _recurring(postings: DataFrame, buckets: int, first_too: bool) -> DataFrame:
     """``(doc_id, positions)`` of the hashes that a lower document has too, or any other if ``first_too``."""
 
     def settle(bucket: pa.Table) -> pa.Table:
         hashes, ids, positions, recurs = (flattened(column)[0] for column in bucket.columns[1:])
         lowest, highest = _extremes(hashes, ids)
-        found = np.flatnonzero(recurs | (lowest < (highest if first_too else ids)))
-        found = found[np.argsort(ids[found], kind="stable")]
-        bounds = run_bounds(ids[found])
-        return pa.table({"doc_id": ids[found[bounds[:-1]]], "positions": lists(bounds, positions[found])})
+        found = recurs | (lowest < (highest if first_too else ids))
+        return pa.table(_bucketed(ids[found].view(np.uint64), buckets, doc_id=ids[found], position=positions[found]))
 
-    found = postings.groupBy("bucket").applyInArrow(settle, "doc_id long, positions array<int>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("positions")).alias("positions"))
+    def gather(bucket: pa.Table) -> pa.Table:
+        ids, positions = (flattened(column)[0] for column in bucket.columns[1:])
+        return pa.table(_grouped("doc_id", ids, positions=positions))
+
+    found = postings.groupBy("bucket").applyInArrow(settle, "bucket long, doc_id array<long>, position array<int>")
+    return found.groupBy("bucket").applyInArrow(gather, "doc_id long, positions array<int>")
 
 
 def _anchors(
@@ -140,13 +142,21 @@ def _postings(
     """
     lowest, highest = _extremes(routes, ids)
     recurs = lowest < (highest if first_too else ids)
-    routes = scramble(np.where(ids == lowest, routes, ids.view(np.uint64)))
-    targets = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    bounds = run_bounds(targets[order])
     columns = {"hash": hashes, "doc_id": ids, "position": positions.astype(np.int32), "recurs": recurs}
+    return _bucketed(np.where(ids == lowest, routes, ids.view(np.uint64)), buckets, **columns)
+
+
+def _bucketed(routes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Entries that go the same way travel as one row. The narrowest type of bucket number sorts fastest."""
+    return _grouped("bucket", (scramble(routes) % np.uint64(buckets)).astype(np.min_scalar_type(buckets)), **columns)
+
+
+def _grouped(key: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per distinct key, with a list of its entries in each column."""
+    order = np.argsort(keys, kind="stable")
+    bounds = run_bounds(keys[order])
     packed = {name: lists(bounds, values[order]) for name, values in columns.items()}
-    return pa.record_batch({"bucket": targets[order[bounds[:-1]]].astype(np.int64), **packed})
+    return pa.record_batch({key: keys[order[bounds[:-1]]].astype(np.int64), **packed})
 
 
 def _extremes(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
