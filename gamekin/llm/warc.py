@@ -36,7 +36,7 @@ from gamekin.llm.expressions import or_empty
 from gamekin.llm.ranges import range_cuts, range_number
 from gamekin.operators.joins import balanced_join
 from gamekin.sources import store
-from gamekin.sources.workspace import checkpoint
+from gamekin.sources.workspace import write_through
 
 MANIFEST = (
     "file string, shard int, part int, records long, bytes long, sha256 string, first_key string, last_key string"
@@ -79,7 +79,8 @@ def write_archives(
     rows = pages.select(F.col("page_id").cast("long"), "url", or_empty("html").cast("binary").alias("payload"))
     digest, size = F.unhex(F.sha1("payload")), F.octet_length("payload").cast("long")
     rows = rows.withColumns({"key": _sort_key(), "digest": digest, "size": size})
-    index = checkpoint(rows.drop("payload"))
+    # A checkpoint would keep the column identities of ``rows``, which Spark fails to plan in a union with them.
+    index = write_through(rows.drop("payload"))
 
     weight = F.col("size") + HEADER_BYTES
     total = index.agg(F.sum(weight)).first()[0] or 0
