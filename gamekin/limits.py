@@ -20,8 +20,8 @@ class Limits:
         crowded_rows: A feature held by more vectors than this is split by the next shared feature.
         comparisons_per_signature: Comparisons inside a tile that cost as much as shuffling one signature.
             Inputs too small to repay their signatures are compared directly.
-        model_cells: Numbers in a learned model, which is broadcast on every pass over the data.
-        list_rows: Entries in a hand-kept list (stop words, edition phrases, tag fixes).
+        model_cells: Numbers in the pivots of a dense search, which are broadcast.
+        list_rows: Entries in a hand-kept list (stop words, edition phrases).
     """
 
     broadcast_bytes: int = 32 << 20

@@ -1,96 +1,60 @@
 """Linear models on sparse features: principal directions, k-means centres and ridge regression.
 
-All three repeat one step. The model is broadcast, every task multiplies its rows by it and sums a response back onto
-the features, and a shuffle adds up the tasks' sums. A model covers as many of the commonest features as
-``model_cells`` allows, so its size does not grow with the data. Input is a long table ``(id, feature, weight)``.
+Input is a long table ``(id, feature, weight)``, and a model is a table ``(feature, loadings)`` that covers every
+feature. Multiplying the two, either way round, is a join and a sum. Only matrices of outputs by outputs are collected.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamekin.kernels.arrays import flattened
-from gamekin.limits import Limits
 from gamekin.operators.joins import balanced_join
-from gamekin.operators.ordering import number_rows
-from gamekin.sources.workspace import stage
+from gamekin.sources.workspace import Staged, checkpoint, stage
 
-SEED = 0
-TASK_BYTES = 1 << 30
-# The tasks' sums are shuffled in this many pieces, so that no task adds up all of them.
-SUM_PIECES = 64
+# The feature that a regression gives to every row.
+INTERCEPT = ""
 
-# Given a batch's products with the model (outputs by rows) and the batch, returns a response of the same shape.
-Response = Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
 
+def project(entries: DataFrame, model: DataFrame | Staged, outputs: int) -> DataFrame:
+    """``(id, products)``: each row's dot product with each output of a ``(feature, loadings)`` table."""
+    products = per_output("coalesce(sum(weight * loadings[{0}]), 0D)", outputs).alias("products")
+    return balanced_join(entries, model, "feature", "left").groupBy("id").agg(products)
 
-class SparseMatrix:
-    """Rows of weights on numbered features, with a last column that is 1 in every row.
 
-    Args:
-        outputs: The number of rows of the models that will be fitted.
-        rows: ``id`` and further columns for the response to read. By default, every id that has entries.
-    """
+def pull_back(entries: DataFrame, responses: Staged, outputs: int) -> DataFrame:
+    """``(feature, loadings)``: the rows' ``(id, values)``, summed onto each feature by its weight in them."""
+    transposed = entries.selectExpr("feature AS id", "id AS feature", "weight")
+    as_model = responses.derive(responses.frame.toDF("feature", "loadings"))
+    return project(transposed, as_model, outputs).toDF("feature", "loadings")
 
-    def __init__(self, entries: DataFrame, outputs: int, rows: DataFrame | None = None):
-        self.spark = entries.sparkSession
-        usage = entries.groupBy("feature").agg((-F.count("*")).alias("rarity"))
-        numbered = number_rows(usage, ["rarity", "feature"], "column").drop("rarity")
-        self.vocabulary = stage(numbered.where(F.col("column") < Limits.of(self.spark).model_cells // outputs))
-        self.width = self.vocabulary.rows + 1
-
-        cells = F.sort_array(F.collect_list(F.struct("column", "weight"))).alias("cells")
-        packed = balanced_join(entries, self.vocabulary, "feature").groupBy("id").agg(cells)
-        if rows is not None:
-            packed = rows.join(packed, "id", "left").withColumn("cells", F.coalesce("cells", F.array()))
-        unzipped = packed.withColumns({"columns": F.col("cells.column"), "weights": F.col("cells.weight")})
-        # Each task returns a whole model's worth of sums, so tasks should be few and large.
-        stored = stage(unzipped.drop("cells"))
-        self.rows = stored.frame.coalesce(max(self.spark.sparkContext.defaultParallelism, stored.bytes // TASK_BYTES))
-
-    def summed_responses(self, model: np.ndarray, respond: Response) -> np.ndarray:
-        """``respond(model @ X.T) @ X`` for this matrix ``X``, in one pass."""
-        shared = self.spark.sparkContext.broadcast(model)
-        schema = "piece long, sums binary"
-        pieces = self.rows.mapInArrow(lambda batches: _task_sums(batches, shared.value, respond), schema)
-        totals = pieces.repartition("piece").mapInArrow(_add_pieces, schema).toArrow().sort_by("piece")
-        shared.destroy()
-        sums = np.frombuffer(b"".join(totals["sums"].to_pylist()))
-        return sums.reshape(model.shape).copy() if len(sums) else np.zeros_like(model)
-
-    def as_table(self, model: np.ndarray) -> DataFrame:
-        """A model without its last column, as ``(feature, loadings)`` with one loading per output."""
-        offsets = np.arange(self.width, dtype=np.int32) * len(model)
-        loadings = pa.ListArray.from_arrays(offsets, model[:, :-1].T.ravel())
-        table = pa.table({"column": np.arange(len(loadings)), "loadings": loadings})
-        return self.vocabulary.frame.join(self.spark.createDataFrame(table), "column").drop("column")
-
-
-def project(entries: DataFrame, model: DataFrame, outputs: int) -> DataFrame:
-    """``(id, products)``: each row's dot product with each output of a ``(feature, loadings)`` table."""
-    sums = ", ".join(f"coalesce(sum(weight * loadings[{output}]), 0D)" for output in range(outputs))
-    products = F.expr(f"CAST(array({sums}) AS array<double>)").alias("products")
-    return balanced_join(entries, model, "feature", "left").groupBy("id").agg(products)
+
+def per_output(formula: str, outputs: int, *constants: np.ndarray) -> Column:
+    """An array of a SQL formula, in which ``{0}`` is the output's number and ``{1}``, ``{2}``, ... its constants."""
+    terms = (formula.format(at, *(f"double('{values[at]}')" for values in constants)) for at in range(outputs))
+    return F.expr(f"CAST(array({', '.join(terms)}) AS array<double>)")
 
 
-def principal_directions(entries: DataFrame, count: int, iterations: int = 3) -> DataFrame:
+def totals(table: DataFrame, formula: str, outputs: int) -> np.ndarray:
+    """A ``per_output`` formula, summed over a table."""
+    return np.array(table.agg(per_output(f"coalesce(sum({formula}), 0D)", outputs)).first()[0])
+
+
+def principal_directions(entries: DataFrame, count: int, iterations: int = 4) -> DataFrame:
     """Up to ``count`` orthonormal directions that keep the most of the uncentred rows, as a model table.
 
     Randomised subspace iteration (Halko, Martinsson and Tropp, "Finding structure with randomness", 2011).
     """
     tried = count + max(count // 2, 8)
-    matrix = SparseMatrix(entries, tried)
-    images = np.random.default_rng(SEED).normal(size=(tried, matrix.width))
-    for _ in range(iterations + 1):
-        basis = np.pad(np.linalg.qr(images[:, :-1].T).Q.T, ((0, 0), (0, 1)))
-        images = matrix.summed_responses(basis, lambda products, batch: products)
-    kept, rotation = np.linalg.eigh(basis @ images.T)
-    rank = min(count, int((kept > 1e-10 * kept.max(initial=0)).sum()))
-    return matrix.as_table(rotation.T[::-1][:rank] @ basis)
+    images = stage(entries.select("id").distinct().withColumn("values", _noise("id", tried)))
+    for _ in range(iterations):
+        basis = _orthonormal(stage(pull_back(entries, _orthonormal(images, tried), tried)), tried)
+        images = stage(project(entries, basis, tried))
+    _, rotation = _spectrum(images.frame, tried)
+    return _times(basis.frame, rotation[:, :count])
 
 
 def rough_clusters(entries: DataFrame, count: int, iterations: int = 6) -> DataFrame:
@@ -98,18 +62,24 @@ def rough_clusters(entries: DataFrame, count: int, iterations: int = 6) -> DataF
 
     All but the last passes assign by angle, since by distance sparse rows would flock to the shortest centre.
     """
-    matrix = SparseMatrix(entries, count)
-    model = np.pad(np.random.default_rng(SEED).normal(size=(count, matrix.width - 1)), ((0, 0), (0, 1)))
+
+    def assigned(fits: DataFrame) -> DataFrame:
+        return fits.selectExpr("id", "array_position(fits, array_max(fits)) - 1 AS cluster")
+
+    random_fits = per_output("sum(weight * xxhash64(feature, {0}))", count).alias("fits")
+    members = assigned(entries.groupBy("id").agg(random_fits))
     for remaining in reversed(range(iterations)):
-        totals = matrix.summed_responses(model, lambda fits, batch: np.eye(len(fits))[:, fits.argmax(axis=0)])
-        sizes = totals[:, -1:]
-        centres = totals[:, :-1] / np.maximum(sizes, 1)
-        lengths = np.linalg.norm(centres, axis=1, keepdims=True)
-        slopes, offsets = (centres / np.maximum(lengths, 1e-12), 0) if remaining > 1 else (centres, -(lengths**2) / 2)
-        model = np.hstack([slopes, np.where(sizes > 0, offsets, -1e9)])
-    fits = F.zip_with("products", F.lit(model[:, -1]), lambda product, offset: product + offset)
-    fitted = project(entries, matrix.as_table(model), count).withColumn("fits", fits)
-    return fitted.select("id", (F.array_position("fits", F.array_max("fits")) - 1).alias("cluster"))
+        chosen = stage(members.select("id", per_output("int(cluster = {0})", count).alias("values")))
+        sums = stage(pull_back(entries, chosen, count))
+        sizes = totals(chosen.frame, "`values`[{0}]", count)
+        lengths, divisors = np.sqrt(totals(sums.frame, "pow(loadings[{0}], 2)", count)), np.maximum(sizes, 1)
+        if remaining > 1:
+            slopes, offsets = 1 / np.maximum(lengths, 1e-12), 0
+        else:
+            slopes, offsets = 1 / divisors, -((lengths / divisors) ** 2) / 2
+        fits = per_output("products[{0}] * {1} + {2}", count, slopes, np.where(sizes > 0, offsets, -1e9))
+        members = assigned(project(entries, sums, count).withColumn("fits", fits))
+    return members
 
 
 def out_of_fold_ridge(
@@ -117,63 +87,88 @@ def out_of_fold_ridge(
 ) -> DataFrame:
     """Add to ``(id, target)`` a ``prediction`` from a ridge regression that was fitted on the other folds only.
 
-    Rows with a null target are predicted but not learned from. The prediction is null if the other folds hold no
-    target. All folds are solved together, by conjugate gradients with a diagonal preconditioner.
+    Features are non-empty strings. Rows with a null target are predicted but not learned from. The prediction is null
+    if the other folds hold no target. All folds are solved together, by preconditioned conjugate gradients.
     """
-    targets = targets.withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(folds)))
-    matrix = SparseMatrix(entries, folds, targets.where(F.col("target").isNotNull()))
-
-    def on_training_rows(model: np.ndarray, respond: Response) -> np.ndarray:
-        def masked(fits: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-            return respond(fits, batch) * (batch["fold"].to_numpy() != np.arange(folds)[:, None])
-
-        return matrix.summed_responses(model, masked)
-
-    def inner(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        return np.maximum((ours * theirs).sum(axis=1, keepdims=True), 1e-300)
-
-    model = np.zeros((folds, matrix.width))
-    penalties = np.append(np.full(matrix.width - 1, penalty), 0)
-    usage = on_training_rows(model, lambda fits, batch: np.ones_like(fits))
-    scale = 1 / np.maximum(np.abs(usage) + penalties, 1)
-    residual = on_training_rows(model, lambda fits, batch: batch["target"].to_numpy())
-    model[:, -1:] = residual[:, -1:] * scale[:, -1:]
-    residual -= usage * model[:, -1:]
-    direction = residual * scale
+    fold = f"int(pmod(xxhash64(id), {folds}))"
+    entries = entries.union(targets.select("id", F.lit(INTERCEPT), F.lit(1.0)))
+    training = checkpoint(entries.join(targets.where("target IS NOT NULL"), "id"))
+
+    def each(formula: str, *constants: np.ndarray) -> Column:
+        return per_output(formula, folds, *constants)
+
+    def unless_own(value: str) -> str:
+        return f"if({fold} = {{0}}, 0D, {value})"
+
+    usage, pull = (each(f"sum({unless_own(value)})") for value in ("weight", "weight * target"))
+    sums = stage(training.groupBy("feature").agg(usage.alias("usage"), pull.alias("pull")))
+    everyone = sums.frame.where(F.col("feature") == INTERCEPT)
+    examples = totals(everyone, "usage[{0}]", folds)
+    means = totals(everyone, "pull[{0}]", folds) / np.maximum(examples, 1)
+    state = sums.frame.withColumn("penalty", F.when(F.col("feature") == INTERCEPT, 0.0).otherwise(penalty)).select(
+        "feature",
+        "penalty",
+        each("1 / greatest(abs(usage[{0}]) + penalty, 1)").alias("scale"),
+        each(f"if(feature = '{INTERCEPT}', {{1}}, 0D)", means).alias("loadings"),
+        each("pull[{0}] - usage[{0}] * {1}", means).alias("residual"),
+    )
+    state = state.withColumn("direction", each("residual[{0}] * scale[{0}]"))
+
+    def unexplained() -> np.ndarray:
+        return np.maximum(totals(state, "pow(residual[{0}], 2) * scale[{0}]", folds), 1e-300)
+
+    before = unexplained()
     for _ in range(iterations):
-        curvature = on_training_rows(direction, lambda fits, batch: fits) + penalties * direction
-        before = inner(residual, residual * scale)
-        step = before / inner(direction, curvature)
-        model += step * direction
-        residual -= step * curvature
-        direction = residual * scale + inner(residual, residual * scale) / before * direction
-
-    fold = F.col("fold").cast("int")
-    learned = F.lit(model[:, -1])[fold] + F.coalesce(F.col("products")[fold], F.lit(0.0))
-    predicted = targets.join(project(entries, matrix.as_table(model), folds), "id", "left")
-    return predicted.select("id", "target", F.when(F.lit(usage[:, -1])[fold] > 0, learned).alias("prediction"))
-
-
-def _task_sums(batches: Iterator[pa.RecordBatch], model: np.ndarray, respond: Response) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros_like(model)
-    for batch in batches:
-        (columns, lengths), (weights, _) = flattened(batch["columns"]), flattened(batch["weights"])
-        rows = np.repeat(np.arange(len(batch)), lengths)
-        products = [np.bincount(rows, output[columns] * weights, len(batch)) + output[-1] for output in model]
-        for total, response in zip(sums, respond(np.array(products), batch), strict=True):
-            total += np.bincount(columns, response[rows] * weights, len(total))
-            total[-1] += response.sum()
-    yield _as_pieces(dict(enumerate(np.array_split(sums.ravel(), SUM_PIECES))))
-
-
-def _add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(float)
-    for batch in batches:
-        for piece, sums in zip(batch["piece"].to_pylist(), batch["sums"], strict=True):
-            totals[piece] += np.frombuffer(sums.as_buffer())
-    if totals:
-        yield _as_pieces(totals)
-
-
-def _as_pieces(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch({"piece": list(pieces), "sums": [sums.tobytes() for sums in pieces.values()]})
+        fits = project(training, sums.derive(state.selectExpr("feature", "direction AS loadings")), folds)
+        pulled = pull_back(training, stage(fits.select("id", each(unless_own("products[{0}]")).alias("fits"))), folds)
+        curvature = each("curvature[{0}] + penalty * direction[{0}]")
+        state = state.join(pulled.toDF("feature", "curvature"), "feature")
+        state = checkpoint(state.withColumn("curvature", curvature))
+        step = before / np.maximum(totals(state, "direction[{0}] * curvature[{0}]", folds), 1e-300)
+        moved = {"loadings": "loadings[{0}] + {1} * direction[{0}]", "residual": "residual[{0}] - {1} * curvature[{0}]"}
+        state = state.withColumns({name: each(formula, step) for name, formula in moved.items()}).drop("curvature")
+        after = unexplained()
+        state = state.withColumn("direction", each("residual[{0}] * scale[{0}] + {1} * direction[{0}]", after / before))
+        before = after
+
+    predicted = targets.join(project(entries, sums.derive(state.select("feature", "loadings")), folds), "id")
+    prediction = each("if({1} > 0, products[{0}], NULL)", examples)[F.expr(fold)]
+    return predicted.select("id", "target", prediction.alias("prediction"))
+
+
+def _noise(key: str, outputs: int) -> Column:
+    """Random numbers between -1 and 1 that depend on the key alone."""
+    return per_output(f"xxhash64({key}, {{0}}) / pow(2, 63)", outputs)
+
+
+def _orthonormal(vectors: Staged, outputs: int) -> Staged:
+    """A keyed table of vectors with orthonormal columns that span the same space, and zeros beyond its rank."""
+    values, rotation = _spectrum(vectors.frame, outputs)
+    whitening = np.pad(rotation / np.sqrt(values), ((0, 0), (0, outputs - len(values))))
+    return vectors.derive(_times(vectors.frame, whitening))
+
+
+def _spectrum(vectors: DataFrame, outputs: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positive eigenvalues of a keyed table's Gram matrix, greatest first, and their eigenvectors."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (flattened(batch[0])[0].reshape(-1, outputs) for batch in batches)
+        gram = sum((block.T @ block for block in blocks), np.zeros((outputs, outputs)))
+        yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
+
+    parts = vectors.select(vectors.columns[1]).mapInArrow(partial_sums, "cell long, value double")
+    cells, sums = parts.groupBy("cell").sum("value").toArrow().columns
+    values, rotation = np.linalg.eigh(np.bincount(cells, sums, outputs**2).reshape(outputs, outputs))
+    kept = np.flatnonzero(values > 1e-10 * values.max())[::-1]
+    return values[kept], rotation[:, kept]
+
+
+def _times(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """A keyed table of vectors, each multiplied by a small matrix."""
+
+    def multiply(rows: pa.Array) -> pa.Array:
+        products = flattened(rows)[0].reshape(-1, len(matrix)) @ matrix
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * matrix.shape[1], products.ravel())
+
+    name = vectors.columns[1]
+    return vectors.withColumn(name, F.arrow_udf(multiply, "array<double>")(name))

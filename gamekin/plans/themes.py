@@ -4,6 +4,8 @@ Weights come as ``(appid, term, weight)``. The learned centres and directions ar
 and applied to games that arrive later.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from gamekin.sources.workspace import checkpoint, stage
 
 # Shelves are final once no more than this share of the games lie nearer to another shelf's centre.
 RESTLESS_SHARE = 0.05
+MAX_PASSES = 100
+
+log = logging.getLogger(__name__)
 
 
 def shelves(weights: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
@@ -21,13 +26,16 @@ def shelves(weights: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
     """
     weights = checkpoint(weights)
     members = stage(linear.rough_clusters(_entries(weights), count).toDF("appid", "cluster_id"))
-    while True:
+    for number in range(1, MAX_PASSES + 1):
         centres = checkpoint(_centres(weights, members.frame))
         placed = checkpoint(_distances(weights, centres).join(members.frame, "appid"))
         own = F.col("distances")[F.col("cluster_id")]
-        if placed.where(own > F.col("nearest.squared_distance") + 1e-9).count() <= RESTLESS_SHARE * members.rows:
+        restless = placed.where(own > F.col("nearest.squared_distance") + 1e-9).count()
+        log.info("Pass %d: %d of %d games are nearer to another shelf", number, restless, members.rows)
+        if restless <= RESTLESS_SHARE * members.rows:
             return placed.select("appid", "cluster_id", own.alias("squared_distance")), centres
         members = stage(placed.select("appid", "nearest.cluster_id"))
+    raise RuntimeError(f"The shelves have not settled after {MAX_PASSES} passes")
 
 
 def nearest_shelves(weights: DataFrame, centres: DataFrame) -> DataFrame:

@@ -1,66 +1,62 @@
-"""Themes in the descriptions, by latent Dirichlet allocation."""
+"""Themes in the descriptions, by probabilistic latent semantic analysis (Hofmann, 1999).
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+Every game and every term takes part in every pass. Both halves of the model are tables: how much of a game's weight,
+and how much of a term's, belongs to each topic. TF-IDF weights keep common words from drowning rare ones.
+"""
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamekin.functions.names import string_array
-from gamekin.plans.features import Corpus
-from gamekin.sources.workspace import checkpoint, small_table
-
-# The model is broadcast, so it covers only this many of the commonest telling terms.
-MODEL_TERMS = 8192
-# A term says nothing about a theme if more than this share of the games, and more than this many, hold it.
-MAX_TERM_SHARE, MAX_TERM_GAMES = 0.15, 20
-# The model learns online, from this many random batches of about this many games per core.
-BATCHES, BATCH_GAMES_PER_CORE = 16, 250
-MIN_SHARE = 0.05
+from gamekin.operators.joins import balanced_join
+from gamekin.operators.linear import per_output, pull_back, rough_clusters, totals
+from gamekin.operators.ranking import top_k
+from gamekin.plans.features import TEXT, Corpus
+from gamekin.sources.workspace import checkpoint, stage
+
+PASSES = 6
+# A game starts with this share of its weight spread over the topics other than its k-means cluster.
+INITIAL_DOUBT = 0.3
+# How much weight the catalog's overall mix has in each game's. A description has at least 1.
+PRIOR_WEIGHT = 0.1
 LABEL_TERMS = 5
 
-_SCHEMA = "appid long, topic_id long, share double, top_terms string"
-
 
 def topic_mixes(corpus: Corpus, count: int) -> DataFrame:
-    """``(appid, topic_id, share, top_terms)`` for each game's main topics, whose shares add up to 1.
+    """``(appid, topic_id, share, top_terms)`` for every game and up to ``count`` topics. A game's shares add up to 1.
 
-    ``top_terms`` names a topic by its likeliest words. A game whose description has no telling term gets no topic.
+    ``top_terms`` names a topic by its weightiest words. A game without description terms gets the overall mix.
     """
-    bags = corpus.description_bags
-    repeated = F.transform("bag", lambda entry: F.array_repeat(entry["term"], entry["term_count"].cast("int")))
-    texts = bags.frame.select("appid", F.flatten(repeated).alias("terms"))
-    counter = CountVectorizer(
-        inputCol="terms",
-        outputCol="counts",
-        vocabSize=MODEL_TERMS,
-        minDF=2,
-        maxDF=max(MAX_TERM_SHARE * bags.rows, MAX_TERM_GAMES),
-    ).fit(texts)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return small_table(corpus.spark, [], _SCHEMA)
-
-    counted = checkpoint(counter.transform(texts).drop("terms"))
-    batch_games = BATCH_GAMES_PER_CORE * corpus.spark.sparkContext.defaultParallelism
-    model = LDA(
-        featuresCol="counts",
-        k=count,
-        maxIter=BATCHES,
-        subsamplingRate=min(1.0, batch_games / bags.rows),
-        learningOffset=1.0,
-        seed=0,
-    ).fit(counted)
-    topics = sorted(model.describeTopics(LABEL_TERMS).collect())
-    labels = string_array([" ".join(vocabulary[index] for index in topic.termIndices) for topic in topics])
-    mixes = model.transform(counted).select("appid", vector_to_array("topicDistribution").alias("mix"))
-    return _main_topics(mixes).withColumn("top_terms", labels[F.col("topic_id")])
-
-
-def _main_topics(mixes: DataFrame) -> DataFrame:
-    """The topics with at least ``MIN_SHARE``, and in any case the greatest, rescaled to add up to 1."""
-    greatest = F.array_max("mix").alias("greatest")
-    shares = mixes.select("appid", greatest, F.posexplode_outer("mix").alias("topic", "part"))
-    main = shares.where((F.col("part") > 0) & (F.col("part") >= F.least(F.lit(MIN_SHARE), "greatest")))
-    share = F.col("part") / F.sum("part").over(Window.partitionBy("appid"))
-    return main.select("appid", F.col("topic").cast("long").alias("topic_id"), share.alias("share"))
+    entries = checkpoint(corpus.weights(TEXT).toDF("id", "feature", "weight"))
+    start = per_output(f"int(cluster = {{0}}) * {1 - INITIAL_DOUBT}D + {INITIAL_DOUBT / count}D", count)
+    games = stage(rough_clusters(entries, count).select("id", start.alias("mix")))
+    terms = stage(pull_back(entries, games, count))
+
+    for _ in range(PASSES):
+        sizes = np.maximum(totals(terms.frame, "loadings[{0}]", count), 1e-300)
+        cells = balanced_join(balanced_join(entries, terms, "feature"), games, "id")
+        cells = cells.withColumn("odds", per_output("mix[{0}] * loadings[{0}] / {1}", count, sizes))
+        cells = cells.withColumn("unit", F.expr(f"weight / ({' + '.join(f'odds[{at}]' for at in range(count))})"))
+        both = cells.groupingSets([["id"], ["feature"]], "id", "feature")
+        sums = checkpoint(both.agg(per_output("sum(unit * odds[{0}])", count).alias("sums")))
+        games = games.derive(sums.where("id IS NOT NULL").selectExpr("id", "sums AS mix"))
+        terms = terms.derive(sums.where("id IS NULL").selectExpr("feature", "sums AS loadings"))
+
+    sizes = totals(terms.frame, "loadings[{0}]", count) + 1e-9
+    smoothed = per_output("coalesce(mix[{0}], 0D) + {1}", count, PRIOR_WEIGHT * sizes / sizes.sum())
+    mixes = corpus.ids.join(games.frame, "id", "left").select("id", smoothed.alias("mix"))
+    total = F.aggregate("mix", F.lit(0.0), lambda so_far, part: so_far + part).alias("total")
+    return mixes.select("*", total).select("id", "total", F.posexplode("mix")).select(
+        F.col("id").alias("appid"),
+        F.col("pos").cast("long").alias("topic_id"),
+        (F.col("col") / F.col("total")).alias("share"),
+        string_array(_labels(terms.frame, count))[F.col("pos")].alias("top_terms"),
+    )
+
+
+def _labels(terms: DataFrame, count: int) -> list[str]:
+    cells = terms.select("feature", F.posexplode("loadings").alias("topic", "weight"))
+    best = top_k(cells, ["topic"], [F.desc("weight"), "feature"], LABEL_TERMS)
+    named = sorted(best.select("topic", "rank", "feature").collect())
+    return [" ".join(row.feature for row in named if row.topic == topic) for topic in range(count)]

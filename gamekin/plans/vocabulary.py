@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gamekin.concurrency import for_each
 from gamekin.operators.ranking import top_k
 from gamekin.operators.stacking import stacked_by
-from gamekin.plans.features import BLOCKS, TEXT, Corpus, term_frequencies
+from gamekin.plans.features import BLOCKS, TEXT, Corpus
 
 # Spark's frequent-items sketch holds at most this many terms. With n of them it errs by at most 3.5 / n of its input.
 MAX_SKETCH_TERMS = 1_000_000
@@ -35,13 +35,13 @@ def frequent_terms(corpus: Corpus, share: float, error: float) -> DataFrame:
     """
     bags, counts = corpus.description_bags, corpus.counts(TEXT)
     terms_per_game = bags.frame.agg(F.avg(F.size("bag"))).first()[0] or 0
-    tracked = max(math.ceil(SKETCH_ERROR_FACTOR * terms_per_game / (error / 2)), 16)
-    if tracked > MAX_SKETCH_TERMS or not terms_per_game:
-        estimates = term_frequencies(counts).select("term", "game_count")
-    else:
-        sketches = counts.groupBy(F.spark_partition_id() % PARTIAL_SKETCHES).agg(
-            F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch")
-        )
-        merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-        estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))")
+    needed = max(math.ceil(SKETCH_ERROR_FACTOR * terms_per_game / (error / 2)), 16)
+    tracked = min(needed, MAX_SKETCH_TERMS)
+    # If one sketch is too small for the error, the terms are dealt over several.
+    group = F.pmod(F.xxhash64("term"), F.lit(math.ceil(needed / tracked))).alias("group")
+    sketches = counts.groupBy(group, F.spark_partition_id() % PARTIAL_SKETCHES).agg(
+        F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch")
+    )
+    merged = sketches.groupBy("group").agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))")
     return estimates.toDF("term", "estimated_games").where(F.col("estimated_games") >= (share - error / 2) * bags.rows)

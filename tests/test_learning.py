@@ -9,7 +9,7 @@ import pytest
 from gamekin.jobs import learning
 from gamekin.plans import themes
 from gamekin.sources import store
-from gamekin.sources.workspace import small_table
+from gamekin.sources.workspace import small_table, write_through
 from tests.brute_force import ranked, rounded, vector_score
 from tests.catalogs import RAW_TAGS, game, write_tables
 from tests.support import assert_close, connect, expected_rows, rows_of
@@ -64,6 +64,19 @@ def test_latent_vectors_keep_nearly_as_much_as_the_best_directions(spark, sample
     assert kept.sum() >= 0.95 * np.linalg.eigvalsh(weights @ weights.T)[-32:].sum()
 
 
+def test_latent_directions_find_rare_words_in_a_large_vocabulary(spark):
+    rng = np.random.default_rng(1)
+    cells = [(int(appid), f"t{term}") for term in range(45_000) for appid in rng.choice(600, 6, replace=False)]
+    cells += [(600 + 5 * group + copy, f"rare{group}") for group in range(32) for copy in range(5)]
+    sizes = Counter(appid for appid, _ in cells)
+    rows = [(appid, term, sizes[appid] ** -0.5) for appid, term in cells]
+    weights = write_through(small_table(spark, rows, "appid long, term string, weight double"))
+    directions = write_through(themes.latent_directions(weights, 32))
+    kept = sum(np.square(vector).sum() for _, vector in themes.latent_vectors(weights, directions).collect())
+    # The long texts share one direction that keeps 6, and each group of copies has one that keeps 5.
+    assert directions.count() == 45_032 and kept >= 0.95 * (6 + 31 * 5)
+
+
 def test_latent_vectors_have_no_more_components_than_the_rank(spark, worked):
     cells = rows_of(learning.latent_description_vectors(spark, worked))
     assert [cell[:2] for cell in cells] == [(appid, component) for appid in (1, 2, 3) for component in (1, 2, 3)]
@@ -94,10 +107,10 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     mixes = defaultdict(list)
     for appid, _, share, top_terms in rows_of(learning.description_topics(spark, themed_tables(tmp_path), topics=6)):
         mixes[appid].append((share, top_terms))
-    assert sorted(mixes) == list(range(1, 54))
+    assert sorted(mixes) == list(range(54))
     for appid, mix in mixes.items():
         assert sum(share for share, _ in mix) == pytest.approx(1)
-        assert set(max(mix)[1].split()) <= set(THEMES[appid % 3])
+        assert appid == 0 or set(max(mix)[1].split()) <= set(THEMES[appid % 3])
 
 
 def test_tag_suggestions_beat_the_commonest_tags(spark, sample, tmp_path):
