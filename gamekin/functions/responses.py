@@ -25,11 +25,12 @@ def summary_counts(body: Column) -> Column:
         return F.struct(*(F.when(is_integer[name], summary[name].cast("long")).alias(name) for name in COUNTS))
 
     # If the last of a repeated member has the wrong type, Spark keeps an earlier one. Variants accept any type, but
-    # are slow to inspect, so they are used only for the few bodies that mention a member twice.
+    # are slow to inspect, so they are used only for the few bodies that may mention a member twice.
+    disguised = body.contains("\\u00") & body.rlike(r"\\u00[5-7]")
     repeats = (F.substring_index(body, f'"{name}"', 2) != body for name in (SUMMARY, *COUNTS))
     variants = F.when(_summary(body, "string").startswith("{"), _summary(body, _counts_as("variant")))
     careful = F.transform(F.array(variants), integers)[0]
-    return F.when(reduce(operator.or_, repeats), careful).otherwise(_summary(body, _counts_as("bigint")))
+    return F.when(reduce(operator.or_, repeats, disguised), careful).otherwise(_summary(body, _counts_as("bigint")))
 
 
 def response_status(reviews: Column, positive: Column, negative: Column) -> Column:
@@ -40,10 +41,11 @@ def response_status(reviews: Column, positive: Column, negative: Column) -> Colu
 
 def _summary(body: Column, kind: str) -> Column:
     # Spark's parser stops after the first value and ignores what follows. Inside an array that ends with a marker,
-    # it has to accept every character of the body in order to reach the marker.
-    framed = F.concat(F.lit("["), body, F.lit(',{"end":true}]'))
+    # it has to accept every character of the body in order to reach the marker. No body can hold its own hash.
+    marker = F.xxhash64(body).cast("string")
+    framed = F.concat(F.lit("["), body, F.lit(',{"end":"'), marker, F.lit('"}]'))
     values = F.from_json(framed, f"array<struct<{SUMMARY}: {kind}, end: string>>", _STRICT_JSON)
-    whole = F.filter(F.array(values), lambda found: (F.size(found) == 2) & (F.get(found, 1)["end"] == "true"))
+    whole = F.filter(F.array(values), lambda found: (F.size(found) == 2) & (F.get(found, 1)["end"] == marker))
     return F.get(F.get(whole, 0), 0)[SUMMARY]
 
 
