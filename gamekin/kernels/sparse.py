@@ -1,6 +1,6 @@
 """Scoring a tile of sparse vectors. Only the pairs that qualify leave the task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,21 +47,35 @@ class Entries(NamedTuple):
 
 def nearest_in_tile(queries: pa.Table, items: pa.Table, metric: Metric, k: int) -> pa.Table:
     """Each query's ``k`` closest items of the tile. Vectors that share one of their ``labels`` are kept apart."""
+    return nearest_by_each_in_tile(queries, items, [metric], k).drop_columns("metric")
+
+
+def nearest_by_each_in_tile(queries: pa.Table, items: pa.Table, metrics: Sequence[Metric], k: int) -> pa.Table:
+    """``nearest_in_tile`` under several numbered metrics. Those that use the same weights share their products."""
     items = items.sort_by("id")
-    floors = closeness_floors(queries, items["id"].to_numpy(), metric.sign)
+    floors = [closeness_floors(queries, items["id"].to_numpy(), metric.sign) for metric in metrics]
     labelled = "labels" in queries.column_names
-    barred = labelled and _products(Entries.of(queries, "labels", None), Entries.of(items, "labels", None))
     found = []
-    for strip, scores in _scores(queries, items, metric):
-        closeness = to_millionths(scores)
-        if metric.is_distance:
-            np.negative(closeness, out=closeness)
-        if labelled:
-            closeness[next(barred)[1] > 0] = -np.inf
-        rows, columns = best_per_row(closeness, k, floors[strip])
-        found.append((rows + strip.start, columns, metric.sign * closeness[rows, columns] / 1e6))
-    rows, columns, scores = gathered(found)
-    return pa.table({"id": queries["id"].take(rows), "neighbor_id": items["id"].take(columns), "score": scores})
+    for by_presence in {metric.by_presence for metric in metrics}:
+        alike = [(number, metric) for number, metric in enumerate(metrics) if metric.by_presence == by_presence]
+        ours, theirs = (Entries.of(side, "features", None if by_presence else "weights") for side in (queries, items))
+        our_norms, their_norms = ours.squared_norms(), theirs.squared_norms()
+        barred = labelled and _products(Entries.of(queries, "labels", None), Entries.of(items, "labels", None))
+        for strip, products in _products(ours, theirs):
+            apart = labelled and next(barred)[1] > 0
+            for number, metric in alike:
+                own = products if number == alike[-1][0] else products.copy()
+                closeness = to_millionths(metric.from_products(own, our_norms[strip, None], their_norms))
+                if metric.is_distance:
+                    np.negative(closeness, out=closeness)
+                if labelled:
+                    closeness[apart] = -np.inf
+                rows, columns = best_per_row(closeness, k, floors[number][strip])
+                scores = metric.sign * closeness[rows, columns] / 1e6
+                found.append((rows + strip.start, columns, scores, np.full(len(rows), number)))
+    rows, columns, scores, numbers = gathered(found)
+    ids = {"id": queries["id"].take(rows), "neighbor_id": items["id"].take(columns)}
+    return pa.table({**ids, "score": scores, "metric": numbers})
 
 
 def pairs_in_tile(left: pa.Table, right: pa.Table, metric: Metric, threshold: float) -> pa.Table:

@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from gamekin.kernels.subsequence import matches_in_tile
 from gamekin.operators import minhash
 from gamekin.operators.joins import balanced_join, expand_pairs
+from gamekin.operators.search import calibration_sample
 from gamekin.operators.stacking import stacked
 from gamekin.operators.tiles import Kernel, compare_by_key, compare_directly, compare_in_buckets, worth_routing
 from gamekin.sources.workspace import Staged, checkpoint, stage
@@ -31,7 +32,8 @@ FAIR_SCORE = 74
 MAX_SEGMENTED_LENGTH = 64
 # What routing a left and a right text costs, counted in signatures.
 PROBE_COST, POSTING_COST = 8, 1
-FOREST_TREES = 12
+# An approximate search finds this share of the best matches that have at least this score.
+RECALL, RECALL_SCORE = 0.98, 80
 
 
 def fuzzy_join(
@@ -82,9 +84,10 @@ def best_match(rows: DataFrame, text: str, candidates: Staged, min_score: int =
 
 
 def approximate_best_match(rows: DataFrame, text: str, candidates: Staged, min_score: int = MIN_SCORE) -> DataFrame:
-    """Like ``best_match`` with a fixed effort per text, so that a distant best match may be missed.
+    """Like ``best_match`` with less effort per text, so that a distant best match may be missed.
 
     A text is compared with the candidates near it in a min-hash forest of letter triples. An equal one is always found.
+    The forest grows until it reaches ``RECALL`` on a sample. Where that saves no work, the search is exact.
     """
     texts = _distinct(_keyed(rows, text, "_text"), "_text")
     equal = candidates.frame.join(texts.frame, "id").selectExpr("id AS text", "*", "100L AS score")
@@ -93,8 +96,12 @@ def approximate_best_match(rows: DataFrame, text: str, candidates: Staged, min_s
     padded = F.concat(F.lit("  "), "id", F.lit("  "))
     triples = F.transform(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1), lambda text: F.xxhash64(text))
     sets = unsettled.frame.unionByName(candidates.frame.select("id")).withColumn("tokens", triples)
-    places = checkpoint(minhash.forest(sets, unsettled.rows + candidates.rows, range(FOREST_TREES)))
-    near = compare_in_buckets(unsettled, candidates, places, _kernel(candidates, min_score, True), FOREST_TREES)
+    close = _matches(calibration_sample(unsettled), candidates, max(min_score, RECALL_SCORE), best_only=True)
+    known = close.groupBy("text").agg(F.max(F.struct("score", "id"))["id"]).toDF("id", "neighbor_id")
+    if not (forest := minhash.forest_covering(sets, unsettled.rows + candidates.rows, known, RECALL)):
+        return best_match(rows, text, candidates, min_score)
+    places, trees = forest
+    near = compare_in_buckets(unsettled, candidates, places, _kernel(candidates, min_score, True), trees)
     return _with_best(rows, text, equal.unionByName(near.distinct()))
 
 

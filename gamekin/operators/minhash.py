@@ -1,19 +1,19 @@
 """Buckets in which sets with many common tokens are likely to meet.
 
 Sets come as ``(id, tokens)``, the tokens being 64-bit hashes. Two sets have the same lowest token under a random
-shuffle with a chance equal to their Jaccard score.
+shuffle with a chance equal to their Jaccard score. Sets may also have the ``weights`` and ``lead`` of a vector table.
+Then a token wins in proportion to its squared weight, among the leading and the trailing tokens in turn.
 """
 
-import logging
 import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamekin.kernels.arrays import flattened
+from gamekin.kernels.arrays import flattened, ranges
 from gamekin.limits import Limits
 from gamekin.operators.ordering import number_rows
 from gamekin.sources.workspace import checkpoint, stage
@@ -21,9 +21,7 @@ from gamekin.sources.workspace import checkpoint, stage
 HASHES_PER_KEY = 4
 # How many bits of a tree's sort key each of its min-hashes supplies.
 PATH_BITS = (32, 12, 10, 10)
-FIRST_TREES, MAX_TREES = 16, 256
-
-log = logging.getLogger(__name__)
+FIRST_TREES = 16
 
 
 def band_keys(sets: DataFrame, threshold: float, miss_chance: float) -> DataFrame:
@@ -47,10 +45,16 @@ def forest(sets: DataFrame, set_count: int, trees: range) -> DataFrame:
     return ordered.select("id", "tree", F.xxhash64("tree", bucket).alias("bucket"))
 
 
-def forest_covering(sets: DataFrame, set_count: int, pairs: DataFrame, share: float) -> tuple[DataFrame, int]:
-    """The smallest forest in which ``share`` of the sample ``pairs`` ``(id, neighbor_id)`` meet, and its size."""
+def forest_covering(sets: DataFrame, set_count: int, pairs: DataFrame, share: float) -> tuple[DataFrame, int] | None:
+    """The smallest forest in which ``share`` of the sample ``pairs`` ``(id, neighbor_id)`` meet, and its size.
+
+    None if such a forest would compare as many pairs as there are, so that an exact search is the better one.
+    """
+    worthwhile = math.ceil(set_count / Limits.of(sets.sparkSession).pack_rows) - 1
+    if worthwhile < 1:
+        return None
     sample = stage(pairs.select("id", "neighbor_id"))
-    trees = FIRST_TREES
+    trees = min(FIRST_TREES, worthwhile)
     places = checkpoint(forest(sets, set_count, range(trees)))
     while True:
         # Both broadcasts hold at most one row per sample pair and tree.
@@ -64,11 +68,10 @@ def forest_covering(sets: DataFrame, set_count: int, pairs: DataFrame, share: fl
                 return places.where(F.col("tree") <= tree), tree + 1
         if not sample.rows:
             return places, trees
-        if trees >= MAX_TREES:
-            log.warning("%d trees reach a recall of only %.2f, not %.2f", trees, met / sample.rows, share)
-            return places, trees
-        places = places.unionByName(checkpoint(forest(sets, set_count, range(trees, 2 * trees))))
-        trees *= 2
+        if trees == worthwhile:
+            return None
+        more = min(2 * trees, worthwhile)
+        places, trees = places.unionByName(checkpoint(forest(sets, set_count, range(trees, more)))), more
 
 
 def _min_hash_keys(sets: DataFrame, trials: range, combine: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
@@ -78,15 +81,30 @@ def _min_hash_keys(sets: DataFrame, trials: range, combine: Callable[[list[np.nd
         for batch in batches:
             tokens, lengths = flattened(batch["tokens"])
             tokens, starts = tokens.view(np.uint64), np.cumsum(lengths) - lengths
+            if weighted:
+                masses = np.maximum(flattened(batch["weights"])[0] ** 2, 1e-100)
+                trailing = ranges(np.zeros_like(lengths), lengths) >= np.repeat(batch["lead"], lengths)
+
+            def winners(shuffled: np.ndarray, trial: int) -> np.ndarray:
+                if not weighted:
+                    return np.minimum.reduceat(shuffled, starts)
+                clocks = -np.log((shuffled + 1.0) / 2.0**64) / masses * np.where(trailing == trial % 2, 1, 1e100)
+                first = clocks == np.repeat(np.minimum.reduceat(clocks, starts), lengths)
+                return np.maximum.reduceat(shuffled * first, starts)
+
             for trial in trials:
                 # The tokens are hashes already, so multiplying by an odd number is enough to shuffle them anew.
                 factors = np.random.default_rng(trial).integers(1 << 64, size=HASHES_PER_KEY, dtype=np.uint64) | 1
-                keys = combine([np.minimum.reduceat(tokens * factor, starts) for factor in factors]).view(np.int64)
+                keys = combine([winners(tokens * factor, trial) for factor in factors]).view(np.int64)
                 yield pa.record_batch({"id": batch["id"], "trial": np.full(len(keys), trial), "key": keys})
 
-    tokens = F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit(0)))
+    def filled(name: str) -> Column:
+        return F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(F.lit(0))).alias(name)
+
+    weighted = "weights" in sets.columns
     schema = f"id {sets.schema['id'].dataType.simpleString()}, trial long, key long"
-    return sets.select("id", tokens.alias("tokens")).mapInArrow(keys_of, schema)
+    columns = [filled("tokens"), filled("weights"), "lead"] if weighted else [filled("tokens")]
+    return sets.select("id", *columns).mapInArrow(keys_of, schema)
 
 
 def _as_path(hashes: list[np.ndarray]) -> np.ndarray:

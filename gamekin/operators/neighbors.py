@@ -1,12 +1,13 @@
 """The closest sparse vectors: exactly, or approximately at a measured recall."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamekin.concurrency import concurrently
-from gamekin.kernels.sparse import nearest_in_tile
+from gamekin.kernels.sparse import nearest_by_each_in_tile, nearest_in_tile
 from gamekin.metrics import Metric
 from gamekin.operators import minhash, signatures
 from gamekin.operators.search import (
@@ -16,10 +17,10 @@ from gamekin.operators.search import (
     closest,
     floors_of,
     once_per_pair,
+    ranked_by_each,
     ranked_neighbors,
 )
 from gamekin.operators.tiles import Kernel, at_one_level, compare_by_key, compare_directly, compare_in_buckets
-from gamekin.operators.vectors import lead_features
 from gamekin.sources.workspace import Staged, checkpoint
 
 # The least score that rounds to more than zero.
@@ -49,20 +50,42 @@ def nearest(
     return ranked_neighbors(queries, items, k, search, sign=metric.sign, itself=itself)
 
 
+def nearest_by_each(items: DataFrame, metrics: Sequence[Metric], k: int) -> list[DataFrame]:
+    """``nearest`` among the items themselves under each metric. Metrics that visit the same tiles do so in one pass."""
+
+    def searches(distinct: Staged, candidates: Staged, depth: int) -> list[tuple[DataFrame, int]]:
+        queries = _with_floor(distinct, None)
+        together = [metric for metric in metrics if not signatures.worth_signing(queries, candidates, metric)]
+        kernel = Kernel(partial(nearest_by_each_in_tile, metrics=together, k=depth), f"{FOUND}, metric long")
+        shared = checkpoint(compare_directly(queries, candidates, kernel)) if together else None
+
+        def found(metric: Metric) -> tuple[DataFrame, int]:
+            if metric in together:
+                return shared.where(F.col("metric") == together.index(metric)).drop("metric"), metric.sign
+            return _search_exactly(queries, candidates, metric, depth), metric.sign
+
+        return concurrently(items.sparkSession, *(partial(found, metric) for metric in metrics))
+
+    return ranked_by_each(items, items, k, searches)
+
+
 def approximately_nearest(
     items: DataFrame, metric: Metric, k: int, *, floor: float | None = None, recall: float = 0.9
 ) -> DataFrame:
     """Like ``nearest`` among the items themselves, with true scores, but finding only about ``recall`` of the rows.
 
     Each item is compared with a fixed number of others in every tree of a min-hash forest. The number of trees is
-    what it takes to reach the recall on a sample whose neighbours are found exactly.
+    what it takes to reach the recall on a sample whose neighbours are found exactly. Half of the trees sort by the
+    leading features and half by the trailing ones. Where no forest saves work, the search is exact.
     """
 
     def search(distinct: Staged, candidates: Staged, depth: int) -> DataFrame:
         distinct = _with_floor(distinct, floor)
         known = closest(_search_exactly(calibration_sample(distinct), candidates, metric, depth), depth, metric.sign)
-        sets = candidates.frame.select("id", lead_features().alias("tokens"))
-        places, trees = minhash.forest_covering(sets, candidates.rows, known.where("id != neighbor_id"), recall)
+        sets = candidates.frame.withColumnRenamed("features", "tokens")
+        if not (forest := minhash.forest_covering(sets, candidates.rows, known.where("id != neighbor_id"), recall)):
+            return _search_exactly(distinct, candidates, metric, depth)
+        places, trees = forest
         return once_per_pair(compare_in_buckets(distinct, candidates, places, _kernel(metric, depth), trees))
 
     return ranked_neighbors(items, items, k, search, sign=metric.sign)

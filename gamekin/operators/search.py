@@ -1,6 +1,7 @@
 """What all nearest-neighbour searches share: scoring copies once, and merging tiles into ranked lists."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ CALIBRATION_QUERIES = 256
 Itself = Literal["exclude", "keep", "drop_first"]
 # Given distinct queries, candidate items and a depth, returns FOUND rows that hold each pair once.
 Search = Callable[[Staged, Staged, int], DataFrame]
+# The same for several rankings at once, each with its sign.
+Searches = Callable[[Staged, Staged, int], list[tuple[DataFrame, int]]]
 
 
 def ranked_neighbors(
@@ -33,6 +36,13 @@ def ranked_neighbors(
         itself: ``'exclude'`` leaves the item with the query's id out, ``'keep'`` ranks it like any other, and
             ``'drop_first'`` ranks it and then skips whichever item came first.
     """
+    return ranked_by_each(queries, items, k, lambda *inputs: [(search(*inputs), sign)], itself)[0]
+
+
+def ranked_by_each(
+    queries: DataFrame, items: DataFrame, k: int, searches: Searches, itself: Itself = "exclude"
+) -> list[DataFrame]:
+    """``ranked_neighbors`` for several searches of the same rows, which share the work on copies."""
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     depth = k if itself == "keep" else k + 1
@@ -43,10 +53,15 @@ def ranked_neighbors(
         candidates, distinct = concurrently(
             items.sparkSession, lambda: stage(first_copies(items, depth)), lambda: stage(first_copies(queries, 1))
         )
-    found = search(_bare(distinct), _bare(candidates), depth)
+    finds = [closest(found, depth, sign) for found, sign in searches(_bare(distinct), _bare(candidates), depth)]
+    steps = (partial(_handed_out, best, distinct, queries, k, itself) for best in finds)
+    return concurrently(items.sparkSession, *steps)
+
 
+def _handed_out(best: DataFrame, distinct: Staged, queries: DataFrame, k: int, itself: Itself) -> DataFrame:
+    """Give every query the list that was found for its group of copies."""
     entry = F.struct("rank", "neighbor_id", "score")
-    lists = closest(found, depth, sign).groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    lists = best.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     lists = lists.join(distinct.frame.select("id", "digest"), "id").select("digest", "entries")
     answered = balanced_join(queries.select("id", digest(queries).alias("digest")), lists, "digest")
 
