@@ -16,6 +16,7 @@ from gamekin.jobs import (
     ratings,
     reach,
     recommendations,
+    releases,
     similarity,
     steps,
     streams,
@@ -35,6 +36,7 @@ JOB_MODULES = (
     similarity,
     recommendations,
     end_to_end,
+    releases,
     reach,
     learning,
     streams,

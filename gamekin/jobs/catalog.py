@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamekin.jobs.common import output_folder, refreshed_catalog, report
-from gamekin.operators.repeats import without_repeats
+from gamekin.jobs.common import output_folder, refreshed_catalog, report, screened_listings
 from gamekin.plans import catalog as upkeep
 from gamekin.plans import editions, genres, listings
 from gamekin.plans.datasets import unique_descriptions
@@ -30,13 +29,16 @@ def catalog_validation(spark: SparkSession, tables_dir: str, out_dir: str | None
     return report(problems, f"{output_folder(spark, out_dir)}/problems", "Problems in the inputs")
 
 
-def refresh_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_catalog(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, mapping_file: str | None = None
+) -> DataFrame:
     """Give every game fresh vote counts, its five most-voted tags and a title without its edition phrase.
 
     Stores ``catalog``, the same as ``catalog.csv``, and ``skipped_games``: those whose latest response is malformed.
-    Every run starts from the original catalog, so a rerun applies nothing twice.
+    Every run starts from the original catalog, so a rerun applies nothing twice. ``mapping_file`` is a JSON tag
+    mapping, perhaps edited by hand, to use in place of the automatic one.
     """
-    refreshed, skipped = refreshed_catalog(Tables(spark, tables_dir))
+    refreshed, skipped = refreshed_catalog(Tables(spark, tables_dir), mapping_file)
     out = output_folder(spark, out_dir)
     stored = store.write_table(refreshed, f"{out}/catalog")
     write_csv(stored, f"{out}/catalog.csv")
@@ -63,7 +65,7 @@ def listing_import(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     Stores the usable ones as ``accepted_listings`` and the others, with their raw text, as ``rejected_listings``.
     """
     out = output_folder(spark, out_dir)
-    parsed = _screened_listings(Tables(spark, tables_dir), out)
+    parsed = screened_listings(Tables(spark, tables_dir), out)
     store.write_table(listings.accepted(parsed), f"{out}/accepted_listings")
     return parsed.drop("csv_text")
 
@@ -76,7 +78,7 @@ def catalog_upsert(
     Stores ``catalog`` and ``rejected_listings``. Pass the stored catalog as ``catalog`` to merge into it again.
     """
     tables, out = Tables(spark, tables_dir, catalog=catalog), output_folder(spark, out_dir)
-    merged = checkpoint(listings.upsert(tables.games, listings.latest_listings(_screened_listings(tables, out))))
+    merged = checkpoint(listings.upsert(tables.games, listings.latest_listings(screened_listings(tables, out))))
     store.write_table(merged.drop("outcome"), f"{out}/catalog")
     return merged
 
@@ -126,9 +128,3 @@ def csv_round_trip(
     tables, path = Tables(spark, tables_dir), f"{output_folder(spark, out_dir)}/export.csv"
     write_csv(tables.games.join(unique_descriptions(tables.descriptions), "appid", "left"), path)
     return read_csv(spark, path, columns)
-
-
-def _screened_listings(tables: Tables, out: str) -> DataFrame:
-    parsed = checkpoint(listings.parse_listings(without_repeats(tables.listing_updates, "update_id")))
-    report(listings.rejected(parsed), f"{out}/rejected_listings", "Listings set aside")
-    return parsed

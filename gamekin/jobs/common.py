@@ -4,14 +4,17 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gamekin.concurrency import concurrently
-from gamekin.plans import ratings, recommend, tags
+from gamekin.operators.repeats import without_repeats
+from gamekin.plans import listings, ratings, recommend, tags
 from gamekin.plans.catalog import refresh_catalog
 from gamekin.plans.datasets import content_dataset
 from gamekin.plans.features import Corpus
 from gamekin.plans.index import Setting, SimilarityIndex
-from gamekin.sources import store
+from gamekin.sources import schemas, store
+from gamekin.sources.lists import read_mapping
 from gamekin.sources.tables import Tables
 from gamekin.sources.workspace import checkpoint, scratch_folder, small_table
 
@@ -31,22 +34,46 @@ def report(rows: DataFrame, path: str, what: str) -> DataFrame:
     return stored
 
 
-def refreshed_catalog(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """The catalog after all three updates, and the games whose latest response had to be skipped."""
-    games = tables.games
+def tag_mapping(tables: Tables, mapping_file: str | None = None) -> DataFrame:
+    """The mapping in a JSON file, or without one the automatic matches with the curator's fixes."""
+    if mapping_file:
+        return read_mapping(tables.spark, mapping_file)
+    return tags.map_tags(tables.games, tables.tag_votes, tables.tag_fixes)
+
+
+def refreshed_catalog(
+    tables: Tables, mapping_file: str | None = None, *, games: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The catalog, or other ``games``, after all three updates, and those whose latest response had to be skipped."""
+    games = tables.games if games is None else games
     activity, mapping = concurrently(
         tables.spark,
         lambda: checkpoint(ratings.fetch_activity(ratings.classify(tables.responses))),
-        lambda: tags.map_tags(games, tables.tag_votes, tables.tag_fixes),
+        lambda: tag_mapping(tables, mapping_file),
     )
     refreshed = refresh_catalog(games, activity, tables.tag_votes, mapping, tables.edition_phrases)
     return refreshed, ratings.skipped_games(games, activity)
 
 
-def corpus_of(tables: Tables, out: str | None = None, *, overwrite: bool = False) -> Corpus:
-    """The content dataset of the tables. With ``out``, its features are stored there or reused from there."""
-    dataset = content_dataset(tables.games, tables.descriptions, tables.stop_words)
-    return Corpus(dataset, f"{out}/features" if out else None, overwrite=overwrite)
+def screened_listings(tables: Tables, out: str) -> DataFrame:
+    """The parsed listing updates, after reporting the unusable ones in ``rejected_listings``."""
+    parsed = checkpoint(listings.parse_listings(without_repeats(tables.listing_updates, "update_id")))
+    report(listings.rejected(parsed), f"{out}/rejected_listings", "Listings set aside")
+    return parsed
+
+
+def corpus_of(
+    tables: Tables, out: str | None = None, *, games: DataFrame | None = None, overwrite: bool = False
+) -> Corpus:
+    """The content dataset of the catalog, or of other ``games``. With ``out``, its features are kept there."""
+    games, descriptions, stop_words = tables.games if games is None else games, tables.descriptions, tables.stop_words
+    inputs = games.to(StructType.fromDDL(schemas.GAMES)), descriptions.to(StructType.fromDDL(schemas.DESCRIPTIONS))
+    return Corpus(
+        content_dataset(games, descriptions, stop_words),
+        f"{out}/features" if out else None,
+        identify=lambda: store.content_label(*inputs, settings=stop_words),
+        overwrite=overwrite,
+    )
 
 
 def built_index(

@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gamekin.jobs.common import corpus_of, output_folder
 from gamekin.plans import datasets, vocabulary
 from gamekin.plans.features import META, TEXT, stored_features
-from gamekin.sources import store
-from gamekin.sources.csv_files import write_csv
-from gamekin.sources.raw_files import read_content_dataset
+from gamekin.sources import raw_files, store
 from gamekin.sources.tables import Tables
 
 
@@ -24,9 +22,9 @@ def content_dataset(
 
     Stores ``content_dataset.csv`` and returns it as read back.
     """
-    path = f"{output_folder(spark, out_dir)}/content_dataset.csv"
-    write_csv(corpus_of(Tables(spark, tables_dir, catalog=catalog)).dataset, path)
-    return read_content_dataset(spark, path)
+    corpus, out = corpus_of(Tables(spark, tables_dir, catalog=catalog)), output_folder(spark, out_dir)
+    raw_files.store_content_dataset(corpus.dataset, out, corpus.version)
+    return raw_files.read_content_dataset(spark, f"{out}/{raw_files.CONTENT_FILE}")
 
 
 def rating_dataset(
@@ -43,8 +41,7 @@ def rating_dataset(
     """
     tables, out = Tables(spark, tables_dir, catalog=catalog), output_folder(spark, out_dir)
     rated = datasets.rating_dataset(tables.games, min_ratings)
-    write_csv(rated.drop("name"), f"{out}/rating_dataset.csv")
-    write_csv(rated.select("appid", "name"), f"{out}/rating_names.csv")
+    raw_files.store_rating_dataset(rated, out)
     return rated
 
 
@@ -72,7 +69,7 @@ def feature_store(
     catalog: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Store the metadata counts and description weights as ``features``, or reuse the blocks already stored.
+    """Store the metadata counts and description weights as ``features``, or reuse those of the same inputs.
 
     Without ``tables_dir`` the stored features are returned, and it is an error if there are none.
     """

@@ -31,34 +31,42 @@ def recommend_from_raw_files(
     ``raw_dir`` holds the catalog, descriptions and tag votes as CSV, the fixes as JSON and the phrases as text.
     Without it they are first exported from the tables to ``raw``. Stores ``refreshed_catalog`` and, under ``content``
     and ``rating``, each method's ``dataset``, ``matches``, ``unmatched_titles`` and ``recommendations``. A restart
-    takes up the unfinished stages only, unless ``overwrite`` is set.
+    takes up only the stages that are unfinished or whose inputs have changed, unless ``overwrite`` is set.
     """
     out = output_folder(spark, out_dir)
     if not raw_dir:
         export_raw_files(Tables(spark, tables_dir), f"{out}/raw", overwrite=overwrite)
     files = Tables(spark, raw_dir or f"{out}/raw", tables_dir)
 
-    catalog_path = f"{out}/refreshed_catalog"
-    catalog = store.materialize(spark, catalog_path, lambda: refreshed_catalog(files)[0], overwrite=overwrite)
-    # Every later stage records the catalog that it came from, so that a restart never mixes two runs.
-    source = f"catalog{store.current_version(spark, catalog_path).number}"
+    requests, catalog_path = files.requests.select("query_no", "title"), f"{out}/refreshed_catalog"
+    upkeep_inputs = files.games, files.responses, files.tag_votes, files.tag_fixes, files.edition_phrases
+    upkeep, texts, asked = concurrently(
+        spark,
+        lambda: store.content_label(*upkeep_inputs),
+        lambda: store.content_label(files.descriptions, settings=files.stop_words),
+        lambda: f"-{store.content_label(requests)}",
+    )
+    catalog = store.materialize(
+        spark, catalog_path, lambda: refreshed_catalog(files)[0], label=upkeep, overwrite=overwrite
+    )
+    # Every later stage records the catalog and the other inputs that it came from, so a restart never mixes two runs.
+    source = f"catalog{store.current_version(spark, catalog_path).number}-{texts}"
 
     def stored(name: str, build: Callable[[], DataFrame], detail: str = "") -> DataFrame:
         return store.materialize(spark, f"{out}/{name}", build, label=source + detail)
 
-    requests = files.requests.select("query_no", "title")
     names = catalog.selectExpr("appid", "nullif(name, '') AS name")
 
     def matched(method: str, dataset: DataFrame) -> DataFrame:
         matches = stored(
-            f"{method}/matches", lambda: recommend.match_titles(requests, recommend.title_candidates(dataset))
+            f"{method}/matches", lambda: recommend.match_titles(requests, recommend.title_candidates(dataset)), asked
         )
-        stored(f"{method}/unmatched_titles", lambda: recommend.unmatched(matches))
+        stored(f"{method}/unmatched_titles", lambda: recommend.unmatched(matches), asked)
         return matches
 
     def by_content() -> DataFrame:
         dataset = stored("content/dataset", lambda: content_dataset(catalog, files.descriptions, files.stop_words))
-        corpus = Corpus(dataset, f"{out}/content/features", label=source)
+        corpus = Corpus(dataset, f"{out}/content/features", identify=lambda: source)
         matches, _ = concurrently(spark, lambda: matched("content", dataset), corpus.features)
         lists = content_neighbors(corpus, DOT, True, k, of=recommend.asked_games(matches))
         return recommend.answer(matches, lists, names)
@@ -69,5 +77,6 @@ def recommend_from_raw_files(
         return recommend.answer(matches, rating_neighbors(dataset, k, of=recommend.asked_games(matches)), names)
 
     methods = {"content": by_content, "rating": by_rating}
-    answers = for_each(spark, methods, lambda name: stored(f"{name}/recommendations", methods[name], f"-top{k}"))
+    detail = f"{asked}-top{k}"
+    answers = for_each(spark, methods, lambda name: stored(f"{name}/recommendations", methods[name], detail))
     return stacked_by("method", answers).drop("title", "matched_name")

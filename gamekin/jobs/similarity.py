@@ -17,9 +17,9 @@ from gamekin.operators.neighbors import POSITIVE, approximately_nearest
 from gamekin.operators.pairs import approximately_similar_pairs, similar_pairs
 from gamekin.operators.stacking import stacked_by
 from gamekin.plans import listings, similarity
-from gamekin.plans.datasets import content_dataset, rating_dataset
-from gamekin.plans.features import BLOCKS, META, Corpus
-from gamekin.plans.index import INDEX_METRICS, Setting, mark_changes, settings
+from gamekin.plans.datasets import rating_dataset
+from gamekin.plans.features import BLOCKS, META, TEXT
+from gamekin.plans.index import INDEX_METRICS, Setting, SimilarityIndex, mark_changes, settings
 from gamekin.plans.similarity import NEIGHBORS
 from gamekin.sources.tables import Tables
 
@@ -38,8 +38,8 @@ def similarity_index(
 ) -> DataFrame:
     """Store every game's closest games under each metric, without and with descriptions.
 
-    Stores ``features`` and ``index``. A rerun builds only the settings that are missing. With ``overwrite`` it replaces
-    the settings asked for and leaves the others. Stored features are reused unless ``overwrite_features`` is set.
+    Stores ``features`` and ``index``. A rerun builds only what is missing or was built from other inputs. With
+    ``overwrite`` it replaces the settings asked for and leaves the others; ``overwrite_features`` renews the features.
     """
     wanted, out = settings(metrics, descriptions), output_folder(spark, out_dir)
     corpus = corpus_of(Tables(spark, tables_dir, catalog=catalog), out, overwrite=overwrite_features)
@@ -47,38 +47,48 @@ def similarity_index(
 
 
 def index_incremental_update(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, metric: str = "dot", k: int = NEIGHBORS
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    *,
+    metric: str = "dot",
+    k: int = NEIGHBORS,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Bring the stored metadata index up to date with the listing updates, and mark the places that changed.
 
-    If ``index`` is not there yet, it is first built on the catalog as it was before the updates.
+    Unless ``index`` is up to date already, it is first built on the catalog as it was before the updates.
     """
-    setting, tables = Setting(metric_named(metric), with_description=False), Tables(spark, tables_dir)
+    setting, tables = Setting(metric_named(metric), with_description=False), Tables(spark, tables_dir, catalog=catalog)
     merged = listings.upsert(tables.games, listings.latest_listings(listings.parse_listings(tables.listing_updates)))
-    original, updated = corpus_of(tables), Corpus(content_dataset(merged, tables.descriptions, tables.stop_words))
-    index, _ = concurrently(
-        spark,
-        lambda: built_index(original, output_folder(spark, out_dir), [setting], k),
-        lambda: updated.vectors((META,)),
-    )
+    index, updated = SimilarityIndex(spark, f"{output_folder(spark, out_dir)}/index"), corpus_of(tables, games=merged)
+    if not index.holds(updated.version, setting, k):
+        concurrently(spark, lambda: index.build(corpus_of(tables), [setting], k), lambda: updated.vectors((META,)))
     before = index.lists(setting, k)
     index.update(updated, setting)
     return mark_changes(before, index.lists(setting, k))
 
 
 def top_k_neighbors(
-    spark: SparkSession, tables_dir: str, *, metric: str = "cosine", with_description: bool = True, k: int = NEIGHBORS
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    metric: str = "cosine",
+    with_description: bool = True,
+    k: int = NEIGHBORS,
+    catalog: str | None = None,
 ) -> DataFrame:
     """List every game's closest games; by default by true cosine, under which repeated words give no advantage."""
     chosen = metric_named(metric)
-    return similarity.content_neighbors(corpus_of(Tables(spark, tables_dir)), chosen, with_description, k)
+    corpus = corpus_of(Tables(spark, tables_dir, catalog=catalog))
+    return similarity.content_neighbors(corpus, chosen, with_description, k)
 
 
 def approx_content_neighbors(
-    spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS, recall: float = 0.9
+    spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS, recall: float = 0.9, catalog: str | None = None
 ) -> DataFrame:
     """Find most of each game's closest games by cosine, descriptions included, where exact scoring costs too much."""
-    vectors = corpus_of(Tables(spark, tables_dir)).vectors(BLOCKS)
+    vectors = corpus_of(Tables(spark, tables_dir, catalog=catalog)).vectors(BLOCKS)
     return similarity.as_lists(approximately_nearest(vectors, COSINE, k, floor=POSITIVE, recall=recall))
 
 
@@ -87,6 +97,14 @@ def description_neighbors(spark: SparkSession, tables_dir: str, *, k: int = NEIG
     return similarity.description_neighbors(corpus_of(Tables(spark, tables_dir)), k)
 
 
+def approx_description_neighbors(
+    spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS, recall: float = 0.9, catalog: str | None = None
+) -> DataFrame:
+    """Find most of each game's closest games by description alone, among those that share its weightiest words."""
+    vectors = corpus_of(Tables(spark, tables_dir, catalog=catalog)).vectors((TEXT,))
+    return similarity.as_lists(approximately_nearest(vectors, COSINE, k, floor=POSITIVE, recall=recall))
+
+
 def new_game_neighbors(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS) -> DataFrame:
     """Find similar catalog games for games that have only a description so far, without refitting the vocabulary."""
     tables = Tables(spark, tables_dir)

@@ -70,10 +70,16 @@ def term_statistics_stream(
 
 
 def recommend_stream(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, arrivals: str | None = None, k: int = NEIGHBORS
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    *,
+    arrivals: str | None = None,
+    k: int = NEIGHBORS,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Answer typed titles as they arrive from the stored ``index``, which is built first if need be."""
-    tables, root = Tables(spark, tables_dir), output_folder(spark, out_dir)
+    tables, root = Tables(spark, tables_dir, catalog=catalog), output_folder(spark, out_dir)
     corpus, setting, out = corpus_of(tables), Setting(DOT, with_description=False), f"{root}/requests_stream"
     lists = built_index(corpus, root, [setting], k).lists(setting, k)
     requests = _stream(tables, "requests", schemas.REQUESTS, arrivals, out)

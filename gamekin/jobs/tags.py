@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamekin.jobs.common import output_folder
+from gamekin.jobs.common import output_folder, tag_mapping
 from gamekin.plans import tags
 from gamekin.sources import store
-from gamekin.sources.csv_files import write_csv
+from gamekin.sources.csv_files import read_wide_csv, write_csv
 from gamekin.sources.lists import read_mapping, write_mapping
 from gamekin.sources.tables import Tables
 from gamekin.sources.workspace import checkpoint
@@ -20,7 +20,7 @@ def distinct_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def map_tags(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match each raw tag to the closest display tag, apply the curator's fixes, and store ``tag_mapping.json``."""
-    mapping = checkpoint(_mapping(Tables(spark, tables_dir)).drop("tied_candidates"))
+    mapping = checkpoint(tag_mapping(Tables(spark, tables_dir)).drop("tied_candidates"))
     write_mapping(mapping, f"{output_folder(spark, out_dir)}/{MAPPING_FILE}")
     return mapping
 
@@ -28,7 +28,7 @@ def map_tags(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
 def tag_mapping_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the automatic tag matches that a curator should check: missing, tied or colliding ones."""
     tables = Tables(spark, tables_dir)
-    return tags.mapping_review(_mapping(tables), tables.tag_votes, tables.tag_fixes)
+    return tags.mapping_review(tag_mapping(tables), tables.tag_votes, tables.tag_fixes)
 
 
 def rename_tag_columns(
@@ -60,18 +60,39 @@ def replace_tags(
     *,
     catalog: str | None = None,
     k: int = tags.TAGS_PER_GAME,
+    mapping_file: str | None = None,
 ) -> DataFrame:
-    """Replace each game's short tag list with its most-voted tags under their display names. Stores ``catalog``."""
+    """Replace each game's short tag list with its most-voted tags under their display names. Stores ``catalog``.
+
+    ``mapping_file`` is a JSON mapping, perhaps edited by hand, to use in place of the automatic one.
+    """
     tables = Tables(spark, tables_dir, catalog=catalog)
-    display = tags.display_tags(tables.tag_votes, _mapping(tables))
+    display = tags.display_tags(tables.tag_votes, tag_mapping(tables, mapping_file))
     retagged = tags.replace_tags(tables.games, tables.tag_votes, display, k)
     return store.write_table(retagged, f"{output_folder(spark, out_dir)}/catalog")
 
 
+def retag_from_edited_mapping(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retag the catalog from the saved mapping before and after the curator's edits, and show the games they reach.
+
+    Stores ``tag_mapping.json``, ``renamed_tag_votes.csv`` and ``catalog``, each first without the edits and then with.
+    """
+    tables, out = Tables(spark, tables_dir), output_folder(spark, out_dir)
+    votes, mapping_path, votes_path = tables.tag_votes, f"{out}/{MAPPING_FILE}", f"{out}/renamed_tag_votes.csv"
+
+    def retagged() -> DataFrame:
+        write_csv(tags.renamed_votes(votes, tags.display_tags(votes, read_mapping(spark, mapping_path))), votes_path)
+        header, stored = read_wide_csv(spark, votes_path, "bigint")
+        display = [tags.Tag(header[place], place, [stored.columns[place]]) for place in range(1, len(header))]
+        catalog = tags.replace_tags(tables.games, stored.withColumnRenamed(stored.columns[0], "appid"), display)
+        return store.write_table(catalog, f"{out}/catalog").select("appid", "steamspy_tags")
+
+    write_mapping(tag_mapping(tables).selectExpr("raw_tag", "matched_tag AS tag"), mapping_path)
+    automatic = retagged().toDF("appid", "automatic_tags")
+    write_mapping(tags.edited_mapping(read_mapping(spark, mapping_path), tables.tag_fixes), mapping_path)
+    return automatic.join(retagged(), "appid").selectExpr("*", "NOT automatic_tags <=> steamspy_tags AS changed")
+
+
 def related_tags(spark: SparkSession, tables_dir: str, *, k: int = 5) -> DataFrame:
     """Find for each raw tag the tags most often voted on the same games, as candidates for merging."""
     return tags.related_tags(Tables(spark, tables_dir).tag_votes, k)
-
-
-def _mapping(tables: Tables) -> DataFrame:
-    return tags.map_tags(tables.games, tables.tag_votes, tables.tag_fixes)

@@ -1,6 +1,6 @@
 """Games as vectors: counts of the terms in their metadata, beside TF-IDF weights of the terms in their description."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,7 +60,7 @@ def tfidf(counts: DataFrame, rarities: Staged) -> DataFrame:
 
 def stored_features(spark: SparkSession, folder: str, blocks: Sequence[str] = BLOCKS) -> DataFrame:
     """The features that a ``Corpus`` stored in ``folder``. Fails if a block was never completed."""
-    return _side_by_side({block: store.materialize(spark, f"{folder}/{block}") for block in blocks})
+    return _side_by_side({block: store.read_table(spark, f"{folder}/{block}") for block in blocks})
 
 
 class Corpus:
@@ -68,16 +68,29 @@ class Corpus:
 
     Args:
         folder: Where to store the feature blocks. Blocks found there are reused unless ``overwrite`` is set.
-        label: Names the version of the dataset. Blocks stored under another label are not reused.
+        identify: Names the content of the dataset's inputs, which is cheaper than looking at the dataset itself.
     """
 
-    def __init__(self, dataset: DataFrame, folder: str | None = None, *, label: str = "", overwrite: bool = False):
+    def __init__(
+        self,
+        dataset: DataFrame,
+        folder: str | None = None,
+        *,
+        identify: Callable[[], str] | None = None,
+        overwrite: bool = False,
+    ):
         self.spark = dataset.sparkSession
         self.dataset = dataset
         self.folder = folder
-        self.label = label
+        self.identify = identify
         self.overwrite = overwrite
 
+    @property
+    @once
+    def version(self) -> str:
+        """The label of everything that is stored for this dataset. What bears another label is never reused."""
+        return self.identify() if self.identify else store.content_label(self.dataset)
+
     @property
     @once
     def games(self) -> DataFrame:
@@ -128,7 +141,7 @@ class Corpus:
         if not self.folder:
             return compute()
         path = f"{self.folder}/{block}"
-        return store.materialize(self.spark, path, compute, label=self.label, overwrite=self.overwrite)
+        return store.materialize(self.spark, path, compute, label=self.version, overwrite=self.overwrite)
 
     def features(self, blocks: Sequence[str] = BLOCKS) -> DataFrame:
         """``(appid, block, term, weight)``. The blocks are not rescaled, and a word in both is two features."""

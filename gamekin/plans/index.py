@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gamekin.concurrency import for_each
 from gamekin.metrics import Metric, metric_named
 from gamekin.operators.joins import balanced_join
-from gamekin.operators.neighbors import nearest
+from gamekin.operators.neighbors import nearest, nearest_by_each
 from gamekin.operators.search import closest, digest
 from gamekin.operators.stacking import stacked
 from gamekin.plans.features import Corpus, blocks_for
@@ -49,18 +49,30 @@ class SimilarityIndex:
         self.folder = folder
 
     def build(self, corpus: Corpus, wanted: Sequence[Setting], k: int = NEIGHBORS, *, overwrite: bool = False) -> None:
-        """Store each wanted setting, unless it is there already with lists of at least ``k`` games."""
+        """Store each wanted setting, unless the index ``holds`` it already."""
+        missing = [setting for setting in wanted if overwrite or not self.holds(corpus.version, setting, k)]
 
-        def build_one(setting: Setting) -> None:
-            vectors = corpus.vectors(blocks_for(setting.with_description))
-            self._write(setting, nearest(vectors, vectors, setting.metric, k), vectors, k)
+        def build_feature_set(with_description: bool) -> None:
+            chosen = [setting for setting in missing if setting.with_description == with_description]
+            vectors = corpus.vectors(blocks_for(with_description))
+            lists = dict(zip(chosen, nearest_by_each(vectors, [metric for metric, _ in chosen], k), strict=True))
+            for_each(self.spark, chosen, lambda setting: self._write(corpus, setting, lists[setting], k))
 
-        for_each(self.spark, (setting for setting in wanted if overwrite or self.depth(setting) < k), build_one)
+        for_each(self.spark, (setting.with_description for setting in missing), build_feature_set)
 
     def depth(self, setting: Setting) -> int:
         """The list length that a setting was built for, or 0."""
-        version = store.current_version(self.spark, self._path(setting))
-        return int(version.label.removeprefix("top")) if version else 0
+        return self._built(setting)[0]
+
+    def holds(self, version: str, setting: Setting, k: int) -> bool:
+        """Whether a setting is stored for this version of the corpus, with lists of at least ``k`` games."""
+        depth, built_from = self._built(setting)
+        return depth >= k and built_from == version
+
+    def require(self, version: str, wanted: Sequence[Setting], k: int) -> None:
+        """Fail unless the index ``holds`` every wanted setting."""
+        if missing := ", ".join(setting.label for setting in wanted if not self.holds(version, setting, k)):
+            raise store.NotBuiltError(f"{self.folder} has no lists of {k} games of this catalog for {missing}")
 
     def lists(self, setting: Setting, k: int = NEIGHBORS) -> DataFrame:
         """One setting's ``(appid, rank, neighbor_id, score)``. Fails unless it was built for at least ``k``."""
@@ -109,11 +121,16 @@ class SimilarityIndex:
         repaired = checkpoint(checked.where(f"last_place IS NULL OR certain = {k}").drop("last_place", "certain"))
 
         unsettled = vectors.join(repaired.where("rank = 1"), "id", "left_anti")
-        self._write(setting, repaired.unionByName(nearest(unsettled, vectors, metric, k)), vectors, k)
+        self._write(corpus, setting, repaired.unionByName(nearest(unsettled, vectors, metric, k)), k)
+
+    def _write(self, corpus: Corpus, setting: Setting, neighbors: DataFrame, k: int) -> None:
+        lists = as_lists(neighbors.join(_fingerprints(corpus.vectors(blocks_for(setting.with_description))), "id"))
+        store.write_table(lists.select(*_LIST_COLUMNS, "fingerprint"), self._path(setting), f"top{k}-{corpus.version}")
 
-    def _write(self, setting: Setting, neighbors: DataFrame, vectors: DataFrame, k: int) -> None:
-        lists = as_lists(neighbors.join(_fingerprints(vectors), "id"))
-        store.write_table(lists.select(*_LIST_COLUMNS, "fingerprint"), self._path(setting), f"top{k}")
+    def _built(self, setting: Setting) -> tuple[int, str]:
+        stored = store.current_version(self.spark, self._path(setting))
+        depth, _, version = (stored.label if stored else "top0").removeprefix("top").partition("-")
+        return int(depth), version
 
     def _path(self, setting: Setting) -> str:
         return f"{self.folder}/{setting.label}"

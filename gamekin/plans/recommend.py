@@ -17,6 +17,7 @@ from gamekin.metrics import DOT
 from gamekin.operators.fuzzy import best_match, match_candidates
 from gamekin.operators.joins import balanced_join
 from gamekin.operators.neighbors import POSITIVE, nearest
+from gamekin.operators.ordering import number_rows
 from gamekin.operators.ranking import top_k
 from gamekin.operators.search import Itself, closest
 from gamekin.operators.stacking import stacked_by
@@ -49,13 +50,14 @@ def asked_games(matches: DataFrame) -> DataFrame:
     return matches.select("query_id").dropna()
 
 
-def answer(matches: DataFrame, lists: DataFrame, games: DataFrame) -> DataFrame:
+def answer(matches: DataFrame, lists: DataFrame, games: DataFrame | Staged) -> DataFrame:
     """Hand each matched request its game's neighbour list, with the neighbours' columns of ``games`` attached."""
+    games = games if isinstance(games, Staged) else stage(games)
     asked = lists.selectExpr("appid AS query_id", "rank", "neighbor_id AS item_id", "score")
     asked = asked.join(asked_games(matches).distinct(), "query_id", "left_semi")
-    described = balanced_join(asked, games.withColumnRenamed("appid", "item_id"), "item_id")
+    described = balanced_join(asked, games.derive(games.frame.withColumnRenamed("appid", "item_id")), "item_id")
     answers = balanced_join(matches.dropna(subset="query_id"), described, "query_id")
-    further = (name for name in games.columns if name not in ("appid", "name"))
+    further = (name for name in games.frame.columns if name not in ("appid", "name"))
     return answers.select(*_REQUEST_COLUMNS, "rank", "item_id", "name", "score", *further)
 
 
@@ -143,15 +145,22 @@ def explain(lists: DataFrame, features: DataFrame, count: int) -> DataFrame:
     )
 
 
-def unmatched_by_dataset(requests: DataFrame, games: DataFrame, datasets: dict[str, DataFrame]) -> DataFrame:
-    """The requests that match no game of each named dataset, and whether they match any game of the catalog."""
+def diverted_requests(requests: DataFrame, games: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """For each ``dataset``, the requests that it cannot answer with the catalog's best match.
 
-    def missed_by(name: str) -> DataFrame:
-        return unmatched(match_titles(requests.select("query_no", "title"), title_candidates(datasets[name])))
+    ``meant`` and ``meant_score`` describe that match, and ``reason`` why the dataset lacks it. ``match`` and ``score``
+    describe the best one within the dataset. Either may be null. Only such requests are searched for a second time.
+    """
+    named = checkpoint(games.select("appid", "name").join(exclusions, "appid"))
+    resolved = best_match(requests.select("query_no", "title"), "title", match_candidates(named, "name"))
+    meant = checkpoint(resolved.selectExpr("query_no", "title", "match AS meant", "score AS meant_score"))
 
-    missed = stacked_by("dataset", for_each(games.sparkSession, datasets, missed_by))
-    retried = best_match(missed, "title", title_candidates(games))
-    return retried.selectExpr("dataset", "query_no", "title", "match IS NOT NULL AS in_catalog")
+    def within(dataset: str) -> DataFrame:
+        diverted = meant.withColumn("reason", F.col(f"meant.{dataset}_status")).where("reason IS DISTINCT FROM 'kept'")
+        hopeful = diverted.withColumn("sought", F.when(F.col("meant").isNotNull(), F.col("title")))
+        return best_match(hopeful, "sought", title_candidates(named.where(f"{dataset}_status = 'kept'")))
+
+    return stacked_by("dataset", for_each(games.sparkSession, ("content", "rating"), within))
 
 
 def _labels(values: Column) -> Column:
@@ -168,10 +177,16 @@ def _search_for_lists(profiles: DataFrame, chosen: DataFrame, corpus: Corpus, k:
 
 
 def _score_long_lists(profiles: DataFrame, chosen: DataFrame, corpus: Corpus, k: int) -> DataFrame:
-    """A list too long for one row is scored term by term. An empty term that all hold brings in the zero scores."""
-    lists = profiles.select("id", "term", "weight").union(chosen.select("id").distinct().selectExpr("id", "''", "0L"))
-    games = corpus.counts(META).union(corpus.ids.selectExpr("id", "''", "0L"))
-    products = F.sum(F.col("weight").cast("double") * F.col("term_count")).alias("score")
-    scores = balanced_join(games, lists, "term").groupBy("id", "appid").agg(products)
+    """A list too long for one row is scored term by term.
+
+    Of the games that share no term with it, only the lowest ids can rank: ``k`` more than the list leaves out.
+    """
+    shared = balanced_join(corpus.counts(META), profiles.select("id", "term", "weight"), "term")
+    lists = chosen.select("id", "chosen_games").distinct()
+    slots = lists.selectExpr("id", f"explode(sequence(0L, chosen_games + {k - 1})) AS place")
+    fillers = balanced_join(slots, number_rows(corpus.games.select("appid"), ["appid"], "place"), "place")
+    parts = shared.selectExpr("id", "appid", "double(weight) * term_count AS part")
+    parts = parts.union(fillers.selectExpr("id", "appid", "0D"))
+    scores = parts.groupBy("id", "appid").agg(F.sum("part").alias("score"))
     others = scores.join(chosen, ["id", "appid"], "left_anti")
     return closest(others.withColumnRenamed("appid", "neighbor_id"), k, DOT.sign)

@@ -17,7 +17,6 @@ from gamekin.functions.votes import vote_array
 from gamekin.kernels.arrays import flattened, true_cells
 from gamekin.operators.fuzzy import best_match, match_candidates
 from gamekin.operators.ranking import top_k
-from gamekin.sources.lists import list_entries
 from gamekin.sources.workspace import checkpoint, small_table
 
 TAGS_PER_GAME = 5
@@ -39,7 +38,8 @@ def raw_tags(votes: DataFrame) -> list[Tag]:
 
 def display_tags(votes: DataFrame, mapping: DataFrame) -> list[Tag]:
     """The tags renamed once by ``(raw_tag, tag)``. Unmapped ones keep their name, and equal names merge."""
-    targets = dict(list_entries(mapping.select("raw_tag", "tag"), "mapped tags"))
+    in_header = F.array_contains(_names(raw_tags(votes)), F.col("raw_tag"))
+    targets = dict(mapping.where(in_header).groupBy("raw_tag").agg(F.max("tag")).collect())
     merged: dict[str, Tag] = {}
     for raw in raw_tags(votes):
         name = targets.get(raw.name) or raw.name
@@ -72,6 +72,12 @@ def map_tags(games: DataFrame, votes: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
+def edited_mapping(mapping: DataFrame, fixes: DataFrame) -> DataFrame:
+    """``(raw_tag, tag)`` with each fix in place of its raw tag's target, even if the fix is null."""
+    fixed = mapping.join(fixes.select("raw_tag", F.struct("tag").alias("fix")), "raw_tag", "left")
+    return fixed.selectExpr("raw_tag", "if(fix IS NULL, tag, fix.tag) AS tag")
+
+
 def mapping_review(mapping: DataFrame, votes: DataFrame, fixes: DataFrame) -> DataFrame:
     """The rows of ``map_tags`` without a fix whose match is missing, tied, or shared with another raw tag."""
     voted = unpivot_votes(votes, raw_tags(votes)).where("votes > 0").groupBy(F.col("tag").alias("raw_tag")).count()

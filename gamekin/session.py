@@ -1,8 +1,9 @@
 """A Spark session with settings that suit the jobs. Any other session works too."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,3 +22,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("gamekin").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The table in a copy of its session with further settings, which therefore affect no other job or thread."""
+    spark, view = frame.sparkSession, f"gamekin_{uuid.uuid4().hex}"
+    copy = spark.newSession()
+    for name, value in [*(spark.conf.getAll.items() - copy.conf.getAll.items()), *settings.items()]:
+        copy.conf.set(name, value)
+    frame.toDF(*(f"c{place}" for place in range(len(frame.columns)))).createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").toDF(*frame.columns)
+    finally:
+        spark.catalog.dropGlobalTempView(view)

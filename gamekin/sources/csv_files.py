@@ -3,12 +3,10 @@
 Fields may span lines, so Spark cannot split a file. Parallelism comes from the number of files instead.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
+from gamekin.session import with_settings
 from gamekin.sources import store
 from gamekin.sources.schemas import require_columns
 
@@ -26,14 +24,14 @@ _READING = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "char
 _NO_TEXT = "\uffff"
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def write_csv(frame: DataFrame, path: str, label: str = "") -> None:
     """Replace a stored CSV table. A null is written as nothing and an empty string as two quotes."""
     spark = frame.sparkSession
     # Display tags may differ only in case, which Spark otherwise rejects as duplicate columns.
-    clashing = len({name.lower() for name in frame.columns}) < len(frame.columns)
-    with _case_sensitive(spark) if clashing else nullcontext():
-        writer = frame.write.format("csv").options(**_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
-        store.publish(spark, writer, path)
+    if len({name.lower() for name in frame.columns}) < len(frame.columns):
+        frame = with_settings(frame, {"spark.sql.caseSensitive": "true"})
+    writer = frame.write.format("csv").options(**_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
+    store.publish(spark, writer, path, label)
 
 
 def read_csv(
@@ -62,17 +60,15 @@ def read_csv(
     return table if others else table.to(declared)
 
 
+def read_wide_csv(spark: SparkSession, path: str, kind: str) -> tuple[list[str], DataFrame]:
+    """The header of a table whose column names are data, and its columns of one type as ``c0``, ``c1``, ..."""
+    location = store.readable_path(spark, path)
+    options = {**_DIALECT, **_READING, "lineSep": _line_ending(spark, location), "enforceSchema": True}
+    header = list(spark.read.options(**options).csv(location, header=False).first())
+    schema = ", ".join(f"c{place} {kind}" for place in range(len(header)))
+    return header, spark.read.options(**options).csv(location, schema)
+
+
 def _line_ending(spark: SparkSession, location: str) -> str:
     header = spark.read.text(location, lineSep="\n").first()
     return "\r\n" if header and header.value.endswith("\r") else "\n"
-
-
-@contextmanager
-def _case_sensitive(spark: SparkSession) -> Iterator[None]:
-    setting = "spark.sql.caseSensitive"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

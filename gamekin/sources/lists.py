@@ -1,14 +1,14 @@
 """Short lists that people keep by hand: stop words, the tag mapping (a JSON object) and phrases (text lines)."""
 
-import json
 import re
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from gamekin.limits import PREFIX, Limits
 from gamekin.sources import schemas, store
-from gamekin.sources.workspace import small_table
+from gamekin.sources.workspace import checkpoint, small_table
 
 MAX_FILE_BYTES = 16 << 20
 
@@ -38,26 +38,33 @@ def list_entries(frame: DataFrame, what: str) -> list[Row]:
     return rows
 
 
-def write_mapping(mapping: DataFrame, path: str) -> None:
-    """Replace a stored JSON object from ``raw_tag`` to ``tag``. Null targets are kept."""
-    entries = dict(list_entries(mapping.select("raw_tag", "tag"), "mapped tags"))
-    _write_text(mapping.sparkSession, json.dumps(entries, ensure_ascii=False, indent=2, sort_keys=True), path)
+def write_mapping(mapping: DataFrame, path: str, label: str = "") -> None:
+    """Replace a stored JSON object from ``raw_tag`` to ``tag``, one member per line. Null targets are kept."""
+    member = F.regexp_extract(F.to_json(F.create_map("raw_tag", "tag")), r"(?s)^.(.*).$", 1)
+    members = F.array_join(F.sort_array(F.collect_list(member)), ",\n  ")
+    document = mapping.agg(F.concat(F.lit("{\n  "), members, F.lit("\n}")))
+    store.publish(mapping.sparkSession, document.write.format("text"), path, label)
 
 
 def read_mapping(spark: SparkSession, path: str) -> DataFrame:
-    """A JSON object as the table ``(raw_tag, tag)``."""
-    entries = json.loads(_read_text(spark, path))
-    if not isinstance(entries, dict) or not all(isinstance(tag, str | None) for tag in entries.values()):
+    """A JSON object as the table ``(raw_tag, tag)``. Of repeated members the last counts."""
+    text = F.regexp_replace("value", "^\N{BYTE ORDER MARK}", "")
+    files = spark.read.text(store.readable_path(spark, path), wholetext=True)
+    parsed = checkpoint(files.select(F.from_json(text, "map<string, variant>").alias("members")))
+    valid = "forall(map_values(members), tag -> tag IS NULL OR schema_of_variant(tag) IN ('STRING', 'VOID'))"
+    if parsed.selectExpr(valid).take(2) != [(True,)]:
         raise schemas.SchemaError(f"{path} must hold one JSON object whose values are strings or null")
-    return small_table(spark, entries.items(), schemas.TAG_MAPPING)
+    members = parsed.select(F.posexplode("members").alias("place", "raw_tag", "tag"))
+    return members.groupBy("raw_tag").agg(F.max_by(F.col("tag").cast("string"), "place").alias("tag"))
 
 
-def write_phrases(phrases: DataFrame, path: str) -> None:
+def write_phrases(phrases: DataFrame, path: str, label: str = "") -> None:
     """Replace a stored text file with one phrase per line, in order of priority."""
     lines = [phrase for _, phrase in sorted(list_entries(phrases.select("priority", "phrase"), "phrases"))]
     if any("\n" in line or line.endswith("\r") for line in lines):
         raise ValueError("A phrase with a line break cannot be written as one line")
-    _write_text(phrases.sparkSession, "\n".join(lines), path)
+    text = small_table(phrases.sparkSession, [("\n".join(lines),)], "value string")
+    store.publish(phrases.sparkSession, text.write.format("text"), path, label)
 
 
 def read_phrases(spark: SparkSession, path: str) -> DataFrame:
@@ -66,10 +73,6 @@ def read_phrases(spark: SparkSession, path: str) -> DataFrame:
     return small_table(spark, ((number, line) for number, line in lines if line), schemas.PHRASES)
 
 
-def _write_text(spark: SparkSession, text: str, path: str) -> None:
-    store.publish(spark, small_table(spark, [(text,)], "value string").write.format("text"), path)
-
-
 def _read_text(spark: SparkSession, path: str) -> str:
     files = spark.read.format("binaryFile").load(store.readable_path(spark, path))
     found = files.selectExpr(f"if(length <= {MAX_FILE_BYTES}, content, NULL) AS content").take(2)

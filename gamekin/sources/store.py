@@ -6,13 +6,19 @@ previous output readable, half-written files are never used, and a job may repla
 Nothing is renamed or deleted, so this holds on object stores too. One job at a time may write an output.
 """
 
+import hashlib
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from gamekin.functions.names import quoted
+
 _VERSION_NAME = re.compile(r"v(\d{6,})(?:-(.+))?")
 
 
@@ -58,17 +64,36 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def readable_path(spark: SparkSession, path: str) -> str:
     """Where to read ``path``: its current version if it is a stored output, else the path itself."""
-    return _required_version(spark, path).path if _versions(spark, path) else str(path)
+    return required_version(spark, path).path if _versions(spark, path) else str(path)
 
 
 def publish(spark: SparkSession, writer: DataFrameWriter, path: str, label: str = "") -> str:
     """Save a configured writer as the next version of an output and return that version's folder."""
-    number = max((version.number for version in _versions(spark, path)), default=0) + 1
-    folder = f"{path}/v{number:06d}" + (f"-{label}" if label else "")
+    folder = _next_folder(spark, path, label)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("errorifexists").save(folder)
     return folder
 
 
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folder of an output's next version. All that is stored in it appears at once when the block succeeds."""
+    folder = _next_folder(spark, path, "")
+    yield folder
+    files, marker = _locate(spark, f"{folder}/_SUCCESS")
+    files.create(marker).close()
+
+
+def content_label(*tables: DataFrame, settings: object = "") -> str:
+    """A label that changes with any row or column of the tables, but not with their order or where they are stored."""
+
+    def row_hashes(number: int, table: DataFrame) -> DataFrame:
+        cells = ", ".join(f"{name}, isnull({name})" for name in map(quoted, table.columns))
+        return table.selectExpr(f"CAST(xxhash64({number}, {cells}) AS decimal(28)) AS hash")
+
+    (total,) = reduce(DataFrame.union, starmap(row_hashes, enumerate(tables))).agg(F.sum("hash")).first()
+    return hashlib.sha256(repr((str(total), [table.columns for table in tables], settings)).encode()).hexdigest()[:16]
+
+
 def write_table(frame: DataFrame, path: str, label: str = "") -> DataFrame:
     """Replace a stored Parquet table and return it as stored."""
     spark = frame.sparkSession
@@ -77,7 +102,7 @@ def write_table(frame: DataFrame, path: str, label: str = "") -> DataFrame:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a stored Parquet table."""
-    return spark.read.parquet(_required_version(spark, path).path)
+    return spark.read.parquet(required_version(spark, path).path)
 
 
 def materialize(
@@ -97,13 +122,19 @@ def materialize(
     return write_table(build(), path, label)
 
 
-def _required_version(spark: SparkSession, path: str) -> Version:
+def required_version(spark: SparkSession, path: str) -> Version:
+    """The newest fully written version. It is an error if there is none."""
     version = current_version(spark, path)
     if version is None:
         raise NotBuiltError(f"No run has completed {path}")
     return version
 
 
+def _next_folder(spark: SparkSession, path: str, label: str) -> str:
+    number = max((version.number for version in _versions(spark, path)), default=0) + 1
+    return f"{path}/v{number:06d}" + (f"-{label}" if label else "")
+
+
 def _versions(spark: SparkSession, path: str) -> list[Version]:
     files, pattern = _locate(spark, f"{path}/v[0-9]*")
     names = (status.getPath().getName() for status in files.globStatus(pattern) or ())

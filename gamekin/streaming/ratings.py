@@ -8,7 +8,7 @@ from gamekin.operators.repeats import without_repeats
 from gamekin.plans.datasets import rating_dataset
 from gamekin.plans.ratings import classify, fetch_activity, refresh_ratings
 from gamekin.sources.workspace import small_table
-from gamekin.streaming.sinks import CATCH_UP, KeyedTable, Trigger, for_each_batch
+from gamekin.streaming.sinks import CATCH_UP, KeyedTable, Trigger, for_each_batch, with_state_on_disk
 
 
 def current_catalog(spark: SparkSession, folder: str) -> KeyedTable:
@@ -65,8 +65,7 @@ def start_rating_dataset(
 def start_response_health(responses: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Count each day's responses by status.
 
-    A response counts once however late it is delivered again, so the state remembers every ``response_id``. For a
-    long history, choose the RocksDB state store, which keeps the state on disk.
+    A response counts once however late it is delivered again, so the state remembers every ``response_id``, on disk.
     """
     by_status = (F.count_if(F.col("status") == status).alias(status) for status in ("ok", "no_reviews", "malformed"))
     daily = (
@@ -79,7 +78,7 @@ def start_response_health(responses: DataFrame, folder: str, trigger: Trigger =
     )
     health = daily_health(responses.sparkSession, folder)
     health.create(small_table(responses.sparkSession, [], daily.schema.toDDL()))
-    return for_each_batch(daily, lambda days, batch_id: health.upsert(days), health, trigger)
+    return for_each_batch(with_state_on_disk(daily), lambda days, batch_id: health.upsert(days), health, trigger)
 
 
 def _refreshed(games: DataFrame, activity: DataFrame) -> DataFrame:

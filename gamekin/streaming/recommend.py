@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gamekin.plans.recommend import answer, match_titles, title_candidates, unmatched
+from gamekin.sources.workspace import stage
 from gamekin.streaming.sinks import CATCH_UP, BatchLog, Trigger, for_each_batch
 
 _UNMATCHED = "query_no long, title string"
@@ -26,11 +27,12 @@ def start_recommendations(
     """Match each request against ``(appid, name)`` and answer it from the stored neighbour ``lists``."""
     spark = names.sparkSession
     answers, misses = answers_so_far(spark, folder), unmatched_so_far(spark, folder)
-    candidates = title_candidates(names)
+    games = stage(names)
+    candidates = title_candidates(games.frame)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         matches = match_titles(batch.select("query_no", "title"), candidates)
-        answers.append(answer(matches, lists, names), batch_id)
+        answers.append(answer(matches, lists, games), batch_id)
         misses.append(unmatched(matches), batch_id)
 
     return for_each_batch(requests, write, answers, trigger)

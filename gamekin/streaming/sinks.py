@@ -8,12 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gamekin.operators.ranking import top_k
 from gamekin.operators.stacking import stacked
+from gamekin.session import with_settings
 from gamekin.sources import store
 from gamekin.sources.workspace import checkpoint
 
 Trigger = Mapping[str, bool | str]
 # Work off what has arrived, then stop. Pass ``{"processingTime": "1 minute"}`` to keep running instead.
 CATCH_UP: Trigger = {"availableNow": True}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def with_state_on_disk(stream: DataFrame) -> DataFrame:
+    """A stream whose state may outgrow memory. One that resumes keeps the store that it was first started with."""
+    return with_settings(stream, {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB})
 
 
 def for_each_batch(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gamekin.plans.datasets import content_dataset
 from gamekin.plans.features import rarity, term_bags, term_counts, term_frequencies
 from gamekin.sources.workspace import small_table
-from gamekin.streaming.sinks import CATCH_UP, KeyedTable, Trigger, for_each_batch
+from gamekin.streaming.sinks import CATCH_UP, KeyedTable, Trigger, for_each_batch, with_state_on_disk
 
 # Every game is given this term, so that the number of games is stored in the same write as the counts.
 _EVERY_GAME = ""
@@ -24,7 +24,7 @@ def start_term_counts(
     frequencies = term_frequencies(term_counts(bags.withColumn("bag", F.concat("bag", F.array(marker)))))
     counts = _stored_counts(games.sparkSession, folder)
     counts.create(small_table(games.sparkSession, [], frequencies.schema.toDDL()))
-    return for_each_batch(frequencies, lambda rows, batch_id: counts.upsert(rows), counts, trigger)
+    return for_each_batch(with_state_on_disk(frequencies), lambda rows, batch_id: counts.upsert(rows), counts, trigger)
 
 
 def current_vocabulary(spark: SparkSession, folder: str) -> DataFrame:

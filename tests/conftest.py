@@ -21,7 +21,9 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Tables of a few hundred games."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

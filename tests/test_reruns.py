@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from gamekin.jobs import catalog, datasets, end_to_end, ratings, similarity, tags
-from gamekin.sources import store
+from gamekin.jobs import catalog, datasets, end_to_end, ratings, reach, recommendations, releases, similarity, tags
+from gamekin.sources import raw_files, store
 from gamekin.sources.csv_files import read_csv
+from tests.catalogs import day, worked_tables, write_tables
 from tests.support import rows_of
 
 
@@ -111,6 +112,57 @@ def test_a_restart_from_raw_files_redoes_only_unfinished_stages(spark, worked, t
 def test_a_restart_does_not_reuse_stages_of_an_older_catalog(spark, worked, tmp_path):
     end_to_end.recommend_from_raw_files(spark, worked, str(tmp_path))
     path = f"{tmp_path}/refreshed_catalog"
-    store.write_table(store.read_table(spark, path).where("appid != 2"), path)
+    store.write_table(store.read_table(spark, path).where("appid != 2"), path, store.current_version(spark, path).label)
     answers = end_to_end.recommend_from_raw_files(spark, worked, str(tmp_path))
     assert {item for (item,) in rows_of(answers, "item_id")} == {3, 4, 7}
+
+
+def test_a_rerun_from_raw_files_answers_new_requests(spark, worked, tmp_path):
+    later = write_tables(tmp_path / "later", **worked_tables() | {"title_requests": [(7, 7, day(9), "moon farm")]})
+    end_to_end.recommend_from_raw_files(spark, worked, f"{tmp_path}/out")
+    answers = end_to_end.recommend_from_raw_files(spark, later, f"{tmp_path}/out")
+    assert set(rows_of(answers, "query_no", "query_id")) == {(7, 3)}
+    assert not rewritten(tmp_path / "out") & {"refreshed_catalog", "content/features/text", "raw/games.csv"}
+
+
+def test_an_index_of_another_catalog_is_never_answered_from(spark, worked, tmp_path):
+    def answers(out: str | None, **options) -> list[tuple]:
+        return rows_of(recommendations.recommend_with_descriptions(spark, worked, out, metrics=["dot"], **options))
+
+    stale, refreshed = answers(str(tmp_path)), f"{tmp_path}/catalog"
+    catalog.refresh_catalog(spark, worked, str(tmp_path))
+    with pytest.raises(store.NotBuiltError, match="of this catalog"):
+        answers(str(tmp_path), catalog=refreshed, build=False)
+    assert answers(str(tmp_path), catalog=refreshed) == answers(None, catalog=refreshed) != stale
+
+
+def test_an_updated_index_does_not_leak_into_reports_on_the_original_catalog(spark, worked, tmp_path):
+    similarity.index_incremental_update(spark, worked, str(tmp_path))
+    shared, fresh = (reach.recommendation_exposure(spark, worked, out, metrics=["dot"]) for out in (tmp_path, None))
+    assert rows_of(shared) == rows_of(fresh)
+
+
+def test_stored_datasets_answer_without_the_raw_inputs(spark, worked, tmp_path):
+    def answers(tables: str, prepare: bool) -> list[tuple]:
+        job = releases.recommend_from_stored_datasets
+        return rows_of(job(spark, tables, str(tmp_path), titles=["star racr"], metrics=["dot"], prepare=prepare))
+
+    with pytest.raises(store.NotBuiltError, match="content_dataset"):
+        answers("no such folder", prepare=False)
+    assert answers(worked, prepare=True) == answers("no such folder", prepare=False) != []
+    assert all(output.startswith("answers/") for output in rewritten(tmp_path))
+
+
+def test_an_edited_mapping_reaches_the_catalog(spark, worked, tmp_path):
+    (tmp_path / "edited.json").write_text(json.dumps({"racing": "Fast", "space": None}))
+    retagged = tags.replace_tags(spark, worked, k=2, mapping_file=f"{tmp_path}/edited.json")
+    assert rows_of(retagged.where("appid = 1"), "steamspy_tags") == [("Fast;space",)]
+
+
+def test_a_stopped_release_leaves_the_previous_one_whole(spark, worked, tmp_path, monkeypatch):
+    releases.catalog_release(spark, worked, str(tmp_path))
+    monkeypatch.delattr(raw_files, "store_rating_dataset")
+    with pytest.raises(AttributeError):
+        releases.catalog_release(spark, worked, str(tmp_path))
+    release = store.current_version(spark, f"{tmp_path}/release")
+    assert release.number == 1 and raw_files.read_rating_dataset(spark, release.path).count() == 5
