@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Working on a slice takes some tens of times its size. A longer text is never cut; it ends its slice.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 NON_SPACE = r"[^\x20\x09-\x0D]"
 
 
@@ -34,6 +34,8 @@ def sliced_udf(compute: Callable[..., pa.Array], result: str, **sizes: int) -> C
 
     def by_slice(*columns: pa.Array) -> pa.Array:
         parts = [compute(*(column[rows] for column in columns)) for rows in slices(*columns, **sizes)]
+        # A worker outlives its task, and would otherwise sit on this memory while later steps need it.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array([part.cast(arrow_kind) for part in parts], arrow_kind).combine_chunks()
 
     return F.arrow_udf(by_slice, kind)

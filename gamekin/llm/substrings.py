@@ -37,6 +37,8 @@ from gamekin.llm.batches import (
 
 # A bucket receives the hashes of about this much text, and one task holds one bucket at a time.
 BUCKET_TEXT_BYTES = 8 << 20
+# The more text a slice holds, the longer and the fewer are the lists that it sends to the buckets.
+SLICE_TEXT_BYTES = 2 << 20
 RESULT = "doc_id long, text binary, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -194,7 +196,7 @@ def _remainders(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
 
 
 def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in slices(batch["text"]))
+    return (batch[rows] for batch in batches for rows in slices(batch["text"], max_bytes=SLICE_TEXT_BYTES))
 
 
 def _listed_positions(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,5 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-import json
 import os
 import re
 import struct
@@ -14,6 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gamekin.kernels.arrays import ranges
 from gamekin.llm.batches import bounds_of, cut_bytes, joined_bytes, matching_bytes, slices
@@ -79,7 +79,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.by_word = _is_plain_byte_level(json.loads(definition))
+        self.by_word = _is_plain_byte_level(self.tokenizer)
         # A byte-level vocabulary writes the bytes that do not print as the characters from U+0100 on.
         unprintable = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
         self.alphabet = [chr(0x100 + unprintable.index(byte) if byte in unprintable else byte) for byte in range(256)]
@@ -112,15 +112,15 @@ class _Encoder:
         return packed
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and all(token["special"] for token in definition.get("added_tokens", ()))
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and not getattr(tokenizer.model, "dropout", None)
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
 
 

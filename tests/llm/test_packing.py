@@ -41,9 +41,10 @@ def assert_gapless(pieces, max_length) -> int:
 def test_encoding_by_word_equals_encoding_whole_texts():
     draws, path = random.Random(1), default_tokenizer_file()
     texts = ["".join(draws.choices(FRAGMENTS, k=draws.randrange(12))) for _ in range(30_000)]
-    ids, bounds = _Encoder(Path(path).read_text()).encode(pa.array(texts))
+    encoder = _Encoder(Path(path).read_text())
+    ids, bounds = encoder.encode(pa.array(texts))
     expected = [encoding.ids for encoding in plain_tokenizer(path).encode_batch(texts, add_special_tokens=False)]
-    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
+    assert encoder.by_word and [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
 @settings(deadline=None)
