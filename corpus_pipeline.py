@@ -16,9 +16,15 @@ from gamekin.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, read_table, su
 from gamekin.llm.surrogates import replace_entities
 from gamekin.llm.tokens import default_tokenizer_file, tokenize
 from gamekin.operators.joins import balanced_join
+from gamekin.session import with_settings
 from gamekin.sources.workspace import stage, write_through
 
 MIN_LANGUAGE_SCORE = 0.5
+# All stages share the same executors, whose Python workers each hold several copies of one batch of texts.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learned from the documents that have a ``lang``. If none has, all texts with a letter stay.
     """
+    docs = with_settings(docs, SMALL_BATCHES)
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -38,6 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows without an id or without words belong to no group and stay.
     """
+    docs = with_settings(docs, SMALL_BATCHES)
     per_id = group_near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id")
     verdicts = per_id.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = stage(verdicts.where("NOT kept OR rows > 1"))
@@ -52,6 +60,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a ``benchmark`` item, or the whole of a shorter one."""
+    docs = with_settings(docs, SMALL_BATCHES)
     scanned = find_contamination(_shielded(docs), read_table(spark, sf_dir, "benchmark"), window=10)
     return scanned.where("n_hit = 0").select("row.*")
 
@@ -70,6 +79,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     ``gamekin.llm.packing.assemble_sequences`` turns these rows into one padded row per sequence.
     """
+    docs = with_settings(docs, SMALL_BATCHES)
     pieces = tokenize(docs, default_tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_LENGTH)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
 
