@@ -21,7 +21,7 @@ class Limits:
         comparisons_per_signature: Comparisons inside a tile that cost as much as shuffling one signature.
             Inputs too small to repay their signatures are compared directly.
         model_cells: Numbers in the pivots of a dense search, which are broadcast.
-        list_rows: Entries in a hand-kept list (stop words, edition phrases).
+        list_rows: Entries of a list held in a plan. More phrases are joined; more stop words are an error.
     """
 
     broadcast_bytes: int = 32 << 20

@@ -1,16 +1,13 @@
-"""Short lists that people keep by hand: stop words, the tag mapping (a JSON object) and phrases (text lines)."""
-
-import re
+"""Lists that people keep by hand: stop words, the tag mapping (a JSON object) and phrases (text lines)."""
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gamekin.limits import PREFIX, Limits
+from gamekin.operators.ordering import number_rows
 from gamekin.sources import schemas, store
-from gamekin.sources.workspace import checkpoint, small_table
-
-MAX_FILE_BYTES = 16 << 20
+from gamekin.sources.workspace import checkpoint
 
 # The pieces that English contractions fall into when text is split at apostrophes.
 CONTRACTION_PIECES = (
@@ -20,8 +17,6 @@ CONTRACTION_PIECES = (
 # Modal verbs that Spark counts as stop words, but that cleaning keeps.
 KEPT_MODALS = ("cannot", "could", "ought", "would")
 
-_LINE_BREAK = re.compile(r"\r?\n")
-
 
 def english_stop_words() -> list[str]:
     """Spark's English stop words, adapted to text that is split at apostrophes."""
@@ -59,23 +54,23 @@ def read_mapping(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_phrases(phrases: DataFrame, path: str, label: str = "") -> None:
-    """Replace a stored text file with one phrase per line, in order of priority."""
-    lines = [phrase for _, phrase in sorted(list_entries(phrases.select("priority", "phrase"), "phrases"))]
-    if any("\n" in line or line.endswith("\r") for line in lines):
+    """Replace stored text with one phrase per line, in order of priority. A long list continues in further files."""
+    if not phrases.where(F.col("phrase").rlike(r"\n|\r\z")).isEmpty():
         raise ValueError("A phrase with a line break cannot be written as one line")
-    text = small_table(phrases.sparkSession, [("\n".join(lines),)], "value string")
-    store.publish(phrases.sparkSession, text.write.format("text"), path, label)
+    lines = phrases.orderBy("priority", "phrase").select("phrase")
+    store.publish(phrases.sparkSession, lines.write.format("text"), path, label)
 
 
 def read_phrases(spark: SparkSession, path: str) -> DataFrame:
-    """A text file as the table ``(priority, phrase)``. Priority is the line number; empty lines are skipped."""
-    lines = enumerate(_LINE_BREAK.split(_read_text(spark, path)), start=1)
-    return small_table(spark, ((number, line) for number, line in lines if line), schemas.PHRASES)
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    files = spark.read.format("binaryFile").load(store.readable_path(spark, path))
-    found = files.selectExpr(f"if(length <= {MAX_FILE_BYTES}, content, NULL) AS content").take(2)
-    if len(found) > 1 or any(file.content is None for file in found):
-        raise ValueError(f"{path} must be one file of at most {MAX_FILE_BYTES} bytes")
-    return found[0].content.decode("utf-8-sig") if found else ""
+    """Text as the table ``(priority, phrase)``. Priority is the line number, counted on through the files by name.
+
+    Empty lines are skipped.
+    """
+    lines = spark.read.text(store.readable_path(spark, path), lineSep="\n").select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", r"\r\z", "").alias("phrase"),
+    )
+    numbered = number_rows(lines, ["file_path", "file_block_start", "place"], "line")
+    return numbered.where("phrase != ''").selectExpr("line + 1 AS priority", "phrase")

@@ -74,7 +74,8 @@ def test_first_listed_phrase_wins_and_nothing_is_trimmed(apply):
         None: None,
     }
     phrases = ["Gold Pack", "Super Gold Pack", "Mk.+"]
-    assert apply(lambda name: titles.without_edition(name, phrases), cases) == list(cases.values())
+    stripped = apply(lambda name: titles.without_edition(name, titles.contained_phrases(name, phrases)), cases)
+    assert stripped == list(cases.values())
 
 
 def test_edition_wordings_may_overlap(apply):
