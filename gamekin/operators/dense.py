@@ -32,6 +32,7 @@ METRICS = ("euclidean", "cosine")
 # Routing a vector costs about as much as this many signatures.
 SIGNATURES_PER_VECTOR = 8
 MIN_CELLS = 8
+CENTRING_PASSES = 2
 
 
 def knn_join(queries: DataFrame, items: DataFrame, metric: str, k: int) -> DataFrame:
@@ -49,11 +50,14 @@ def knn_join(queries: DataFrame, items: DataFrame, metric: str, k: int) -> DataF
 def approximate_knn_join(items: DataFrame, k: int, recall: float = 0.9) -> DataFrame:
     """Like the Euclidean ``knn_join`` of a table with itself, but finding only about ``recall`` of the rows.
 
+    The pivots are first moved by a few passes of k-means.
     Each query visits as many cells as it takes to reach the recall on a sample whose neighbours are found exactly.
     """
 
     def search(queries: Staged, candidates: Staged, depth: int) -> DataFrame:
         pivots = _pivots(candidates, Limits.of(items.sparkSession).pack_rows)
+        for _ in range(CENTRING_PASSES):
+            pivots = _centred(candidates.frame, pivots)
         homes = checkpoint(_cells(candidates.frame, pivots, partial(dense.nearest_cells, count=1)))
 
         sample = calibration_sample(queries)
@@ -107,8 +111,22 @@ def _pivots(items: Staged, cell_rows: int) -> Broadcast:
     spark = items.frame.sparkSession
     affordable = 8 * Limits.of(spark).model_cells * items.rows // max(items.bytes, 1)
     count = min(max(items.rows // max(cell_rows, 1), MIN_CELLS), affordable)
-    chosen = arbitrary_rows(items, count, "pivots").toArrow()["vector"]
-    return spark.sparkContext.broadcast({length: matrix for length, (_, matrix) in dense.by_length(chosen).items()})
+    return _shared(arbitrary_rows(items, count, "pivots"))
+
+
+def _centred(vectors: DataFrame, pivots: Broadcast) -> Broadcast:
+    """Move each pivot to the mean of its cell, which evens out the cells and keeps more neighbours together."""
+    members = vectors.where(F.size("vector").isin(list(pivots.value)))
+    homes = _cells(members, pivots, partial(dense.nearest_cells, count=1))
+    coordinates = members.join(homes, "id").select("key", F.posexplode("vector"))
+    means = coordinates.groupBy("key", "pos").agg(F.avg("col").alias("mean"))
+    centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
+    return _shared(means.groupBy(F.col("key").alias("id")).agg(centre.alias("vector")))
+
+
+def _shared(pivots: DataFrame) -> Broadcast:
+    groups = dense.by_length(pivots.toArrow().sort_by("id")["vector"])
+    return pivots.sparkSession.sparkContext.broadcast({length: matrix for length, (_, matrix) in groups.items()})
 
 
 def _cells(vectors: DataFrame, pivots: Broadcast, choose: Callable) -> DataFrame:

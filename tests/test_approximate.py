@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from gamekin.jobs import datasets, ratings, similarity, titles
+from tests.brute_force import vector_score
 from tests.support import connect, expected_rows, limits, rows_of
 
 
@@ -47,6 +48,15 @@ def test_content_neighbors(spark, tables):
     assert all(score > 0 for *_, score in found)
 
 
+def test_description_neighbors(spark, tables):
+    vectors = defaultdict(dict)
+    for cell in exact(tables, "tfidf_vectors"):
+        vectors[cell["appid"]][cell["term"]] = cell["weight"]
+    exact_lists = [tuple(row.values()) for row in exact(tables, "description_neighbors") if row["score"] > 0]
+    found = rows_of(similarity.approx_description_neighbors(spark, tables))
+    assert_good_lists(found, exact_lists, lambda a, b: vector_score("cosine", vectors[a], vectors[b]), sign=1)
+
+
 def test_dense_neighbors(spark, tables):
     vectors = dict(connect(tables).sql("SELECT vec_id, embedding FROM embeddings").fetchall())
     exact_lists = [tuple(row.values())[1:] for row in exact(tables, "knn_join") if row["metric"] == "euclidean"]

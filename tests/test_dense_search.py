@@ -3,13 +3,15 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
+from gamekin.operators import dense
 from gamekin.operators.dense import knn_join
 from gamekin.operators.scalar import nearest_values
 from gamekin.sources.workspace import small_table
 from tests.brute_force import ranked, rounded, vector_score
-from tests.support import assert_close, rows_of
+from tests.support import assert_close, limits, rows_of
 
 
 def usable_vectors() -> dict[int, list[float]]:
@@ -44,3 +46,24 @@ def test_nearest_values_under_heavy_ties(spark, any_scale, k):
     table = small_table(spark, values.items(), "id long, value double")
     expected = ranked(values, values, k, lambda a, b: None if a == b else abs(values[a] - values[b]), lowest=True)
     assert_close(rows_of(nearest_values(table, table, k)), expected, tolerance=0)
+
+
+def test_the_approximate_search_reaches_its_recall_on_a_fraction_of_the_pairs(spark, monkeypatch):
+    rng, size, k = np.random.default_rng(3), 2000, 10
+    points = rng.normal(0, 3, (40, 8))[rng.integers(40, size=size)] + rng.normal(0, 1, (size, 8))
+    scored, plain = spark.sparkContext.accumulator(0), dense.compare_by_key
+
+    def counted(queries, items, probes, postings, kernel):
+        def compare(ours, theirs):
+            scored.add(ours.num_rows * theirs.num_rows)
+            return kernel.compare(ours, theirs)
+
+        return plain(queries, items, probes, postings, kernel._replace(compare=compare))
+
+    monkeypatch.setattr(dense, "compare_by_key", counted)
+    table = small_table(spark, enumerate(points.tolist()), "id long, vector array<double>")
+    with limits(spark, pack_rows=48):
+        found = dense.approximate_knn_join(table, k).collect()
+    last = [np.sort(np.linalg.norm(points - point, axis=1))[k] for point in points]
+    assert sum(row.score <= last[row.id] + 1e-6 for row in found) >= 0.88 * size * k
+    assert 0 < scored.value < 0.1 * size**2
