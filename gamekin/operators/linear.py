@@ -58,7 +58,7 @@ def principal_directions(entries: DataFrame, count: int, iterations: int = 4) ->
 
 
 def rough_clusters(entries: DataFrame, count: int, iterations: int = 6) -> DataFrame:
-    """``(id, cluster)`` after a few k-means passes. Equal rows get the same cluster.
+    """``(id, cluster)`` after a few k-means passes over rows of unit length. Equal rows get the same cluster.
 
     All but the last passes assign by angle, since by distance sparse rows would flock to the shortest centre.
     """
@@ -77,11 +77,23 @@ def rough_clusters(entries: DataFrame, count: int, iterations: int = 6) -> DataF
             slopes, offsets = 1 / np.maximum(lengths, 1e-12), 0
         else:
             slopes, offsets = 1 / divisors, -((lengths / divisors) ** 2) / 2
-        fits = per_output("products[{0}] * {1} + {2}", count, slopes, np.where(sizes > 0, offsets, -1e9))
-        members = assigned(project(entries, sums, count).withColumn("fits", fits))
+        fits = per_output("float(products[{0}] * {1} + {2})", count, slopes, np.where(sizes > 0, offsets, -1e9))
+        fitted = project(entries, sums, count).select("id", fits.alias("fits"))
+        members = assigned(fitted)
+        if remaining > 1 and (vacant := np.flatnonzero(sizes == 0).tolist()):
+            members = _reseeded(members, fitted, vacant)
     return members
 
 
+def _reseeded(members: DataFrame, cosines: DataFrame, vacant: list[int]) -> DataFrame:
+    """Start each vacant cluster from one of the rows that fit worst, so that a small theme can split off."""
+    misfits = cosines.select("id", F.array_max("fits").alias("fit")).where("fit < 0.999")
+    cluster = F.col("cluster")
+    for seed, number in zip(misfits.orderBy("fit", F.xxhash64("id")).take(len(vacant)), vacant, strict=False):
+        cluster = F.when(F.col("id") == seed.id, number).otherwise(cluster)
+    return members.withColumn("cluster", cluster)
+
+
 def out_of_fold_ridge(
     entries: DataFrame, targets: DataFrame, folds: int = 5, penalty: float = 4.0, iterations: int = 6
 ) -> DataFrame:

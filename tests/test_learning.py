@@ -113,6 +113,17 @@ def test_topics_recover_planted_themes(spark, tmp_path):
         assert appid == 0 or set(max(mix)[1].split()) <= set(THEMES[appid % 3])
 
 
+def test_topics_find_themes_that_only_rare_words_carry(spark, tmp_path):
+    common = " ".join(f"common{word}" for word in range(20))
+    texts = {appid: f"{common} {' '.join(THEMES[appid % 3]) if appid < 12 else ''}" for appid in range(60)}
+    tables = write_tables(
+        tmp_path, games=[game(appid, f"Game {appid}") for appid in texts], game_descriptions=list(texts.items())
+    )
+    mixes = rows_of(learning.description_topics(spark, tables, topics=8), "appid", "share", "top_terms")
+    for appid in range(12):
+        assert set(max(mix for mix in mixes if mix[0] == appid)[2].split()) <= set(THEMES[appid % 3])
+
+
 def test_tag_suggestions_beat_the_commonest_tags(spark, sample, tmp_path):
     connection = connect(sample)
     games = sorted(expected_rows(connection, "content_dataset")["appid"].to_pylist())
