@@ -13,6 +13,8 @@ from gamekin.sources.workspace import Staged, checkpoint, stage
 # Keys are hashed to this many slots, and the salt plan has at most one row of three numbers for each. That bounds
 # its broadcast however many keys are heavy; keys that share a slot share the finest of their grids.
 SALT_SLOTS = 1 << 20
+# More keys than this would slow down planning, and leave few pages of a table to skip.
+PUSHED_KEYS = 1000
 
 
 def balanced_join(
@@ -54,6 +56,18 @@ def expand_pairs(pairs: DataFrame, left: DataFrame, left_key: str, right: DataFr
     return balanced_join(half.repartition(parallelism(spark), _row_hash(half)), theirs, right_key)
 
 
+def looked_up(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose whole-numbered ``key`` occurs in the only column of ``wanted``.
+
+    Up to ``PUSHED_KEYS`` keys are pushed into the scan, so that files sorted by the key are read only where they hold
+    one. More keys are joined.
+    """
+    keys = wanted.toDF(key).dropna().distinct()
+    if len(few := keys.take(PUSHED_KEYS + 1)) > PUSHED_KEYS:
+        return table.join(keys, key, "left_semi").select(*map(quoted, table.columns))
+    return table.where(f"{quoted(key)} IN ({', '.join(f'{value:d}L' for (value,) in few) or 'NULL'})")
+
+
 def _salt_plan(rows: DataFrame, table: DataFrame, key: str, task_rows: int, split_table: bool) -> DataFrame:
     """For the slot of each heavy key, the number of parts to cut either side into."""
 

@@ -125,7 +125,9 @@ class SimilarityIndex:
 
     def _write(self, corpus: Corpus, setting: Setting, neighbors: DataFrame, k: int) -> None:
         lists = as_lists(neighbors.join(_fingerprints(corpus.vectors(blocks_for(setting.with_description))), "id"))
-        store.write_table(lists.select(*_LIST_COLUMNS, "fingerprint"), self._path(setting), f"top{k}-{corpus.version}")
+        # In sorted files, a lookup of a few games skips all other pages.
+        ordered = lists.select(*_LIST_COLUMNS, "fingerprint").sortWithinPartitions("appid", "rank")
+        store.write_table(ordered, self._path(setting), f"top{k}-{corpus.version}")
 
     def _built(self, setting: Setting) -> tuple[int, str]:
         stored = store.current_version(self.spark, self._path(setting))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gamekin.operators.joins import looked_up
 from gamekin.operators.repeats import without_repeats
 from gamekin.plans.datasets import rating_dataset
 from gamekin.plans.ratings import classify, fetch_activity, refresh_ratings
@@ -83,4 +84,4 @@ def start_response_health(responses: DataFrame, folder: str, trigger: Trigger =
 
 def _refreshed(games: DataFrame, activity: DataFrame) -> DataFrame:
     """The catalog rows, with their new counts, of the games that a batch has usable counts for."""
-    return refresh_ratings(games.join(activity.where("last_ok IS NOT NULL"), "appid", "left_semi"), activity)
+    return refresh_ratings(looked_up(games, "appid", activity.where("last_ok IS NOT NULL").select("appid")), activity)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gamekin.plans.recommend import answer, match_titles, title_candidates, unmatched
-from gamekin.sources.workspace import stage
+from gamekin.operators.joins import looked_up
+from gamekin.plans.recommend import answer, asked_games, match_titles, title_candidates, unmatched
+from gamekin.sources.workspace import checkpoint, write_through
 from gamekin.streaming.sinks import CATCH_UP, BatchLog, Trigger, for_each_batch
 
 _UNMATCHED = "query_no long, title string"
@@ -24,15 +25,19 @@ def unmatched_so_far(spark: SparkSession, folder: str) -> BatchLog:
 def start_recommendations(
     requests: DataFrame, names: DataFrame, lists: DataFrame, folder: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Match each request against ``(appid, name)`` and answer it from the stored neighbour ``lists``."""
+    """Match each request against ``(appid, name)`` and answer it from the stored neighbour ``lists``.
+
+    The names are prepared once. A batch then looks up only the lists that it asks for, and the names in those.
+    """
     spark = names.sparkSession
     answers, misses = answers_so_far(spark, folder), unmatched_so_far(spark, folder)
-    games = stage(names)
-    candidates = title_candidates(games.frame)
+    games = write_through(names.sortWithinPartitions("appid"))
+    candidates = title_candidates(games)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         matches = match_titles(batch.select("query_no", "title"), candidates)
-        answers.append(answer(matches, lists, games), batch_id)
+        asked = checkpoint(looked_up(lists, "appid", asked_games(matches)))
+        answers.append(answer(matches, asked, looked_up(games, "appid", asked.select("neighbor_id"))), batch_id)
         misses.append(unmatched(matches), batch_id)
 
     return for_each_batch(requests, write, answers, trigger)

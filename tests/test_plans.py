@@ -6,8 +6,11 @@ import pytest
 
 from gamekin.jobs import datasets
 from gamekin.jobs.common import corpus_of
+from gamekin.operators.joins import PUSHED_KEYS, looked_up
 from gamekin.plans import listings, ratings, tags
 from gamekin.sources.tables import Tables
+from gamekin.sources.workspace import small_table, write_through
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -52,3 +55,12 @@ def test_responses_are_reduced_per_game_before_their_only_shuffle(tables, plan):
 def test_top_tags_are_cut_before_the_shuffle(tables, plan):
     text = plan(tags.top_tags(tables.tag_votes, tags.raw_tags(tables.tag_votes)))
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", text, re.DOTALL)
+
+
+@pytest.mark.parametrize("count", [0, 30, PUSHED_KEYS + 1])
+def test_a_lookup_pushes_few_keys_into_the_scan_and_joins_many(spark, plan, count):
+    table = write_through(spark.range(-5, 3 * PUSHED_KEYS).selectExpr("id + 1 AS next", "id AS appid"))
+    keys = [2 * number - 4 for number in range(count)]
+    found = looked_up(table, "appid", small_table(spark, zip([*keys, *keys, None]), "asked long"))
+    assert ("In(appid" in plan(found)) == (count == 30)
+    assert rows_of(found) == [(key + 1, key) for key in keys]
