@@ -3,12 +3,17 @@
 The packing is decided on the histogram of lengths, whose size does not depend on the corpus, by shortest-pack-first
 histogram packing (Krell et al., "Efficient sequence packing without cross-contamination", 2021). Each piece is then
 ranked among those of its length, and finds its place by joining that rank to the plan.
+
+Some lengths pack badly in any order, such as those of many copies of a text that just exceeds half a sequence. The
+plan then gives up its last packs and cuts their pieces into the gaps of the others, still on the histogram alone.
 """
 
 import heapq
 import math
 import struct
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,16 +26,23 @@ from gamekin.sources.workspace import small_table, write_through
 
 
 class Placement(NamedTuple):
-    """The pieces of one length from ``first_rank`` on go to ``count`` consecutive sequences, one to each."""
+    """The pieces of one length from ``first_rank`` on go to ``count`` consecutive sequences, one to each.
+
+    What goes there is the ``taken`` tokens after a piece's first ``skipped``: all of it, unless it is cut.
+    """
 
     length: int
     first_rank: int
     count: int
     first_sequence: int
     offset: int
+    skipped: int
+    taken: int
 
 
-def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, max_length: int, *, max_padding: float = 0.01, derived: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``(doc_id, start, length)``, as ``tokenize`` makes them.
 
     Sequences are numbered from 0. The pieces of one follow each other from offset 0 without gaps and add up to at
@@ -38,30 +50,34 @@ def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
 
     Every row is placed, also a repeated one or one without ``doc_id``. A length that is null or outside 1 to
     ``max_length`` is an error. Other columns pass through, unless they bear one of the new names.
+
+    Args:
+        max_padding: At most this share of the sequences' room stays empty, or else less than one sequence. Pieces are
+            cut only to meet that. Each part is then a row with its own ``start``, ``length`` and binary ``ids``.
+        derived: Columns to compute from each piece or part, such as a checksum. For whole pieces that happens before
+            the shuffle, so a caller who keeps these and not the ``ids`` moves only the ids of lengths that are cut.
     """
-    pieces = write_through(pieces)
+    if not 0 <= max_padding < 1:
+        raise ValueError(f"max_padding must be at least 0 and below 1, not {max_padding}")
+    pieces, derived = write_through(pieces), dict(derived or {})
     length = F.col("length")
     histogram = dict(pieces.groupBy(F.when(length.between(1, max_length), length)).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have a length outside 1 to {max_length}")
+    plan = close_gaps(plan_packs(histogram, max_length), max_length, max_padding)
 
     # A length with n pieces is ranked in sqrt(n) cells of sqrt(n) rows, so even the commonest overloads no task.
-    cell, before, rank, placement = (fresh_name() for _ in range(4))
-    cells = math.isqrt(max(histogram.values(), default=0)) + 1
-    salted = pieces.withColumn(cell, F.pmod(F.xxhash64("doc_id", "start"), F.lit(cells)))
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy(cell)) - F.col("count")
-    offsets = salted.groupBy("length", cell).count().select("length", cell, earlier.alias(before))
-    place = F.row_number().over(Window.partitionBy("length", cell).orderBy("doc_id", "start")) - 1
-    ranked = salted.join(offsets.hint("shuffle_hash"), ["length", cell]).withColumn(rank, F.col(before) + place)
+    cells, placement = math.isqrt(max(histogram.values(), default=0)) + 1, fresh_name()
+    whole = _placed(pieces.withColumns(derived), [step for step in plan if step.taken == step.length], cells, placement)
+    if not (cuts := [step for step in plan if step.taken < step.length]):
+        return whole.drop(placement)
 
-    schema = ", ".join(f"{name} long" for name in Placement._fields)
-    plan = small_table(pieces.sparkSession, plan_packs(histogram, max_length), schema)
-    planned = F.col(placement)
-    step = F.col(rank) - planned["first_rank"]
-    fits = (length == planned["length"]) & (step >= 0) & (step < planned["count"])
-    placed = ranked.join(F.broadcast(plan.select(F.struct("*").alias(placement))), fits)
-    added = {"sequence_id": planned["first_sequence"] + step, "offset": planned["offset"]}
-    return placed.withColumns(added).select(*map(quoted, pieces.drop(*added).columns), *added)
+    skipped, taken = F.col(placement)["skipped"], F.col(placement)["taken"]
+    part = {"start": F.col("start") + skipped, "length": taken}
+    if ("ids", "binary") in pieces.dtypes:
+        part["ids"] = F.substring("ids", (skipped * ID_BYTES + 1).cast("int"), (taken * ID_BYTES).cast("int"))
+    parts = _placed(pieces.where(length.isin(sorted({step.length for step in cuts}))), cuts, cells, placement)
+    return whole.unionByName(parts.withColumns(part).withColumns(derived)).drop(placement)
 
 
 def plan_packs(histogram: Mapping[int, int], max_length: int) -> list[Placement]:
@@ -81,7 +97,7 @@ def plan_packs(histogram: Mapping[int, int], max_length: int) -> list[Placement]
                 sequences += needed
             filled, first, packs = heapq.heappop(patterns)
             count = min(packs, total - rank)
-            placements.append(Placement(length, rank, count, first, filled))
+            placements.append(Placement(length, rank, count, first, filled, 0, length))
             heapq.heappush(patterns, (filled + length, first, count))
             if count < packs:
                 heapq.heappush(patterns, (filled, first + count, packs - count))
@@ -89,6 +105,38 @@ def plan_packs(histogram: Mapping[int, int], max_length: int) -> list[Placement]
     return placements
 
 
+def close_gaps(plan: Sequence[Placement], max_length: int, max_padding: float) -> list[Placement]:
+    """Give up the packs that exceed ``max_padding``, and cut their pieces, longest first, into the emptiest others."""
+    tokens = sum(step.count * step.length for step in plan)
+    sequences = max(-(-tokens // max_length), int(tokens / max_length / (1 - max_padding)))
+    placements, loose, changes = [], [], Counter()
+    for step in plan:
+        staying = min(max(sequences - step.first_sequence, 0), step.count)
+        if staying:
+            placements.append(step._replace(count=staying))
+            changes.update({step.first_sequence: step.length, step.first_sequence + staying: -step.length})
+        if staying < step.count:
+            heapq.heappush(loose, (-step.length, step.length, step.first_rank + staying, step.count - staying))
+
+    edges = sorted(changes)
+    fills = zip(accumulate(changes[edge] for edge in edges), pairwise(edges), strict=False)
+    patterns = sorted((filled, first, end - first) for filled, (first, end) in fills)
+    while loose:
+        minus_left, length, rank, total = heapq.heappop(loose)
+        filled, first, packs = heapq.heappop(patterns)
+        left = -minus_left
+        count, taken = min(packs, total), min(left, max_length - filled)
+        placements.append(Placement(length, rank, count, first, filled, length - left, taken))
+        heapq.heappush(patterns, (filled + taken, first, count))
+        if count < packs:
+            heapq.heappush(patterns, (filled, first + count, packs - count))
+        if count < total:
+            heapq.heappush(loose, (-left, length, rank + count, total - count))
+        if taken < left:
+            heapq.heappush(loose, (taken - left, length, rank, count))
+    return placements
+
+
 def assemble_sequences(placed: DataFrame, max_length: int, pad_id: int = 0) -> DataFrame:
     """``(sequence_id, n_tokens, doc_ids, offsets, ids)``: the placed pieces' ids, joined and padded for training.
 
@@ -110,3 +158,23 @@ def assemble_sequences(placed: DataFrame, max_length: int, pad_id: int = 0) -> D
 def padded_length(tokens: Column, max_length: int) -> Column:
     """A sequence whose length is a power of two is batched as it is; any other is padded to ``max_length``."""
     return F.when(F.bit_count(tokens) == 1, tokens).otherwise(max_length)
+
+
+def _placed(pieces: DataFrame, plan: Sequence[Placement], cells: int, placement: str) -> DataFrame:
+    """Rank the pieces within their lengths, and give each its places in ``plan``, with that row as ``placement``."""
+    cell, tie, before, rank = (fresh_name() for _ in range(4))
+    # Different texts may share an id, and each must get the same rank whenever it is ranked.
+    content = F.xxhash64("ids") if ("ids", "binary") in pieces.dtypes else F.lit(0)
+    salted = pieces.withColumns({cell: F.pmod(F.xxhash64("doc_id", "start"), F.lit(cells)), tie: content})
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy(cell)) - F.col("count")
+    offsets = salted.groupBy("length", cell).count().select("length", cell, earlier.alias(before))
+    place = F.row_number().over(Window.partitionBy("length", cell).orderBy("doc_id", "start", tie)) - 1
+    ranked = salted.join(offsets.hint("shuffle_hash"), ["length", cell]).withColumn(rank, F.col(before) + place)
+
+    steps = small_table(pieces.sparkSession, plan, ", ".join(f"{name} long" for name in Placement._fields))
+    planned = F.col(placement)
+    shift = F.col(rank) - planned["first_rank"]
+    fits = (F.col("length") == planned["length"]) & (shift >= 0) & (shift < planned["count"])
+    placed = ranked.join(F.broadcast(steps.select(F.struct("*").alias(placement))), fits)
+    added = {"sequence_id": planned["first_sequence"] + shift, "offset": planned["offset"]}
+    return placed.withColumns(added).select(*map(quoted, pieces.drop(*added).columns), *added, placement)

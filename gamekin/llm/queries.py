@@ -70,8 +70,8 @@ def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_file: str | No
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     documents = read_table(spark, tables_dir, "documents")
     pieces = tokenize(documents, tokenizer_file or default_tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_LENGTH)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(summed, SEQUENCE_LENGTH)
+    placed = pack_pieces(pieces, SEQUENCE_LENGTH, derived={"ids_crc32": F.crc32("ids")})
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -7,9 +8,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gamekin.llm.packing import assemble_sequences, pack_pieces, plan_packs
+from gamekin.llm.packing import assemble_sequences, close_gaps, pack_pieces, plan_packs
 from gamekin.llm.tokens import _Encoder, default_tokenizer_file, tokenize
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns
 from tests.support import in_order, rows_of
@@ -85,6 +87,35 @@ def test_sequences_hold_every_id_of_every_row_once(spark, vocabulary):
     assert in_order(found) == in_order(expected)
 
 
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 32), st.integers(1, 40)), st.sampled_from([0, 0.01, 0.2]))
+def test_closing_gaps_places_every_token_once_within_the_allowed_padding(histogram, max_padding):
+    plan = close_gaps(plan_packs(histogram, 32), 32, max_padding)
+    steps = [(step, shift) for step in plan for shift in range(step.count)]
+    placed = [(s.length, s.first_rank + shift, s.skipped + at) for s, shift in steps for at in range(s.taken)]
+    tokens = [(size, rank, at) for size, count in histogram.items() for rank in range(count) for at in range(size)]
+    assert sorted(placed) == sorted(tokens) and all(step.taken for step in plan)
+    room = 32 * assert_gapless([(step.first_sequence + shift, step.offset, step.taken) for step, shift in steps], 32)
+    assert room - len(tokens) <= max(31, max_padding * room + 1e-9)
+
+
+@pytest.mark.parametrize("lengths", [[1025], range(700, 760), range(1025, 2049)])
+def test_a_plan_with_cuts_stays_small_for_a_huge_corpus(lengths):
+    histogram = {length: 10**12 // (length + 50) for length in lengths}
+    assert len(close_gaps(plan_packs(histogram, 2048), 2048, 0.01)) < 100_000
+
+
+def test_pieces_just_over_half_a_sequence_are_cut_with_their_ids_even_under_one_doc_id(spark):
+    rows = [(key % 7 or None, 0, 9, np.arange(9 * key, 9 * key + 9, dtype="<u4").tobytes()) for key in range(200)]
+    pieces = table(spark, rows, f"{PIECES}, ids binary").repartition(5)
+    parts = pack_pieces(pieces, 16, derived={"checksum": F.crc32("ids")}).collect()
+    assert assert_gapless([(part.sequence_id, part.offset, part.length) for part in parts], 16) == 113
+    assert sorted(token for part in parts for token in ids_of(part.ids)) == list(range(1800))
+    for part in parts:
+        assert [token % 9 for token in ids_of(part.ids)] == list(range(part.start, part.start + part.length))
+        assert part.checksum == zlib.crc32(part.ids)
+
+
 def test_only_a_power_of_two_goes_without_padding(spark):
     rows = [(size, 0, 0, size, bytes(4 * size)) for size in (3, 4, 8)]
     placed = table(spark, rows, "sequence_id long, offset long, doc_id long, length long, ids binary")
