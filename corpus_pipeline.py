@@ -81,7 +81,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     docs = with_settings(docs, SMALL_BATCHES)
     pieces = tokenize(docs, default_tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_LENGTH)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
+    return pack_pieces(pieces, SEQUENCE_LENGTH, derived={"ids_crc32": F.crc32("ids")})
 
 
 STAGES = [
