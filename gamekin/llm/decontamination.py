@@ -55,7 +55,9 @@ def find_contamination(
         raise ValueError(f"A window needs at least one word, not {window}")
     windows = stage(_windows(benchmark, item_texts, window))
     parts = max(math.ceil(windows.bytes / automaton_bytes), 1)
-    scans = (_scan(windows.frame.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part)) for part in range(parts))
+    # Dealing by item too keeps the parts even when many items share a window, such as a common instruction.
+    dealt = F.pmod(F.xxhash64("window", "item_id"), F.lit(parts))
+    scans = (_scan(windows.frame.where(dealt == part)) for part in range(parts))
     found = next(scans)
     spans, items, further, digest = found["spans"], found["items"], fresh_name(), fresh_name()
     if parts > 1:

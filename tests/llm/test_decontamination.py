@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from gamekin.llm import decontamination
 from gamekin.llm.decontamination import find_contamination
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns
 from tests.support import in_order, rows_of
@@ -74,3 +75,18 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     assert_exact(spark, [], [(1, "a b")])
     assert_exact(spark, [(1, "a b")], [])
+
+
+def test_a_window_that_all_items_share_is_spread_over_the_automata(spark, monkeypatch):
+    sizes, scan = [], decontamination._scan
+
+    def measured(windows):
+        sizes.append(windows.count())
+        return scan(windows)
+
+    monkeypatch.setattr(decontamination, "_scan", measured)
+    benchmark = table(spark, [(key, "choose the best answer") for key in range(600)], "item_id long, text string")
+    documents = table(spark, [(1, "Now choose the best answer.")])
+    (found,) = find_contamination(documents, benchmark, automaton_bytes=12_000).collect()
+    assert len(sizes) == 3 and max(sizes) < 250
+    assert (found.n_hit, len(found.hit_spans), len(found.item_ids)) == (4, 1, 600)
