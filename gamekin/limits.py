@@ -20,6 +20,7 @@ class Limits:
         crowded_rows: A feature held by more vectors than this is split by the next shared feature.
         comparisons_per_signature: Comparisons inside a tile that cost as much as shuffling one signature.
             Inputs too small to repay their signatures are compared directly.
+        routed_percent: A row whose keys hold more than this share of the other side meets that whole side once.
         model_cells: Numbers in the pivots of a dense search, which are broadcast.
         list_rows: Entries of a list held in a plan. More phrases are joined; more stop words are an error.
     """
@@ -31,6 +32,7 @@ class Limits:
     pack_rows: int = 1024
     crowded_rows: int = 16_384
     comparisons_per_signature: int = 6000
+    routed_percent: int = 100
     model_cells: int = 2_000_000
     list_rows: int = 50_000
 

@@ -38,7 +38,7 @@ def worth_routing(left: Staged, right: Staged, signatures: float) -> bool:
 
 
 def compare_directly(left: Staged, right: Staged, kernel: Kernel, *, mirrored: bool = False) -> DataFrame:
-    """Compare inputs that are not ``worth_routing``, as the rows of a single key.
+    """Compare rows that routing would not help, as the rows of a single key. Each pair meets once.
 
     With ``mirrored`` both sides are the same table, and of two mirror-image tiles only one is compared.
     """
@@ -72,8 +72,11 @@ def compare_by_key(
 ) -> DataFrame:
     """Compare each left row with at least the right rows posted under a key and level that it probes.
 
-    A pair can meet in several tiles, and packing lets it meet without a common key. Probes and postings are read
-    more than once, so checkpoint them if they are costly to compute.
+    A pair can meet in several tiles, and packing lets it meet without a common key. A left row whose keys hold more
+    rows than the whole right side, such as a long text of common words, meets each right row once instead. So apart
+    from packing, routing never costs a row more comparisons than going without it.
+
+    Probes and postings are read more than once, so checkpoint them if they are costly to compute.
 
     Args:
         probes: ``(id, key, low, high)``: a left row asks for the levels ``low`` to ``high`` of a key.
@@ -81,23 +84,18 @@ def compare_by_key(
         others_only: A row need not meet itself, so keys that no other row uses are skipped.
     """
     limits = Limits.of(probes.sparkSession)
-    shelves = checkpoint(_shelves(probes, postings, limits, others_only))
-
-    ours, theirs = F.col("left_rows"), F.col("right_rows")
-    packed = ours + theirs <= limits.pack_rows
-    left_blocks = F.when(packed, 1).otherwise(F.ceil(ours / _block_rows(left)))
-    right_blocks = F.when(packed, 1).otherwise(F.ceil(theirs / _block_rows(right)))
-    packed_rows, tile_rows = shelves.agg(
-        F.sum(F.when(packed, ours + theirs)), F.sum(ours * right_blocks + theirs * left_blocks)
-    ).first()
-    pack = F.pmod(F.xxhash64("key"), F.lit(1 + (packed_rows or 0) // limits.pack_rows))
-    bucket = F.when(packed, pack).otherwise(F.xxhash64("key", "first"))
-    place = [bucket.alias("bucket"), left_blocks.alias("left_blocks"), right_blocks.alias("right_blocks")]
-    layout = stage(shelves.select("key", "first", "last", *place))
+    shelves = stage(_shelves(probes, postings, limits, others_only))
+    visits = balanced_join(probes, shelves, "key").where("low <= last AND high >= first")
+    partners = visits.select("id", "key", "first", "right_rows").distinct().groupBy("id").agg(F.sum("right_rows"))
+    too_many = partners.toDF("id", "rows").where(F.col("rows") > right.rows * limits.routed_percent // 100)
+    broad = stage(left.frame.join(too_many.hint("merge"), "id", "left_semi"))
+    if not broad.rows:
+        return _compare_shelved(left, right, probes, postings, shelves.frame, kernel)
 
-    left_places = balanced_join(probes, layout, "key").where("low <= last AND high >= first")
-    right_places = balanced_join(postings, layout, "key").where("level BETWEEN first AND last")
-    return _compare_placed(left, right, left_places, right_places, kernel, tile_rows or 0)
+    narrow = checkpoint(probes.join(broad.frame.select("id").hint("merge"), "id", "left_anti"))
+    their_shelves = checkpoint(_shelves(narrow, postings, limits, others_only))
+    routed = _compare_shelved(left, right, narrow, postings, their_shelves, kernel)
+    return routed.unionByName(compare_directly(broad, right, kernel))
 
 
 def compare_in_buckets(left: Staged, right: Staged, places: DataFrame, kernel: Kernel, per_row: int) -> DataFrame:
@@ -138,6 +136,28 @@ def _shelves(probes: DataFrame, postings: DataFrame, limits: Limits, others_only
     return probed.where("left_rows > 1 OR right_rows > 1 OR asker != holder") if others_only else probed
 
 
+def _compare_shelved(
+    left: Staged, right: Staged, probes: DataFrame, postings: DataFrame, shelves: DataFrame, kernel: Kernel
+) -> DataFrame:
+    """Split the large shelves into tiles, pack the small ones together, and compare the rows that they hold."""
+    limits = Limits.of(probes.sparkSession)
+    ours, theirs = F.col("left_rows"), F.col("right_rows")
+    packed = ours + theirs <= limits.pack_rows
+    left_blocks = F.when(packed, 1).otherwise(F.ceil(ours / _block_rows(left)))
+    right_blocks = F.when(packed, 1).otherwise(F.ceil(theirs / _block_rows(right)))
+    packed_rows, tile_rows = shelves.agg(
+        F.sum(F.when(packed, ours + theirs)), F.sum(ours * right_blocks + theirs * left_blocks)
+    ).first()
+    pack = F.pmod(F.xxhash64("key"), F.lit(1 + (packed_rows or 0) // limits.pack_rows))
+    bucket = F.when(packed, pack).otherwise(F.xxhash64("key", "first"))
+    place = [bucket.alias("bucket"), left_blocks.alias("left_blocks"), right_blocks.alias("right_blocks")]
+    layout = stage(shelves.select("key", "first", "last", *place))
+
+    left_places = balanced_join(probes, layout, "key").where("low <= last AND high >= first")
+    right_places = balanced_join(postings, layout, "key").where("level BETWEEN first AND last")
+    return _compare_placed(left, right, left_places, right_places, kernel, tile_rows or 0)
+
+
 def _compare_placed(
     left: Staged, right: Staged, left_places: DataFrame, right_places: DataFrame, kernel: Kernel, tile_rows: int
 ) -> DataFrame:

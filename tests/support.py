@@ -31,6 +31,7 @@ AS_IF_HUGE = {
     "pack_rows": 6,
     "crowded_rows": 4,
     "comparisons_per_signature": 0,
+    "routed_percent": 10**9,
 }
 
 

@@ -1,7 +1,7 @@
 """Joins, orderings and tiles give whole results while spreading a hot key over many tasks."""
 
 import random
-from itertools import groupby
+from itertools import groupby, product
 
 import pyarrow as pa
 import pytest
@@ -77,3 +77,16 @@ def test_tiles_stay_small_and_cover_a_hot_key(spark):
     assert max(tile.rows for tile in tiles) < 150
     assert len(tiles) < 150
     assert sum(tile.hot_pairs for tile in tiles) == 1000 * 1000
+
+
+def test_a_row_with_many_common_keys_meets_each_partner_once_and_the_others_stay_routed(spark):
+    rows = stage(spark.range(300))
+    keys = at_one_level(rows.frame.selectExpr("id", "explode(if(id < 100, sequence(-8L, -1L), array(id DIV 2))) key"))
+
+    def met(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        pairs = product(ours["id"].to_pylist(), theirs["id"].to_pylist())
+        return pa.Table.from_pylist([{"a": a, "b": b} for a, b in pairs])
+
+    with limits(spark, block_rows=64, pack_rows=2):
+        pairs = rows_of(compare_by_key(rows, rows, keys, keys, Kernel(met, "a long, b long")))
+    assert pairs == [(a, b) for a in range(300) for b in range(300) if a < 100 or a // 2 == b // 2]

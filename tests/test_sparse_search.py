@@ -63,6 +63,13 @@ def test_nearest(vectors, any_scale, metric):
     assert_close(rows_of(nearest(vectors, vectors, METRICS[metric], K)), expected)
 
 
+def test_nearest_when_only_the_selective_queries_are_routed(spark, vectors):
+    with limits(spark, **AS_IF_HUGE | {"routed_percent": 20}):
+        found = rows_of(nearest(vectors, vectors, COSINE, K))
+    expected = ranked(VECTORS, VECTORS, K, lambda a, b: None if a == b else score("cosine", a, b), lowest=False)
+    assert_close(found, expected)
+
+
 def look_alikes(count: int) -> dict[int, Vector]:
     """A crowd with the same common words, which differ in a few rarer ones and in their counts."""
     rng = random.Random(12)
