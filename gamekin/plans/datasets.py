@@ -58,14 +58,15 @@ def usable_descriptions(
 
 def content_dataset(games: DataFrame, descriptions: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """The English games with a usable description: that text cleaned, and their metadata as ``recommendation_info``."""
-    return usable_descriptions(descriptions, stop_words).join(english_games(games), "appid").select(
+    usable = unique_descriptions(descriptions.where(_is_usable("about_the_game", stop_words)))
+    return usable.join(english_games(games), "appid").select(
         "appid",
         "name",
         list_as_text("developer").alias("developer"),
         list_as_text("steamspy_tags").alias("steamspy_tags"),
         "positive_ratings",
         "negative_ratings",
-        F.col("clean_text").alias("about_the_game"),
+        F.array_join(description_words("about_the_game", stop_words), " ").alias("about_the_game"),
         profile_text(PROFILE_FIELDS, stop_words).alias("recommendation_info"),
     )
 

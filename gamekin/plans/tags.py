@@ -100,22 +100,21 @@ def renamed_votes(votes: DataFrame, tags: Sequence[Tag]) -> DataFrame:
 def unpivot_votes(votes: DataFrame, tags: Sequence[Tag]) -> DataFrame:
     """The votes other than 0 as the long table ``(appid, tag, tag_pos, votes)``."""
     place, positions = F.col("place"), F.lit(np.array([tag.position for tag in tags], dtype=np.int64))
-    cast = _cells(votes, tags).where("votes != 0")
+    cells = _vote_arrays(votes, tags).select("appid", F.posexplode_outer("votes").alias("place", "votes"))
+    cast = cells.where("votes != 0")
     return cast.select("appid", _names(tags)[place].alias("tag"), positions[place].alias("tag_pos"), "votes")
 
 
 def top_tags(votes: DataFrame, tags: Sequence[Tag], count: int = TAGS_PER_GAME) -> DataFrame:
     """``(appid, rank, tag, votes)`` for each row's most-voted tags. Ties, also at 0, go to the earlier tag."""
-    # Most votes are 0, and unless some are negative only the first few of those can be needed.
-    contenders = _cells(votes, tags).where((F.col("votes") > 0) | (F.col("place") < count) | (F.col("fewest") < 0))
-    ranked = top_k(contenders, ["appid"], [F.desc("votes"), "place"], count)
-    return ranked.select("appid", "rank", _names(tags)[F.col("place")].alias("tag"), "votes")
+    ranked = _leaders(votes, tags, count).select("appid", F.posexplode_outer("leaders")).where("pos IS NOT NULL")
+    return ranked.selectExpr("appid", "bigint(pos + 1) AS rank", "col.tag", "col.votes")
 
 
 def replace_tags(games: DataFrame, votes: DataFrame, tags: Sequence[Tag], count: int = TAGS_PER_GAME) -> DataFrame:
     """The catalog with each game's list replaced by its ``top_tags``. A game without a vote row keeps its list."""
-    voted = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "tag")))["tag"], ";")
-    lists = top_tags(votes, tags, count).groupBy("appid").agg(voted.alias("voted"))
+    lists = _leaders(votes, tags, count).select("appid", F.array_join("leaders.tag", ";").alias("voted"))
+    lists = lists.where(F.lit(bool(tags) and count > 0))
     replaced = games.join(lists, "appid", "left").withColumn("steamspy_tags", F.coalesce("voted", "steamspy_tags"))
     return replaced.select(*games.columns)
 
@@ -155,7 +154,14 @@ def _names(tags: Sequence[Tag]) -> Column:
     return string_array([tag.name for tag in tags])
 
 
-def _cells(votes: DataFrame, tags: Sequence[Tag]) -> DataFrame:
-    """``(appid, place, votes)`` for every tag of every row, with the ``fewest`` votes of that row."""
-    rows = _vote_arrays(votes, tags).withColumn("fewest", F.array_min("votes"))
-    return rows.select("appid", "fewest", F.posexplode_outer("votes").alias("place", "votes"))
+def _leaders(votes: DataFrame, tags: Sequence[Tag], count: int) -> DataFrame:
+    """``(appid, leaders)``: each row's most-voted ``(tag, votes)`` in order, found within the row."""
+    # Counting the places down from 0 lets one descending sort put the earlier of two tied tags first.
+    countdown = F.slice(F.sequence(F.lit(0), F.lit(-len(tags))), 1, len(tags)).alias("countdown")
+    best = F.slice(F.sort_array(F.arrays_zip("votes", countdown), asc=False), 1, count)
+    names = _names(tags)
+
+    def named(cell: Column) -> Column:
+        return F.struct(names[-cell["countdown"]].alias("tag"), cell["votes"].alias("votes"))
+
+    return _vote_arrays(votes, tags).select("appid", F.transform(best, named).alias("leaders"))

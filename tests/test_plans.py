@@ -52,9 +52,10 @@ def test_responses_are_reduced_per_game_before_their_only_shuffle(tables, plan):
     assert re.search(r"Exchange.*partial_max", text, re.DOTALL)
 
 
-def test_top_tags_are_cut_before_the_shuffle(tables, plan):
+def test_top_tags_are_ranked_once_and_without_a_shuffle(tables, plan):
     text = plan(tags.top_tags(tables.tag_votes, tags.raw_tags(tables.tag_votes)))
-    assert re.search(r"Exchange.*WindowGroupLimit.*Partial", text, re.DOTALL)
+    assert "Exchange" not in text
+    assert text.count("sort_array") == 1
 
 
 @pytest.mark.parametrize("count", [0, 30, PUSHED_KEYS + 1])
