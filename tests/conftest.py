@@ -12,7 +12,14 @@ from tests.support import AS_IF_HUGE, limits
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        # Thousands of tiny tasks run faster in a little memory that is reused than in much that is fresh.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:+UseTransparentHugePages",
+        "spark.buffer.pageSize": "2m",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
