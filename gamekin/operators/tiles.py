@@ -72,9 +72,9 @@ def compare_by_key(
 ) -> DataFrame:
     """Compare each left row with at least the right rows posted under a key and level that it probes.
 
-    A pair can meet in several tiles, and packing lets it meet without a common key. A left row whose keys hold more
-    rows than the whole right side, such as a long text of common words, meets each right row once instead. So apart
-    from packing, routing never costs a row more comparisons than going without it.
+    A pair can meet in several tiles, and packing lets it meet without a common key. A left row whose tiles would
+    hold more rows than the whole right side, such as a long text, meets each right row once instead. So routing costs
+    a row at most about as many comparisons as going without it.
 
     Probes and postings are read more than once, so checkpoint them if they are costly to compute.
 
@@ -86,11 +86,15 @@ def compare_by_key(
     limits = Limits.of(probes.sparkSession)
     shelves = stage(_shelves(probes, postings, limits, others_only))
     visits = balanced_join(probes, shelves, "key").where("low <= last AND high >= first")
-    partners = visits.select("id", "key", "first", "right_rows").distinct().groupBy("id").agg(F.sum("right_rows"))
+    # A visit to a small shelf meets the right side of a whole pack.
+    met = F.sum(F.greatest("right_rows", F.lit(limits.pack_rows // 2)))
+    partners = visits.select("id", "key", "first", "right_rows").distinct().groupBy("id").agg(met)
     too_many = partners.toDF("id", "rows").where(F.col("rows") > right.rows * limits.routed_percent // 100)
     broad = stage(left.frame.join(too_many.hint("merge"), "id", "left_semi"))
     if not broad.rows:
         return _compare_shelved(left, right, probes, postings, shelves.frame, kernel)
+    if broad.rows == left.rows:
+        return compare_directly(broad, right, kernel)
 
     narrow = checkpoint(probes.join(broad.frame.select("id").hint("merge"), "id", "left_anti"))
     their_shelves = checkpoint(_shelves(narrow, postings, limits, others_only))
