@@ -18,11 +18,17 @@ from gamekin.llm.substrings import remove_repeats
 from gamekin.llm.surrogates import replace_entities
 from gamekin.llm.tokens import default_tokenizer_file, tokenize
 from gamekin.llm.warc import read_archives, write_archives
+from gamekin.session import with_settings
 from gamekin.sources.workspace import scratch_folder
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 SURROGATE_KEY_SETTING = "spark.gamekin.surrogate_secret"
+# Each Python worker holds several copies of one batch of texts, beside the executor's heap.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +74,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
-    documents = read_table(spark, tables_dir, "documents")
+    documents = with_settings(read_table(spark, tables_dir, "documents"), SMALL_BATCHES)
     pieces = tokenize(documents, tokenizer_file or default_tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_LENGTH)
     placed = pack_pieces(pieces, SEQUENCE_LENGTH, derived={"ids_crc32": F.crc32("ids")})
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
