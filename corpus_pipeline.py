@@ -12,7 +12,7 @@ from gamekin.llm.decontamination import find_contamination
 from gamekin.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from gamekin.llm.near_duplicates import group_near_duplicates
 from gamekin.llm.packing import pack_pieces
-from gamekin.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, read_table, surrogate_key
+from gamekin.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, SMALL_BATCHES, read_table, surrogate_key
 from gamekin.llm.surrogates import replace_entities
 from gamekin.llm.tokens import default_tokenizer_file, tokenize
 from gamekin.operators.joins import balanced_join
@@ -20,11 +20,6 @@ from gamekin.session import with_settings
 from gamekin.sources.workspace import stage, write_through
 
 MIN_LANGUAGE_SCORE = 0.5
-# All stages share the same executors, whose Python workers each hold several copies of one batch of texts.
-SMALL_BATCHES = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
-}
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
