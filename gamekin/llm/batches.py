@@ -20,8 +20,9 @@ NON_SPACE = r"[^\x20\x09-\x0D]"
 
 
 def slices(*columns: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 4096) -> Iterator[slice]:
-    """Ranges of rows whose texts add up to about ``max_bytes``."""
-    sizes = sum(np.asarray(pc.binary_length(column).fill_null(0), np.int64) for column in columns)
+    """Ranges of rows whose texts add up to about ``max_bytes``. An element of a list counts as one byte."""
+    lengths = ((pc.list_value_length if pa.types.is_list(c.type) else pc.binary_length)(c) for c in columns)
+    sizes = sum(np.asarray(length.fill_null(0), np.int64) for length in lengths)
     sizes = np.maximum(sizes, max_bytes // max_rows)
     bounds = run_bounds((np.cumsum(sizes) - sizes) // max_bytes)
     return (slice(start, stop) for start, stop in pairwise(bounds.tolist()))
