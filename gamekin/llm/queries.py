@@ -8,6 +8,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamekin.llm import sentence_pieces
+from gamekin.llm.centroids import cluster_vectors, quantize
 from gamekin.llm.decontamination import find_contamination
 from gamekin.llm.expressions import or_empty
 from gamekin.llm.language import fit_language_model, identify_languages
@@ -34,7 +36,7 @@ log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``benchmark``, ``conversations`` and ``pages``."""
+    """One of ``documents``, ``benchmark``, ``conversations``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(f"{str(tables_dir).rstrip('/')}/{name}.parquet")
 
 
@@ -106,3 +108,24 @@ def archived_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     write_archives(read_table(spark, tables_dir, "pages"), folder, min_revisit_bytes=0)
     records = read_archives(spark, folder, with_payload=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def sentence_piece_round_trip(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """How many SentencePiece ids each document has, with digests of them and of the text that they decode to."""
+    model_file = model_file or sentence_pieces.default_model_file()
+    documents = with_settings(read_table(spark, tables_dir, "documents"), SMALL_BATCHES)
+    return sentence_pieces.decode(sentence_pieces.encode(documents, model_file), model_file).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's cluster after ten rounds of k-means with eight centroids, and how tight the clusters are."""
+    vectors = quantize(read_table(spark, tables_dir, "embeddings"), dimensions=64, scale=1024)
+    members, clusters = cluster_vectors(vectors, k=8, rounds=10, seed=3)
+    return members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256", "n_measured"
+    )

@@ -1,23 +1,28 @@
 """The queries on the sample tables, against their SQL or against what the tables are known to hold."""
 
+import math
 import re
 import zlib
+from hashlib import sha256
 
 import duckdb
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from gamekin.llm import queries
+from gamekin.llm.sentence_pieces import default_model_file
 from gamekin.llm.sql import statement
 from gamekin.llm.tokens import default_tokenizer_file
-from tests.support import assert_same_rows
+from tests.llm.test_centroids import COLUMNS, plain_clusters
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
 def database(sample):
     connection = duckdb.connect()
-    for name in ("documents", "benchmark", "pages"):
+    for name in ("documents", "benchmark", "pages", "embeddings"):
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sample}/{name}.parquet'")
     return connection
 
@@ -60,3 +65,20 @@ def test_packed_pieces_are_the_documents_ids_with_little_padding(spark, sample,
     assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start :][: row.length]) for row in pieces)
     tokens = sum(row.length for row in pieces)
     assert tokens == sum(map(len, ids.values())) and tokens > 0.99 * 2048 * len({row.sequence_id for row in pieces})
+
+
+def test_sentence_pieces_are_the_librarys(spark, sample, texts):
+    library = SentencePieceProcessor(model_file=default_model_file())
+
+    def described(key: int) -> tuple:
+        ids = library.encode(texts[key], add_eos=True)
+        digests = (sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), library.decode(ids)))
+        return key, len(ids), *digests
+
+    assert rows_of(queries.sentence_piece_round_trip(spark, sample)) == list(map(described, sorted(texts)))
+
+
+def test_embedding_clusters_are_those_of_plain_k_means(spark, sample, database):
+    embeddings = database.sql("SELECT vec_id, embedding FROM embeddings").fetchall()
+    rows = [(key, [math.floor(1024 * x) for x in embedding]) for key, embedding in embeddings]
+    assert rows_of(queries.embedding_clusters(spark, sample), *COLUMNS) == plain_clusters(rows, 8, 10, 3)
