@@ -13,14 +13,14 @@ from gamekin.concurrency import concurrently, for_each
 from gamekin.jobs.common import built_index, corpus_of, output_folder
 from gamekin.metrics import COSINE, DOT, EUCLIDEAN, JACCARD, Metric, metric_named
 from gamekin.operators import dense
-from gamekin.operators.neighbors import POSITIVE, approximately_nearest
+from gamekin.operators.neighbors import approximately_nearest
 from gamekin.operators.pairs import approximately_similar_pairs, similar_pairs
 from gamekin.operators.stacking import stacked_by
 from gamekin.plans import listings, similarity
 from gamekin.plans.datasets import rating_dataset
 from gamekin.plans.features import BLOCKS, META, TEXT
 from gamekin.plans.index import INDEX_METRICS, Setting, SimilarityIndex, mark_changes, settings
-from gamekin.plans.similarity import NEIGHBORS
+from gamekin.plans.similarity import FAMILY_OVERLAP, LARGE_DOT, NEIGHBORS
 from gamekin.sources.tables import Tables
 
 
@@ -89,39 +89,47 @@ def approx_content_neighbors(
 ) -> DataFrame:
     """Find most of each game's closest games by cosine, descriptions included, where exact scoring costs too much."""
     vectors = corpus_of(Tables(spark, tables_dir, catalog=catalog)).vectors(BLOCKS)
-    return similarity.as_lists(approximately_nearest(vectors, COSINE, k, floor=POSITIVE, recall=recall))
+    return similarity.as_lists(approximately_nearest(vectors, k, recall))
 
 
-def description_neighbors(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS) -> DataFrame:
+def description_neighbors(
+    spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS, catalog: str | None = None
+) -> DataFrame:
     """List every game's closest games by description alone, where metadata cannot drown the text."""
-    return similarity.description_neighbors(corpus_of(Tables(spark, tables_dir)), k)
+    return similarity.description_neighbors(corpus_of(Tables(spark, tables_dir, catalog=catalog)), k)
 
 
 def approx_description_neighbors(
     spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS, recall: float = 0.9, catalog: str | None = None
 ) -> DataFrame:
-    """Find most of each game's closest games by description alone, among those that share its weightiest words."""
+    """Find most of each game's closest games by description alone, comparing it with a few hundred only."""
     vectors = corpus_of(Tables(spark, tables_dir, catalog=catalog)).vectors((TEXT,))
-    return similarity.as_lists(approximately_nearest(vectors, COSINE, k, floor=POSITIVE, recall=recall))
+    return similarity.as_lists(approximately_nearest(vectors, k, recall))
 
 
-def new_game_neighbors(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS) -> DataFrame:
+def new_game_neighbors(
+    spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS, catalog: str | None = None
+) -> DataFrame:
     """Find similar catalog games for games that have only a description so far, without refitting the vocabulary."""
-    tables = Tables(spark, tables_dir)
+    tables = Tables(spark, tables_dir, catalog=catalog)
     corpus = corpus_of(tables)
     weights = similarity.unlisted_weights(corpus, tables.games, tables.descriptions, tables.stop_words)
     return similarity.newcomer_neighbors(corpus, weights, k)
 
 
-def tag_vote_neighbors(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS) -> DataFrame:
+def tag_vote_neighbors(
+    spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS, catalog: str | None = None
+) -> DataFrame:
     """List every game's closest games by its whole profile of tag votes, not just its top five."""
-    tables = Tables(spark, tables_dir)
+    tables = Tables(spark, tables_dir, catalog=catalog)
     return similarity.vote_neighbors(tables.games, tables.tag_votes, k)
 
 
-def rating_neighbors(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS) -> DataFrame:
+def rating_neighbors(
+    spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS, catalog: str | None = None
+) -> DataFrame:
     """List for every well-voted game the games whose share of positive votes is closest. Distances are unrounded."""
-    rated = rating_dataset(Tables(spark, tables_dir).games)
+    rated = rating_dataset(Tables(spark, tables_dir, catalog=catalog).games)
     return similarity.rating_neighbors(rated, k).withColumnRenamed("score", "distance")
 
 
@@ -141,43 +149,56 @@ def approx_knn_join(spark: SparkSession, tables_dir: str, *, k: int = NEIGHBORS,
     return lists.toDF("vec_id", "rank", "neighbor_id", "distance")
 
 
-def pairwise_dot(spark: SparkSession, tables_dir: str, *, threshold: float = 8.0) -> DataFrame:
+def pairwise_dot(
+    spark: SparkSession, tables_dir: str, *, threshold: float = LARGE_DOT, catalog: str | None = None
+) -> DataFrame:
     """Find all pairs of games with a large dot product, without and with descriptions."""
-    return _pairs(spark, tables_dir, DOT, threshold).drop("features")
+    return _pairs(Tables(spark, tables_dir, catalog=catalog), DOT, threshold).drop("features")
 
 
-def pairwise_cosine(spark: SparkSession, tables_dir: str, *, threshold: float = 0.8) -> DataFrame:
+def pairwise_cosine(
+    spark: SparkSession, tables_dir: str, *, threshold: float = 0.8, catalog: str | None = None
+) -> DataFrame:
     """Find all pairs of games whose vectors point nearly the same way, without and with descriptions."""
-    return _pairs(spark, tables_dir, COSINE, threshold).drop("features")
+    return _pairs(Tables(spark, tables_dir, catalog=catalog), COSINE, threshold).drop("features")
 
 
-def pairwise_euclidean(spark: SparkSession, tables_dir: str, *, threshold: float = 2.0) -> DataFrame:
+def pairwise_euclidean(
+    spark: SparkSession, tables_dir: str, *, threshold: float = 2.0, catalog: str | None = None
+) -> DataFrame:
     """Find all pairs of games within a small distance, without and with descriptions, even if they share no term."""
-    return _pairs(spark, tables_dir, EUCLIDEAN, threshold).drop("features")
+    return _pairs(Tables(spark, tables_dir, catalog=catalog), EUCLIDEAN, threshold).drop("features")
 
 
-def pairwise_jaccard(spark: SparkSession, tables_dir: str, *, threshold: float = 0.6) -> DataFrame:
+def pairwise_jaccard(
+    spark: SparkSession, tables_dir: str, *, threshold: float = 0.6, catalog: str | None = None
+) -> DataFrame:
     """Find all pairs of games that have most of their terms in common, without and with descriptions."""
     # The score is shared / (features - shared), solved here for the shared count.
     shared = "bigint(round(score * features / (1 + score))) AS shared_features"
-    pairs = _pairs(spark, tables_dir, JACCARD, threshold)
+    pairs = _pairs(Tables(spark, tables_dir, catalog=catalog), JACCARD, threshold)
     return pairs.selectExpr("with_description", "appid_a", "appid_b", shared, "score")
 
 
-def approx_jaccard_pairs(spark: SparkSession, tables_dir: str, *, threshold: float = 0.6) -> DataFrame:
+def approx_jaccard_pairs(
+    spark: SparkSession, tables_dir: str, *, threshold: float = 0.6, catalog: str | None = None
+) -> DataFrame:
     """Find nearly all pairs of ``pairwise_jaccard`` by min-hashing, with a fixed number of keys for any game."""
     find = partial(approximately_similar_pairs, threshold=threshold)
-    return similarity.pairs_in_both_settings(corpus_of(Tables(spark, tables_dir)), find).drop("features")
+    corpus = corpus_of(Tables(spark, tables_dir, catalog=catalog))
+    return similarity.pairs_in_both_settings(corpus, find).drop("features")
 
 
-def game_families(spark: SparkSession, tables_dir: str, *, overlap: float = 0.5) -> DataFrame:
+def game_families(
+    spark: SparkSession, tables_dir: str, *, overlap: float = FAMILY_OVERLAP, catalog: str | None = None
+) -> DataFrame:
     """Group games into families of sequels, reissues and look-alikes, joined by chains of very similar metadata."""
-    return similarity.families(corpus_of(Tables(spark, tables_dir)), overlap)
+    return similarity.families(corpus_of(Tables(spark, tables_dir, catalog=catalog)), overlap)
 
 
-def _pairs(spark: SparkSession, tables_dir: str, metric: Metric, threshold: float) -> DataFrame:
+def _pairs(tables: Tables, metric: Metric, threshold: float) -> DataFrame:
     find = partial(similar_pairs, metric=metric, threshold=threshold)
-    return similarity.pairs_in_both_settings(corpus_of(Tables(spark, tables_dir)), find)
+    return similarity.pairs_in_both_settings(corpus_of(tables), find)
 
 
 def _embeddings(tables: Tables) -> DataFrame:

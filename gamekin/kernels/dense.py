@@ -15,7 +15,11 @@ from gamekin.kernels.arrays import (
     true_cells,
 )
 
-Pivots = dict[int, np.ndarray]
+# Distances that differ by less than this part may be equal. It is far above their float error.
+TOLERANCE = 1e-9
+# A row this much further away may still tie once its Euclidean or cosine distance is rounded.
+ROUNDING_MARGIN = 2e-3
+CENTRING_PASSES = 4
 
 
 def by_length(vectors: pa.Array | pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -46,38 +50,57 @@ def nearest_in_tile(queries: pa.Table, items: pa.Table, on_sphere: bool, k: int)
     return pa.table({"id": queries["id"].take(rows), "neighbor_id": items["id"].take(columns), "score": scores})
 
 
-def nearest_cells(batch: pa.RecordBatch, pivots: Pivots, count: int) -> Iterator[pa.RecordBatch]:
-    """``(id, length, cell, place)`` for each vector's ``count`` nearest pivots, ``place`` counting from 0."""
-    for length, rows, _, distances in _pivot_distances(batch, pivots):
-        order = np.argsort(distances, axis=1, kind="stable")[:, :count]
-        within, places = true_cells(np.ones(order.shape, bool))
-        yield _cell_rows(batch, length, rows[within], order.reshape(-1), places)
+def chosen_pivots(sample: pa.Table, cell_rows: int, most: int) -> pa.Table:
+    """``(group, place, vector, family)``: pivots for one node, by a few passes of k-means on its sample.
 
-
-def cells_in_reach(batch: pa.RecordBatch, pivots: Pivots) -> Iterator[pa.RecordBatch]:
-    """``(id, length, cell, place)`` for each cell that comes within ``radius`` of a vector.
-
-    A cell lies beyond the plane halfway between its pivot and the vector's nearest pivot, so it is out of reach
-    if that plane is.
+    A node is ``stuck`` if distances hardly told it from its parent. It gets equal pivots, which split it by lot.
     """
-    radii = np.nan_to_num(batch["radius"].to_numpy(zero_copy_only=False), nan=1e150)
-    for length, rows, centres, distances in _pivot_distances(batch, pivots):
-        gaps = np.vstack([strip for _, strip in _distances(centres[distances.argmin(axis=1)], centres)])
-        lead = distances**2 * (1 - 1e-9) - distances.min(axis=1, keepdims=True) ** 2
-        within, cells = true_cells(lead <= 2 * gaps * radii[rows, None])
-        yield _cell_rows(batch, length, rows[within], cells, np.zeros(len(cells), int))
-
-
-def _cell_rows(batch: pa.RecordBatch, length: int, rows, cells, places) -> pa.RecordBatch:
-    lengths = np.full(len(rows), length)
-    return pa.record_batch({"id": batch["id"].take(rows), "length": lengths, "cell": cells, "place": places})
-
-
-def _pivot_distances(batch: pa.RecordBatch, pivots: Pivots) -> Iterator[tuple]:
-    for length, (rows, vectors) in by_length(batch["vector"]).items():
-        centres = pivots.get(length, np.zeros((1, length)))
-        for strip, distances in _distances(vectors, centres):
-            yield length, rows[strip], centres, distances
+    node = sample.drop_columns("vector").slice(0, 1).to_pylist()[0]
+    ((_, vectors),) = by_length(sample.sort_by("rank")["vector"]).values()
+    count = 1 if node["size"] <= cell_rows else min(-(-2 * node["size"] // max(cell_rows, 1)), most, len(vectors))
+    pivots = np.tile(vectors.mean(axis=0), (count, 1)) if node["stuck"] else vectors[:count].copy()
+    for _ in range(0 if node["stuck"] else CENTRING_PASSES):
+        nearest = np.concatenate([distances.argmin(axis=1) for _, distances in _distances(vectors, pivots)])
+        for place in np.unique(nearest):
+            pivots[place] = vectors[nearest == place].mean(axis=0)
+    groups, families = np.full(count, node["group"]), np.full(count, node["size"])
+    return pa.table({"group": groups, "place": np.arange(count), "vector": list(pivots), "family": families})
+
+
+def nearest_pivots(rows: pa.Table, pivots: pa.Table) -> pa.Table:
+    """``(id, group, distance)`` for each row's nearest pivot. Its ``lot`` chooses among equally near ones."""
+    pivots, found = pivots.sort_by("id"), []
+    for strip, distances in _distances(_matrix(rows), _matrix(pivots)):
+        ties = np.cumsum(distances <= distances.min(axis=1, keepdims=True) * (1 + TOLERANCE), axis=1)
+        chosen = (ties > rows["lot"].to_numpy()[strip, None] % np.maximum(ties[:, -1:], 1)).argmax(axis=1)
+        found.append((chosen, distances[np.arange(len(chosen)), chosen]))
+    chosen, distances = gathered(found)
+    return pa.table({"id": rows["id"], "group": pivots["id"].take(chosen), "distance": distances})
+
+
+def children_in_reach(queries: pa.Table, children: pa.Table, k: int) -> pa.Table:
+    """``(id, group, leaf, distance, reach)`` for those children of one node that come within a query's ``reach``.
+
+    A child lies within its radius, and beyond the plane halfway between its pivot and the query's nearest one. A child
+    of ``k`` rows also limits the reach to its own far side.
+    """
+    pivots, radii, full = _matrix(children), children["radius"].to_numpy(), children["size"].to_numpy() >= k
+    spans = np.vstack([distances for _, distances in _distances(pivots, pivots)])
+    reaches, found, slack = queries["reach"].fill_null(np.inf).to_numpy(), [], 1 + 10 * TOLERANCE
+    for strip, distances in _distances(_matrix(queries), pivots):
+        far_side = (distances + radii).min(axis=1, where=full, initial=1e150) * slack + ROUNDING_MARGIN
+        reach = np.minimum(reaches[strip], far_side)[:, None]
+        lead = distances**2 - slack * distances.min(axis=1, keepdims=True) ** 2
+        beyond_plane = lead > 2 * slack * spans[distances.argmin(axis=1)] * reach
+        rows, columns = true_cells((distances <= (radii + reach) * slack) & ~beyond_plane)
+        found.append((rows + strip.start, columns, distances[rows, columns], reach[rows, 0]))
+    rows, columns, distances, reach = gathered(found)
+    nodes = {"group": children["id"].take(columns), "leaf": children["leaf"].take(columns)}
+    return pa.table({"id": queries["id"].take(rows), **nodes, "distance": distances, "reach": reach})
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return flattened(rows["vector"])[0].reshape(rows.num_rows, -1)
 
 
 def _cosine_distances(ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:

@@ -1,26 +1,19 @@
 """Scoring a tile of sparse vectors. Only the pairs that qualify leave the task."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from gamekin.kernels.arrays import (
-    best_per_row,
-    closeness_floors,
-    flattened,
-    gathered,
-    ranges,
-    strips,
-    to_millionths,
-    true_cells,
-)
+from gamekin.kernels.arrays import STRIP_CELLS, flattened, gathered, ranges, strips, to_millionths, true_cells
 from gamekin.kernels.components import merge_roots
 from gamekin.metrics import Metric
 
 # A feature shared by more than this part of a tile's pairs is cheaper in a matrix product than in a posting list.
 DENSE_SHARE = 0.012
+# This many weights of listed pairs are looked up at a time, which keeps them in the processor's cache.
+LOOKUPS = 1 << 16
 
 
 class Entries(NamedTuple):
@@ -37,6 +30,11 @@ class Entries(NamedTuple):
         rows = np.repeat(np.arange(block.num_rows), lengths)
         return cls(block.num_rows, rows, values, flattened(block[weights])[0] if weights else np.ones(len(rows)))
 
+    def having(self, chosen: np.ndarray) -> "Entries":
+        """The cells of those numbered features for which ``chosen`` is true."""
+        kept = np.flatnonzero(chosen[self.features])
+        return Entries(self.height, self.rows[kept], self.features[kept], self.weights[kept])
+
     def squared_norms(self) -> np.ndarray:
         return np.bincount(self.rows, self.weights**2, minlength=self.height).astype(float)
 
@@ -45,37 +43,82 @@ class Entries(NamedTuple):
         return np.array_equal(self.weights, np.rint(self.weights)) and self.squared_norms().max() < 1 << 24
 
 
-def nearest_in_tile(queries: pa.Table, items: pa.Table, metric: Metric, k: int) -> pa.Table:
-    """Each query's ``k`` closest items of the tile. Vectors that share one of their ``labels`` are kept apart."""
-    return nearest_by_each_in_tile(queries, items, [metric], k).drop_columns("metric")
+class ListedProducts:
+    """The dot products of chosen pairs, in time that grows with the number of those pairs only."""
+
+    def __init__(self, left: Entries, right: Entries):
+        self.left, self.right, features = numbered(left, right)
+        self.width = max(features, 1)
+        self.height = min(max(4 * STRIP_CELLS // self.width, 1), left.height)
+        self.spread = np.zeros(self.height * self.width)
+        self.bounds = np.searchsorted(right.rows, np.arange(right.height + 1))
+
+    def __call__(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """A few of the left ``rows``, which must be in order, are spread out for their partners to look up."""
+        products = np.zeros(len(rows))
+        filled = np.flatnonzero(self.bounds[columns + 1] > self.bounds[columns])
+        rows, starts = rows[filled], self.bounds[columns[filled]]
+        lengths = self.bounds[columns[filled] + 1] - starts
+        ends, done = np.cumsum(lengths), 0
+        while done < len(rows):
+            first = rows[done]
+            stop = min(np.searchsorted(rows, first + self.height), np.searchsorted(ends, ends[done] + LOOKUPS))
+            pairs, own = slice(done, stop), slice(*np.searchsorted(self.left.rows, [first, rows[stop - 1] + 1]))
+            cells = (self.left.rows[own] - first) * self.width + self.left.features[own]
+            self.spread[cells] = self.left.weights[own]
+            entries = ranges(starts[pairs], lengths[pairs])
+            sought = np.repeat((rows[pairs] - first) * self.width, lengths[pairs]) + self.right.features.take(entries)
+            parts = self.spread.take(sought) * self.right.weights.take(entries)
+            products[filled[pairs]] = np.add.reduceat(parts, np.cumsum(lengths[pairs]) - lengths[pairs])
+            self.spread[cells], done = 0, stop
+        return products
+
+
+def numbered(left: Entries, right: Entries) -> tuple[Entries, Entries, int]:
+    """Both blocks with their features numbered from 0, and how many different ones they have."""
+    coded = pa.array(np.concatenate([left.features, right.features])).dictionary_encode()
+    ours, theirs = np.split(coded.indices.to_numpy(), [len(left.features)])
+    return left._replace(features=ours), right._replace(features=theirs), len(coded.dictionary)
+
 
+def all_products(left: Entries, right: Entries, *, triangle: bool = False) -> Iterator[tuple[slice, np.ndarray]]:
+    """Exact dot products, strip by strip: a matrix product for common features plus posting lists for the rest.
 
-def nearest_by_each_in_tile(queries: pa.Table, items: pa.Table, metrics: Sequence[Metric], k: int) -> pa.Table:
-    """``nearest_in_tile`` under several numbered metrics. Those that use the same weights share their products."""
-    items = items.sort_by("id")
-    floors = [closeness_floors(queries, items["id"].to_numpy(), metric.sign) for metric in metrics]
-    labelled = "labels" in queries.column_names
-    found = []
-    for by_presence in {metric.by_presence for metric in metrics}:
-        alike = [(number, metric) for number, metric in enumerate(metrics) if metric.by_presence == by_presence]
-        ours, theirs = (Entries.of(side, "features", None if by_presence else "weights") for side in (queries, items))
-        our_norms, their_norms = ours.squared_norms(), theirs.squared_norms()
-        barred = labelled and _products(Entries.of(queries, "labels", None), Entries.of(items, "labels", None))
-        for strip, products in _products(ours, theirs):
-            apart = labelled and next(barred)[1] > 0
-            for number, metric in alike:
-                own = products if number == alike[-1][0] else products.copy()
-                closeness = to_millionths(metric.from_products(own, our_norms[strip, None], their_norms))
-                if metric.is_distance:
-                    np.negative(closeness, out=closeness)
-                if labelled:
-                    closeness[apart] = -np.inf
-                rows, columns = best_per_row(closeness, k, floors[number][strip])
-                scores = metric.sign * closeness[rows, columns] / 1e6
-                found.append((rows + strip.start, columns, scores, np.full(len(rows), number)))
-    rows, columns, scores, numbers = gathered(found)
-    ids = {"id": queries["id"].take(rows), "neighbor_id": items["id"].take(columns)}
-    return pa.table({**ids, "score": scores, "metric": numbers})
+    With ``triangle`` both are the same block, and a strip has only the columns up to its own last row.
+    """
+    left, right, features = numbered(left, right)
+    left_counts, right_counts = (np.bincount(side.features, minlength=features) for side in (left, right))
+    common = left_counts * right_counts > max(DENSE_SHARE * left.height * right.height, 1)
+    slots = np.cumsum(common) - 1
+    kind = np.float32 if left.is_exact_in_float32() and right.is_exact_in_float32() else np.float64
+
+    def common_matrix(side: Entries) -> np.ndarray:
+        matrix, chosen = np.zeros((side.height, common.sum()), kind), side.having(common)
+        matrix[chosen.rows, slots[chosen.features]] = chosen.weights
+        return matrix
+
+    left_matrix, right_matrix = common_matrix(left), common_matrix(right)
+    listed = ~common & (left_counts > 0) & (right_counts > 0)
+    probes, posted = left.having(listed), right.having(listed)
+    places = posted.features * np.int64(right.height) + posted.rows
+    order = np.argsort(places)
+    places, posting_rows, posting_weights = places[order], posted.rows[order], posted.weights[order].astype(kind)
+    list_starts, probe_weights = np.cumsum(right_counts * listed) - right_counts, probes.weights.astype(kind)
+
+    for strip in strips(left.height, right.height):
+        width = strip.stop if triangle else right.height
+        products = left_matrix[strip] @ right_matrix[:width].T
+        here = slice(*np.searchsorted(probes.rows, [strip.start, strip.stop]))
+        lists = probes.features[here]
+        starts = list_starts[lists]
+        if triangle:
+            lengths = np.searchsorted(places, lists * np.int64(right.height) + width) - starts
+        else:
+            lengths = right_counts[lists]
+        hits = ranges(starts, lengths)
+        cells = np.repeat((probes.rows[here] - strip.start) * width, lengths) + posting_rows.take(hits)
+        np.add.at(products.reshape(-1), cells, np.repeat(probe_weights[here], lengths) * posting_weights.take(hits))
+        yield strip, products
 
 
 def pairs_in_tile(left: pa.Table, right: pa.Table, metric: Metric, threshold: float) -> pa.Table:
@@ -118,39 +161,5 @@ def _scores(left: pa.Table, right: pa.Table, metric: Metric) -> Iterator[tuple[s
     weights = None if metric.by_presence else "weights"
     ours, theirs = Entries.of(left, "features", weights), Entries.of(right, "features", weights)
     our_norms, their_norms = ours.squared_norms(), theirs.squared_norms()
-    for strip, products in _products(ours, theirs):
-        yield strip, metric.from_products(products, our_norms[strip, None], their_norms)
-
-
-def _products(left: Entries, right: Entries) -> Iterator[tuple[slice, np.ndarray]]:
-    """Dot products, strip by strip: a matrix product for common features plus posting lists for the rest."""
-    coded = pa.array(np.concatenate([left.features, right.features])).dictionary_encode()
-    left_codes, right_codes = np.split(coded.indices.to_numpy(), [len(left.features)])
-    left_counts, right_counts = (np.bincount(c, minlength=len(coded.dictionary)) for c in (left_codes, right_codes))
-    common = left_counts * right_counts > max(DENSE_SHARE * left.height * right.height, 1)
-    slots = np.cumsum(common) - 1
-    kind = np.float32 if left.is_exact_in_float32() and right.is_exact_in_float32() else np.float64
-    left_weights = left.weights.astype(kind)
-
-    def common_matrix(side: Entries, codes: np.ndarray) -> np.ndarray:
-        matrix, chosen = np.zeros((side.height, common.sum()), kind), common[codes]
-        matrix[side.rows[chosen], slots[codes[chosen]]] = side.weights[chosen]
-        return matrix
-
-    left_matrix, right_matrix = common_matrix(left, left_codes), common_matrix(right, right_codes).T
-    listed = ~common & (left_counts > 0) & (right_counts > 0)
-    postings = np.flatnonzero(listed[right_codes])
-    postings = postings[np.argsort(right_codes[postings])]
-    posting_rows, posting_weights = right.rows[postings], right.weights[postings].astype(kind)
-    list_starts = np.cumsum(right_counts * listed) - right_counts
-    probes = np.flatnonzero(listed[left_codes])
-    probe_rows = left.rows[probes]
-
-    for strip in strips(left.height, right.height):
-        products = left_matrix[strip] @ right_matrix
-        here = probes[slice(*np.searchsorted(probe_rows, [strip.start, strip.stop]))]
-        lengths = right_counts[left_codes[here]]
-        hits = ranges(list_starts[left_codes[here]], lengths)
-        cells = np.repeat((left.rows[here] - strip.start) * right.height, lengths) + posting_rows[hits]
-        np.add.at(products.reshape(-1), cells, np.repeat(left_weights[here], lengths) * posting_weights[hits])
-        yield strip, products.astype(float, copy=False)
+    for strip, products in all_products(ours, theirs):
+        yield strip, metric.from_products(products.astype(float, copy=False), our_norms[strip, None], their_norms)

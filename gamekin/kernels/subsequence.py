@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from gamekin.effort import Count
 from gamekin.kernels.arrays import gathered, ranges, strips, true_cells
 
 # The letters that one machine word stands for. Its top bit is kept free for the carry.
@@ -29,31 +30,45 @@ class Texts(NamedTuple):
         return Texts(self.letters, self.starts[chosen], self.lengths[chosen])
 
 
-def matches_in_tile(left: pa.Table, right: pa.Table, min_score: int, best_only: bool) -> pa.Table:
+def matches_in_tile(
+    left: pa.Table, right: pa.Table, min_score: int, best_only: bool, count: Count | None = None
+) -> pa.Table:
     """The right rows that match each left text, as ``text``, the right columns and ``score``. Texts are in ``id``.
 
     Two texts share no longer a subsequence than they have letters in common. One matrix product bounds that for a
-    whole strip, and only the pairs that could still match are scored.
+    whole strip, and only the pairs that could still reach the floor are scored. That is ``min_score``, or a text's
+    own ``floor``. With ``best_only`` each text's most promising pair goes first, and its floor rises to that score.
     """
     ours, theirs = _encode(left["id"].to_pylist(), right["id"].to_pylist())
     our_profiles, their_profiles = 200 * _letter_profiles(ours), _letter_profiles(theirs).T
     our_lengths, their_lengths = ours.lengths.astype(np.float32), theirs.lengths.astype(np.float32)
+    floors = np.array(left["floor"] if "floor" in left.column_names else [min_score] * len(left), np.float32)
     found = []
-    for strip in strips(left.num_rows, right.num_rows // 4):
-        ceilings = our_profiles[strip] @ their_profiles
-        ceilings /= our_lengths[strip, None] + their_lengths
-        rows, columns = true_cells(ceilings >= min_score - 0.51)
+
+    def score(strip: slice, rows: np.ndarray, columns: np.ndarray) -> None:
         lengths, common = ours.lengths[strip][rows], np.empty(len(rows))
         # Texts of one word go separately, since they need no carries.
         for pairs in (lengths <= WORD_LETTERS, lengths > WORD_LETTERS):
             common[pairs] = _lcs(ours.take(strip), rows[pairs], theirs.take(columns[pairs]))
-        scores = np.rint(200 * common / (lengths + theirs.lengths[columns])).astype(np.int64)
-        floors = np.full(len(ceilings), min_score)
+        scores = np.rint(200 * common / (lengths + theirs.lengths[columns])).astype(np.float32)
+        if best_only:
+            np.maximum.at(floors[strip], rows, scores)
+        if count:
+            count(scored=len(rows))
+        kept = scores >= floors[strip][rows]
+        found.append((rows[kept] + strip.start, columns[kept], scores[kept].astype(np.int64)))
+
+    for strip in strips(left.num_rows, right.num_rows // 4):
+        ceilings = our_profiles[strip] @ their_profiles
+        ceilings /= our_lengths[strip, None] + their_lengths
         if best_only:
-            np.maximum.at(floors, rows, scores)
-        kept = scores >= floors[rows]
-        found.append((rows[kept] + strip.start, columns[kept], scores[kept]))
+            rows = np.flatnonzero(ceilings.max(axis=1) >= floors[strip] - 0.51)
+            columns = ceilings.argmax(axis=1)[rows]
+            score(strip, rows, columns)
+            ceilings[rows, columns] = 0
+        score(strip, *true_cells(ceilings >= floors[strip, None] - 0.51))
     rows, columns, scores = gathered(found)
+    rows, columns, scores = (field[scores >= floors[rows]] for field in (rows, columns, scores))
     return right.take(columns).add_column(0, "text", left["id"].take(rows)).append_column("score", pa.array(scores))
 
 

@@ -21,8 +21,9 @@ class Limits:
         comparisons_per_signature: Comparisons inside a tile that cost as much as shuffling one signature.
             Inputs too small to repay their signatures are compared directly.
         routed_percent: A row whose keys hold more than this share of the other side meets that whole side once.
-        model_cells: Numbers in the pivots of a dense search, which are broadcast.
-        list_rows: Entries of a list held in a plan. More phrases are joined; more stop words are an error.
+        paired_rows: The members of a group up to this size may be paired directly.
+        list_rows: Entries of a list held in a plan. A longer list is joined.
+        bucket_rows: Rows in one bucket of a table that a stream looks keys up in.
     """
 
     broadcast_bytes: int = 32 << 20
@@ -33,8 +34,9 @@ class Limits:
     crowded_rows: int = 16_384
     comparisons_per_signature: int = 6000
     routed_percent: int = 100
-    model_cells: int = 2_000_000
+    paired_rows: int = 64
     list_rows: int = 50_000
+    bucket_rows: int = 250_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":

@@ -11,6 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# The least score that rounds to more than zero.
+POSITIVE = 1e-6
+
 
 @dataclass(frozen=True)
 class Metric:

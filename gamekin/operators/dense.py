@@ -1,38 +1,27 @@
 """The nearest dense vectors. Tables come as ``(id, vector)``, and only vectors of equal length are compared.
 
-A few of the vectors serve as pivots, and every vector belongs to the cell of its nearest pivot. A query visits its
-own cell and then either every cell that could hold something nearer (exact) or a fixed number of nearby cells
-(approximate). See Lu et al., "Efficient processing of k nearest neighbor joins using MapReduce" (2012).
+The vectors are cut into the cells of a ``PivotTree``. A query visits its own cell and then every cell that could hold
+something nearer (exact), or a fixed number of the nearest cells (approximate). No pair meets twice.
 """
 
 import math
-from collections.abc import Callable
 from functools import partial
 
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamekin.concurrency import concurrently
 from gamekin.kernels import dense
 from gamekin.limits import Limits
 from gamekin.metrics import COSINE, metric_named
-from gamekin.operators.search import (
-    FOUND,
-    arbitrary_rows,
-    calibration_sample,
-    closest,
-    floors_of,
-    once_per_pair,
-    ranked_neighbors,
-)
-from gamekin.operators.tiles import Kernel, at_one_level, compare_by_key, compare_directly, worth_routing
-from gamekin.sources.workspace import Staged, checkpoint
+from gamekin.operators.pivots import PivotTree
+from gamekin.operators.search import FOUND, calibration_sample, closest, floors_of, ranked_neighbors, safe_recall
+from gamekin.operators.tiles import Kernel, block_rows, compare_directly, compare_in_groups, worth_routing
+from gamekin.sources.workspace import Staged, checkpoint, stage
 
 METRICS = ("euclidean", "cosine")
 # Routing a vector costs about as much as this many signatures.
-SIGNATURES_PER_VECTOR = 8
-MIN_CELLS = 8
-CENTRING_PASSES = 2
+SIGNATURES_PER_VECTOR = 3
 
 
 def knn_join(queries: DataFrame, items: DataFrame, metric: str, k: int) -> DataFrame:
@@ -43,33 +32,35 @@ def knn_join(queries: DataFrame, items: DataFrame, metric: str, k: int) -> DataF
     """
     on_sphere = metric_named(metric, METRICS) is COSINE
     usable = _usable(items, on_sphere)
-    search = partial(_search_exactly, on_sphere=on_sphere)
+    search = partial(_search_exactly, on_sphere=on_sphere, are_items=queries is items)
     return ranked_neighbors(usable if queries is items else _usable(queries, on_sphere), usable, k, search, sign=-1)
 
 
 def approximate_knn_join(items: DataFrame, k: int, recall: float = 0.9) -> DataFrame:
-    """Like the Euclidean ``knn_join`` of a table with itself, but finding only about ``recall`` of the rows.
+    """Like the Euclidean ``knn_join`` of a table with itself, but finding only ``recall`` of the rows.
 
-    The pivots are first moved by a few passes of k-means.
     Each query visits as many cells as it takes to reach the recall on a sample whose neighbours are found exactly.
     """
 
     def search(queries: Staged, candidates: Staged, depth: int) -> DataFrame:
-        pivots = _pivots(candidates, Limits.of(items.sparkSession).pack_rows)
-        for _ in range(CENTRING_PASSES):
-            pivots = _centred(candidates.frame, pivots)
-        homes = checkpoint(_cells(candidates.frame, pivots, partial(dense.nearest_cells, count=1)))
-
-        sample = calibration_sample(queries)
-        known = closest(_search_exactly(sample, candidates, depth, on_sphere=False), depth, sign=-1)
-        their_cells = homes.select(F.col("id").alias("neighbor_id"), "key")
+        cell_rows = min(2 * math.isqrt(candidates.rows), Limits.of(items.sparkSession).pack_rows)
+        sample, kernel = calibration_sample(queries), _kernel(False, depth)
+        tree, known = concurrently(
+            items.sparkSession,
+            lambda: PivotTree(candidates, cell_rows),
+            lambda: checkpoint(closest(compare_directly(sample, candidates, kernel), depth, sign=-1)),
+        )
+
+        def cells(asking: Staged, beam: int | None) -> DataFrame:
+            unlimited = asking.derive(asking.frame.withColumn("reach", F.lit(None).cast("double")))
+            return tree.cells_in_reach(unlimited, depth, beam)
+
+        their_cells = tree.members.frame.selectExpr("id AS neighbor_id", "group")
         needed = their_cells.join(F.broadcast(known.where("id != neighbor_id")), "neighbor_id")
-        routes = _cells(sample.frame, pivots, partial(dense.nearest_cells, count=None))
-        furthest = routes.join(needed, ["id", "key"]).agg(F.percentile("place", recall)).first()[0]
-
-        visits = _cells(queries.frame, pivots, partial(dense.nearest_cells, count=math.ceil(furthest or 0) + 1))
-        probes, postings = at_one_level(checkpoint(visits)), at_one_level(homes)
-        return once_per_pair(compare_by_key(queries, candidates, probes, postings, _kernel(False, depth)))
+        place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "group"))
+        places = cells(sample, None).withColumn("place", place).join(F.broadcast(needed), ["id", "group"])
+        beam = math.ceil(places.agg(F.percentile("place", safe_recall(recall))).first()[0] or 1)
+        return compare_in_groups(queries, stage(cells(queries, beam).select("id", "group")), tree.members, kernel)
 
     usable = _usable(items, on_sphere=False)
     return ranked_neighbors(usable, usable, k, search, sign=-1)
@@ -86,56 +77,24 @@ def _usable(vectors: DataFrame, on_sphere: bool) -> DataFrame:
     return usable.withColumn("norm", F.explode(F.array(norm))).select("id", scaled.alias("vector"))
 
 
-def _search_exactly(queries: Staged, items: Staged, depth: int, on_sphere: bool) -> DataFrame:
+def _search_exactly(queries: Staged, items: Staged, depth: int, on_sphere: bool, are_items: bool) -> DataFrame:
     kernel = _kernel(on_sphere, depth)
     if not worth_routing(queries, items, SIGNATURES_PER_VECTOR * (queries.rows + items.rows)):
         return compare_directly(queries, items, kernel)
 
-    pivots = _pivots(items, Limits.of(items.frame.sparkSession).block_rows // 2)
-    home = partial(dense.nearest_cells, count=1)
-    postings = checkpoint(at_one_level(_cells(items.frame, pivots, home)))
-    visited = checkpoint(at_one_level(_cells(queries.frame, pivots, home)))
-    best = checkpoint(closest(once_per_pair(compare_by_key(queries, items, visited, postings, kernel)), depth, -1))
+    tree = PivotTree(items, block_rows(items))
+    homes = tree.members.frame.join(queries.frame, "id", "left_semi") if are_items else tree.homes(queries)
+    homes = stage(homes.select("id", "group"))
+    best = checkpoint(closest(compare_in_groups(queries, homes, tree.members, kernel), depth, sign=-1))
 
-    raised = checkpoint(queries.frame.join(floors_of(best, depth), "id", "left"))
+    raised = queries.derive(checkpoint(queries.frame.join(floors_of(best, depth), "id", "left")))
     # Vectors of length 1 or 0 at cosine distance d are at most sqrt(2 d) apart.
     lenient = F.col("floor") + 1e-6
-    ranged = raised.withColumn("radius", F.sqrt(2 * lenient) if on_sphere else lenient)
-    probes = at_one_level(_cells(ranged, pivots, dense.cells_in_reach)).join(visited, ["id", "key"], "left_anti")
-    further = compare_by_key(queries.derive(raised), items, checkpoint(probes), postings, kernel)
-    return once_per_pair(best.drop("rank").unionByName(further))
-
-
-def _pivots(items: Staged, cell_rows: int) -> Broadcast:
-    """About one vector in ``cell_rows``, but no more than fit in a broadcast."""
-    spark = items.frame.sparkSession
-    affordable = 8 * Limits.of(spark).model_cells * items.rows // max(items.bytes, 1)
-    count = min(max(items.rows // max(cell_rows, 1), MIN_CELLS), affordable)
-    return _shared(arbitrary_rows(items, count, "pivots"))
-
-
-def _centred(vectors: DataFrame, pivots: Broadcast) -> Broadcast:
-    """Move each pivot to the mean of its cell, which evens out the cells and keeps more neighbours together."""
-    members = vectors.where(F.size("vector").isin(list(pivots.value)))
-    homes = _cells(members, pivots, partial(dense.nearest_cells, count=1))
-    coordinates = members.join(homes, "id").select("key", F.posexplode("vector"))
-    means = coordinates.groupBy("key", "pos").agg(F.avg("col").alias("mean"))
-    centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
-    return _shared(means.groupBy(F.col("key").alias("id")).agg(centre.alias("vector")))
-
-
-def _shared(pivots: DataFrame) -> Broadcast:
-    groups = dense.by_length(pivots.toArrow().sort_by("id")["vector"])
-    return pivots.sparkSession.sparkContext.broadcast({length: matrix for length, (_, matrix) in groups.items()})
-
-
-def _cells(vectors: DataFrame, pivots: Broadcast, choose: Callable) -> DataFrame:
-    """``(id, key, place)`` for the cells that ``choose`` picks for each vector."""
-    chosen = vectors.mapInArrow(
-        lambda batches: (rows for batch in batches for rows in choose(batch, pivots.value)),
-        "id long, length long, cell long, place long",
-    )
-    return chosen.select("id", F.xxhash64("length", "cell").alias("key"), "place")
+    ranged = raised.derive(raised.frame.withColumn("reach", F.sqrt(2 * lenient) if on_sphere else lenient))
+    # Zero vectors are nearer in space than by cosine, so a reach must take in enough others beside their copies.
+    cells = tree.cells_in_reach(ranged, 2 * depth if on_sphere else depth).select("id", "group")
+    visits = stage(cells.join(homes.frame.hint("merge"), ["id", "group"], "left_anti"))
+    return best.drop("rank").unionByName(compare_in_groups(raised, visits, tree.members, kernel))
 
 
 def _kernel(on_sphere: bool, depth: int) -> Kernel:

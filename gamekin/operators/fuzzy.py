@@ -4,9 +4,10 @@ The *fuzzy score* of two texts is 200 times the length of their longest common s
 on lower-cased code points, rounded half to even: 100 for equal texts and 0 for texts without a common letter. Null
 and empty texts match nothing. Each distinct pair of texts is scored once, however often either occurs.
 
-Texts are routed to each other without loss in two ways. A match must have a similar length. A close match must also
-contain one of a few segments of the other text unchanged (Li, Deng, Wang and Feng, "Pass-Join", 2011), which leaves
-very few candidates. No such filter exists for low scores, where only the lengths and the letter counts help.
+Texts are routed to each other without loss in three ways. A close match must contain one of a few segments of the
+other text unchanged (Li, Deng, Wang and Feng, "Pass-Join", 2011), which leaves very few candidates. A fair one must
+have some rare pair of letters near the same place (``gamekin.operators.grams``). Any match must have about the same
+letters, which rules out whole blocks (``gamekin.operators.envelopes``).
 """
 
 from functools import partial
@@ -15,8 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from gamekin import effort
+from gamekin.functions.alignment import longest_match, most_edits, shortest_match
 from gamekin.kernels.subsequence import matches_in_tile
-from gamekin.operators import minhash
+from gamekin.operators import grams, minhash
+from gamekin.operators.envelopes import compare_in_envelopes
 from gamekin.operators.joins import balanced_join, expand_pairs
 from gamekin.operators.search import calibration_sample
 from gamekin.operators.stacking import stacked
@@ -28,7 +32,7 @@ MIN_SCORE = 60
 CLOSE_SCORE = 88
 # From this score on, letter counts alone rule out nearly all pairs.
 FAIR_SCORE = 74
-# A longer text would need too many segment probes, so it is routed by length.
+# A longer text would need too many segment probes, so it is routed by its letters.
 MAX_SEGMENTED_LENGTH = 64
 # What routing a left and a right text costs, counted in signatures.
 PROBE_COST, POSTING_COST = 8, 1
@@ -76,9 +80,9 @@ def best_match(rows: DataFrame, text: str, candidates: Staged, min_score: int =
     texts = _distinct(_keyed(rows, text, "_text"), "_text")
     # Most texts have a good match, which is cheap to find and leaves nothing better to look for.
     settled = []
-    for score, pays in ((CLOSE_SCORE, _worth_routing), (FAIR_SCORE, _worth_a_second_pass)):
+    for score, pays in ((CLOSE_SCORE, _worth_segmenting), (FAIR_SCORE, _worth_sorting)):
         if score > min_score and pays(texts, candidates):
-            settled.append(checkpoint(_matches(texts, candidates, score, best_only=True)))
+            settled.append(checkpoint(_best_from(texts, candidates, score)))
             texts = stage(texts.frame.join(settled[-1].selectExpr("text AS id").distinct(), "id", "left_anti"))
     return _with_best(rows, text, stacked([*settled, _matches(texts, candidates, min_score, best_only=True)]))
 
@@ -121,47 +125,57 @@ def _with_best(rows: DataFrame, text: str, found: DataFrame) -> DataFrame:
     return answered.select(*rows.columns, "_best.match", "_best.score", ties)
 
 
+def _best_from(texts: Staged, candidates: Staged, score: int) -> DataFrame:
+    """``_matches`` of at least ``score``, among which a text has either all of its best matches or none."""
+    if score < CLOSE_SCORE and grams.worth_indexing(texts, candidates):
+        return grams.best_matches(texts, candidates, score, _kernel(candidates, score, best_only=True))
+    return _matches(texts, candidates, score, best_only=True)
+
+
 def _matches(left: Staged, right: Staged, min_score: int, *, best_only=False, mirrored=False) -> DataFrame:
     """The left ``text``, the right row and their ``score``. With ``mirrored``, a pair may come in either order."""
     kernel = _kernel(right, min_score, best_only)
-    if not _worth_routing(left, right):
-        return compare_directly(left, right, kernel, mirrored=mirrored)
-    routes = _Routes(min_score)
-    probes, postings = checkpoint(routes.probes(left.frame, mirrored)), routes.postings(right.frame)
-    return compare_by_key(left, right, probes, postings, kernel, others_only=mirrored).distinct()
 
+    def by_letters(ours: Staged, theirs: Staged) -> DataFrame:
+        if _worth_sorting(ours, theirs):
+            return compare_in_envelopes(ours, theirs, min_score, kernel)
+        return compare_directly(ours, theirs, kernel, mirrored=mirrored and ours is theirs)
+
+    if min_score < CLOSE_SCORE or not _worth_segmenting(left, right):
+        return by_letters(left, right)
+    segments, length = _Segments(min_score), F.length("id")
+    probes, postings = checkpoint(segments.probes(left.frame, mirrored)), segments.postings(right.frame)
+    short = compare_by_key(left, right, probes, postings, kernel, others_only=mirrored).distinct()
+    long_enough = right.frame.where(longest_match(length, segments.score) > MAX_SEGMENTED_LENGTH)
+    return short.unionByName(by_letters(stage(left.frame.where(length > MAX_SEGMENTED_LENGTH)), stage(long_enough)))
 
-def _worth_routing(left: Staged, right: Staged) -> bool:
+
+def _worth_segmenting(left: Staged, right: Staged) -> bool:
     return worth_routing(left, right, PROBE_COST * left.rows + POSTING_COST * right.rows)
 
 
-def _worth_a_second_pass(left: Staged, right: Staged) -> bool:
-    return worth_routing(left, right, (left.rows + right.rows) / 4)
+def _worth_sorting(left: Staged, right: Staged) -> bool:
+    return worth_routing(left, right, (left.rows + right.rows) / 2)
 
 
 def _kernel(right: Staged, min_score: int, best_only: bool) -> Kernel:
     if not 1 <= min_score <= 100:
         raise ValueError(f"min_score must be between 1 and 100, not {min_score}")
     schema = StructType([StructField("text", StringType()), *right.frame.schema, StructField("score", LongType())])
-    return Kernel(partial(matches_in_tile, min_score=min_score, best_only=best_only), schema)
+    return Kernel(partial(matches_in_tile, min_score=min_score, best_only=best_only, count=effort.counter()), schema)
 
 
-class _Routes:
-    """The keys under which two texts meet if they reach a score. A text's level is its length."""
+class _Segments:
+    """The keys under which a short text meets those that it reaches a score with. A text's level is its length."""
 
     def __init__(self, min_score: int):
-        # The least unrounded score, in 200ths, so that all bounds are whole-number arithmetic.
-        self.least = 2 * min_score - 1
-        self.segmented_length = MAX_SEGMENTED_LENGTH if min_score >= CLOSE_SCORE else 0
+        self.score = F.lit(min_score)
 
     def postings(self, texts: DataFrame) -> DataFrame:
-        """A text is found under each of its segments, and by length if a text too long for segments could match."""
+        """A text is found under each of its segments."""
         texts = texts.select("id", F.length("id").alias("length"))
-        length = F.col("length")
-        by_length = texts.where(self._longest(length) > self.segmented_length).withColumn("key", F.lit(0).cast("long"))
-        by_segment = self._segments(texts.where(self._shortest(length) <= self.segmented_length))
-        by_segment = by_segment.select("id", "length", self._segment_key(F.col("start")))
-        return by_length.unionByName(by_segment).select("id", "key", length.alias("level"))
+        cut = self._segments(texts.where(shortest_match(F.col("length"), self.score) <= MAX_SEGMENTED_LENGTH))
+        return cut.select("id", self._segment_key(F.col("start")), F.col("length").alias("level"))
 
     def probes(self, texts: DataFrame, mirrored: bool) -> DataFrame:
         """For each length that could match, a text tries its pieces wherever a segment could have stayed intact.
@@ -169,29 +183,22 @@ class _Routes:
         If two texts differ by ``edits`` inserted or deleted letters, then for some ``segment`` up to that number
         exactly ``segment`` edits fall before it and none inside. Each of those shifts it by one letter.
         """
-        own = F.length("id")
-        shortest, longest = self._shortest(own), own if mirrored else self._longest(own)
-        by_length = texts.where(own > self.segmented_length).select(
-            "id", F.lit(0).cast("long").alias("key"), shortest.alias("low"), longest.alias("high")
-        )
-
-        length, segment, shift = F.col("length"), F.col("segment"), F.col("shift")
-        segmented = texts.where(own <= self.segmented_length)
-        partners = segmented.withColumn("length", F.explode(F.sequence(shortest, longest)))
+        own, length, segment, shift = F.length("id"), F.col("length"), F.col("segment"), F.col("shift")
+        lengths = F.sequence(shortest_match(own, self.score), own if mirrored else longest_match(own, self.score))
+        partners = texts.where(own <= MAX_SEGMENTED_LENGTH).withColumn("length", F.explode(lengths))
         start = F.col("start") + shift
-        by_segment = (
+        return (
             self._segments(partners)
             .withColumn("shift", F.explode(F.sequence(-segment, segment, F.lit(2))))
-            .where(segment + F.abs(own - length - shift) <= self._edits(own + length))
+            .where(segment + F.abs(own - length - shift) <= most_edits(own + length, self.score))
             .where((start >= 0) & (start + F.col("width") <= own))
             .select("id", self._segment_key(start), length.alias("low"), length.alias("high"))
         )
-        return by_length.unionByName(by_segment)
 
     def _segments(self, rows: DataFrame) -> DataFrame:
         """Cut ``length`` letters into one more segment than any match can have edits."""
         length, segment = F.col("length"), F.col("segment")
-        count = self._edits(length + self._longest(length)) + 1
+        count = most_edits(length + longest_match(length, self.score), self.score) + 1
         start, end = (F.floor(number * length / count).cast("int") for number in (segment, segment + 1))
         numbered = rows.withColumn("segment", F.explode(F.sequence(F.lit(0), count - 1)))
         return numbered.withColumns({"start": start, "width": end - start})
@@ -199,12 +206,3 @@ class _Routes:
     @staticmethod
     def _segment_key(start: Column) -> Column:
         return F.xxhash64("length", "segment", F.substr("id", start + 1, "width")).alias("key")
-
-    def _shortest(self, length: Column) -> Column:
-        return F.ceil(length.cast("long") * self.least / (400 - self.least)).cast("int")
-
-    def _longest(self, length: Column) -> Column:
-        return F.floor(length.cast("long") * (400 - self.least) / self.least).cast("int")
-
-    def _edits(self, letters: Column) -> Column:
-        return F.floor(letters * (200 - self.least) / 200).cast("int")

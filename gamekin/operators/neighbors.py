@@ -1,32 +1,13 @@
 """The closest sparse vectors: exactly, or approximately at a measured recall."""
 
 from collections.abc import Sequence
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from gamekin.concurrency import concurrently
-from gamekin.kernels.sparse import nearest_by_each_in_tile, nearest_in_tile
-from gamekin.metrics import Metric
-from gamekin.operators import minhash, signatures
-from gamekin.operators.search import (
-    FOUND,
-    Itself,
-    calibration_sample,
-    closest,
-    floors_of,
-    once_per_pair,
-    ranked_by_each,
-    ranked_neighbors,
-)
-from gamekin.operators.tiles import Kernel, at_one_level, compare_by_key, compare_directly, compare_in_buckets
-from gamekin.sources.workspace import Staged, checkpoint
-
-# The least score that rounds to more than zero.
-POSITIVE = 1e-6
-# The first pass of an exact search looks at about this many items for each neighbour wanted.
-SEED_ITEMS_PER_NEIGHBOR = 16
+
+from pyspark.sql import DataFrame
+
+from gamekin.metrics import COSINE, POSITIVE, Metric
+from gamekin.operators import blocks, descent
+from gamekin.operators.search import Itself, calibration_sample, closest, ranked_by_each, ranked_neighbors
+from gamekin.sources.workspace import Staged
 
 
 def nearest(
@@ -45,96 +26,30 @@ def nearest(
     """
 
     def search(distinct: Staged, candidates: Staged, depth: int) -> DataFrame:
-        return _search_exactly(_with_floor(distinct, floor), candidates, metric, depth)
+        return blocks.search(None if queries is items else distinct, candidates, [metric], depth, floor)[0]
 
     return ranked_neighbors(queries, items, k, search, sign=metric.sign, itself=itself)
 
 
 def nearest_by_each(items: DataFrame, metrics: Sequence[Metric], k: int) -> list[DataFrame]:
-    """``nearest`` among the items themselves under each metric. Metrics that visit the same tiles do so in one pass."""
+    """``nearest`` among the items themselves under each metric, from one search in which each pair meets once."""
 
     def searches(distinct: Staged, candidates: Staged, depth: int) -> list[tuple[DataFrame, int]]:
-        queries = _with_floor(distinct, None)
-        together = [metric for metric in metrics if not signatures.worth_signing(queries, candidates, metric)]
-        kernel = Kernel(partial(nearest_by_each_in_tile, metrics=together, k=depth), f"{FOUND}, metric long")
-        shared = checkpoint(compare_directly(queries, candidates, kernel)) if together else None
-
-        def found(metric: Metric) -> tuple[DataFrame, int]:
-            if metric in together:
-                return shared.where(F.col("metric") == together.index(metric)).drop("metric"), metric.sign
-            return _search_exactly(queries, candidates, metric, depth), metric.sign
-
-        return concurrently(items.sparkSession, *(partial(found, metric) for metric in metrics))
+        finds = blocks.search(None, candidates, metrics, depth)
+        return [(found, metric.sign) for found, metric in zip(finds, metrics, strict=True)]
 
     return ranked_by_each(items, items, k, searches)
 
 
-def approximately_nearest(
-    items: DataFrame, metric: Metric, k: int, *, floor: float | None = None, recall: float = 0.9
-) -> DataFrame:
-    """Like ``nearest`` among the items themselves, with true scores, but finding only about ``recall`` of the rows.
+def approximately_nearest(items: DataFrame, k: int, recall: float = 0.9) -> DataFrame:
+    """Like ``nearest`` by positive cosine among the items themselves, but finding only ``recall`` of the rows.
 
-    Each item is compared with a fixed number of others in every tree of a min-hash forest. The number of trees is
-    what it takes to reach the recall on a sample whose neighbours are found exactly. Half of the trees sort by the
-    leading features and half by the trailing ones. Where no forest saves work, the search is exact.
+    Scores are true. Each item is compared with a few hundred others, however many there are, until the recall is
+    reached on a sample whose neighbours are found exactly.
     """
 
     def search(distinct: Staged, candidates: Staged, depth: int) -> DataFrame:
-        distinct = _with_floor(distinct, floor)
-        known = closest(_search_exactly(calibration_sample(distinct), candidates, metric, depth), depth, metric.sign)
-        sets = candidates.frame.withColumnRenamed("features", "tokens")
-        if not (forest := minhash.forest_covering(sets, candidates.rows, known.where("id != neighbor_id"), recall)):
-            return _search_exactly(distinct, candidates, metric, depth)
-        places, trees = forest
-        return once_per_pair(compare_in_buckets(distinct, candidates, places, _kernel(metric, depth), trees))
-
-    return ranked_neighbors(items, items, k, search, sign=metric.sign)
-
-
-def _search_exactly(queries: Staged, items: Staged, metric: Metric, depth: int) -> DataFrame:
-    """Search in two passes, unless the inputs are too small to repay it.
-
-    The first pass tries each query's most promising signatures. The last neighbour found there sets a floor, and
-    the second pass visits only the signatures and levels that could still reach it.
-    """
-    kernel = _kernel(metric, depth)
-    if not signatures.worth_signing(queries, items, metric):
-        return compare_directly(queries, items, kernel)
-
-    frequencies = signatures.feature_frequencies(items, metric, queries)
-
-    def posted() -> DataFrame:
-        signed = signatures.signatures(items, frequencies, items.rows, metric)
-        signed = signed.unionByName(signatures.stranger_signatures(items, metric))
-        never_negative = all(side.frame.where("array_min(weights) < 0").isEmpty() for side in (queries, items))
-        return checkpoint(signatures.as_postings(signed, per_kind=depth if never_negative else None))
-
-    def planned() -> DataFrame:
-        signed = signatures.signatures(queries, frequencies, items.rows, metric).where("role != 'item'")
-        return checkpoint(signed.withColumn("is_seed", _is_seed(depth)))
-
-    postings, asked = concurrently(items.frame.sparkSession, posted, planned)
-    first_pass = compare_by_key(queries, items, at_one_level(asked.where("is_seed")), at_one_level(postings), kernel)
-    best = checkpoint(closest(once_per_pair(first_pass), depth, metric.sign))
-
-    raised = queries.frame.join(floors_of(best, depth).withColumnRenamed("floor", "reached"), "id", "left")
-    raised = checkpoint(raised.withColumn("floor", F.coalesce("reached", "floor")).drop("reached"))
-    untried = asked.where("NOT is_seed").drop("is_seed").unionByName(signatures.stranger_signatures(queries, metric))
-    probes = signatures.as_probes(untried.join(raised.select("id", "floor").hint("merge"), "id"), metric)
-    second_pass = compare_by_key(queries.derive(raised), items, checkpoint(probes), postings, kernel)
-    return once_per_pair(best.drop("rank").unionByName(second_pass))
-
-
-def _is_seed(depth: int) -> Column:
-    """Whether a signature is among a query's most promising. Those too rare to fill a list come last."""
-    by_promise = Window.partitionBy("id").orderBy(F.col("expected") < depth, "handicap", "key")
-    items_before = F.sum("expected").over(by_promise.rowsBetween(Window.unboundedPreceding, -1))
-    return F.coalesce(items_before, F.lit(0)) < SEED_ITEMS_PER_NEIGHBOR * depth
-
-
-def _kernel(metric: Metric, depth: int) -> Kernel:
-    return Kernel(partial(nearest_in_tile, metric=metric, k=depth), FOUND)
-
+        (known,) = blocks.search(calibration_sample(distinct), candidates, [COSINE], depth, POSITIVE)
+        return descent.similar_pairs(candidates, depth, closest(known, depth, COSINE.sign), recall)
 
-def _with_floor(queries: Staged, floor: float | None) -> Staged:
-    return queries.derive(queries.frame.withColumn("floor", F.lit(floor).cast("double")))
+    return ranked_neighbors(items, items, k, search, sign=COSINE.sign)

@@ -42,9 +42,14 @@ def carry(sliced: DataFrame, key: str, order: Sequence[str], value: Column, into
 
 def number_rows(frame: DataFrame, order: Sequence[str], into: str) -> DataFrame:
     """Number all rows from 0 along ``order``, which must tell any two rows apart."""
+    return running_total(frame, order, F.lit(1), into)
+
+
+def running_total(frame: DataFrame, order: Sequence[str], amount: Column, into: str) -> DataFrame:
+    """Give each row the sum of the whole-numbered ``amount`` over all rows before it along ``order``."""
     sliced = in_slices(frame, order)
-    sizes = sorted(sliced.groupBy(SLICE).count().collect())
+    sizes = sorted(sliced.groupBy(SLICE).agg(F.sum(amount)).collect())
     starts = zip((number for number, _ in sizes), accumulate((size for _, size in sizes), initial=0), strict=False)
     offsets = F.broadcast(small_table(frame.sparkSession, starts, f"{SLICE} int, _offset long"))
-    place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)) - 1
-    return sliced.join(offsets, SLICE).withColumn(into, F.col("_offset") + place).drop(SLICE, "_offset")
+    so_far = F.sum(amount).over(Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return sliced.join(offsets, SLICE).withColumn(into, F.col("_offset") + so_far - amount).drop(SLICE, "_offset")

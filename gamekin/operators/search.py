@@ -77,11 +77,6 @@ def closest(found: DataFrame, depth: int, sign: int) -> DataFrame:
     return top_k(found, ["id"], [F.desc("score") if sign > 0 else F.asc("score"), "neighbor_id"], depth)
 
 
-def once_per_pair(found: DataFrame) -> DataFrame:
-    """Merge the finds of pairs that met in several tiles. Ranking them afterwards needs no second shuffle."""
-    return found.repartition("id").groupBy("id", "neighbor_id").agg(F.max("score").alias("score"))
-
-
 def floors_of(best: DataFrame, depth: int) -> DataFrame:
     """``(id, floor, floor_id)``: the last place of each full list of ``closest``, which a further find must beat."""
     return best.where(F.col("rank") == depth).selectExpr("id", "score AS floor", "neighbor_id AS floor_id")
@@ -99,6 +94,11 @@ def calibration_sample(queries: Staged) -> Staged:
     return stage(arbitrary_rows(queries, CALIBRATION_QUERIES, "calibration"))
 
 
+def safe_recall(recall: float) -> float:
+    """The recall to reach on that sample, so that chance does not leave the whole table below the one asked for."""
+    return recall + (1 - recall) / 5
+
+
 def digest(vectors: DataFrame) -> Column:
     """128 bits that identify a row's content apart from its id."""
     content = [name for name in vectors.columns if name != "id"]

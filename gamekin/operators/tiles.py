@@ -15,21 +15,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gamekin import effort
 from gamekin.limits import Limits
 from gamekin.operators.joins import balanced_join
 from gamekin.sources.workspace import Staged, checkpoint, stage
 
 # Fewer comparisons than this do not repay a task of their own.
 MIN_TASK_COMPARISONS = 500_000
+MIN_TASK_ROWS = 4096
 MAX_TASK_OUTPUT_BYTES = 128 << 20
 MAX_PARTITIONS = 200_000
 
 
 class Kernel(NamedTuple):
-    """What to do with the two non-empty blocks of a tile, and the schema of the result."""
+    """What to do with the two non-empty blocks of a tile, and the schema of the result.
+
+    ``counted_as`` names the tile's pairs for ``gamekin.effort``, unless the kernel counts them itself.
+    """
 
     compare: Callable[[pa.Table, pa.Table], pa.Table]
     schema: StructType | str
+    counted_as: str | None = "met"
+
+
+def block_rows(side: Staged) -> int:
+    """How many rows of a table one side of a tile holds."""
+    limits = Limits.of(side.frame.sparkSession)
+    return max(1, min(limits.block_rows, limits.block_bytes * side.rows // max(side.bytes, 1)))
 
 
 def worth_routing(left: Staged, right: Staged, signatures: float) -> bool:
@@ -44,8 +56,8 @@ def compare_directly(left: Staged, right: Staged, kernel: Kernel, *, mirrored: b
     """
     cores = left.frame.sparkSession.sparkContext.defaultParallelism
     wanted = max(1, min(cores, left.rows * right.rows // MIN_TASK_COMPARISONS))
-    right_blocks = max(1, math.ceil(right.rows / _block_rows(right)))
-    left_blocks = max(math.ceil(left.rows / _block_rows(left)), math.ceil(wanted / right_blocks))
+    right_blocks = max(1, math.ceil(right.rows / block_rows(right)))
+    left_blocks = max(math.ceil(left.rows / block_rows(left)), math.ceil(wanted / right_blocks))
     if mirrored:
         left_blocks = right_blocks = max(right_blocks, round(math.sqrt(wanted)))
     tiles = left_blocks * right_blocks
@@ -57,18 +69,59 @@ def compare_directly(left: Staged, right: Staged, kernel: Kernel, *, mirrored: b
         # A small side with many copies would otherwise be copied by a single task.
         copiers = min(side.bytes * other_blocks // MAX_TASK_OUTPUT_BYTES, MAX_PARTITIONS)
         rows = side.frame.repartition(copiers, "id") if copiers > blocks else side.frame
-        copies = _copies(rows, F.lit(blocks), F.lit(other_blocks), number).dropna(subset="tile")
-        if tiles > MAX_PARTITIONS:
-            return copies.repartition(MAX_PARTITIONS, "tile")
-        return copies.withColumn("tile", F.col("tile").cast("int")).repartitionById(tiles, "tile")
+        return _copies(rows, F.lit(blocks), F.lit(other_blocks), number).dropna(subset="tile")
 
     ours = dealt(left, left_blocks, right_blocks, tile)
     theirs = dealt(right, right_blocks, left_blocks, lambda own, other: tile(other, own))
-    return _run(ours, theirs, kernel)
+    return compare_numbered(ours, theirs, tiles, tiles, kernel)
+
+
+def compare_numbered(left: DataFrame, right: DataFrame, tiles: int, filled: int, kernel: Kernel) -> DataFrame:
+    """Compare rows that bear the number of their ``tile``, below ``tiles``. About ``filled`` numbers are in use."""
+    return _run(_dealt(left, tiles, filled), _dealt(right, tiles, filled), kernel)
+
+
+def compare_within(rows: DataFrame, tiles: int, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Like ``compare_numbered`` for tiles that compare one block with itself."""
+    count = effort.counter()
+
+    def compare_tile(block: pa.Table) -> pa.Table:
+        count(moved=block.num_rows)
+        return compare(block.drop_columns("tile"))
+
+    return _dealt(rows, tiles, tiles).groupBy("tile").applyInArrow(compare_tile, schema)
+
+
+def compare_in_groups(left: Staged, visits: Staged, right: Staged, kernel: Kernel) -> DataFrame:
+    """Compare left rows with the right rows of each ``group`` that they visit. Each pair meets once at most.
+
+    The groups are of bounded size, but may have any number of visitors. One without visitors is not shuffled.
+
+    Args:
+        visits: Distinct ``(id, group)``. Further columns reach the kernel with the left row.
+    """
+    parts = stage(visits.frame.groupBy("group").agg(F.ceil(F.count("*") / block_rows(left)).alias("_parts")))
+    cores = left.frame.sparkSession.sparkContext.defaultParallelism
+    blocks = sum(side.rows // max(block_rows(table), MIN_TASK_ROWS) for side, table in ((visits, left), (right, right)))
+    partitions = min(max(cores, blocks), MAX_PARTITIONS)
+
+    own = F.xxhash64("group", F.pmod(F.xxhash64("id"), "_parts"))
+    placed = balanced_join(visits.frame, parts, "group").withColumn("tile", own).drop("group", "_parts")
+    ours = left.frame.repartition(partitions, "id").join(placed.repartition(partitions, "id").hint("merge"), "id")
+    copies = balanced_join(right.frame, parts, "group").selectExpr("*", "explode(sequence(0L, _parts - 1)) AS _part")
+    theirs = copies.withColumn("tile", F.xxhash64("group", "_part")).drop("group", "_parts", "_part")
+    return _run(ours.repartition(partitions, "tile"), theirs.repartition(partitions, "tile"), kernel)
 
 
 def compare_by_key(
-    left: Staged, right: Staged, probes: DataFrame, postings: DataFrame, kernel: Kernel, *, others_only: bool = False
+    left: Staged,
+    right: Staged,
+    probes: DataFrame,
+    postings: DataFrame,
+    kernel: Kernel,
+    *,
+    others_only: bool = False,
+    windows: bool = False,
 ) -> DataFrame:
     """Compare each left row with at least the right rows posted under a key and level that it probes.
 
@@ -82,9 +135,10 @@ def compare_by_key(
         probes: ``(id, key, low, high)``: a left row asks for the levels ``low`` to ``high`` of a key.
         postings: ``(id, key, level)``: a right row is found under a key, at one of a few whole-numbered levels.
         others_only: A row need not meet itself, so keys that no other row uses are skipped.
+        windows: Probes ask for a few levels anywhere, rather than for the lowest ones.
     """
     limits = Limits.of(probes.sparkSession)
-    shelves = stage(_shelves(probes, postings, limits, others_only))
+    shelves = stage(_shelves(probes, postings, limits, others_only, windows))
     visits = balanced_join(probes, shelves, "key").where("low <= last AND high >= first")
     # A visit to a small shelf meets the right side of a whole pack.
     met = F.sum(F.greatest("right_rows", F.lit(limits.pack_rows // 2)))
@@ -97,7 +151,7 @@ def compare_by_key(
         return compare_directly(broad, right, kernel)
 
     narrow = checkpoint(probes.join(broad.frame.select("id").hint("merge"), "id", "left_anti"))
-    their_shelves = checkpoint(_shelves(narrow, postings, limits, others_only))
+    their_shelves = checkpoint(_shelves(narrow, postings, limits, others_only, windows))
     routed = _compare_shelved(left, right, narrow, postings, their_shelves, kernel)
     return routed.unionByName(compare_directly(broad, right, kernel))
 
@@ -113,15 +167,16 @@ def at_one_level(keys: DataFrame) -> DataFrame:
     return keys.select("id", "key", *(F.lit(0).alias(name) for name in ("level", "low", "high")))
 
 
-def _shelves(probes: DataFrame, postings: DataFrame, limits: Limits, others_only: bool) -> DataFrame:
+def _shelves(probes: DataFrame, postings: DataFrame, limits: Limits, others_only: bool, windows: bool) -> DataFrame:
     """Merge each key's neighbouring levels into shelves, and count the rows on both sides of every probed shelf."""
     rows, some_id = F.count("*").alias("rows"), F.min(F.xxhash64("id"))
     levels = postings.groupBy("key", "level").agg(rows, some_id.alias("holder"))
     # Shelves grow fourfold, so a probe that reaches only the first few rows of a key is spared all the others.
     first_shelf_rows = limits.pack_rows / 8
     so_far = F.sum("rows").over(Window.partitionBy("key").orderBy("level"))
+    shelf = 2 * so_far / limits.pack_rows if windows else F.log(4.0, 1 + 3 * so_far / first_shelf_rows)
     shelves = (
-        levels.withColumn("shelf", F.floor(F.log(4.0, 1 + 3 * so_far / first_shelf_rows)))
+        levels.withColumn("shelf", F.floor(shelf))
         .groupBy("key", "shelf")
         .agg(
             F.min("level").alias("first"),
@@ -144,15 +199,15 @@ def _compare_shelved(
     left: Staged, right: Staged, probes: DataFrame, postings: DataFrame, shelves: DataFrame, kernel: Kernel
 ) -> DataFrame:
     """Split the large shelves into tiles, pack the small ones together, and compare the rows that they hold."""
-    limits = Limits.of(probes.sparkSession)
+    pack_rows = min(Limits.of(probes.sparkSession).pack_rows, block_rows(left), block_rows(right))
     ours, theirs = F.col("left_rows"), F.col("right_rows")
-    packed = ours + theirs <= limits.pack_rows
-    left_blocks = F.when(packed, 1).otherwise(F.ceil(ours / _block_rows(left)))
-    right_blocks = F.when(packed, 1).otherwise(F.ceil(theirs / _block_rows(right)))
+    packed = ours + theirs <= pack_rows
+    left_blocks = F.when(packed, 1).otherwise(F.ceil(ours / block_rows(left)))
+    right_blocks = F.when(packed, 1).otherwise(F.ceil(theirs / block_rows(right)))
     packed_rows, tile_rows = shelves.agg(
         F.sum(F.when(packed, ours + theirs)), F.sum(ours * right_blocks + theirs * left_blocks)
     ).first()
-    pack = F.pmod(F.xxhash64("key"), F.lit(1 + (packed_rows or 0) // limits.pack_rows))
+    pack = F.pmod(F.xxhash64("key"), F.lit(1 + (packed_rows or 0) // pack_rows))
     bucket = F.when(packed, pack).otherwise(F.xxhash64("key", "first"))
     place = [bucket.alias("bucket"), left_blocks.alias("left_blocks"), right_blocks.alias("right_blocks")]
     layout = stage(shelves.select("key", "first", "last", *place))
@@ -167,8 +222,8 @@ def _compare_placed(
 ) -> DataFrame:
     """Attach the rows to their ``(id, bucket, left_blocks, right_blocks)`` and compare each bucket's tiles."""
     cores = left.frame.sparkSession.sparkContext.defaultParallelism
-    task_rows = 8 * min(_block_rows(left), _block_rows(right))
-    partitions = min(max(cores, tile_rows // max(task_rows, 4096)), MAX_PARTITIONS)
+    task_rows = 8 * min(block_rows(left), block_rows(right))
+    partitions = min(max(cores, tile_rows // max(task_rows, MIN_TASK_ROWS)), MAX_PARTITIONS)
 
     def placed(side: Staged, places: DataFrame) -> DataFrame:
         distinct = places.select("id", "bucket", "left_blocks", "right_blocks").repartition(partitions, "id").distinct()
@@ -194,17 +249,24 @@ def _copies(side: DataFrame, blocks: Column, other_blocks: Column, tile: Callabl
     return copies.select(tile(own, F.col("_other")).alias("tile"), *(F.col(c).alias(c) for c in side.columns))
 
 
+def _dealt(copies: DataFrame, tiles: int, filled: int) -> DataFrame:
+    """Deal numbered tiles to the tasks in turn, which is more even than hashing them."""
+    partitions = min(max(filled, 1), MAX_PARTITIONS)
+    if tiles > MAX_PARTITIONS:
+        return copies.repartition(partitions, "tile")
+    return copies.withColumn("tile", F.col("tile").cast("int")).repartitionById(partitions, "tile")
+
+
 def _run(left: DataFrame, right: DataFrame, kernel: Kernel) -> DataFrame:
-    compare = kernel.compare
+    compare, counted_as, count = kernel.compare, kernel.counted_as, effort.counter()
 
     def compare_tile(ours: pa.Table, theirs: pa.Table) -> pa.Table:
         if not (ours.num_rows and theirs.num_rows):
             return pa.table({})
+        pairs = {counted_as: ours.num_rows * theirs.num_rows} if counted_as else {}
+        count(moved=ours.num_rows + theirs.num_rows, **pairs)
         return compare(ours.drop_columns("tile"), theirs.drop_columns("tile"))
 
+    # Both sides may stem from one table, whose columns Spark could not tell apart without new names.
+    right = right.select(*(F.col(name).alias(name) for name in right.columns))
     return left.groupBy("tile").cogroup(right.groupBy("tile")).applyInArrow(compare_tile, kernel.schema)
-
-
-def _block_rows(side: Staged) -> int:
-    limits = Limits.of(side.frame.sparkSession)
-    return max(1, min(limits.block_rows, limits.block_bytes * side.rows // max(side.bytes, 1)))

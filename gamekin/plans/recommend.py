@@ -4,24 +4,23 @@ A title is first matched to a game. Neighbours are then found once per distinct
 the requests, so a popular title costs no more than any other.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamekin.concurrency import for_each
 from gamekin.functions.ratings import as_percent
-from gamekin.functions.text import list_pieces, terms, without_stop_words
+from gamekin.functions.text import list_pieces, terms
 from gamekin.limits import Limits
-from gamekin.metrics import DOT
+from gamekin.metrics import DOT, POSITIVE
 from gamekin.operators.fuzzy import best_match, match_candidates
 from gamekin.operators.joins import balanced_join
-from gamekin.operators.neighbors import POSITIVE, nearest
+from gamekin.operators.neighbors import nearest
 from gamekin.operators.ordering import number_rows
 from gamekin.operators.ranking import top_k
 from gamekin.operators.search import Itself, closest
 from gamekin.operators.stacking import stacked_by
 from gamekin.operators.vectors import pack_vectors
+from gamekin.operators.word_lists import WordList, with_unlisted
 from gamekin.plans.features import BLOCKS, META, Corpus, feature_name
 from gamekin.plans.similarity import as_lists, only, rating_neighbors
 from gamekin.sources.workspace import Staged, checkpoint, stage
@@ -103,10 +102,10 @@ def for_title_lists(matches: DataFrame, corpus: Corpus, k: int) -> DataFrame:
     return named.selectExpr("id AS list_id", "chosen_games", "rank", "neighbor_id AS item_id", "name", "score")
 
 
-def keyword_search(requests: DataFrame, corpus: Corpus, stop_words: Sequence[str], k: int) -> DataFrame:
+def keyword_search(requests: DataFrame, corpus: Corpus, stop_words: WordList, k: int) -> DataFrame:
     """For each request, the games with the greatest summed weight of its title's terms, in either block."""
-    keywords = F.array_distinct(without_stop_words(terms(F.lower("title")), stop_words))
-    asked = requests.select("query_no", F.explode(keywords), F.lit(1)).toDF("id", "feature", "weight")
+    keywords = with_unlisted(requests, "keywords", F.array_distinct(terms(F.lower("title"))), stop_words)
+    asked = keywords.select("query_no", F.explode("keywords"), F.lit(1)).toDF("id", "feature", "weight")
     features = corpus.features().selectExpr("appid AS id", "term AS feature", "weight")
     relevant = balanced_join(features, asked.select("feature").distinct(), "feature")
     queries = pack_vectors(asked)

@@ -1,25 +1,28 @@
 """Which games are alike: neighbour lists ``(appid, rank, neighbor_id, score)``, close pairs and families."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamekin.concurrency import for_each
-from gamekin.metrics import COSINE, EUCLIDEAN, JACCARD, Metric, metric_named
+from gamekin.metrics import COSINE, EUCLIDEAN, JACCARD, POSITIVE, Metric, metric_named
 from gamekin.operators.joins import balanced_join
-from gamekin.operators.neighbors import POSITIVE, nearest
+from gamekin.operators.neighbors import nearest
 from gamekin.operators.pairs import similarity_groups
 from gamekin.operators.scalar import nearest_values
 from gamekin.operators.search import Itself
 from gamekin.operators.stacking import stacked_by
 from gamekin.operators.vectors import pack_vectors
+from gamekin.operators.word_lists import WordList
 from gamekin.plans import tags
 from gamekin.plans.datasets import usable_descriptions
 from gamekin.plans.features import META, TEXT, Corpus, blocks_for, feature_name, term_bags, term_counts, tfidf
 from gamekin.sources.workspace import checkpoint
 
 NEIGHBORS = 20
+# By default, games are a close pair from this dot product on, and of one family from this share of common terms.
+LARGE_DOT, FAMILY_OVERLAP = 8.0, 0.5
 RATING_METRICS = ("euclidean", "cosine", "jaccard")
 
 
@@ -53,7 +56,7 @@ def description_neighbors(corpus: Corpus, k: int) -> DataFrame:
     return as_lists(nearest(vectors, vectors, COSINE, k, floor=POSITIVE))
 
 
-def unlisted_weights(corpus: Corpus, games: DataFrame, descriptions: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def unlisted_weights(corpus: Corpus, games: DataFrame, descriptions: DataFrame, stop_words: WordList) -> DataFrame:
     """``(appid, term, weight)`` for the descriptions of games not in the catalog, by the catalog's vocabulary."""
     unlisted = usable_descriptions(descriptions, stop_words, without=games)
     return tfidf(term_counts(term_bags(checkpoint(unlisted), "clean_text")), corpus.rarities)

@@ -156,3 +156,13 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "stop_words": [("the",), ("of",)],
         "embeddings": [(number, mostly(rng.choices([0.0, 0.5, -2.0], k=3), *odd_vectors)) for number in range(120)],
     }
+
+
+def themed_vectors(count: int) -> dict[int, dict[str, float]]:
+    """Weights like those of descriptions: faint common words, and rarer ones from two of twenty themes."""
+    rng, vectors = random.Random(5), {}
+    for number in range(count):
+        common = {f"m{int(rng.paretovariate(0.6))}": 0.15 for _ in range(12)}
+        themed = (f"m{theme}_{rng.randrange(60)}" for theme in rng.sample(range(20), 2) for _ in range(12))
+        vectors[number] = common | {word: 0.5 + rng.random() ** 3 * 2 for word in themed}
+    return vectors

@@ -15,8 +15,9 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
-        # Thousands of tiny tasks run faster in a little memory that is reused than in much that is fresh.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:+UseTransparentHugePages",
+        # Thousands of tiny tasks run faster in a little memory that is reused, and without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:+UseTransparentHugePages "
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "2m",
     }
     session = build_session("local[*]", settings)

@@ -32,6 +32,8 @@ AS_IF_HUGE = {
     "crowded_rows": 4,
     "comparisons_per_signature": 0,
     "routed_percent": 10**9,
+    "paired_rows": 2,
+    "bucket_rows": 3,
 }
 
 

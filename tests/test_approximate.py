@@ -6,9 +6,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from gamekin import effort
 from gamekin.jobs import datasets, ratings, similarity, titles
+from gamekin.metrics import COSINE, POSITIVE
+from gamekin.operators.neighbors import approximately_nearest, nearest
 from tests.brute_force import vector_score
+from tests.catalogs import themed_vectors
 from tests.support import connect, expected_rows, limits, rows_of
+from tests.test_sparse_search import packed
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -36,7 +41,7 @@ def assert_good_lists(found: list[tuple], exact_lists: list[tuple], true_score,
         lists[id_].append((-sign * score, neighbor))
     assert all(entries == sorted(set(entries)) for entries in lists.values())
     last = {id_: score for id_, _, _, score in sorted(exact_lists)}
-    assert sum(sign * score >= sign * last[id_] for id_, _, _, score in found) >= 0.85 * len(exact_lists)
+    assert sum(sign * score >= sign * last[id_] for id_, _, _, score in found) >= 0.9 * len(exact_lists)
 
 
 def test_content_neighbors(spark, tables):
@@ -57,6 +62,19 @@ def test_description_neighbors(spark, tables):
     assert_good_lists(found, exact_lists, lambda a, b: vector_score("cosine", vectors[a], vectors[b]), sign=1)
 
 
+def test_the_recall_is_reached_on_a_share_of_the_pairs_that_falls_as_the_table_grows(spark):
+    def share(size: int) -> float:
+        vectors = themed_vectors(size)
+        table = packed(spark, vectors)
+        with effort.measured(spark) as work:
+            found = rows_of(approximately_nearest(table, 20))
+        exact_lists = rows_of(nearest(table, table, COSINE, 20, floor=POSITIVE))
+        assert_good_lists(found, exact_lists, lambda a, b: vector_score("cosine", vectors[a], vectors[b]), sign=1)
+        return work["met"] / (size * (size - 1) / 2)
+
+    assert 2 * share(4500) < share(1500) < 0.7
+
+
 def test_dense_neighbors(spark, tables):
     vectors = dict(connect(tables).sql("SELECT vec_id, embedding FROM embeddings").fetchall())
     exact_lists = [tuple(row.values())[1:] for row in exact(tables, "knn_join") if row["metric"] == "euclidean"]

@@ -2,14 +2,19 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
+from gamekin import effort
 from gamekin.operators import dense
 from gamekin.operators.dense import knn_join
+from gamekin.operators.pivots import PivotTree
 from gamekin.operators.scalar import nearest_values
-from gamekin.sources.workspace import small_table
+from gamekin.operators.search import CALIBRATION_QUERIES
+from gamekin.sources.workspace import small_table, stage
 from tests.brute_force import ranked, rounded, vector_score
 from tests.support import assert_close, limits, rows_of
 
@@ -48,22 +53,36 @@ def test_nearest_values_under_heavy_ties(spark, any_scale, k):
     assert_close(rows_of(nearest_values(table, table, k)), expected, tolerance=0)
 
 
-def test_the_approximate_search_reaches_its_recall_on_a_fraction_of_the_pairs(spark, monkeypatch):
-    rng, size, k = np.random.default_rng(3), 2000, 10
+def clustered(spark, size: int) -> tuple[np.ndarray, DataFrame]:
+    rng = np.random.default_rng(3)
     points = rng.normal(0, 3, (40, 8))[rng.integers(40, size=size)] + rng.normal(0, 1, (size, 8))
-    scored, plain = spark.sparkContext.accumulator(0), dense.compare_by_key
+    return points, small_table(spark, enumerate(points.tolist()), "id long, vector array<double>")
 
-    def counted(queries, items, probes, postings, kernel):
-        def compare(ours, theirs):
-            scored.add(ours.num_rows * theirs.num_rows)
-            return kernel.compare(ours, theirs)
 
-        return plain(queries, items, probes, postings, kernel._replace(compare=compare))
-
-    monkeypatch.setattr(dense, "compare_by_key", counted)
-    table = small_table(spark, enumerate(points.tolist()), "id long, vector array<double>")
-    with limits(spark, pack_rows=48):
+def test_the_approximate_search_reaches_its_recall_on_a_fraction_of_the_pairs(spark):
+    size, k = 2000, 10
+    points, table = clustered(spark, size)
+    with limits(spark, pack_rows=48), effort.measured(spark) as work:
         found = dense.approximate_knn_join(table, k).collect()
     last = [np.sort(np.linalg.norm(points - point, axis=1))[k] for point in points]
-    assert sum(row.score <= last[row.id] + 1e-6 for row in found) >= 0.88 * size * k
-    assert 0 < scored.value < 0.1 * size**2
+    assert sum(row.score <= last[row.id] + 1e-6 for row in found) >= 0.9 * size * k
+    assert 0 < work["met"] - CALIBRATION_QUERIES * size < 0.1 * size**2
+
+
+def test_a_tree_of_several_levels_finds_the_exact_neighbors_of_other_queries_in_a_fraction_of_the_pairs(spark):
+    points, table = clustered(spark, 6000)
+    with limits(spark, block_rows=40, comparisons_per_signature=0), effort.measured(spark) as work:
+        found = rows_of(knn_join(table.where("id < 300"), table, "euclidean", 5), "id", "rank", "neighbor_id")
+    nearest = [np.argsort(np.linalg.norm(points - point, axis=1))[1:6] for point in points[:300]]
+    assert found == [(id_, rank, other) for id_, ids in enumerate(nearest) for rank, other in enumerate(ids, start=1)]
+    assert work["met"] < 0.1 * 300 * len(points)
+
+
+def test_cells_stay_bounded_and_within_their_radii_when_all_distances_tie(spark):
+    corners = np.eye(400).tolist()
+    tree = PivotTree(stage(small_table(spark, enumerate(corners), "id long, vector array<double>")), cell_rows=30)
+    leaves = {node.id: node for level in tree.levels for node in level.frame.where("leaf").collect()}
+    members = tree.members.frame.collect()
+    assert sorted(row.id for row in members) == list(range(400))
+    assert max(Counter(row.group for row in members).values()) <= 30 and len(tree.levels) <= 5
+    assert all(math.dist(row.vector, leaves[row.group].vector) <= leaves[row.group].radius + 1e-9 for row in members)

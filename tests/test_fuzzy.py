@@ -3,16 +3,18 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gamekin import effort
 from gamekin.kernels.subsequence import matches_in_tile
 from gamekin.operators import fuzzy
 from gamekin.sources.workspace import small_table
 from tests.brute_force import fuzzy_score
-from tests.support import rows_of
+from tests.support import limits, rows_of
 
 
 def misspelt_titles(seed: int, count: int) -> dict[int, str | None]:
@@ -101,3 +103,45 @@ def test_fuzzy_self_join(names, any_scale):
     pairs = combinations(filter(NAMES.get, NAMES), 2)
     scored = [(a, b, NAMES[a], NAMES[b], fuzzy_score(NAMES[a], NAMES[b])) for a, b in pairs]
     assert rows_of(fuzzy.fuzzy_self_join(names, "game", "name", 90)) == [pair for pair in scored if pair[-1] >= 90]
+
+
+def store_titles(count: int) -> list[str]:
+    """Different titles of two to four invented words."""
+    rng = random.Random(8)
+    syllables = [first + vowel + last for first in "bdfghklmnprstvwz" for vowel in "aeiou" for last in ["", *"lnrs"]]
+    words = ["".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(count)]
+    return sorted({" ".join(rng.choices(words, k=rng.randint(2, 4))) for _ in range(count)})
+
+
+def roughly_typed(names: list[str], count: int) -> list[str]:
+    """Some of the names with about every fifth letter wrong, missing or doubled."""
+    rng = random.Random(9)
+    typed = ("".join(rng.choice([c] * 9 + ["e", "", 2 * c, "o"]) for c in name) for name in rng.sample(names, count))
+    return sorted(set(filter(None, typed)))
+
+
+def pairs_of_similar_length(ours: list[str], theirs: list[str], score: int) -> int:
+    a, b = np.array([len(text) for text in ours])[:, None], np.array([len(text) for text in theirs])
+    return int((400 * np.minimum(a, b) >= (2 * score - 1) * (a + b)).sum())
+
+
+def test_envelopes_rule_out_more_pairs_than_lengths_do_and_lose_none(spark):
+    names = store_titles(6000)
+    typed = roughly_typed(names, 150)
+    tables = small_table(spark, zip(typed), "title string"), "title", small_table(spark, zip(names), "name string")
+    with limits(spark, comparisons_per_signature=0, block_rows=8), effort.measured(spark) as work:
+        found = rows_of(fuzzy.fuzzy_join(*tables, "name"))
+    assert found == scores_in_tile(typed, names, 60)
+    assert work["met"] < 0.9 * pairs_of_similar_length(typed, names, 60)
+
+
+def test_titles_with_a_fair_match_meet_few_of_the_names_of_similar_length(spark):
+    names = store_titles(4000)
+    best = [row for row in scores_in_tile(roughly_typed(names, 100), names, 74, best_only=True) if row[2] <= 87]
+    typed = sorted({title for title, _, _ in best})
+    candidates = fuzzy.match_candidates(small_table(spark, zip(names), "name string"), "name")
+    with limits(spark, comparisons_per_signature=0, pack_rows=8), effort.measured(spark) as work:
+        found = rows_of(fuzzy.best_match(small_table(spark, zip(typed), "title string"), "title", candidates))
+    tied = {title: [row for row in best if row[0] == title] for title in typed}
+    assert found == [(title, rows[0][1:2], rows[0][2], len(rows)) for title, rows in tied.items()]
+    assert work["met"] < 0.3 * pairs_of_similar_length(typed, names, 74)

@@ -1,18 +1,25 @@
 """Searches on sparse vectors equal brute force, however they are routed and split."""
 
 import random
+from functools import partial
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gamekin.metrics import COSINE, DOT, JACCARD, METRICS, metric_named
+from gamekin import effort
+from gamekin.kernels.impacts import Ranking
+from gamekin.metrics import COSINE, DOT, JACCARD, METRICS, POSITIVE, metric_named
 from gamekin.operators import signatures
-from gamekin.operators.neighbors import POSITIVE, nearest
+from gamekin.operators.neighbors import nearest, nearest_by_each
 from gamekin.operators.pairs import similar_pairs, similarity_groups
 from gamekin.operators.vectors import pack_vectors
 from gamekin.sources.workspace import small_table, stage
 from tests.brute_force import Vector, lowest_connected, ranked, rounded, vector_score
+from tests.catalogs import themed_vectors
 from tests.support import AS_IF_HUGE, assert_close, limits, rows_of
 
 K = 3
@@ -50,12 +57,6 @@ def vectors(spark):
     return packed(spark, VECTORS)
 
 
-@pytest.fixture(autouse=True)
-def poor_first_pass(monkeypatch):
-    """Leave most of the work to the second pass, whose bounds are what could go wrong."""
-    monkeypatch.setattr("gamekin.operators.neighbors.SEED_ITEMS_PER_NEIGHBOR", 1)
-
-
 @pytest.mark.parametrize("metric", METRICS)
 def test_nearest(vectors, any_scale, metric):
     lowest = metric == "euclidean"
@@ -63,11 +64,79 @@ def test_nearest(vectors, any_scale, metric):
     assert_close(rows_of(nearest(vectors, vectors, METRICS[metric], K)), expected)
 
 
-def test_nearest_when_only_the_selective_queries_are_routed(spark, vectors):
-    with limits(spark, **AS_IF_HUGE | {"routed_percent": 20}):
-        found = rows_of(nearest(vectors, vectors, COSINE, K))
-    expected = ranked(VECTORS, VECTORS, K, lambda a, b: None if a == b else score("cosine", a, b), lowest=False)
-    assert_close(found, expected)
+def test_one_search_serves_all_metrics_and_no_pair_meets_twice(spark, vectors):
+    with limits(spark, block_rows=24), effort.measured(spark) as work:
+        lists = [rows_of(found) for found in nearest_by_each(vectors, list(METRICS.values()), K)]
+    for metric, found in zip(METRICS, lists, strict=True):
+        scores = {(a, b): score(metric, a, b) for a in VECTORS for b in VECTORS if a != b}
+        assert_close(found, ranked(VECTORS, VECTORS, K, lambda *pair: scores.get(pair), lowest=metric == "euclidean"))
+    assert 0 < work["met"] <= len(VECTORS) * (len(VECTORS) - 1) / 2
+
+
+def as_block(vectors: dict[int, Vector], asks) -> pa.Table:
+    floors = pa.list_(pa.struct({"metric": pa.int64(), "neighbor_id": pa.int64(), "closeness": pa.float64()}))
+    return pa.table(
+        {
+            "id": list(vectors),
+            "features": pa.array([list(vector) for vector in vectors.values()], pa.list_(pa.int64())),
+            "weights": pa.array([list(vector.values()) for vector in vectors.values()], pa.list_(pa.float64())),
+            "floors": pa.array([[]] * len(vectors), floors),
+            "asks": list(map(asks, vectors)),
+        }
+    )
+
+
+weights = st.sampled_from([1.0, 1.0, 2.0, 0.03, 0.07, 0.31, 0.0, -1.0, 40.0])
+blocks = st.lists(st.dictionaries(st.integers(0, 12), weights, max_size=8), min_size=1, max_size=40)
+
+
+@settings(max_examples=150, deadline=None, database=None)
+@given(blocks, blocks, st.integers(1, 3))
+def test_a_tile_equals_brute_force_within_a_block_and_between_two(first, second, k):
+    ours, theirs = dict(enumerate(first)), dict(enumerate(second, start=100))
+    ranking, both = Ranking(list(METRICS.values()), k, None, effort.counter()), ours | theirs
+
+    def check(finds: pa.Table, name: str, queries: list[int], items: dict[int, Vector]) -> None:
+        rows = [row for row in finds.to_pylist() if row["metric"] == list(METRICS).index(name)]
+        found = {(row["id"], row["neighbor_id"]): METRICS[name].sign * row["closeness"] / 1e6 for row in rows}
+        best = partial(ranked, queries, items, k, lowest=name == "euclidean")
+        assert len(found) == len(rows)
+        assert best(lambda *pair: found.get(pair)) == best(lambda a, b: rounded(vector_score(name, both[a], both[b])))
+
+    within = ranking.within(as_block(ours, lambda _: True))
+    between = ranking.between(*(as_block(side, lambda id_: id_ % 4 < 3) for side in (ours, theirs)))
+    for name in METRICS:
+        check(within, name, list(ours), ours)
+        for asking, asked in ((ours, theirs), (theirs, ours)):
+            check(between, name, [id_ for id_ in asking if id_ % 4 < 3], asked)
+
+
+def test_the_share_of_pairs_scored_is_small_and_falls_as_the_table_grows(spark):
+    def share(size: int) -> float:
+        table = packed(spark, themed_vectors(size))
+        with limits(spark, block_rows=1000), effort.measured(spark) as work:
+            assert nearest(table, table, COSINE, 10).count() == 10 * size
+        return work["scored"] / size**2
+
+    assert 2 * share(12_000) < share(1000) < 0.1
+
+
+@pytest.mark.parametrize("among_themselves", [True, False])
+def test_vectors_do_not_travel_to_blocks_that_cannot_improve_their_lists(spark, among_themselves):
+    rng = random.Random(3)
+    genres = {
+        number: {"m_game": 0.1} | {f"m{number % 30}_{word}": 1 for word in [9, *rng.sample(range(9), 4)]}
+        for number in range(600)
+    }
+    table = packed(spark, genres)
+    with limits(spark, block_rows=30), effort.measured(spark) as work:
+        found = rows_of(nearest(table if among_themselves else table.select("*"), table, COSINE, K))
+
+    def cosine(a: int, b: int) -> float | None:
+        return None if a == b else rounded(vector_score("cosine", genres[a], genres[b]))
+
+    assert_close(found, ranked(genres, genres, K, cosine, lowest=False))
+    assert work["met"] < 0.12 * len(genres) ** 2
 
 
 def look_alikes(count: int) -> dict[int, Vector]:
@@ -93,10 +162,12 @@ def test_nearest_among_look_alikes(spark, metric):
     assert_close(found, ranked(crowd, crowd, K, score_in_crowd, lowest=metric == "euclidean"))
 
 
-def test_a_crowd_of_look_alikes_does_not_grow_its_buckets(spark):
-    staged = stage(packed(spark, look_alikes(9000)))
-    signed = signatures.signatures(staged, signatures.feature_frequencies(staged, DOT), staged.rows, DOT)
-    assert signatures.as_postings(signed, per_kind=K).groupBy("key").count().agg(F.max("count")).first()[0] < 100
+def test_a_crowd_of_look_alikes_does_not_meet_in_full(spark):
+    table = packed(spark, {number: {"m_studio": 1, "m_tag": 1, f"m_title{number}": 1} for number in range(1200)})
+    with limits(spark, block_rows=20), effort.measured(spark) as work:
+        found = rows_of(nearest(table, table, DOT, 1))
+    assert found == [(number, 1, int(number == 0), 2.0) for number in range(1200)]
+    assert work["met"] < 0.35 * 1200**2
 
 
 def test_strangers_outrank_items_with_a_negative_product(spark):
