@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from gamekin.jobs import (
     catalog,
     datasets,
+    downloads,
     end_to_end,
     learning,
     ratings,
@@ -28,6 +29,7 @@ from gamekin.sources import store
 from gamekin.sources.csv_files import write_csv
 
 JOB_MODULES = (
+    downloads,
     catalog,
     ratings,
     tags,

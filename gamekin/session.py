@@ -26,12 +26,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The table in a copy of its session with further settings, which therefore affect no other job or thread."""
-    spark, view = frame.sparkSession, f"gamekin_{uuid.uuid4().hex}"
+    return moved(frame, session_with(frame.sparkSession, settings))
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with further settings."""
     copy = spark.newSession()
     for name, value in [*(spark.conf.getAll.items() - copy.conf.getAll.items()), *settings.items()]:
         copy.conf.set(name, value)
+    return copy
+
+
+def moved(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The table in another session of the same application. Its files are still split by its own session's settings."""
+    view = f"gamekin_{uuid.uuid4().hex}"
     frame.toDF(*(f"c{place}" for place in range(len(frame.columns)))).createGlobalTempView(view)
     try:
-        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").toDF(*frame.columns)
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}").toDF(*frame.columns)
     finally:
-        spark.catalog.dropGlobalTempView(view)
+        session.catalog.dropGlobalTempView(view)

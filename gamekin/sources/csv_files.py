@@ -1,6 +1,7 @@
 """CSV with a header, in the dialect of RFC 4180: inner quotes are doubled and backslashes mean nothing.
 
-Fields may span lines, so Spark cannot split a file. Parallelism comes from the number of files instead.
+Fields may span lines, so Spark's reader cannot split a file. That suits our own exports, which are many files of
+bounded size. Files from elsewhere may be of any size, and are read through ``gamekin.sources.csv_splits``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,12 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from gamekin.session import with_settings
 from gamekin.sources import store
+from gamekin.sources.csv_splits import SplitCsv
 from gamekin.sources.schemas import require_columns
 
 RECORDS_PER_FILE = 250_000
 
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -30,7 +32,7 @@ def write_csv(frame: DataFrame, path: str, label: str = "") -> None:
     # Display tags may differ only in case, which Spark otherwise rejects as duplicate columns.
     if len({name.lower() for name in frame.columns}) < len(frame.columns):
         frame = with_settings(frame, {"spark.sql.caseSensitive": "true"})
-    writer = frame.write.format("csv").options(**_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
+    writer = frame.write.format("csv").options(**DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
     store.publish(spark, writer, path, label)
 
 
@@ -44,26 +46,33 @@ def read_csv(
         others: The type of all undeclared columns. Without it they are left out.
         keep_empty: Read a quoted empty field as ``''``. Without it every empty field is null.
     """
-    location = store.readable_path(spark, path)
-    declared = StructType.fromDDL(schema)
-    # A line ending that the parser detects by itself is also rewritten inside quoted values.
-    reader = spark.read.options(**_DIALECT, **_READING, lineSep=_line_ending(spark, location))
-    header = reader.csv(location).columns
-    require_columns(str(path), header, declared.names)
+    location, declared = store.readable_path(spark, path), StructType.fromDDL(schema)
+    if location == str(path):
+        files = SplitCsv(spark, location)
+        wanted = header_schema(location, files.header, schema, others) if others else declared
+        return files.records(wanted, keep_empty=keep_empty)
 
+    # A line ending that the parser detects by itself is also rewritten inside quoted values.
+    reader = spark.read.options(**DIALECT, **_READING, lineSep="\n")
     # Spark binds a schema to a CSV file by position, so it has to follow the header.
-    other_type = DataType.fromDDL(others or "string")
-    fields = [declared[name] if name in declared.names else StructField(name, other_type) for name in header]
+    fields = header_schema(str(path), reader.csv(location).columns, schema, others or "string")
     if keep_empty:
         reader = reader.option("nullValue", _NO_TEXT)
-    table = reader.schema(StructType(fields)).csv(location)
+    table = reader.schema(fields).csv(location)
     return table if others else table.to(declared)
 
 
+def header_schema(source: str, header: list[str], required: str, others: str, optional: str = "") -> StructType:
+    """The columns of a header, with the types declared as ``required`` or ``optional``, or else that of ``others``."""
+    require_columns(source, header, StructType.fromDDL(required).names)
+    declared, other_type = StructType.fromDDL(", ".join(filter(None, [required, optional]))), DataType.fromDDL(others)
+    return StructType([declared[name] if name in declared.names else StructField(name, other_type) for name in header])
+
+
 def read_wide_csv(spark: SparkSession, path: str, kind: str) -> tuple[list[str], DataFrame]:
     """The header of a table whose column names are data, and its columns of one type as ``c0``, ``c1``, ..."""
     location = store.readable_path(spark, path)
-    options = {**_DIALECT, **_READING, "lineSep": _line_ending(spark, location), "enforceSchema": True}
+    options = {**DIALECT, **_READING, "lineSep": _line_ending(spark, location), "enforceSchema": True}
     header = list(spark.read.options(**options).csv(location, header=False).first())
     schema = ", ".join(f"c{place} {kind}" for place in range(len(header)))
     return header, spark.read.options(**options).csv(location, schema)

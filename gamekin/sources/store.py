@@ -75,9 +75,9 @@ def publish(spark: SparkSession, writer: DataFrameWriter, path: str, label: str
 
 
 @contextmanager
-def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+def publishing(spark: SparkSession, path: str, label: str = "") -> Iterator[str]:
     """The folder of an output's next version. All that is stored in it appears at once when the block succeeds."""
-    folder = _next_folder(spark, path, "")
+    folder = _next_folder(spark, path, label)
     yield folder
     files, marker = _locate(spark, f"{folder}/_SUCCESS")
     files.create(marker).close()
