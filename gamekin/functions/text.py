@@ -44,9 +44,9 @@ def without_stop_words(tokens: Column | str, stop_words: Sequence[str]) -> Colum
     return F.filter(tokens, lambda token: ~token.isin(list(stop_words)))
 
 
-def description_words(html: Column | str, stop_words: Sequence[str]) -> Column:
-    """The lower-case words of an HTML description, without markup and stop words."""
-    return without_stop_words(words(F.lower(strip_markup(html))), stop_words)
+def description_words(html: Column | str) -> Column:
+    """The lower-case words of an HTML description, without markup."""
+    return words(F.lower(strip_markup(html)))
 
 
 def non_ascii_count(tokens: Column | str) -> Column:
@@ -54,19 +54,13 @@ def non_ascii_count(tokens: Column | str) -> Column:
     return F.size(F.filter(tokens, lambda token: F.octet_length(token) > F.length(token))).cast("long")
 
 
-def clean_metadata(text: Column | str, stop_words: Sequence[str]) -> Column:
-    """A plain text as lower-case words without stop words.
+def metadata_words(*fields: Column | str) -> Column:
+    """The lower-case words of plain catalog fields. Null fields add nothing.
 
     The words are found before they are lower-cased, which matters for the few capitals whose lower-case form
     holds a combining mark.
     """
-    lowered = F.transform(words(or_empty(text)), lambda word: F.lower(word))
-    return F.array_join(without_stop_words(lowered, stop_words), " ")
-
-
-def profile_text(fields: Sequence[Column | str], stop_words: Sequence[str]) -> Column:
-    """Several catalog fields as one cleaned text. Null fields add nothing."""
-    return clean_metadata(F.concat_ws(" ", *fields), stop_words)
+    return F.transform(words(F.concat_ws(" ", *fields)), lambda word: F.lower(word))
 
 
 def list_as_text(packed: Column | str) -> Column:

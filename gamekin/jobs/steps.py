@@ -18,10 +18,10 @@ from gamekin.sources.tables import Tables
 def csv_scan(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, columns: str = schemas.DESCRIPTIONS
 ) -> DataFrame:
-    """Export the descriptions as ``game_descriptions.csv`` and read only the named ``columns`` back."""
+    """Export the descriptions as ``game_descriptions.csv`` and read the named ``columns`` back, as from any tool."""
     path = f"{output_folder(spark, out_dir)}/game_descriptions.csv"
     write_csv(Tables(spark, tables_dir).descriptions, path)
-    return read_csv(spark, path, columns, keep_empty=True)
+    return read_csv(spark, store.required_version(spark, path).path, columns, keep_empty=True)
 
 
 def csv_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,7 +82,8 @@ def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show each description's words other than stop words, in whatever language it is."""
     tables = Tables(spark, tables_dir)
-    return _descriptions_as(tables, F.array_join(text.description_words("about_the_game", tables.stop_words), " "))
+    texts = _descriptions_as(tables, F.col("about_the_game"))
+    return datasets.with_clean_text(texts, "text", text.description_words("text"), tables.stop_words)
 
 
 def non_ascii_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,15 +108,18 @@ def flatten_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show which words each game's name, developer and tags contribute, field by field."""
     tables = Tables(spark, tables_dir)
-    fields = (text.clean_metadata(name, tables.stop_words).alias(name) for name in datasets.PROFILE_FIELDS)
-    return tables.games.select("appid", *fields)
+    games = tables.games.select("appid", *datasets.PROFILE_FIELDS)
+    for name in datasets.PROFILE_FIELDS:
+        games = datasets.with_clean_text(games, name, text.metadata_words(name), tables.stop_words)
+    return games
 
 
 def profile_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show each game's name, developer and tags as the one cleaned text that its terms are counted in."""
     tables = Tables(spark, tables_dir)
-    profile = text.profile_text(datasets.PROFILE_FIELDS, tables.stop_words)
-    return tables.games.select("appid", profile.alias("recommendation_info"))
+    words = text.metadata_words(*datasets.PROFILE_FIELDS)
+    profiles = datasets.with_clean_text(tables.games, "recommendation_info", words, tables.stop_words)
+    return profiles.select("appid", "recommendation_info")
 
 
 def combine_features(spark: SparkSession, tables_dir: str) -> DataFrame:

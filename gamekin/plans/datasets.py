@@ -10,11 +10,12 @@ from gamekin.functions.text import (
     NON_ASCII_LIMIT,
     description_words,
     list_as_text,
+    metadata_words,
     non_ascii_count,
     or_empty,
-    profile_text,
 )
 from gamekin.operators.repeats import without_repeats
+from gamekin.operators.word_lists import WordList, with_unlisted
 
 # A game's share of positive votes is trusted from this many votes on.
 MIN_RATINGS = 1000
@@ -36,39 +37,42 @@ def unique_descriptions(descriptions: DataFrame) -> DataFrame:
     return without_repeats(descriptions.select(F.col("steam_appid").alias("appid"), "about_the_game"), "appid")
 
 
-def clean_descriptions(descriptions: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def with_clean_text(rows: DataFrame, column: str, words: Column, stop_words: WordList) -> DataFrame:
+    """Set a column to the ``words`` other than stop words, joined by single spaces."""
+    return with_unlisted(rows, column, words, stop_words).withColumn(column, F.array_join(column, " "))
+
+
+def clean_descriptions(descriptions: DataFrame, stop_words: WordList) -> DataFrame:
     """``(appid, clean_text, non_ascii_tokens)``. The text is null if it has too many non-ASCII words."""
-    words = description_words("about_the_game", stop_words)
-    tokens = unique_descriptions(descriptions).select("appid", words.alias("words"))
+    texts = unique_descriptions(descriptions).toDF("appid", "words")
+    tokens = with_unlisted(texts, "words", description_words("words"), stop_words)
     counted = tokens.withColumn("non_ascii_tokens", non_ascii_count("words"))
     text = F.when(F.col("non_ascii_tokens") < NON_ASCII_LIMIT, F.array_join("words", " "))
     return counted.select("appid", text.alias("clean_text"), "non_ascii_tokens")
 
 
-def usable_descriptions(
-    descriptions: DataFrame, stop_words: Sequence[str], without: DataFrame | None = None
-) -> DataFrame:
+def usable_descriptions(descriptions: DataFrame, stop_words: WordList, without: DataFrame | None = None) -> DataFrame:
     """``(appid, clean_text)`` for the descriptions that pass as English, leaving out the games of ``without``."""
-    usable = unique_descriptions(descriptions.where(_is_usable("about_the_game", stop_words)))
+    usable = unique_descriptions(_with_verdict(descriptions, stop_words).where("usable"))
     if without is not None:
         usable = usable.join(without, "appid", "left_anti")
-    text = F.array_join(description_words("about_the_game", stop_words), " ")
-    return usable.select("appid", text.alias("clean_text"))
+    return with_clean_text(usable.toDF("appid", "clean_text"), "clean_text", description_words("clean_text"), stop_words)
 
 
-def content_dataset(games: DataFrame, descriptions: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def content_dataset(games: DataFrame, descriptions: DataFrame, stop_words: WordList) -> DataFrame:
     """The English games with a usable description: that text cleaned, and their metadata as ``recommendation_info``."""
-    usable = unique_descriptions(descriptions.where(_is_usable("about_the_game", stop_words)))
-    return usable.join(english_games(games), "appid").select(
+    usable = unique_descriptions(_with_verdict(descriptions, stop_words).where("usable"))
+    described = usable.join(english_games(games), "appid").select(
         "appid",
         "name",
         list_as_text("developer").alias("developer"),
         list_as_text("steamspy_tags").alias("steamspy_tags"),
         "positive_ratings",
         "negative_ratings",
-        F.array_join(description_words("about_the_game", stop_words), " ").alias("about_the_game"),
-        profile_text(PROFILE_FIELDS, stop_words).alias("recommendation_info"),
+        "about_the_game",
     )
+    cleaned = with_clean_text(described, "about_the_game", description_words("about_the_game"), stop_words)
+    return with_clean_text(cleaned, "recommendation_info", metadata_words(*PROFILE_FIELDS), stop_words)
 
 
 def rating_stats(games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -82,9 +86,9 @@ def rating_dataset(games: DataFrame, min_ratings: int = MIN_RATINGS, keep: Seque
     return rating_stats(well_voted_games(english_games(games), min_ratings), keep)
 
 
-def dataset_exclusions(games: DataFrame, descriptions: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def dataset_exclusions(games: DataFrame, descriptions: DataFrame, stop_words: WordList) -> DataFrame:
     """For every game and each dataset, ``'kept'`` or the first rule that removes it."""
-    verdicts = descriptions.select("steam_appid", _is_usable("about_the_game", stop_words)).toDF("appid", "usable")
+    verdicts = _with_verdict(descriptions, stop_words).selectExpr("steam_appid AS appid", "usable")
     foreign = F.when(~F.col("english").eqNullSafe(1), "not_english")
     content = foreign.when(F.col("usable").isNull(), "no_description").when(~F.col("usable"), "non_ascii")
     rating = foreign.when(total_votes().isNull(), "no_counts").when(total_votes() < MIN_RATINGS, "few_votes")
@@ -93,8 +97,10 @@ def dataset_exclusions(games: DataFrame, descriptions: DataFrame, stop_words: Se
     )
 
 
-def _is_usable(html: str, stop_words: Sequence[str]) -> Column:
-    """Whether a description has few enough non-ASCII words. Most have too few such bytes to need splitting."""
-    text = or_empty(html)
+def _with_verdict(descriptions: DataFrame, stop_words: WordList) -> DataFrame:
+    """Mark as ``usable`` the descriptions with few enough non-ASCII words. Most have too few such bytes to be split."""
+    text = or_empty("about_the_game")
     mostly_ascii = F.octet_length(text) - F.length(text) < NON_ASCII_LIMIT
-    return mostly_ascii | (non_ascii_count(description_words(text, stop_words)) < NON_ASCII_LIMIT)
+    doubtful = F.when(mostly_ascii, F.array().cast("array<string>")).otherwise(description_words(text))
+    split = with_unlisted(descriptions.select("steam_appid", "about_the_game"), "words", doubtful, stop_words)
+    return split.withColumn("usable", non_ascii_count("words") < NON_ASCII_LIMIT).drop("words")

@@ -10,9 +10,10 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
+from gamekin.operators.word_lists import WordList, word_list
 from gamekin.sources import schemas, store
 from gamekin.sources.csv_files import read_csv
-from gamekin.sources.lists import english_stop_words, list_entries, read_mapping, read_phrases
+from gamekin.sources.lists import english_stop_words, read_mapping, read_phrases
 
 
 class MissingTableError(FileNotFoundError):
@@ -24,12 +25,16 @@ class Tables:
 
     Args:
         catalog: The path of a catalog, such as a refreshed one, to use in place of the ``games`` table.
+
+    Attributes:
+        paths: Where each table that has been asked for was found.
     """
 
     def __init__(self, spark: SparkSession, *folders: str, catalog: str | None = None):
         self.spark = spark
         self.folders = [str(folder).rstrip("/") for folder in folders]
         self.catalog = catalog and str(catalog).rstrip("/")
+        self.paths = {"games": self.catalog} if self.catalog else {}
 
     @cached_property
     def games(self) -> DataFrame:
@@ -80,13 +85,13 @@ class Tables:
         return self._find("embeddings", schemas.EMBEDDINGS)
 
     @cached_property
-    def stop_words(self) -> list[str]:
+    def stop_words(self) -> WordList:
         """The words that text cleaning drops. Without such a table, the usual English ones."""
         try:
             words = self._find("stop_words", schemas.STOP_WORDS)
         except MissingTableError:
             return english_stop_words()
-        return sorted(row.word for row in list_entries(words.select("word").dropna(), "stop words"))
+        return word_list(words)
 
     def _find(self, name: str, schema: str, others: str | None = None, **further_formats: Callable) -> DataFrame:
         readers = {
@@ -97,6 +102,7 @@ class Tables:
         for folder in self.folders:
             for ending, read in readers.items():
                 if store.exists(self.spark, path := f"{folder}/{name}.{ending}"):
+                    self.paths[name] = path
                     return read(self.spark, path)
         raise MissingTableError(f"Found no table {name} in {' or '.join(self.folders)}")
 

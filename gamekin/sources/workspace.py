@@ -34,8 +34,8 @@ class Staged(NamedTuple):
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Without that setting, a cluster uses a folder in its warehouse. A session that runs in a single process uses its
-    own folder under ``spark.local.dir``, which Spark clears when the session ends.
+    Without that setting, a cluster uses a folder in its warehouse, unless that lies on one machine. A session that runs
+    in a single process uses its own folder under ``spark.local.dir``, which Spark clears when the session ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -43,6 +43,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         single_process = re.fullmatch(r"local(\[.*\])?", context.master)
         parent = SparkFiles.getRootDirectory() if single_process else spark.conf.get("spark.sql.warehouse.dir")
+        if not single_process and urlparse(parent).scheme in ("", "file"):
+            raise ValueError(f"Set spark.checkpoint.dir to a folder that all executors share; {parent} is a local one")
         folder = f"{parent.rstrip('/')}/gamekin-scratch"
     if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)

@@ -1,11 +1,11 @@
 """The stream of descriptions. Its state is the ids of the games seen, and two counts per term."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gamekin.operators.repeats import without_repeats
+from gamekin.operators.word_lists import WordList, WordTable
 from gamekin.plans.datasets import content_dataset
 from gamekin.plans.features import rarity, term_bags, term_counts, term_frequencies
 from gamekin.sources.workspace import small_table
@@ -13,23 +13,41 @@ from gamekin.streaming.sinks import CATCH_UP, KeyedTable, Trigger, for_each_batc
 
 # Every game is given this term, so that the number of games is stored in the same write as the counts.
 _EVERY_GAME = ""
+_COUNTS = "term string, game_count long, occurrences long"
 
 
 def start_term_counts(
-    descriptions: DataFrame, games: DataFrame, stop_words: Sequence[str], folder: str, trigger: Trigger = CATCH_UP
+    descriptions: DataFrame, games: DataFrame, stop_words: WordList, folder: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Keep counting the terms of the content dataset's descriptions. A repeated description counts once."""
-    bags = term_bags(content_dataset(games, descriptions, stop_words), "about_the_game")
-    marker = F.struct(F.lit(_EVERY_GAME).alias("term"), F.lit(0).cast("long").alias("term_count"))
-    frequencies = term_frequencies(term_counts(bags.withColumn("bag", F.concat("bag", F.array(marker)))))
+    """Keep counting the terms of the content dataset's descriptions. A repeated description counts once.
+
+    A table of stop words takes joins that a stream cannot make. Then each batch is counted on its own and added to the
+    stored counts, which note the last batch in them so that a replay adds nothing.
+    """
     counts = _stored_counts(games.sparkSession, folder)
-    counts.create(small_table(games.sparkSession, [], frequencies.schema.toDDL()))
-    return for_each_batch(with_state_on_disk(frequencies), lambda rows, batch_id: counts.upsert(rows), counts, trigger)
+
+    def frequencies(texts: DataFrame) -> DataFrame:
+        bags = term_bags(content_dataset(games, texts, stop_words), "about_the_game")
+        marker = F.struct(F.lit(_EVERY_GAME).alias("term"), F.lit(0).cast("long").alias("term_count"))
+        return term_frequencies(term_counts(bags.withColumn("bag", F.concat("bag", F.array(marker)))))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        stored = counts.read().toDF("term", "games_before", "occurrences_before", "last_batch")
+        due = frequencies(batch).join(stored, "term", "left").where(f"coalesce(last_batch < {batch_id}, true)")
+        sums = "game_count + coalesce(games_before, 0)", "occurrences + coalesce(occurrences_before, 0)"
+        counts.upsert(due.selectExpr("term", *sums, f"{batch_id}L").toDF("term", "game_count", "occurrences", "batch_id"))
+
+    if isinstance(stop_words, WordTable):
+        counts.create(small_table(games.sparkSession, [], f"{_COUNTS}, batch_id long"))
+        return for_each_batch(with_state_on_disk(without_repeats(descriptions, "steam_appid")), add, counts, trigger)
+    counts.create(small_table(games.sparkSession, [], _COUNTS))
+    totals = with_state_on_disk(frequencies(descriptions))
+    return for_each_batch(totals, lambda rows, batch_id: counts.upsert(rows), counts, trigger)
 
 
 def current_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """``(term, game_count, occurrences, idf)`` so far. Every new game changes every ``idf``, so it is not stored."""
-    counts = _stored_counts(spark, folder).read()
+    counts = _stored_counts(spark, folder).read().drop("batch_id")
     everyone = counts.where(F.col("term") == _EVERY_GAME).first()
     return counts.where(F.col("term") != _EVERY_GAME).withColumn("idf", rarity(everyone.game_count if everyone else 0))
 

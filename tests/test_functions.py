@@ -38,17 +38,19 @@ def test_descriptions_become_words(apply):
         "ΟΔΟΣ İz": "οδος i z",
         None: "",
     }
-    words = apply(lambda html: text.description_words(html, STOP_WORDS), cases)
+    words = apply(lambda html: text.without_stop_words(text.description_words(html), STOP_WORDS), cases)
     assert [" ".join(found) for found in words] == list(cases.values())
 
 
 def test_cleaning_works_without_stop_words(apply):
-    assert apply(lambda html: text.description_words(html, []), ["The end"]) == [["the", "end"]]
+    words = apply(lambda html: text.without_stop_words(text.description_words(html), []), ["The end"])
+    assert words == [["the", "end"]]
 
 
 def test_metadata_is_split_before_it_is_lower_cased(apply):
-    cleaned = apply(lambda name: text.clean_metadata(name, STOP_WORDS), ["Don't Stop: Co-op 2", "İz <b>", None])
-    assert cleaned == ["stop co op 2", "i\N{COMBINING DOT ABOVE}z b", ""]
+    names = ["Don't Stop: Co-op 2", "İz <b>", None]
+    cleaned = apply(lambda name: text.without_stop_words(text.metadata_words(name), STOP_WORDS), names)
+    assert list(map(" ".join, cleaned)) == ["stop co op 2", "i\N{COMBINING DOT ABOVE}z b", ""]
 
 
 def test_terms_have_two_code_points(apply):

@@ -118,9 +118,9 @@ def test_phrases_keep_their_line_order_and_spaces(spark, tmp_path):
         lists.write_phrases(small_table(spark, [(1, "a\nb")], PHRASES), f"{tmp_path}/again")
 
 
-def test_an_overlong_list_is_refused_rather_than_cut(spark, worked):
-    with limits(spark, list_rows=3), pytest.raises(ValueError, match="more than 3 stop words"):
-        assert Tables(spark, worked).stop_words
+def test_an_overlong_list_stays_a_whole_table(spark, worked):
+    with limits(spark, list_rows=3):
+        assert rows_of(Tables(spark, worked).stop_words.words.frame) == [("and",), ("of",), ("on",), ("the",)]
 
 
 def test_inputs_are_checked_for_columns_and_types(spark, tmp_path):
@@ -160,3 +160,10 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second
     assert Path(first).parent.name in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_refuses_to_keep_scratch_data_on_one_machine(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with pytest.raises(ValueError, match="Set spark.checkpoint.dir"):
+        scratch_folder(spark)
