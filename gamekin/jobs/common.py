@@ -13,7 +13,7 @@ from gamekin.plans.catalog import refresh_catalog
 from gamekin.plans.datasets import content_dataset
 from gamekin.plans.features import Corpus
 from gamekin.plans.index import Setting, SimilarityIndex
-from gamekin.sources import schemas, store
+from gamekin.sources import manifests, schemas, store
 from gamekin.sources.lists import read_mapping
 from gamekin.sources.tables import Tables
 from gamekin.sources.workspace import checkpoint, scratch_folder, small_table
@@ -65,23 +65,36 @@ def screened_listings(tables: Tables, out: str) -> DataFrame:
 def corpus_of(
     tables: Tables, out: str | None = None, *, games: DataFrame | None = None, overwrite: bool = False
 ) -> Corpus:
-    """The content dataset of the catalog, or of other ``games``. With ``out``, its features are kept there."""
-    games, descriptions, stop_words = tables.games if games is None else games, tables.descriptions, tables.stop_words
-    inputs = games.to(StructType.fromDDL(schemas.GAMES)), descriptions.to(StructType.fromDDL(schemas.DESCRIPTIONS))
+    """The content dataset of the catalog, or of other ``games``.
+
+    With ``out``, its features are kept there, and so is a ``manifest`` that spares reading unchanged input files.
+    """
+    catalog, descriptions, stop_words = tables.games if games is None else games, tables.descriptions, tables.stop_words
+
+    def by_content() -> str:
+        inputs = catalog.to(StructType.fromDDL(schemas.GAMES)), descriptions.to(StructType.fromDDL(schemas.DESCRIPTIONS))
+        return store.content_label(*inputs, settings=stop_words)
+
+    def by_files() -> str:
+        locations = [store.readable_path(tables.spark, tables.paths[name]) for name in ("games", "game_descriptions")]
+        files = manifests.files_label(tables.spark, locations, stop_words)
+        return manifests.remembered_label(tables.spark, f"{out}/manifest", files, by_content)
+
     return Corpus(
-        content_dataset(games, descriptions, stop_words),
+        lambda: content_dataset(catalog, descriptions, stop_words),
         f"{out}/features" if out else None,
-        identify=lambda: store.content_label(*inputs, settings=stop_words),
+        identify=by_files if out and games is None else by_content,
         overwrite=overwrite,
+        spark=tables.spark,
     )
 
 
 def built_index(
     corpus: Corpus, out: str, wanted: Sequence[Setting], k: int, *, overwrite: bool = False
 ) -> SimilarityIndex:
-    """The index in an output folder, after building whichever wanted settings it lacks."""
+    """The index in an output folder, after storing the names and whichever wanted settings it lacks."""
     index = SimilarityIndex(corpus.spark, f"{out}/index")
-    index.build(corpus, wanted, k, overwrite=overwrite)
+    concurrently(corpus.spark, lambda: index.build(corpus, wanted, k, overwrite=overwrite), lambda: index.names(corpus))
     return index
 
 

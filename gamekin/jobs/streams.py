@@ -80,10 +80,10 @@ def recommend_stream(
 ) -> DataFrame:
     """Answer typed titles as they arrive from the stored ``index``, which is built first if need be."""
     tables, root = Tables(spark, tables_dir, catalog=catalog), output_folder(spark, out_dir)
-    corpus, setting, out = corpus_of(tables), Setting(DOT, with_description=False), f"{root}/requests_stream"
-    lists = built_index(corpus, root, [setting], k).lists(setting, k)
+    corpus, setting, out = corpus_of(tables, out_dir), Setting(DOT, with_description=False), f"{root}/requests_stream"
+    index, version = built_index(corpus, root, [setting], k), f"top{k}-{corpus.version}"
     requests = _stream(tables, "requests", schemas.REQUESTS, arrivals, out)
-    _finish(recommend.start_recommendations(requests, corpus.names, lists, out))
+    _finish(recommend.start_recommendations(requests, index.names(corpus), index.lists(setting, k), version, out))
     return recommend.answers_so_far(spark, out).read()
 
 

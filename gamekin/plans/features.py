@@ -67,24 +67,32 @@ class Corpus:
     """The games of a content dataset and their features. Each part is computed when first needed, and only once.
 
     Args:
+        dataset: The table, or a function that makes it in the session ``spark`` if anything has to be computed.
         folder: Where to store the feature blocks. Blocks found there are reused unless ``overwrite`` is set.
         identify: Names the content of the dataset's inputs, which is cheaper than looking at the dataset itself.
     """
 
     def __init__(
         self,
-        dataset: DataFrame,
+        dataset: DataFrame | Callable[[], DataFrame],
         folder: str | None = None,
         *,
         identify: Callable[[], str] | None = None,
         overwrite: bool = False,
+        spark: SparkSession | None = None,
     ):
-        self.spark = dataset.sparkSession
-        self.dataset = dataset
+        self.spark = spark or dataset.sparkSession
+        self.source = dataset
         self.folder = folder
         self.identify = identify
         self.overwrite = overwrite
 
+    @property
+    @once
+    def dataset(self) -> DataFrame:
+        """The content dataset."""
+        return self.source if isinstance(self.source, DataFrame) else self.source()
+
     @property
     @once
     def version(self) -> str:

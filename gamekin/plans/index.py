@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gamekin.concurrency import for_each
+from gamekin.concurrency import for_each, once
 from gamekin.metrics import Metric, metric_named
 from gamekin.operators.joins import balanced_join
 from gamekin.operators.neighbors import nearest, nearest_by_each
@@ -60,6 +60,11 @@ class SimilarityIndex:
 
         for_each(self.spark, (setting.with_description for setting in missing), build_feature_set)
 
+    @once
+    def names(self, corpus: Corpus) -> DataFrame:
+        """``(appid, name)`` for the indexed games, stored so that matching a title takes no look at the inputs."""
+        return store.materialize(self.spark, f"{self.folder}/names", lambda: corpus.names, label=corpus.version)
+
     def depth(self, setting: Setting) -> int:
         """The list length that a setting was built for, or 0."""
         return self._built(setting)[0]

@@ -44,10 +44,10 @@ def fetch_activity(classified: DataFrame) -> DataFrame:
     )
 
 
-def refresh_ratings(games: DataFrame, activity: DataFrame) -> DataFrame:
-    """The catalog with each game's counts from its latest usable response. No game is added or dropped."""
+def refresh_ratings(games: DataFrame, activity: DataFrame, how: str = "left") -> DataFrame:
+    """The catalog with each game's counts from its latest usable response. An inner join keeps only fetched games."""
     fresh = {name: F.coalesce(f"last_ok.{total}", name) for name, total in _TOTALS.items()}
-    return games.join(activity.select("appid", "last_ok"), "appid", "left").withColumns(fresh).select(*games.columns)
+    return games.join(activity.select("appid", "last_ok"), "appid", how).withColumns(fresh).select(*games.columns)
 
 
 def skipped_games(games: DataFrame, activity: DataFrame) -> DataFrame:

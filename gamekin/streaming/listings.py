@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gamekin.plans.listings import latest_listings, parse_listings, rejected, upsert
+from gamekin.sources.buckets import BucketedTable
 from gamekin.sources.workspace import small_table
 from gamekin.streaming.sinks import CATCH_UP, KeyedTable, Trigger, for_each_batch
 
@@ -24,9 +25,10 @@ def start_catalog_upsert(
     """Keep each game's listing at its latest usable update, and add the games that are new."""
     catalog = merged_catalog(games.sparkSession, folder)
     catalog.create(games)
+    original = BucketedTable(games, "appid", f"{catalog.path}_games")
 
     def write(listings: DataFrame, batch_id: int) -> None:
-        catalog.upsert(upsert(games.join(listings, "appid", "left_semi"), listings).drop("outcome"))
+        catalog.upsert(upsert(original.holding(listings.select("appid")), listings).drop("outcome"))
 
     return for_each_batch(latest_listings(parse_listings(updates)), write, catalog, trigger)
 

@@ -1,13 +1,17 @@
-"""Streams of review responses. The state of the first two is one row per game, however many responses arrive."""
+"""Streams of review responses. The state of the first two is one row per game, however many responses arrive.
+
+They keep the catalog that they first started with in buckets, and a batch reads only the buckets of its own games.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gamekin.operators.joins import looked_up
+from gamekin.concurrency import concurrently
 from gamekin.operators.repeats import without_repeats
 from gamekin.plans.datasets import rating_dataset
 from gamekin.plans.ratings import classify, fetch_activity, refresh_ratings
+from gamekin.sources.buckets import BucketedTable
 from gamekin.sources.workspace import small_table
 from gamekin.streaming.sinks import CATCH_UP, KeyedTable, Trigger, for_each_batch, with_state_on_disk
 
@@ -38,12 +42,19 @@ def start_ratings_refresh(
     """Keep each game's vote counts at those of its latest usable response."""
     spark = games.sparkSession
     catalog, malformed = current_catalog(spark, folder), malformed_games(spark, folder)
-    catalog.create(games)
-    malformed.create(small_table(spark, [], "appid long, last_malformed_at timestamp_ntz"))
+    original, *_ = concurrently(
+        spark,
+        lambda: BucketedTable(games, "appid", f"{catalog.path}_games"),
+        lambda: catalog.create(games),
+        lambda: malformed.create(small_table(spark, [], "appid long, last_malformed_at timestamp_ntz")),
+    )
 
     def write(activity: DataFrame, batch_id: int) -> None:
-        catalog.upsert(_refreshed(games, activity))
-        malformed.upsert(activity.select("appid", "last_malformed_at").dropna())
+        concurrently(
+            activity.sparkSession,
+            lambda: catalog.upsert(_refreshed(original, activity)),
+            lambda: malformed.upsert(activity.select("appid", "last_malformed_at").dropna()),
+        )
 
     return for_each_batch(fetch_activity(classify(responses)), write, catalog, trigger)
 
@@ -54,9 +65,10 @@ def start_rating_dataset(
     """Keep the rating dataset current: games enter when they reach enough votes and leave when they fall below."""
     dataset = current_ratings(games.sparkSession, folder)
     dataset.create(rating_dataset(games))
+    original = BucketedTable(games, "appid", f"{dataset.path}_games")
 
     def write(activity: DataFrame, batch_id: int) -> None:
-        refreshed = _refreshed(games, activity)
+        refreshed = _refreshed(original, activity)
         qualified = rating_dataset(refreshed)
         dataset.upsert(qualified, deleted=refreshed.join(qualified, "appid", "left_anti"))
 
@@ -82,6 +94,7 @@ def start_response_health(responses: DataFrame, folder: str, trigger: Trigger =
     return for_each_batch(with_state_on_disk(daily), lambda days, batch_id: health.upsert(days), health, trigger)
 
 
-def _refreshed(games: DataFrame, activity: DataFrame) -> DataFrame:
+def _refreshed(games: BucketedTable, activity: DataFrame) -> DataFrame:
     """The catalog rows, with their new counts, of the games that a batch has usable counts for."""
-    return refresh_ratings(looked_up(games, "appid", activity.where("last_ok IS NOT NULL").select("appid")), activity)
+    usable = activity.where("last_ok IS NOT NULL")
+    return refresh_ratings(games.around(usable.select("appid")), usable, how="inner")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gamekin.operators.joins import looked_up
+from gamekin.concurrency import concurrently
 from gamekin.plans.recommend import answer, asked_games, match_titles, title_candidates, unmatched
-from gamekin.sources.workspace import checkpoint, write_through
+from gamekin.sources.buckets import BucketedTable
+from gamekin.sources.workspace import checkpoint
 from gamekin.streaming.sinks import CATCH_UP, BatchLog, Trigger, for_each_batch
 
 _UNMATCHED = "query_no long, title string"
@@ -23,21 +24,26 @@ def unmatched_so_far(spark: SparkSession, folder: str) -> BatchLog:
 
 
 def start_recommendations(
-    requests: DataFrame, names: DataFrame, lists: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+    requests: DataFrame, names: DataFrame, lists: DataFrame, version: str, folder: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Match each request against ``(appid, name)`` and answer it from the stored neighbour ``lists``.
 
-    The names are prepared once. A batch then looks up only the lists that it asks for, and the names in those.
+    Both are stored in buckets, once for each ``version``. A batch then reads only those of the lists that it asks for,
+    and of the names in them.
     """
     spark = names.sparkSession
     answers, misses = answers_so_far(spark, folder), unmatched_so_far(spark, folder)
-    games = write_through(names.sortWithinPartitions("appid"))
-    candidates = title_candidates(games)
+    candidates, games, neighbors = concurrently(
+        spark,
+        lambda: title_candidates(names),
+        lambda: BucketedTable(names, "appid", f"{folder}/names", version),
+        lambda: BucketedTable(lists, "appid", f"{folder}/lists", version),
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         matches = match_titles(batch.select("query_no", "title"), candidates)
-        asked = checkpoint(looked_up(lists, "appid", asked_games(matches)))
-        answers.append(answer(matches, asked, looked_up(games, "appid", asked.select("neighbor_id"))), batch_id)
+        asked = checkpoint(neighbors.holding(asked_games(matches)))
+        answers.append(answer(matches, asked, games.holding(asked.select("neighbor_id"))), batch_id)
         misses.append(unmatched(matches), batch_id)
 
     return for_each_batch(requests, write, answers, trigger)

@@ -166,3 +166,27 @@ def test_a_stopped_release_leaves_the_previous_one_whole(spark, worked, tmp_path
         releases.catalog_release(spark, worked, str(tmp_path))
     release = store.current_version(spark, f"{tmp_path}/release")
     assert release.number == 1 and raw_files.read_rating_dataset(spark, release.path).count() == 5
+
+
+def test_retagging_follows_the_saved_mapping_before_and_after_its_edits(spark, worked, tmp_path):
+    retagged = tags.retag_from_edited_mapping(spark, worked, str(tmp_path))
+    assert rows_of(retagged.where("appid IN (1, 2)")) == [
+        (1, "Racing;Space;2.5d;a_&_b;Board", "Racing;Space;2.5D ;SPACE;Board", True),
+        (2, "Racing;Space;Arcade", "Racing;Space;Arcade", False),
+    ]
+    automatic, edited = (json.loads(path.read_text()) for path in sorted(tmp_path.glob("tag_mapping.json/*/part-*")))
+    assert automatic["2.5d"] is None and edited == automatic | {"2.5d": "2.5D ", "a_&_b": "SPACE"}
+    stored = store.read_table(spark, f"{tmp_path}/catalog")
+    assert rows_of(stored, "appid", "steamspy_tags") == rows_of(retagged, "appid", "steamspy_tags")
+
+
+def test_reindexing_rebuilds_only_what_a_new_phrase_reaches(spark, worked, tmp_path):
+    def closest_to_racer(tables: str) -> list[tuple]:
+        moved = releases.refresh_and_reindex(spark, tables, f"{tmp_path}/out", metrics=["dot"], k=2)
+        return rows_of(moved.where("appid = 1 AND NOT with_description"), "rank", "neighbor_id", "score", "old_rank")
+
+    assert closest_to_racer(worked) == [(1, 2, 7, 1), (2, 4, 4, None)]
+    later = write_tables(tmp_path / "later", **worked_tables() | {"edition_phrases": [(1, "Star Racer")]})
+    assert closest_to_racer(later) == [(1, 2, 4, 1), (2, 4, 4, None)]
+    assert {"features/meta", "index/dot"} <= rewritten(tmp_path / "out")
+    assert {name for name in rewritten(tmp_path / "out") if name.startswith("original/")} == {"original/manifest"}
