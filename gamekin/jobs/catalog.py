@@ -118,6 +118,20 @@ def title_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return editions.title_collisions(tables.games, tables.edition_phrases)
 
 
+def merge_editions(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, catalog: str | None = None
+) -> DataFrame:
+    """Merge the editions of each game into one entry with pooled votes, so that reissues do not fill its lists.
+
+    Stores ``merged_catalog``, which other jobs take as their ``catalog``, and ``edition_entries``, which leads from
+    every original appid to its entry's.
+    """
+    tables, out = Tables(spark, tables_dir, catalog=catalog), output_folder(spark, out_dir)
+    stripped = checkpoint(editions.strip_editions(tables.games, tables.edition_phrases))
+    entries = store.write_table(editions.edition_entries(stripped), f"{out}/edition_entries")
+    return store.write_table(editions.merge_editions(stripped, entries), f"{out}/merged_catalog")
+
+
 def csv_round_trip(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, columns: str = EXPORT_COLUMNS
 ) -> DataFrame:
