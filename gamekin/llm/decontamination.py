@@ -1,30 +1,37 @@
 """Finding benchmark questions and answers in a corpus with an Aho-Corasick automaton.
 
-Both sides are normalised to lower-case words between single spaces. One automaton holds every window of every item
-and finds all their occurrences in one scan of a text. Offsets are then mapped back to the text as it was.
+Both sides are normalised to lower-case words. One automaton holds every window of every item and finds all their
+occurrences in one scan of a text. Offsets are then mapped back to the text as it was.
+
+A benchmark too large for a worker's memory is cut into parts with an automaton each. The corpus is still scanned once,
+by a Bloom filter of all windows, and each passage that passes is sent to the one part that could hold it.
 """
 
 import math
-from collections.abc import Sequence
-from itertools import pairwise
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Iterator, Sequence
+from functools import cached_property, partial
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamekin.llm.batches import Words, bounds_of, covered, merged, sliced_udf, structs
+from gamekin.kernels.arrays import gathered, ranges
+from gamekin.llm.automaton import UNKNOWN, Automaton
+from gamekin.llm.batches import Words, bounds_of, lists, merged, scramble, sliced_udf, structs, window_hashes
 from gamekin.llm.expressions import fresh_name
 from gamekin.operators.joins import balanced_join
-from gamekin.operators.stacking import stacked
-from gamekin.sources.workspace import stage, write_through
+from gamekin.operators.tiles import Kernel, compare_in_groups
+from gamekin.sources.workspace import checkpoint, stage, write_through
 
 # Digits, lower-case letters and everything beyond ASCII.
 WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
-SPANS = "array<struct<start: long, end: long, first_word: long, end_word: long>>"
+_SPAN = "start: long, end: long, first_word: long, end_word: long"
+SPANS = f"array<struct<{_SPAN}>>"
+# The filter has a 64-bit mask for every few windows. More windows than its broadcast allows only let more passages by.
+WINDOWS_PER_MASK, MAX_MASKS = 3, 1 << 23
+_PASSAGES = f"struct<n_words: long, passages: array<struct<{_SPAN}, passage: binary>>>"
 
 
 def find_contamination(
@@ -33,7 +40,7 @@ def find_contamination(
     *,
     item_texts: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 8 << 20,
+    automaton_states: int = 12_000_000,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``hit_spans`` and ``item_ids`` to rows with a ``text``.
 
@@ -41,53 +48,166 @@ def find_contamination(
     is hit if it lies inside an occurrence of a window. ``hit_spans`` gives the hit passages in code points of the
     original text and in words, and ``item_ids`` the items that they come from, as sorted strings.
 
-    A null or empty text has no words, on either side. Repeated items count once, and one without ``item_id`` hits
-    words but is not listed. Each document row is judged alone. Other columns pass through, unless they bear one of
-    the new names.
+    A null or empty text has no words, on either side, and one of any length is scanned whole. Repeated items count
+    once, and one without ``item_id`` hits words but is not listed. Each document row is judged alone, and an empty
+    table of either kind gives no hits. Other columns pass through, unless they bear one of the new names.
 
     Args:
         benchmark: Rows of ``item_id`` and the columns ``item_texts``, such as a question and an answer.
-        automaton_bytes: The measured size of the windows that one automaton may hold. It takes about 20 times that
-            in each Python worker. Within it, nothing is shuffled. A larger benchmark is cut into parts that fit, with
-            the same result for one more scan of the corpus per part.
+        automaton_states: The most states of one automaton, which has up to ``window`` per benchmark word. Within it,
+            nothing is shuffled. It does not affect the result.
     """
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}")
-    windows = stage(_windows(benchmark, item_texts, window))
-    parts = max(math.ceil(windows.bytes / automaton_bytes), 1)
-    # Dealing by item too keeps the parts even when many items share a window, such as a common instruction.
-    dealt = F.pmod(F.xxhash64("window", "item_id"), F.lit(parts))
-    scans = (_scan(windows.frame.where(dealt == part)) for part in range(parts))
-    found = next(scans)
-    spans, items, further, digest = found["spans"], found["items"], fresh_name(), fresh_name()
-    if parts > 1:
-        documents = documents.withColumn(digest, F.sha2("text", 256))
-        hits = (documents.select(digest, scan.alias("found")).where("size(found.spans) > 0") for scan in scans)
-        gathered = F.struct(*(F.flatten(F.collect_set(f"found.{name}")).alias(name) for name in ("spans", "items")))
-        others = stacked([write_through(part) for part in hits]).groupBy(digest).agg(gathered.alias(further))
-        documents = balanced_join(documents, others, digest, "left")
-        spans = F.coalesce(_united(F.concat(spans, F.col(further)["spans"])), spans)
-        items = F.coalesce(F.array_union(items, F.col(further)["items"]), items)
-
+    texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*item_texts)).alias("text"))
+    items = stage(texts.where("text != ''").distinct())
+    words = items.frame.agg(F.sum(F.regexp_count("text", F.lit(f"[A-Z{WORD_CHARACTER}]+")))).first()[0] or 0
+    joined = fresh_name()
+    if max(words * window, items.bytes) <= automaton_states:
+        shared = documents.sparkSession.sparkContext.broadcast(_Scanner(items.frame.toArrow(), window))
+        result = f"struct<n_words: long, spans: {SPANS}, items: array<string>>"
+        found = sliced_udf(lambda batch: shared.value.scan(batch), result)("text")
+    else:
+        documents, found = _scanned_by_parts(documents, items.frame, window, automaton_states, joined), F.col(joined)
+
+    spans = found["spans"]
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end_word"] - span["first_word"])
-    added = {"n_words": found["n_words"], "n_hit": n_hit, "hit_spans": spans, "item_ids": F.sort_array(items)}
-    return documents.withColumns(added).drop(further, digest)
+    item_ids = F.sort_array(F.array_distinct(F.array_compact(found["items"])))
+    added = {"n_words": found["n_words"], "n_hit": n_hit, "hit_spans": spans, "item_ids": item_ids}
+    return documents.withColumns(added).drop(joined)
 
 
-def _windows(benchmark: DataFrame, item_texts: Sequence[str], window: int) -> DataFrame:
-    """The distinct ``(window, item_id)``, with the words of a window joined by spaces."""
-    texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*item_texts)).alias("text"))
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    items = texts.select("item_id", F.regexp_extract_all(lowered, F.lit(f"{WORD_CHARACTER}+"), 0).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
-    return items.where("size(words) > 0").select(F.explode(windows).alias("window"), "item_id").distinct()
+class _Scanner:
+    """Rows of ``(item_id, text)``, of which a worker builds the automaton when it first needs it."""
+
+    def __init__(self, items: pa.Table, window: int):
+        self.item_ids, self.texts = (column.combine_chunks() for column in items.columns)
+        self.window = window
+
+    @cached_property
+    def _built(self) -> tuple[pa.Array, Automaton, np.ndarray]:
+        """The benchmark's words, their automaton, and in order each pair of a final state and a text as one number."""
+        words = Words.of(self.texts, WORD_CHARACTER, lower=True)
+        (vocabulary, numbers), (starts, lengths) = words.encoded(), _windows(words, self.window)
+        automaton = Automaton(numbers, starts, lengths, len(vocabulary))
+        return vocabulary, automaton, np.unique(automaton.finals * len(self.texts) + words.rows_of(starts))
+
+    def occurrences(self, words: Words) -> tuple[np.ndarray, ...]:
+        """``(first, stop, final)`` for every occurrence of a window."""
+        (vocabulary, automaton, _), (distinct, places) = self._built, words.encoded()
+        numbers = np.full(len(distinct) + 1, UNKNOWN)
+        numbers[pc.index_in(vocabulary, distinct).fill_null(len(distinct))] = np.arange(len(vocabulary))
+        first, stop, finals = automaton.find(numbers[places])
+        in_one_text = stop <= words.bounds[words.rows_of(first) + 1]
+        return first[in_one_text], stop[in_one_text], finals[in_one_text]
+
+    def scan(self, texts: pa.Array) -> pa.Array:
+        words = Words.of(texts, WORD_CHARACTER, lower=True)
+        (first, stop, finals), sources, count = self.occurrences(words), self._built[2], max(len(self.texts), 1)
+        finals, rows = np.divmod(np.unique(finals * np.int64(len(texts)) + words.rows_of(first)), len(texts))
+        starts, ends = (np.searchsorted(sources, states * count) for states in (finals, finals + 1))
+        pairs = np.repeat(rows, ends - starts) * count + sources[ranges(starts, ends - starts)] % count
+        rows, origins = np.divmod(np.unique(pairs), count)
+        items = lists(np.searchsorted(rows, np.arange(len(texts) + 1)), self.item_ids.take(origins))
+        return structs(n_words=words.counts, spans=_spans(words, *merged(first, stop)), items=items)
+
+
+def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the length of each window of some benchmark texts."""
+    lengths = np.minimum(words.counts, window)
+    counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
+    return ranges(words.bounds[:-1], counts), np.repeat(lengths, counts)
+
+
+def _spans(words: Words, first: np.ndarray, stop: np.ndarray, **fields: pa.Array) -> pa.Array:
+    origins = words.bounds[words.rows_of(first)]
+    return words.spans(first, stop, first_word=first - origins, end_word=stop - origins, **fields)
+
+
+def _scanned_by_parts(documents: DataFrame, items: DataFrame, window: int, states: int, into: str) -> DataFrame:
+    """The documents with what ``_Scanner.scan`` would find. Equal windows, passages and texts are handled once."""
+    listed = sliced_udf(partial(_window_rows, window=window), "array<struct<id: binary, length: long, hash: long>>")
+    sources = write_through(items.select("item_id", F.inline(listed("text"))))
+    windows = stage(sources.drop("item_id").distinct())
+    sieve = documents.sparkSession.sparkContext.broadcast(_Sieve(windows.frame, windows.rows))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    sifted = sliced_udf(lambda batch: sieve.value.sift(batch), _PASSAGES)("text")
+    scanned = write_through(documents.select(digest.alias("digest"), sifted.alias("found")).select("digest", "found.*"))
+    suspects = checkpoint(scanned.select("digest", F.inline("passages")).distinct())
+
+    part = F.pmod(F.xxhash64("id"), F.lit(math.ceil(max(windows.rows * window, windows.bytes, 1) / states)))
+    passages = stage(suspects.selectExpr("passage AS id").distinct())
+    visits, held = (side.derive(side.frame.select("id", part.alias("group"))) for side in (passages, windows))
+    confirmed = compare_in_groups(passages, visits, held, Kernel(partial(_whole, window=window), "passage binary"))
+    hits = checkpoint(balanced_join(suspects, confirmed, "passage"))
+
+    span = F.struct("start", "end", "first_word", "end_word")
+    spans = hits.groupBy("digest").agg(_united(F.collect_list(span)).alias("spans"))
+    origins = balanced_join(hits.selectExpr("digest", "passage AS id").distinct(), sources.select("id", "item_id"), "id")
+    named = origins.groupBy("digest").agg(F.collect_set("item_id").alias("items"))
+    texts = scanned.select("digest", "n_words").distinct().join(spans, "digest", "left").join(named, "digest", "left")
+    found = F.struct("n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "items")))
+    results = texts.select("digest", found).toDF(key := fresh_name(), into)
+    return balanced_join(documents.withColumn(key, digest), results, key).drop(key)
+
+
+class _Sieve:
+    """A Bloom filter of the ``hash`` of some windows, which also knows what values of ``length`` they have."""
+
+    def __init__(self, windows: DataFrame, count: int):
+        size = min(count // WINDOWS_PER_MASK + 1, MAX_MASKS)
+
+        def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slots, bits = _marks(batch["hash"].to_numpy().view(np.uint64), size)
+                yield pa.record_batch({"slot": slots.astype(np.int32), "bits": bits.view(np.int64)})
+
+        filled = windows.select("hash").mapInArrow(marked, "slot int, bits long").groupBy("slot").agg(F.bit_or("bits"))
+        slots, masks = map(np.asarray, filled.toArrow().columns)
+        self.masks = np.zeros(size, np.uint64)
+        self.masks[slots] = masks.view(np.uint64)
+        self.lengths = [row.length for row in windows.select("length").distinct().collect()]
+
+    def sift(self, texts: pa.Array) -> pa.Array:
+        """Each text's number of words, and its passages that may be windows."""
+        words = Words.of(texts, WORD_CHARACTER, lower=True)
+        hashes, found = words.hashes(), [(np.empty(0, int),) * 2]
+        for length in self.lengths:
+            first = ranges(words.bounds[:-1], np.maximum(words.counts - length + 1, 0))
+            slots, bits = _marks(window_hashes(hashes, first, length), len(self.masks))
+            first = first[self.masks[slots] & bits == bits]
+            found.append((first, np.full(len(first), length)))
+        first, lengths = gathered(found)
+        first, lengths = (field[np.argsort(first, kind="stable")] for field in (first, lengths))
+        passages = _spans(words, first, first + lengths, passage=_spelled(words, first, lengths))
+        return structs(n_words=words.counts, passages=passages)
+
+
+def _marks(hashes: np.ndarray, masks: int) -> tuple[np.ndarray, np.ndarray]:
+    bits = [np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63)) for shift in range(0, 30, 6)]
+    return scramble(hashes) % np.uint64(masks), np.bitwise_or.reduce(bits)
 
 
-def _scan(windows: DataFrame) -> Column:
-    """What an automaton of these windows finds in ``text``."""
-    scanner = _Scanner(windows.sparkSession.sparkContext.broadcast(windows.toArrow()))
-    return sliced_udf(scanner.scan, f"struct<n_words: long, spans: {SPANS}, items: array<string>>")("text")
+def _window_rows(texts: pa.Array, window: int) -> pa.Array:
+    words = Words.of(texts, WORD_CHARACTER, lower=True)
+    first, lengths = _windows(words, window)
+    hashes = window_hashes(words.hashes(), first, lengths).view(np.int64)
+    rows = structs(id=_spelled(words, first, lengths), length=lengths, hash=hashes)
+    return lists(np.searchsorted(first, words.bounds), rows)
+
+
+def _spelled(words: Words, first: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    distinct, places = words.encoded()
+    runs = lists(bounds_of(lengths), distinct.take(places[ranges(first, lengths)]).cast(pa.binary()))
+    return pc.binary_join(runs, pa.scalar(b" "))
+
+
+def _whole(passages: pa.Table, windows: pa.Table, window: int) -> pa.Table:
+    """The passages in which the automaton of one part's windows finds one from end to end."""
+    words = Words.of(passages["id"].combine_chunks(), WORD_CHARACTER)
+    first, stop, _ = _Scanner(windows.select(["id", "id"]), window).occurrences(words)
+    rows = words.rows_of(first)
+    return pa.table({"passage": passages["id"].take(rows[stop - first == words.counts[rows]])})
 
 
 def _united(spans: Column) -> Column:
@@ -101,47 +221,3 @@ def _united(spans: Column) -> Column:
         return F.when(inside, united).when(overlapping, extended).otherwise(F.array_append(united, span))
 
     return F.aggregate(F.sort_array(spans), F.array().cast(SPANS), add)
-
-
-class _Scanner:
-    """Scans texts with an automaton that a task builds when it first needs it."""
-
-    def __init__(self, windows: Broadcast):
-        self.windows = windows
-        self.automaton: ahocorasick.Automaton | None = None
-
-    def build(self) -> ahocorasick.Automaton:
-        """Maps each window, between spaces, to its number of words and its items. A character stands for a byte."""
-        (windows, item_ids), items = self.windows.value.columns, {}
-        for window, item in zip(windows.cast(pa.binary()).to_pylist(), item_ids.to_pylist(), strict=True):
-            items.setdefault(window.decode("latin-1"), set()).add(item)
-        automaton = ahocorasick.Automaton()
-        for window, ids in items.items():
-            automaton.add_word(f" {window} ", (window.count(" ") + 1, frozenset(ids - {None})))
-        automaton.make_automaton()
-        return automaton
-
-    def scan(self, texts: pa.Array) -> pa.Array:
-        if self.automaton is None:
-            self.automaton = self.build()
-        words = Words.of(texts, WORD_CHARACTER, lower=True)
-        spaced = np.frombuffer(words.data, np.uint8).copy()
-        spaced[words.ends] = ord(" ")
-        normalized = " " + spaced[covered(words.starts, words.ends + 1, len(spaced))].tobytes().decode("latin-1")
-        # Where the space before each word lies in the normalised text.
-        spaces = bounds_of(words.ends - words.starts + 1)
-
-        ends, lengths, items = [], [], []
-        for origin, last in pairwise(spaces[words.bounds].tolist()):
-            sources = set()
-            for end, (length, ids) in self.automaton.iter(normalized[origin : last + 1]) if self.automaton else ():
-                ends.append(origin + end)
-                lengths.append(length)
-                sources.add(ids)
-            items.append(list(frozenset().union(*sources)))
-
-        stop = np.searchsorted(spaces, np.array(ends, np.int64))
-        first, stop = merged(stop - np.array(lengths, np.int64), stop)
-        origins = words.bounds[words.rows_of(first)]
-        spans = words.spans(first, stop, first_word=first - origins, end_word=stop - origins)
-        return structs(n_words=words.counts, spans=spans, items=pa.array(items, pa.list_(pa.string())))

@@ -3,7 +3,6 @@ import re
 
 import pytest
 
-from gamekin.llm import decontamination
 from gamekin.llm.decontamination import find_contamination
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns
 from tests.support import in_order, rows_of
@@ -38,8 +37,8 @@ def assert_exact(spark, rows, items, window=10, **options):
     assert rows_of(result, "doc_id", "n_words", "n_hit", "item_ids") == in_order(brute_force(rows, items, window))
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 1500])
-def test_overlapping_windows_equal_brute_force(spark, automaton_bytes):
+@pytest.mark.parametrize("states", [1 << 20, 200])
+def test_overlapping_windows_equal_brute_force(spark, states):
     draws = random.Random(7)
 
     def text(length: int) -> str:
@@ -47,7 +46,7 @@ def test_overlapping_windows_equal_brute_force(spark, automaton_bytes):
         return "".join(draws.choice(spellings) + draws.choice(gaps) for _ in range(length))
 
     items = [(key, text(draws.randrange(2, 12))) for key in range(20)]
-    assert_exact(spark, [(key, text(key)) for key in range(120)], items, window=4, automaton_bytes=automaton_bytes)
+    assert_exact(spark, [(key, text(key)) for key in range(120)], items, window=4, automaton_states=states)
 
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
@@ -65,11 +64,12 @@ def test_no_window_spans_two_documents(spark):
     assert find_contamination(documents, table(spark, [(1, "a b")], ITEMS)).where("n_hit > 0").count() == 0
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("states", [1 << 20, 200])
+def test_odd_rows(spark, states):
     leak = prose("leak", 30)
     items = [*enumerate(ODD_TEXTS), (10, leak), (10, leak), (9, leak), (None, "orphan words")]
     rows = [*enumerate(ODD_TEXTS), (None, leak), (8, "Orphan words"), (8, "Orphan words")]
-    assert_exact(spark, [*rows, (9, f"{prose('long', 350_000)} {leak}")], items)
+    assert_exact(spark, [*rows, (9, f"{prose('long', 350_000)} {leak}")], items, automaton_states=states)
 
 
 def test_empty_tables(spark):
@@ -77,16 +77,19 @@ def test_empty_tables(spark):
     assert_exact(spark, [(1, "a b")], [])
 
 
-def test_a_window_that_all_items_share_is_spread_over_the_automata(spark, monkeypatch):
-    sizes, scan = [], decontamination._scan
-
-    def measured(windows):
-        sizes.append(windows.count())
-        return scan(windows)
-
-    monkeypatch.setattr(decontamination, "_scan", measured)
+@pytest.mark.parametrize("states", [1 << 20, 12_000])
+def test_a_window_that_all_items_share(spark, states):
     benchmark = table(spark, [(key, "choose the best answer") for key in range(600)], "item_id long, text string")
     documents = table(spark, [(1, "Now choose the best answer.")])
-    (found,) = find_contamination(documents, benchmark, automaton_bytes=12_000).collect()
-    assert len(sizes) == 3 and max(sizes) < 250
+    (found,) = find_contamination(documents, benchmark, automaton_states=states).collect()
     assert (found.n_hit, len(found.hit_spans), len(found.item_ids)) == (4, 1, 600)
+
+
+def test_a_million_windows_take_one_scan_and_no_shuffle(spark, capsys):
+    items = [(key, prose(key, 80, 5000)) for key in range(14_000)]
+    rows = [(key, f"{prose(-key, 50, 5000)} {items[key * 97][1][: key * 4]}") for key in range(1, 120)]
+    result = find_contamination(table(spark, rows), table(spark, items, ITEMS))
+    result.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert rows_of(result, "doc_id", "n_words", "n_hit", "item_ids") == in_order(brute_force(rows, items, 10))
