@@ -8,12 +8,13 @@ No bucket is expanded into its pairs, and none is cut short:
 
 1. Documents with the same set are represented by one of them.
 2. Each member of a bucket is compared with the bucket's lowest. That connects a family of near copies in linear work.
-3. Where a bucket's other members still lie in several components, a prefix filter finds every link left between
-   them (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). Documents that merely share
-   boilerplate drop out there without being paired.
+3. Where a bucket's other members still lie in several components, a prefix filter (Xiao et al., "Efficient similarity
+   joins for near duplicate detection", 2008) drops those that merely share boilerplate. The sets of the rest meet by
+   bucket in tiles of bounded size, which return at most one link per document.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,15 +24,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamekin.kernels.arrays import ranges
+from gamekin.kernels.sparse import links_in_tile
 from gamekin.llm.batches import Words, bounds_of, lists, scramble, sliced_udf, structs, window_hashes
+from gamekin.metrics import JACCARD
 from gamekin.operators.graph import connected_components
 from gamekin.operators.joins import balanced_join
 from gamekin.operators.stacking import stacked
+from gamekin.operators.tiles import Kernel, at_one_level, compare_by_key
 from gamekin.sources.workspace import Staged, checkpoint, stage, write_through
 
 # Joining a text to a pair and comparing it is about as much work as joining this many plain rows.
 TEXT_COST = 200
 LINKS_PER_TASK = 1_000_000
+# Sets count as this many times their size, since a tile works on several copies of them.
+SET_COPIES = 4
 
 
 @dataclass(frozen=True)
@@ -108,7 +114,7 @@ def group_near_duplicates(documents: DataFrame, method: MinMaxHash = MinMaxHash(
 
     A text without words, also a null one, is linked with nothing. So is a row without ``doc_id``, which is kept and
     has a null component. Rows with the same ``doc_id`` count as copies of one document; should their texts differ,
-    the greatest stands for it in comparisons. Other columns are ignored.
+    the greatest stands for it in comparisons. Other columns are ignored, and an empty table gives no rows.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     sketch = sliced_udf(method.sketch, "struct<n_shingles: long, digest: binary, buckets: array<long>>")("text")
@@ -137,24 +143,47 @@ def _components(distinct: DataFrame, documents: DataFrame, method: MinMaxHash) -
 
     placed = _labelled(members, labels)
     mixed = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    open_ids = balanced_join(placed, mixed, "bucket").select("id", "component").distinct()
-    unsettled = stage(balanced_join(texts.frame, open_ids, "id").hint("rebalance"))
-    if not unsettled.rows:
+    undecided = stage(balanced_join(placed, mixed, "bucket").select("bucket", "id", "component"))
+    if not undecided.rows:
         return labels
-    further = _confirmed(_crossing_pairs(unsettled.frame, method), unsettled, method)
+    further = _crossing_links(undecided.frame, texts.frame, method)
     return _connect(further, labels) if further.rows else labels
 
 
-def _crossing_pairs(texts: DataFrame, method: MinMaxHash) -> DataFrame:
-    """Pairs ``(a, b)`` among rows of ``(id, component, text)`` that include every link between two components.
+def _crossing_links(members: DataFrame, texts: DataFrame, method: MinMaxHash) -> Staged:
+    """Links ``(a, b)`` that connect whatever the links within the buckets of ``(bucket, id, component)`` connect.
+
+    Buckets with the same lowest member are searched as one, so that a set travels to few tiles. The largest component
+    there is only searched in, so that the members of a large family never meet each other.
+    """
+    unsettled = balanced_join(texts, members.select("id", "component").distinct(), "id").hint("rebalance")
+    shingles = sliced_udf(method.shingles, "array<long>")("text").alias("features")
+    sets = checkpoint(unsettled.select("id", "component", shingles))
+    hopeful = stage(_hopeful(sets, method))
+    entries = checkpoint(balanced_join(members, hopeful, "id"))
+    keys = entries.groupBy("bucket").agg(F.min("id").alias("key"))
+    keyed = checkpoint(balanced_join(entries, keys, "bucket").select("key", "id", "component").distinct())
+    sizes = keyed.groupBy("key", "component").count()
+    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    probes = checkpoint(balanced_join(keyed, largest, "key").where("component != largest"))
+
+    def side(ids: DataFrame) -> Staged:
+        chosen = stage(sets.join(ids.select("id").distinct(), "id").selectExpr("id", "component AS group", "features"))
+        return chosen._replace(bytes=SET_COPIES * chosen.bytes)
+
+    kernel = Kernel(partial(links_in_tile, metric=JACCARD, threshold=method.min_percent / 100), "a long, b long")
+    return stage(compare_by_key(side(probes), side(hopeful.frame), at_one_level(probes), at_one_level(keyed), kernel))
+
+
+def _hopeful(sets: DataFrame, method: MinMaxHash) -> DataFrame:
+    """The ``id`` of those rows of ``(id, component, features)`` that may have a link into another component.
 
     Only shingles that occur in several components can support such a link. Taking them from rare to common, a pair
     is found under the first that it shares, and its intersection is at most what either side has left from there on.
-    That limits the size of a partner to a row's ``reach``.
+    That limits the size of a partner to a row's ``reach``. Rows meet a summary of each shingle, never each other.
     """
-    sets = texts.select("id", "component", sliced_udf(method.shingles, "array<long>")("text").alias("shingles"))
-    sized = sets.withColumn("size", F.size("shingles").cast("long"))
-    entries = sized.select("id", "component", "size", F.explode_outer("shingles").alias("shingle"))
+    sized = sets.withColumn("size", F.size("features").cast("long"))
+    entries = sized.select("id", "component", "size", F.explode_outer("features").alias("shingle"))
     crosses = (F.min("component") < F.max("component")).alias("crosses")
     crossing = entries.groupBy("shingle").agg(F.count("*").alias("holders"), crosses).where("crosses").drop("crosses")
 
@@ -164,17 +193,16 @@ def _crossing_pairs(texts: DataFrame, method: MinMaxHash) -> DataFrame:
     reach = f"({100 + percent} * left - {percent} * size) DIV {percent} AS reach"
     prefixes = checkpoint(ranked.where(f"100 * left >= {percent} * size").selectExpr(*entries.columns, reach))
 
-    # The smaller set of a link is within its own reach. Sets first meet a summary of each other component that has
-    # such rows, so the members of a large family never meet each other.
-    smaller = prefixes.where("size <= reach").withColumn("slot", F.xxhash64("shingle", "component"))
-    summaries = smaller.groupBy("shingle", "slot", F.col("component").alias("other")).agg(
-        F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
-    )
-    met = balanced_join(prefixes, summaries, "shingle")
-    hopeful = met.where("component != other AND least_size <= least(size, reach) AND size <= most_reach")
-    partners = smaller.selectExpr("slot", "id AS a", "size AS a_size", "reach AS a_reach")
-    pairs = balanced_join(hopeful, partners, "slot").where("a_size <= least(size, reach) AND size <= a_reach")
-    return pairs.selectExpr("least(a, id) AS a", "greatest(a, id) AS b")
+    def facing(rows: DataFrame, partners: DataFrame) -> DataFrame:
+        spans = F.min("component"), F.max("component"), F.min("size"), F.max("reach")
+        summaries = partners.groupBy("shingle").agg(*spans).toDF("shingle", "first", "last", "least_size", "most_reach")
+        fits = "(first != component OR last != component) AND least_size <= reach AND size <= most_reach"
+        return balanced_join(rows, summaries, "shingle").where(fits)
+
+    # The smaller set of a link is within its own reach.
+    smaller = prefixes.where("size <= reach")
+    larger = checkpoint(facing(prefixes, smaller).where("least_size <= size").select(*prefixes.columns))
+    return larger.select("id").union(facing(smaller, larger).select("id")).distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: Staged, method: MinMaxHash) -> Staged:

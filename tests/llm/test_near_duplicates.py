@@ -6,12 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gamekin.llm.near_duplicates import MinMaxHash, _crossing_pairs, group_near_duplicates
+from gamekin import effort
+from gamekin.llm.near_duplicates import MinMaxHash, _hopeful, group_near_duplicates
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns, words
 from tests.support import in_order, rows_of
 
-UNSETTLED = "id long, component long, text string"
-
 
 def shingles(text: str | None) -> set[tuple]:
     own = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
@@ -68,18 +67,37 @@ def test_a_link_behind_an_unlike_pivot_is_found(spark):
     ]
 
 
+def hopeful(spark, rows: list[tuple[int, int, str]]) -> set[int]:
+    sets = MinMaxHash().shingles(pa.array([text for *_, text in rows])).to_pylist()
+    listed = [(*row[:2], members) for row, members in zip(rows, sets, strict=True)]
+    found = _hopeful(table(spark, listed, "id long, component long, features array<long>"), MinMaxHash())
+    return {row.id for row in found.collect()}
+
+
 def test_the_prefix_filter_keeps_every_link_between_components(spark):
     rows = borderline_families()
-    texts = table(spark, [(key, key % 5, text) for key, text in rows], UNSETTLED)
-    found = set(rows_of(_crossing_pairs(texts, MinMaxHash())))
-    assert {(a, b) for a, b in links(rows) if (a - b) % 5} <= found and all((a - b) % 5 for a, b in found)
+    found = hopeful(spark, [(key, key % 5, text) for key, text in rows])
+    assert {end for a, b in links(rows) if (a - b) % 5 for end in (a, b)} <= found
 
 
 def test_neither_a_family_nor_sharers_of_boilerplate_are_paired(spark):
     boilerplate = prose("boilerplate", 100)
     family = [(key, 0, f"{boilerplate} copy{key}") for key in range(200)]
     sharers = [(key, key, f"{boilerplate} {prose(key, 35)}") for key in range(200, 400)]
-    assert _crossing_pairs(table(spark, family + sharers, UNSETTLED), MinMaxHash()).count() == 0
+    assert hopeful(spark, family + sharers) == set()
+
+
+def test_form_letters_equal_brute_force_and_each_travels_only_a_few_times(spark):
+    draws, form = random.Random(3), words("form", 400)
+
+    def letter() -> str:
+        return " ".join(f"{word}_{draws.randrange(6)}" if place % 20 == 9 else word for place, word in enumerate(form))
+
+    rows = [(key, letter()) for key in range(300)]
+    with effort.measured(spark) as work:
+        found = rows_of(group_near_duplicates(table(spark, rows)))
+    assert found == brute_force(rows) and not all(kept for *_, kept in found)
+    assert 0 < work["moved"] <= 8 * len(rows)
 
 
 def test_odd_rows_a_chain_and_a_crowd_of_copies(spark):
