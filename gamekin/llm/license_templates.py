@@ -1,5 +1,7 @@
 """The wordings by which common licences are recognised, under their SPDX identifiers."""
 
+import re
+from importlib.resources import files
 from itertools import product
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -30,8 +32,10 @@ CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+# What an SPDX tag may add to the version of a GNU licence.
+SCOPES = ["only", "or-later"]
 # How a one-sentence notice begins.
-SUBJECTS = ["", "This work is", "This project is", "This software is", "This code is", "Text is"]
+SUBJECTS = ["", "This work is", "This project is", "This software is", "This code is", "This file is", "Text is"]
 VERBS = ["licensed under", "released under", "distributed under", "available under"]
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -69,8 +73,10 @@ PASSAGES = {
     "BSD-3-Clause": [_BSD_THIRD_CONDITION, f"{_BSD} {_BSD_CONDITIONS} {_BSD_THIRD_CONDITION}"],
     "Apache-2.0": [_APACHE],
     "MPL-2.0": [_MOZILLA],
+    "GPL-1.0": [_GNU.format("General", "1").replace(" of the License", "")],
     "GPL-2.0": [_GNU.format("General", "2")],
     "GPL-3.0": [_GNU.format("General", "3")],
+    "LGPL-2.0": [_GNU.format("Library General", "2")],
     "LGPL-2.1": [_GNU.format("Lesser General", "2.1")],
     "LGPL-3.0": [_GNU.format("Lesser General", "3")],
     "AGPL-3.0": [_GNU.format("Affero General", "3")],
@@ -79,14 +85,27 @@ PASSAGES = {
 }
 
 
+def whole_licenses() -> list[tuple[str, str]]:
+    """The published texts in ``license_texts`` without copyright lines, each also without its advice on applying it."""
+    wordings = []
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=str):
+        text = re.sub(r"(?m)^\s*(?:Copyright \([Cc]\) .*|All rights reserved\.)$", "", file.read_text(encoding="utf-8"))
+        terms = re.split("END OF TERMS AND CONDITIONS|ADDENDUM: How to use", text)[0]
+        wordings += [(file.name.removesuffix(".txt"), wording) for wording in dict.fromkeys([text, terms])]
+    return wordings
+
+
 def standard_templates() -> list[tuple[str, str]]:
-    """``(licence, wording)`` for the passages, the SPDX tags and every one-sentence notice."""
+    """``(licence, wording)`` for the passages, the whole texts, the SPDX tags and every one-sentence notice."""
     names = NAMES | {
         f"CC-{short}-{version}": [f"CC {short} {version}", f"a Creative Commons {full} {version} {scope} License"]
         for short, full in CREATIVE_COMMONS.items()
         for version, scope in (("3.0", "Unported"), ("4.0", "International"))
     }
     passages = [(license_id, passage) for license_id, wordings in PASSAGES.items() for passage in wordings]
-    tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in names]
+    whole = whole_licenses()
+    plain = sorted({*names, *dict(whole)})
+    ranged = [f"{name}-{scope}" for name in plain if re.fullmatch(r"(.?GPL|GFDL)-[\d.]+", name) for scope in SCOPES]
+    tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in dict.fromkeys(plain + ranged)]
     notices = [(key, " ".join(parts)) for key, called in names.items() for parts in product(SUBJECTS, VERBS, called)]
-    return passages + tags + notices
+    return passages + whole + tags + notices

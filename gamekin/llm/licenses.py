@@ -1,11 +1,11 @@
 """Finding licence notices and licence texts by the Dice coefficient over word bigrams.
 
-A notice is usually a small part of its document, so every sentence, line and paragraph is compared, as well as the
-whole text. With bigrams counted as often as they occur, ``dice = 2 * shared / (ours + theirs)``. Reaching a threshold
-``t`` takes sizes within a factor of ``t / (2 - t)``, so only the templates within those bounds are scored.
+A notice is usually a small part of its document, so each template is compared with every window of its own size, or
+with the whole text if that is shorter. With bigrams counted as often as they occur, ``dice = 2 * shared / (ours +
+theirs)``. Reaching a threshold ``t`` takes at least ``t / (2 - t)`` of a template's bigrams. So only stretches dense in
+known bigrams are looked at, and each only with the templates that are not too large for it.
 """
 
-from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -14,16 +14,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamekin.llm.batches import Words, bounds_of, matching_bytes, sliced_udf
+from gamekin.llm.batches import Words, merged, sliced_udf
 from gamekin.llm.license_templates import standard_templates
 
 WORD_CHARACTER = r"[0-9a-z\x80-\xFF]"
 # Spellings that the SPDX matching guidelines treat as the same word.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "https": "http"}
-REMEMBERED_PASSAGES = 10_000
+# Templates of up to this many bigrams are notices. Kept apart from the longer ones, they know few everyday bigrams.
+NOTICE_BIGRAMS = 20
+REMEMBERED_STRETCHES = 2000
 NOTICES = "array<struct<start: long, end: long, license: string, dice: double, shared: long>>"
 
 
@@ -33,12 +36,12 @@ def scan_licenses(
     """Add ``notices``, ``license`` and ``dice`` to rows with a ``text``. Nothing is shuffled.
 
     ``notices`` lists the matching passages in order, as ``(start, end, license, dice, shared)`` with offsets in code
-    points. A passage gets its closest template, and a tie goes to the first identifier. Of overlapping passages, the
-    one that shares the most bigrams with its template stays, and by the same rule one notice gives the document its
-    ``license`` and ``dice``. Case, punctuation, line wrapping and British spelling make no difference.
+    points. Of overlapping matches, the one that shares the most bigrams with its template stays, then the one with
+    the higher coefficient, then the first identifier. By the same rule one notice gives the document its ``license``
+    and ``dice``. Case, punctuation, line wrapping and British spelling make no difference.
 
-    A text without a notice, also a null or empty one, gets an empty list and nulls. Each row is judged alone.
-    Other columns pass through, unless they bear one of the new names.
+    A text without a notice, also a null or empty one, gets an empty list and nulls. Each row is judged alone and
+    whole, and an empty table gives no rows. Other columns pass through, unless they bear one of the new names.
 
     Args:
         templates: ``(licence, wording)`` pairs in place of the standard ones.
@@ -46,48 +49,48 @@ def scan_licenses(
     if not 0 < min_dice <= 1:
         raise ValueError(f"min_dice must lie above 0 and at most at 1, not at {min_dice}")
     matcher = _Matcher(standard_templates() if templates is None else templates, min_dice)
-    scanned = documents.withColumn("notices", sliced_udf(matcher.notices, NOTICES)(F.make_valid_utf8("text")))
+    shared = documents.sparkSession.sparkContext.broadcast(matcher)
+    notices = sliced_udf(lambda texts: shared.value.notices(texts), NOTICES)(F.make_valid_utf8("text"))
+    scanned = documents.withColumn("notices", notices)
     ranked = F.transform("notices", lambda found: F.struct(-found["shared"], -found["dice"], found.alias("notice")))
     best = F.array_min(ranked)["notice"]
     return scanned.withColumns({"license": best["license"], "dice": best["dice"]})
 
 
 class _Match(NamedTuple):
+    """A template that matches the words from ``first`` up to ``stop``."""
+
+    first: int
+    stop: int
     license: str
     dice: float
     shared: int
 
 
 class _Matcher:
-    """The templates as bags of numbered bigrams, in order of size."""
+    """The templates as numbered bigrams."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], min_dice: float):
-        self.min_dice = min_dice
-        # The margin keeps rounding from ruling out a size that reaches the threshold exactly.
-        self.size_ratio = min_dice / (2 - min_dice) - 1e-9
         words = Words.of(pa.array([wording for _, wording in templates], pa.string()), WORD_CHARACTER, lower=True)
         self.vocabulary = _normalized(words.encoded()[0]).unique()
         bigrams = self._bigrams(words)
         bags = [Counter(bigrams[first : max(stop - 1, first)].tolist()) for first, stop in pairwise(words.bounds)]
-        named = [(bag.total(), name, bag) for (name, _), bag in zip(templates, bags, strict=True) if bag]
-        self.templates = sorted(named, key=lambda template: template[0])
-        self.sizes = [size for size, _, _ in self.templates]
-        self.known = np.array(sorted({bigram for bag in bags for bigram in bag}), np.int64)
-        self.remembered: dict[bytes, _Match | None] = {}
+        named = [(name, bag) for (name, _), bag in zip(templates, bags, strict=True) if bag]
+        kinds = ([entry for entry in named if (entry[1].total() > NOTICE_BIGRAMS) == long] for long in (False, True))
+        self.shelves = [_Shelf(kind, min_dice) for kind in kinds if kind]
 
     def notices(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts, WORD_CHARACTER, lower=True)
         bigrams = self._bigrams(words)
-        scored = ((span, self._recall(bigrams[span[0] : span[1] - 1])) for span in self._candidates(words, bigrams))
-        matches = {span: match for span, match in scored if match}
+        matches = [match for shelf in self.shelves for match in shelf.matches(words, bigrams)]
         taken, kept = np.zeros(len(words.starts), bool), []
-        for first, stop in sorted(matches, key=lambda span: (-matches[span].shared, -matches[span].dice, span)):
-            if not taken[first:stop].any():
-                taken[first:stop] = True
-                kept.append((first, stop))
+        for match in sorted(matches, key=lambda match: (-match.shared, -match.dice, match.license, match.first)):
+            if not taken[match.first : match.stop].any():
+                taken[match.first : match.stop] = True
+                kept.append(match)
         kept.sort()
-        fields = {name: pa.array([getattr(matches[span], name) for span in kept]) for name in _Match._fields}
-        return words.spans(*np.array(kept, np.int64).reshape(-1, 2).T, **fields)
+        fields = {name: pa.array([getattr(match, name) for match in kept]) for name in _Match._fields[2:]}
+        return words.spans(*np.array([match[:2] for match in kept], np.int64).reshape(-1, 2).T, **fields)
 
     def _bigrams(self, words: Words) -> np.ndarray:
         """A number for each word with the next. All words that no template has count as the same one."""
@@ -96,48 +99,78 @@ class _Matcher:
         numbers = np.asarray(pc.index_in(_normalized(distinct), self.vocabulary).fill_null(unknown), np.int64)[places]
         return numbers[:-1] * (unknown + 1) + numbers[1:]
 
-    def _candidates(self, words: Words, bigrams: np.ndarray) -> set[tuple[int, int]]:
-        """The passages that share enough bigrams with all templates together to have a chance with one."""
-        hits, found = bounds_of(np.isin(bigrams, self.known)), set()
-        for bounds in _passage_bounds(words):
-            first, stop = bounds[:-1], bounds[1:]
-            shared = hits[stop - 1] - hits[first]
-            hopeful = (shared > 0) & (shared >= self.size_ratio * (stop - first - 1))
-            found.update(zip(first[hopeful].tolist(), stop[hopeful].tolist(), strict=True))
-        return found
-
-    def _recall(self, bigrams: np.ndarray) -> _Match | None:
-        """The same few notices recur throughout a corpus, so each is scored once per task."""
-        if (key := bigrams.tobytes()) not in self.remembered:
-            if len(self.remembered) >= REMEMBERED_PASSAGES:
+
+class _Shelf:
+    """Templates in order of size, with how often each has each of the ``known`` bigrams."""
+
+    def __init__(self, templates: list[tuple[str, Counter]], min_dice: float):
+        templates = sorted(templates, key=lambda template: template[1].total())
+        self.names, self.min_dice = [name for name, _ in templates], min_dice
+        self.known = np.array(sorted({bigram for _, bag in templates for bigram in bag}), np.int64)
+        self.counts = np.zeros((len(templates), len(self.known)), np.int32)
+        for counts, (_, bag) in zip(self.counts, templates, strict=True):
+            counts[np.searchsorted(self.known, list(bag))] = list(bag.values())
+        self.sizes = self.counts.sum(axis=1)
+        # The margin keeps rounding from ruling out a count that reaches the threshold exactly.
+        self.needs = np.ceil(self.sizes * min_dice / (2 - min_dice) - 1e-9).astype(int).clip(1)
+        self.remembered: dict[tuple, list[_Match]] = {}
+
+    def matches(self, words: Words, bigrams: np.ndarray) -> Iterator[_Match]:
+        """All matching windows. The same few notices recur throughout a corpus, so each is scored once per worker."""
+        codes = np.asarray(pc.index_in(bigrams, pa.array(self.known)).fill_null(-1))
+        hits = np.flatnonzero(codes >= 0)
+        hits = hits[words.rows_of(hits) == words.rows_of(hits + 1)]
+        rows, lengths = words.rows_of(hits), np.minimum(words.counts - 1, self.sizes[-1])
+        for first, stop in self._stretches(hits + rows * self.sizes[-1]):
+            origin, stretch = int(hits[first]), hits[first:stop]
+            found = self._recall(stretch - origin, codes[stretch], int(lengths[rows[first]]))
+            yield from (_Match(origin + match.first, origin + match.stop, *match[2:]) for match in found)
+
+    def _stretches(self, places: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Ranges of the known bigrams at ``places`` in which a window of some template's size has enough of them."""
+        reach = np.zeros(len(places), int)
+        for size, need in np.unique([self.sizes, self.needs], axis=1).T:
+            ends = places[need - 1 :]
+            reach[: len(ends)][ends - places[: len(ends)] < size] = size
+        first = np.flatnonzero(reach)
+        return zip(*merged(first, np.searchsorted(places, places[first] + reach[first])), strict=True)
+
+    def _recall(self, places: np.ndarray, codes: np.ndarray, length: int) -> list[_Match]:
+        if (key := (xxhash.xxh3_128_digest(places), xxhash.xxh3_128_digest(codes), length)) not in self.remembered:
+            if len(self.remembered) >= REMEMBERED_STRETCHES:
                 self.remembered.clear()
-            self.remembered[key] = self._closest(bigrams)
+            self.remembered[key] = list(self._windows(places, codes, length))
         return self.remembered[key]
 
-    def _closest(self, bigrams: np.ndarray) -> _Match | None:
-        ours, bag = len(bigrams), Counter(bigrams.tolist())
-        low, high = bisect_left(self.sizes, ours * self.size_ratio), bisect_right(self.sizes, ours / self.size_ratio)
-        overlaps = ((name, size, (bag & template).total()) for size, name, template in self.templates[low:high])
-        matches = (_Match(name, 2 * shared / (ours + size), shared) for name, size, shared in overlaps)
-        best = min(matches, key=lambda match: (-match.dice, match.license), default=None)
-        return best if best and best.dice >= self.min_dice else None
+    def _windows(self, places: np.ndarray, codes: np.ndarray, length: int) -> Iterator[_Match]:
+        """The matches in one stretch of a text of ``length`` bigrams, each from its first to its last shared one."""
+        distinct, counts = np.unique(codes, return_counts=True)
+        fitting = np.searchsorted(self.needs, len(places), "right")
+        in_all = np.minimum(self.counts[:fitting, distinct], counts).sum(axis=1)
+        for template in np.flatnonzero(in_all >= self.needs[:fitting]):
+            size, wanted = self.sizes[template], self.counts[template, codes]
+            held = wanted > 0
+            starts, shared = places[held], _shared_from_each(places[held], codes[held], wanted[held], size)
+            dice, last = 2 * shared / (size + min(size, length)), np.searchsorted(starts, starts + size) - 1
+            # Of two windows that begin side by side, the one that shares less is only a shifted copy of the other.
+            gains = np.diff(shared) * (np.diff(starts) == 1)
+            peaks, stops = (np.append(0, gains) >= 0) & (np.append(gains, 0) <= 0), starts[last] + 2
+            for at in np.flatnonzero(peaks & (dice >= self.min_dice)):
+                yield _Match(int(starts[at]), int(stops[at]), self.names[template], float(dice[at]), int(shared[at]))
+
+
+def _shared_from_each(places: np.ndarray, codes: np.ndarray, wanted: np.ndarray, size: int) -> np.ndarray:
+    """The bigrams shared by a window from each place on. One counts unless ``wanted`` equal ones precede it there."""
+    order, numbers = np.argsort(codes, kind="stable"), np.arange(len(places))
+    back = numbers - wanted[order]
+    earlier = order[np.maximum(back, 0)]
+    first_window = np.searchsorted(places, places - size, "right")
+    surplus = (back >= 0) & (codes[earlier] == codes[order])
+    np.maximum.at(first_window, order[surplus], earlier[surplus] + 1)
+    return np.cumsum(np.bincount(first_window, minlength=len(places))) - numbers
 
 
 def _normalized(words: pa.Array) -> pa.Array:
     """Words in lower case, without typographic punctuation around them, and in one spelling."""
     plain = pc.utf8_trim(pc.utf8_lower(words.cast(pa.large_string())), "“”„‘’«»©®™–—… ").cast(pa.string())
     return pc.coalesce(pa.array(SPELLINGS.values()).take(pc.index_in(plain, pa.array(list(SPELLINGS)))), plain)
-
-
-def _passage_bounds(words: Words) -> Iterator[np.ndarray]:
-    """Word numbers that cut into whole texts, paragraphs, lines, sentences, and sentences within a line."""
-
-    def words_after(marks: np.ndarray) -> np.ndarray:
-        return np.searchsorted(words.edges, np.flatnonzero(marks), "right") // 2
-
-    lines = words_after(matching_bytes(words.data, r"\n"))
-    paragraphs = lines[1:][lines[1:] == lines[:-1]]
-    before_space = matching_bytes(words.data, r"[ \t-\r]")[1:]
-    stops, calls = (words_after(matching_bytes(words.data, marks)[:-1] & before_space) for marks in ("[.]", "[!?]"))
-    for cuts in ([], [paragraphs], [lines], [paragraphs, stops], [lines, stops, calls]):
-        yield np.unique(np.concatenate([words.bounds, *cuts]))

@@ -2,6 +2,7 @@ import random
 import re
 import textwrap
 from collections import Counter
+from importlib.resources import files
 from itertools import pairwise
 
 import pytest
@@ -12,8 +13,25 @@ from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns
 from tests.support import assert_close, rows_of
 
 
-def bigrams(text: str) -> Counter:
-    return Counter(pairwise(re.findall(r"[^\W_]+", text.lower())))
+def bigrams(text: str) -> list[tuple[str, str]]:
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower())))
+
+
+def plain_notices(text: str, bags: list[tuple[str, Counter]], min_dice: float) -> list[tuple[str, float]]:
+    """Every template against the window from each of its bigrams on, and then the best ones that do not overlap."""
+    own, matches, taken, kept = bigrams(text), [], set(), []
+    for name, bag in bags:
+        size, starts = bag.total(), [at for at, bigram in enumerate(own) if bigram in bag]
+        shared = {at: (Counter(own[at : at + size]) & bag).total() for at in starts}
+        for at, count in shared.items():
+            dice = 2 * count / (size + min(size, len(own)))
+            if dice >= min_dice and count >= max(shared.get(at - 1, 0), shared.get(at + 1, 0)):
+                matches.append((-count, -dice, name, at, max(start for start in starts if start < at + size) + 2))
+    for _, dice, name, first, stop in sorted(matches):
+        if taken.isdisjoint(range(first, stop)):
+            taken.update(range(first, stop))
+            kept.append((first, name, -dice))
+    return [notice[1:] for notice in sorted(kept)]
 
 
 def test_notices_are_found_inside_other_text(spark):
@@ -45,18 +63,40 @@ def test_wrapped_and_commented_licence_texts_give_one_notice(spark):
     assert [(row.license, row.dice, len(row.notices)) for row in found] == [(name, 1, 1) for name, _ in passages]
 
 
+def test_whole_licences_are_recognised_alone_without_their_appendix_and_one_after_another(spark):
+    texts = {file.name[:-4]: file.read_text() for file in files("gamekin.llm").joinpath("license_texts").iterdir()}
+    cases = [([name], text) for name, text in texts.items()]
+    cases += [([name], f"{prose(name, 900)} {text.split('END OF TERMS')[0]}") for name, text in texts.items()]
+    cases += [(["LGPL-3.0", "GPL-3.0", "LGPL-3.0"], texts["LGPL-3.0"] + texts["GPL-3.0"] + texts["LGPL-3.0"])]
+    found = sorted(scan_licenses(table(spark, enumerate(text for _, text in cases))).collect())
+    assert [[n.license for n in row.notices if n.license != RESERVED] for row in found] == [names for names, _ in cases]
+    assert all(row.license in names and row.dice > 0.9 for row, (names, _) in zip(found, cases, strict=True))
+
+
+def test_a_notice_may_be_part_of_a_sentence(spark):
+    notices = {
+        "Copyright 2020 Acme Inc, all rights reserved.": RESERVED,
+        "This file is licensed under the MIT license, see LICENSE for details.": "MIT",
+        "It is distributed under the GNU General Public License, version 3, as is the rest": "GPL-3.0",
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0-or-later",
+    }
+    assert rows_of(scan_licenses(table(spark, enumerate(notices))), "text", "license") == sorted(notices.items())
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.85])
-def test_pruning_loses_no_match(spark, min_dice):
-    draws, templates = random.Random(5), standard_templates()
-    bags = [(name, bigrams(wording)) for name, wording in templates]
-    rows, expected = [], []
-    for key, (_, wording) in enumerate(templates[:20] * 3 + draws.sample(templates, 90)):
-        kept = [word for word in re.findall(r"[^\W_]+", wording) if draws.random() > key % 4 * 0.05]
-        rows.append((key, " ".join([*kept, prose(key, draws.randrange(len(kept) // 2 + 1))])))
-        own = bigrams(rows[-1][1])
-        score, name = min((-2 * (own & bag).total() / (own.total() + bag.total()), name) for name, bag in bags)
-        expected.append((key, name, -score) if -score >= min_dice else (key, None, None))
-    assert_close(rows_of(scan_licenses(table(spark, rows), min_dice=min_dice), "doc_id", "license", "dice"), expected)
+def test_pruning_loses_no_match_in_texts_with_several_damaged_passages(spark, min_dice):
+    draws, known = random.Random(5), [entry for entry in standard_templates() if len(entry[1]) < 700]
+    templates = known[:20] + draws.sample(known, 60)
+
+    def damaged(key: int) -> str:
+        kept = [word for word in draws.choice(templates)[1].split() if draws.random() > key % 4 * 0.05]
+        return " ".join([*kept, prose(key, draws.randrange(3))])
+
+    rows = [(key, " ".join(damaged(key) for _ in range(1 + key % 3))) for key in range(150)]
+    bags = [(name, Counter(bigrams(wording))) for name, wording in templates]
+    expected = [(key, at, *found) for key, text in rows for at, found in enumerate(plain_notices(text, bags, min_dice))]
+    notices = scan_licenses(table(spark, rows), templates, min_dice).selectExpr("doc_id", "posexplode(notices)")
+    assert_close(rows_of(notices, "doc_id", "pos", "col.license", "col.dice"), expected)
 
 
 def test_odd_rows_and_tied_templates(spark):
