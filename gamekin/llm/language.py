@@ -10,7 +10,7 @@ scoring a batch of texts is one product of their presence matrix with the result
 """
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -31,6 +31,8 @@ GRAM_BITS = 20
 FAMILIAR_SHARE = 0.25
 # A slice's presence matrix is dense, with a column for each n-gram that occurs in the slice.
 SLICE = {"max_bytes": 1 << 17, "max_rows": 128}
+# A longer text is read this many characters at a time, so that the working memory does not grow with it.
+RUN_CHARACTERS = 1 << 18
 
 
 class Spectrum(NamedTuple):
@@ -42,27 +44,17 @@ class Spectrum(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array, longest: int) -> "Spectrum":
         """Letters count in lower case and anything between words as one space. A text without letters has nothing."""
-        decoded = [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
-        padded = [f" {text} " if any(map(str.isalpha, text)) else "" for text in decoded]
-        points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-        folding = np.bincount(points).astype(np.uint32)
-        present = np.flatnonzero(folding)
-        folding[present] = [_folded(point) for point in present.tolist()]
-        points = folding[points]
-        rows = np.repeat(np.arange(len(padded), dtype=np.uint32) << GRAM_BITS, [len(text) for text in padded])
-        repeated_space = np.zeros(len(points), bool)
-        repeated_space[1:] = (points[1:] == ord(" ")) & (points[:-1] == ord(" ")) & (rows[1:] == rows[:-1])
-        points, rows = points[~repeated_space], rows[~repeated_space]
-
-        keys, hashes = [], np.zeros(len(points) + 1, np.uint32)
-        for skipped in range(longest):
-            hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ points[skipped:]) * np.uint32(0x9E3779B1)
-            within_text = rows[: len(hashes)] == rows[skipped:]
-            keys.append((rows[skipped:] | (hashes >> (32 - GRAM_BITS)))[within_text])
-        ordered = np.sort(np.concatenate(keys))
-        distinct = ordered[run_bounds(ordered)[:-1]]
+        distinct = np.empty(0, np.uint32)
+        for points, rows in _folded_runs(texts, longest):
+            keys, hashes = [distinct], np.zeros(len(points) + 1, np.uint32)
+            for skipped in range(longest):
+                hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ points[skipped:]) * np.uint32(0x9E3779B1)
+                within_text = rows[: len(hashes)] == rows[skipped:]
+                keys.append((rows[skipped:] | (hashes >> (32 - GRAM_BITS)))[within_text])
+            ordered = np.sort(np.concatenate(keys))
+            distinct = ordered[run_bounds(ordered)[:-1]]
         grams = (distinct & ((1 << GRAM_BITS) - 1)).astype(np.int32)
-        return cls(grams, np.bincount(distinct >> GRAM_BITS, minlength=len(padded)))
+        return cls(grams, np.bincount(distinct >> GRAM_BITS, minlength=len(texts)))
 
     @property
     def rows(self) -> np.ndarray:
@@ -166,7 +158,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the chosen language's probability among the known ones, lowered for a text that is unlike them all.
     A tie goes to the first language by name. A text that is null or has no letter, or any text if the model knows no
-    language, gets ``und`` and 0. Nothing is shuffled. Other columns pass through, unless they bear a new name.
+    language, gets ``und`` and 0. Each row is judged alone, whatever its length, and an empty table gives no rows.
+    Nothing is shuffled. Other columns pass through, unless they bear a new name.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -214,6 +207,26 @@ def _places(vocabulary: np.ndarray) -> np.ndarray:
     return places
 
 
+def _folded_runs(texts: pa.Array, overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The folded code points of all texts in overlapping runs, each point with its row in the bits above a hash."""
+    decoded = ((text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
+    padded = [f" {text} " if any(map(str.isalpha, text)) else "" for text in decoded]
+    joined, bounds = "".join(padded), bounds_of([len(text) for text in padded])
+    numbers = np.arange(len(padded), dtype=np.uint32) << GRAM_BITS
+    points = rows = np.empty(0, np.uint32)
+    for start in range(0, len(joined), RUN_CHARACTERS):
+        fresh = np.frombuffer(joined[start : start + RUN_CHARACTERS].encode("utf-32-le"), "<u4")
+        folding = np.bincount(fresh).astype(np.uint32)
+        present = np.flatnonzero(folding)
+        folding[present] = [_folded(point) for point in present.tolist()]
+        points = np.concatenate([points[-overlap:], folding[fresh]])
+        rows = np.concatenate([rows[-overlap:], np.repeat(numbers, np.diff(bounds.clip(start, start + len(fresh))))])
+        repeated_space = np.zeros(len(points), bool)
+        repeated_space[1:] = (points[1:] == ord(" ")) & (points[:-1] == ord(" ")) & (rows[1:] == rows[:-1])
+        points, rows = points[~repeated_space], rows[~repeated_space]
+        yield points, rows
+
+
 def _folded(point: int) -> int:
     character = chr(point)
     return ord(character.lower()[0] if unicodedata.category(character)[0] in "LM" else " ")

@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ def model(labelled):
     return fit_language_model(labelled, sample_size=90, landmarks=30)
 
 
-def test_the_kernel_counts_shared_substrings():
+@pytest.mark.parametrize("run_characters", [1, 4, 1000])
+def test_the_kernel_counts_shared_substrings_however_texts_are_cut(monkeypatch, run_characters):
+    monkeypatch.setattr("gamekin.llm.language.RUN_CHARACTERS", run_characters)
     texts = ["Abra, cadabra!", "bra  ÄBC", "z", "12", None]
     spaced = [re.sub(r"[\W\d]+", " ", f" {text} ".lower()) for text in texts[:3]] + ["", ""]
     grams = [{text[at : at + n] for n in (1, 2, 3) for at in range(len(text) - n + 1)} for text in spaced]
@@ -47,6 +50,26 @@ def test_unseen_texts_are_recognised_also_in_a_rare_language(spark, model):
     assert model.languages == list(SYLLABLES) and all(own == guess and 0.5 < score <= 1 for own, guess, score in found)
 
 
+def test_the_folded_weights_equal_a_direct_kernel_ridge_regression(spark):
+    rows = [(key, speak(language, key, 6), language) for key in range(8) for language in SYLLABLES]
+    model = fit_language_model(table(spark, rows, LABELLED), landmarks=len(rows), ridge=0.1)
+    known = Spectrum.of(pa.array([text for _, text, _ in rows]), model.longest)
+    unseen = Spectrum.of(pa.array([speak(language, -1, 4) for language in SYLLABLES]), model.longest)
+    targets = np.array([[language == name for name in SYLLABLES] for *_, language in rows], float)
+    direct = unseen.kernel(known) @ np.linalg.solve(known.kernel(known) + 0.1 * np.eye(len(rows)), targets)
+    outputs = unseen.presence(unseen.vocabulary()) @ model.weights[model.places[unseen.vocabulary()]]
+    assert np.allclose(outputs / outputs.max(), direct / direct.max(), atol=1e-3)
+
+
+def test_a_very_long_text_takes_little_more_memory_than_itself():
+    texts = pa.array([speak("aa", 1, 2000) * 1500])
+    tracemalloc.start()
+    Spectrum.of(texts, 4)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * texts.nbytes
+
+
 def test_the_fit_does_not_depend_on_the_partitioning(labelled, model):
     again = fit_language_model(labelled.repartition(7), sample_size=90, landmarks=30)
     assert np.allclose(again.weights, model.weights, atol=1e-4)
