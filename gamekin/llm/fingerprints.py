@@ -20,8 +20,8 @@ from gamekin.operators.joins import balanced_join
 TERM = r"[\p{L}\p{M}\p{N}]+"
 # Terms that occur in at most a tenth of the documents, and in at least one in ten thousand.
 IDF_BAND = (math.log(10), math.log(10_000))
-# A subset with h halvings keeps each term of the lexicon with probability 2^-h.
-HALVINGS = tuple(halvings for halvings in range(1, 9) for _ in range(4))
+# A subset with h halvings keeps each term of the lexicon with probability 2^-h. The sparsest serve the longest texts.
+HALVINGS = tuple(halvings for halvings in range(1, 15) for _ in range(4))
 
 
 def build_lexicon(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
@@ -50,10 +50,11 @@ def fingerprint_texts(
 
     A fingerprint lists hexadecimal signatures, separated by dots: first under the whole lexicon, then under each
     subset. A subset that holds none of the text's terms has an empty signature. A text with fewer than ``min_terms``
-    lexicon terms says too little to be told from others, so its first signature is the hash of the text itself.
+    lexicon terms says too little to be told from others, so its first signature is that of all its distinct terms.
 
-    A null text is empty, a null key is a value like any other, and repeated rows give one row. Columns outside
-    ``keys`` and ``carry`` are ignored. If ``texts`` is partitioned by one of its keys, no term is shuffled.
+    A null text is empty, a null key is a value like any other, repeated rows give one row, and an empty table none.
+    Columns outside ``keys`` and ``carry`` are ignored. If ``texts`` is partitioned by one of its keys, no term is
+    shuffled.
     """
     text = or_empty("text")
     named = {f"key_{place}": key for place, key in enumerate(keys)}
@@ -61,12 +62,14 @@ def fingerprint_texts(
         *(F.col(key).alias(name) for name, key in named.items()),
         F.struct(*carry).alias("carried"),
         F.xxhash64(text).alias("whole"),
-        _terms(text).alias("words"),
+        F.explode(F.array(F.array_distinct(F.transform(_terms(text), lambda term: F.xxhash64(term))))).alias("words"),
     )
-    words = rows.select(*named, "carried", "whole", F.posexplode_outer("words").alias("place", "word"))
+    carried = F.struct(F.col("carried").alias("columns"), F.xxhash64(F.sort_array("words")).alias("all_terms"))
+    words = rows.withColumn("carried", F.explode(F.array(carried)))
+    words = words.select(*named, "carried", "whole", F.posexplode_outer("words").alias("place", "term"))
     # Only a text's first word carries its other columns. It also keeps a text without lexicon terms in the result.
     carried = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("carried"))
-    hashed = words.select(*named, "whole", carried.alias("carried"), F.xxhash64("word").alias("term"))
+    hashed = words.select(*named, "whole", carried.alias("carried"), "term")
     marked = balanced_join(hashed, lexicon.select("term", F.col("term").alias("kept")), "term", "left")
     needed = marked.where("kept IS NOT NULL OR carried IS NOT NULL")
     reduced = needed.groupBy(*named, "whole").agg(
@@ -74,11 +77,11 @@ def fingerprint_texts(
     )
 
     terms = F.col("terms")
-    primary = F.hex(F.when(F.size(terms) >= min_terms, F.xxhash64(terms)).otherwise(F.col("whole")))
+    primary = F.hex(F.when(F.size(terms) >= min_terms, F.xxhash64(terms)).otherwise(F.col("carried.all_terms")))
     signatures = [_signature(terms, mask) for mask in subset_masks(halvings)]
     return reduced.select(
         *(F.col(name).alias(key) for name, key in named.items()),
-        "carried.*",
+        "carried.columns.*",
         F.size(terms).cast("long").alias("n_terms"),
         F.lower(F.concat_ws(".", primary, *signatures)).alias("fingerprint"),
     )

@@ -56,13 +56,23 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, doc
 
 
 def test_odd_rows(spark, documents):
-    rows = [*enumerate(ODD_TEXTS), (3, "x"), (None, "y"), (50, prose("long", 200_000, 3000))]
+    rows = [*enumerate(ODD_TEXTS), (3, "x"), (None, "y z"), (9, "Z, y, z!"), (50, prose("long", 200_000, 3000))]
     texts = with_clashing_columns(table(spark, rows))
     result = fingerprint_texts(texts, build_lexicon(documents, BAND), carry=["term"])
     found = result.withColumn("own", likeness("fingerprint", "fingerprint")).collect()
     by_id = {row.doc_id: row.fingerprint for row in found}
     assert len(found) == len(rows) - 1 and {(row.term, row.own) for row in found} == {("extra", 1)}
-    assert by_id[0] == by_id[1] and len(set(by_id.values())) == len(by_id) - 1
+    assert by_id[0] == by_id[1] == by_id[2] and by_id[None] == by_id[9] and len(set(by_id.values())) == len(by_id) - 3
+
+
+def test_long_texts_stay_alike_when_a_third_is_replaced(spark):
+    texts = {key: words(key, 9000, 60_000) for key in range(40)}
+    rows = [(key, " ".join(text)) for key, text in texts.items()]
+    rows += [(100 + key, " ".join(text[:6000] + texts[(key + 1) % 40][:3000])) for key, text in texts.items()]
+    documents = table(spark, rows)
+    prints = fingerprint_texts(documents, build_lexicon(documents, BAND))
+    pairs = prints.groupBy(F.col("doc_id") % 100).agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
+    assert pairs.where(likeness("a", "b") > 0).count() >= 36
 
 
 def test_an_empty_table(spark):
