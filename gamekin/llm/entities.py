@@ -6,29 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gamekin.llm.expressions import constant, or_empty
+from gamekin.llm.people import names_pattern
 
-# Common given names by script and gender. Names that are also ordinary words are left out.
-GIVEN_NAMES = {
-    ("Latin", "female"): """Alice Amelia Anna Barbara Beatriz Camille Carmen Catherine Charlotte Chloé Claire Claudia
-        Elena Elizabeth Emily Emma Fatima Francesca Giulia Hannah Helen Ingrid Isabel Jane Jennifer Jessica Julia Karen
-        Katarzyna Laura Linda Lisa Lucía Margaret Maria María Marie Mary Monika Nancy Nathalie Olivia Patricia Petra
-        Priya Rachel Sabine Sandra Sarah Sofia Sophie Susan Ursula""",
-    ("Latin", "male"): """Ahmed Alejandro Andreas Andrew Antonio Brian Carlos Charles Christopher Daniel David Diego
-        Edward François George Giovanni Hans Henry Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Louis
-        Lucas Luis Manuel Marco Matthew Michael Miguel Mohammed Nicolas Oliver Pablo Paul Pedro Peter Pierre Piotr
-        Rahul Richard Robert Stefan Steven Thomas William Wolfgang""",
-    ("Cyrillic", "female"): "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Игорь Максим Михаил Николай Павел Сергей",
-    ("Greek", "female"): "Αικατερίνη Αναστασία Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
-    ("Greek", "male"): "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης Χρήστος",
-}
-HONORIFIC = r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Mme|Mlle|Sra|Srta)\.?|Sr\.|Herrn?|Frau|Monsieur|Madame|Señora?)"
 # How the access keys of well-known services begin.
 KEY_PREFIX = r"(?:AKIA|AIza|gh[opsu]_|glpat-|xox[abps]-|[ps]k_(?:live|test)_|sk-)"
 
 _ALPHANUMERIC = r"\p{LC}\d"
-_CAPITALIZED = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?+(?!\p{LC})"
-_GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names.split()) + ")"
+# The letters of caseless scripts that separate their words.
+_JOINED = r"[\p{IsArabic}\p{IsHebrew}\p{IsDevanagari}&&[\p{L}\p{M}]]"
+# North American and international numbers, and then national ones, which must not be part of a longer row of numbers.
+_PHONE = (
+    r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+\d(?:\)?[ .-]?\(?\d){7,14}"
+    r"|(?<!\d[ .-])(?:(?:\([2-9]\d\d\)|[2-9]\d\d) [2-9]\d\d \d{4}|0[1-9](?:[ .]\d\d){4}"
+    r"|(?:\(0[1-9]\d{0,3}\)|0[1-9]\d{0,3})[ /-]\d{3,4}[ -]?\d{3,4})(?![ .-]\d)"
+)
 _DOMAIN = rf"(?:[{_ALPHANUMERIC}-]++\.){{1,8}}\p{{LC}}{{2,}}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
@@ -48,7 +39,7 @@ NUMBERS = (
     # A mistyped card number is as personal as a valid one, so the check digit is not tested.
     Kind("card", r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})", " -"),
     Kind("ssn", r"(?<!\d-)\d{3}-\d\d-\d{4}(?!-\d)", "-"),
-    Kind("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+\d(?:\)?[ .-]?\(?\d){7,14}", " .-()"),
+    Kind("phone", _PHONE, " .-()/"),
 )
 STRINGS = (
     Kind("email", rf"[{_ALPHANUMERIC}][{_ALPHANUMERIC}._%+-]{{0,63}}+@{_DOMAIN}"),
@@ -61,24 +52,14 @@ SECRET = (
     r"""|(?<=["'])\p{XDigit}{32,256}+(?=["'])"""
     rf"|(?=[A-Za-z_+/-]{{0,64}}+\d)(?<={_ASSIGNMENT})[\w+/-]{{8,256}}+"
 )
-# An honorific and a name, or a known given name and a surname. The look-ahead spares most words the long lists.
-PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}})(?<![{_ALPHANUMERIC}])(?:(?:{HONORIFIC} ){{1,3}}+|(?={_GIVEN} "
-    rf"{_CAPITALIZED}))({_CAPITALIZED}(?:(?: {_GIVEN})? {_CAPITALIZED})?)"
-)
-
-
-def name_words(text: Column | str) -> Column:
-    """The distinct given names and surnames of the people whom a text names in full or with an honorific."""
-    people = F.regexp_extract_all(text, F.lit(PERSON), 1)
-    return F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
 
 
 def mention_pattern(names: Column) -> Column:
-    """The pattern of all mentions in a text with these ``name_words``, each of which also counts on its own."""
+    """The pattern of all mentions in a text with these words of names, each of which also counts on its own."""
     numbers, strings = ("|".join(kind.pattern for kind in kinds) for kinds in (NUMBERS, STRINGS))
     fixed = rf"(?<![{_ALPHANUMERIC}])(?:{strings}|{SECRET}|(?=[\d+(])(?:{numbers})"
-    named = F.concat(F.lit(r"|(?=\p{Lu})(?:"), F.array_join(F.sort_array(names, asc=False), "|"), F.lit(")"))
+    opening, closing = rf"|(?=[\p{{Lu}}\p{{Lo}}])(?<!{_JOINED})(?:", f")(?!{_JOINED})"
+    named = F.concat(F.lit(opening), names_pattern(names), F.lit(closing))
     return F.concat(F.lit(fixed), F.when(F.size(names) > 0, named).otherwise(""), F.lit(rf")(?![{_ALPHANUMERIC}])"))
 
 

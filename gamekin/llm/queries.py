@@ -21,6 +21,7 @@ from gamekin.llm.surrogates import replace_entities
 from gamekin.llm.tokens import default_tokenizer_file, tokenize
 from gamekin.llm.warc import read_archives, write_archives
 from gamekin.session import with_settings
+from gamekin.sources.store import content_label
 from gamekin.sources.workspace import scratch_folder
 
 SEQUENCE_LENGTH = 2048
@@ -40,11 +41,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(tables_dir).rstrip('/')}/{name}.parquet")
 
 
-def surrogate_key(spark: SparkSession) -> str:
-    """The session's key for surrogates. Spark hides a setting of this name from its logs."""
-    if not (key := spark.conf.get(SURROGATE_KEY_SETTING, "")):
-        log.warning("%s is not set, so anyone can test guesses against the surrogates", SURROGATE_KEY_SETTING)
-    return key
+def surrogate_key(documents: DataFrame) -> str:
+    """The session's key for surrogates. Spark hides a setting of this name from its logs.
+
+    Without one, the key is a digest of all original texts, which nobody can guess who does not hold them already.
+    """
+    if key := documents.sparkSession.conf.get(SURROGATE_KEY_SETTING, ""):
+        return key
+    log.warning("%s is not set, so all surrogates change whenever any text does", SURROGATE_KEY_SETTING)
+    return content_label(documents.select("text"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,9 +89,10 @@ def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_file: str | No
 
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each text with surrogates in place of its personal data, and how many mentions of which kinds it had."""
-    replaced = replace_entities(read_table(spark, tables_dir, "documents"), surrogate_key(spark))
+    documents = read_table(spark, tables_dir, "documents")
+    replaced = replace_entities(documents, surrogate_key(documents))
     kinds = F.array_join(F.sort_array(F.array_distinct("entity_kinds")), ",").alias("kinds")
-    return replaced.select("doc_id", "text", "n_entities", kinds)
+    return replaced.select("doc_id", "text", "n_entities", kinds, "n_overlong")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,25 +1,39 @@
 """Replacing personal data by keyed surrogates of the same kind and form, in Spark SQL alone.
 
-Every distinct entity of the corpus gets one surrogate, so that its mentions still refer to each other. A given name is
-exchanged for another of the same script and gender. Anything else is redrawn character by character, a digit as a
-digit and a vowel as a vowel of the same script. What identifies nobody stays: country codes, top-level domains, key
-prefixes and gendered endings. A surrogate that is taken, or that equals a real entity of the corpus, is drawn again.
+Every distinct entity of the corpus gets one surrogate, so that its mentions still refer to each other. A name of known
+gender becomes a given name of the same script and gender, or once those run short, an invented one with such an ending.
+Anything else is redrawn character by character, a digit as a digit and a vowel as a vowel of the same script. What
+identifies nobody stays: country codes, top-level domains, key prefixes and gendered endings. A surrogate that is taken,
+or that equals a real entity of the corpus, is drawn again.
 """
 
 import hashlib
-import hmac
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamekin.llm.entities import GIVEN_NAMES, KEY_PREFIX, kind_of, layout_of, mention_pattern, name_words
+from gamekin.llm.entities import KEY_PREFIX, kind_of, layout_of, mention_pattern
 from gamekin.llm.expressions import constant, fresh_name, let, or_empty
+from gamekin.llm.people import GIVEN_NAMES, name_words
 from gamekin.operators.joins import balanced_join
 from gamekin.sources.workspace import checkpoint, small_table, stage, write_through
 
 # After this many collisions, each further draw is one character longer, so that even a full format ends the search.
 DRAWS_IN_FORMAT = 8
+# A name of known gender is drawn from the given names this often.
+DRAWS_FROM_LIST = 3
+# How invented given names end.
+ENDINGS = {
+    "Latin female": "na",
+    "Latin male": "ro",
+    "Cyrillic female": "на",
+    "Cyrillic male": "ор",
+    "Greek female": "να",
+    "Greek male": "ος",
+    "Arabic female": "ية",
+    "Arabic male": "ان",
+}
 # A character is replaced by one from the first alphabet whose pattern it matches.
 ALPHABETS = (
     (r"\d", "0123456789"),
@@ -28,6 +42,11 @@ ALPHABETS = (
     ("[αάεέηήιίοόυύωώ]", "αεηιουω"),
     (r"\p{IsCyrillic}", "бвгдзклмнпрстфхчш"),
     (r"\p{IsGreek}", "βγδζθκλμνπρτφχ"),
+    (r"[\p{IsArabic}&&\p{L}]", "ابتجحدرزسشعفقكلمنهوي"),
+    (r"[\p{IsHebrew}&&\p{L}]", "אבגדהוזחטילמנסעפקרשת"),
+    (r"[\p{IsDevanagari}&&\p{L}]", "कगचजतदनपबमयरलवशसह"),
+    (r"\p{IsHan}", "安白成东方高华建金林明宁平青文新阳永云志"),
+    (r"\p{IsHangul}", "경도민상서선성수영우원윤은재정준지진하현"),
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 )
 # The beginnings and endings that a surrogate keeps, by kind of entity.
@@ -42,10 +61,12 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in ``text``, and add ``n_entities`` and the ``entity_kinds`` of the mentions in order.
 
     Covered are names, e-mail and IP addresses, phone, card, account and social security numbers, and secrets. Mentions
-    that differ only in case or layout are one entity, and each keeps its own case and layout.
+    that differ only in case or layout are one entity, and each keeps its own case and layout. ``n_overlong`` counts
+    the mentions whose format was too crowded for a distinct surrogate, so that they got a longer one.
 
-    A text without mentions, also a null or empty one, stays as it is. Repeated rows and rows without ``doc_id`` are
-    treated like any other. Other columns pass through, unless they bear one of the new names.
+    A text without mentions, also a null or empty one, stays as it is. Repeated rows, rows without ``doc_id`` and very
+    long texts are treated like any other, and an empty table gives no rows. Other columns pass through, unless they
+    bear one of the new names.
 
     Args:
         key: Decides all surrogates. Whoever knows it, or can read the job's query plans, can test guesses.
@@ -57,7 +78,8 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     chosen = balanced_join(mentions, assign_surrogates(mentions, key), "entity")
 
     written = _written_like(F.col("mention"), _value(F.col("surrogate")), layout_of(F.col("kind")))
-    listed = F.sort_array(F.collect_set(F.struct("place", "kind", written.alias("written")))).alias("mentions")
+    entry = F.struct("place", "kind", written.alias("written"), "overlong")
+    listed = F.sort_array(F.collect_set(entry)).alias("mentions")
     per_row = chosen.groupBy(F.col("row").alias(row)).agg(F.struct(F.max("names").alias("names"), listed).alias(found))
     joined = balanced_join(keyed, per_row, row, "left")
 
@@ -65,59 +87,71 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     pieces = F.zip_with(F.split("text", mention_pattern(names)), replacements["written"], _concat)
     kinds = F.coalesce(replacements["kind"], F.array())
     text = F.when(F.col(found).isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    added = {"text": text, "n_entities": F.size(kinds).cast("long"), "entity_kinds": kinds}
+    overlong = F.size(F.array_remove(F.coalesce(replacements["overlong"], F.array()), False)).cast("long")
+    added = {"text": text, "n_entities": F.size(kinds).cast("long"), "entity_kinds": kinds, "n_overlong": overlong}
     return joined.withColumns(added).drop(row, found)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``(entity, surrogate)``, one to one, for a column of entities written as ``kind:value`` and all given names.
+    """``(entity, surrogate, overlong)``, one to one, for mentions of an ``entity`` written as ``kind:value``.
 
-    When several entities draw the same free surrogate, the lowest gets it.
+    A name has a gender if it is a listed given name, or if all its mentions that have a ``role`` agree on one. When
+    several entities draw the same free surrogate, the lowest gets it.
     """
-    assigned = small_table(entities.sparkSession, _given_name_swaps(key), "entity string, surrogate string")
-    pending = stage(entities.select("entity").distinct().join(F.broadcast(assigned), "entity", "left_anti"))
+    assigned = small_table(entities.sparkSession, [], "entity string, surrogate string, overlong boolean")
+    listed = {f"name:{name}": gender for (_, gender), names in GIVEN_NAMES.items() for name in names.lower().split()}
+    agreed = F.when(F.min("role") == F.max("role"), F.nullif(F.min("role"), F.lit("surname")))
+    gender = F.coalesce(constant(listed, "map<string, string>")[F.col("entity")], agreed)
+    pending = stage(entities.groupBy("entity").agg(gender.alias("gender")))
     real = pending.frame.select(F.col("entity").alias("surrogate"))
     secret = hashlib.sha256(key.encode()).hexdigest()
     for attempt in count():
         if not pending.rows:
             return assigned
-        claims = pending.frame.withColumn("surrogate", _draw(F.col("entity"), secret, attempt))
+        claims = pending.frame.withColumn("surrogate", _draw(F.col("entity"), F.col("gender"), secret, attempt))
         taken = real.union(assigned.select("surrogate"))
         contest = claims.unionByName(taken, allowMissingColumns=True).groupBy("surrogate")
         decided = contest.agg(F.min("entity").alias("entity"), F.every(F.col("entity").isNotNull()).alias("free"))
-        winners = checkpoint(decided.where("free").select("entity", "surrogate"))
+        overlong = F.lit(attempt >= DRAWS_IN_FORMAT) & ~F.col("entity").startswith("name:")
+        winners = checkpoint(decided.where("free").select("entity", "surrogate", overlong))
         assigned, pending = assigned.union(winners), stage(pending.frame.join(winners, "entity", "left_anti"))
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """``(row, place, mention, kind, entity, names)``. Only a row's first mention carries its ``name_words``."""
+    """``(row, place, mention, kind, entity, role, names)``. Only a row's first mention carries its words of names."""
     names, mention, kind = F.col("names"), F.col("mention"), F.col("kind")
-    named = texts.withColumn("names", name_words("text"))
+    named = texts.withColumn("parts", F.explode(F.array(name_words("text")))).withColumn("names", F.col("parts.word"))
     found = F.posexplode(F.regexp_extract_all("text", mention_pattern(names), 0)).alias("place", "mention")
-    typed = named.select("row", "names", found).withColumn("kind", kind_of(mention, names))
+    typed = named.select("row", "parts", "names", found).withColumn("kind", kind_of(mention, names))
     content = F.filter(F.split(F.lower(mention), ""), lambda character: ~F.contains(layout_of(kind), character))
     entity = F.concat_ws(":", kind, F.array_join(content, ""))
-    return typed.withColumns({"entity": entity, "names": F.when(F.col("place") == 0, names)})
-
-
-def _given_name_swaps(key: str) -> list[tuple[str, str]]:
-    """Each given name with the next of its script and gender, in an order that the key decides."""
-    swaps = []
-    for names in GIVEN_NAMES.values():
-        entities = (f"name:{name}" for name in names.lower().split())
-        ring = sorted(entities, key=lambda entity: hmac.digest(key.encode(), entity.encode(), "sha256"))
-        swaps += zip(ring, ring[1:] + ring[:1], strict=True)
-    return swaps
+    roles = F.array_compact(F.filter("parts", lambda part: part["word"] == mention)["role"])
+    role = F.when(F.size(roles) > 1, "surname").otherwise(F.get(roles, 0))
+    added = {"entity": entity, "role": role, "names": F.when(F.col("place") == 0, names)}
+    return typed.withColumns(added).drop("parts")
 
 
-def _draw(entity: Column, secret: str, attempt: int) -> Column:
-    """A candidate surrogate that depends on the entity, the secret and the attempt alone."""
+def _draw(entity: Column, gender: Column, secret: str, attempt: int) -> Column:
+    """A candidate surrogate that depends on the entity, its gender, the secret and the attempt alone."""
     kind, value = F.substring_index(entity, ":", 1), _value(entity)
     growth = max(attempt - DRAWS_IN_FORMAT + 1, 0)
+    script = F.coalesce(*(F.when(value.rlike(rf"^\p{{Is{name}}}"), name) for name in dict(GIVEN_NAMES.keys())))
+    group = F.concat(script, F.lit(" "), gender)
+
+    def given_name(seed: Column, redrawn: Column) -> Column:
+        if attempt >= DRAWS_FROM_LIST:
+            stem = F.left(redrawn, F.greatest(F.length(redrawn) - 2, F.lit(3)))
+            return F.concat(stem, constant(ENDINGS, "map<string, string>")[group])
+        pools = {" ".join(key): names.lower().split() for key, names in GIVEN_NAMES.items()}
+        pool = constant(pools, "map<string, array<string>>")[group]
+        return pool[_below(F.size(pool), seed, F.lit(0))]
 
     def drawn(seed: Column) -> Column:
-        redrawn = let(_redrawn(kind, value, seed, growth), lambda characters: _with_check_digits(kind, characters))
-        return F.when(kind == "ipv4", _redrawn_address(value, seed, growth)).otherwise(redrawn)
+        def finished(redrawn: Column) -> Column:
+            return F.when(group.isNotNull(), given_name(seed, redrawn)).otherwise(_with_check_digits(kind, redrawn))
+
+        other = let(_redrawn(kind, value, seed, growth), finished)
+        return F.when(kind == "ipv4", _redrawn_address(value, seed, growth)).otherwise(other)
 
     return F.concat_ws(":", kind, let(F.sha2(F.concat(F.lit(f"{secret}:{attempt}:"), entity), 256), drawn))
 
@@ -185,8 +219,10 @@ def _written_like(mention: Column, value: Column, layout: Column) -> Column:
         content = state(F.concat(written, cased), F.substr(rest, F.lit(2)))
         return F.when(F.contains(layout, character), state(F.concat(written, character), rest)).otherwise(content)
 
-    start = state(F.lit(""), value)
-    return F.aggregate(F.split(mention, ""), start, copy, lambda end: F.concat(end["written"], end["rest"]))
+    def finish(end: Column) -> Column:
+        return F.concat(end["written"], F.when(mention.rlike(r"\p{Ll}"), end["rest"]).otherwise(F.upper(end["rest"])))
+
+    return F.aggregate(F.split(mention, ""), state(F.lit(""), value), copy, finish)
 
 
 def _below(limit: Column, seed: Column, place: Column) -> Column:

@@ -12,7 +12,7 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "x", "!!! 123", "naïve café\u00a0
 # The names of columns that the operators add or work with.
 CLASHING = """rank count size text_1 row key place term terms words names found mention kind entity score lang_pred
 notices license dice n_words n_hit hit_spans item_ids n_entities entity_kinds offset sequence_id digest shard bucket id
-component kept rows positions part said piece whole carried first_rank original payload"""
+component kept rows positions part said piece whole carried first_rank original payload n_overlong role"""
 
 
 def words(seed: object, count: int, vocabulary: int = 100_000) -> list[str]:

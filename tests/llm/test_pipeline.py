@@ -7,6 +7,7 @@ from gamekin.llm.tokens import default_tokenizer_file
 from gamekin.sources.workspace import write_through
 from tests.llm.corpora import table, with_clashing_columns
 from tests.llm.test_language import speak
+from tests.support import in_order, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION = speak("aa", -1, 15)
@@ -59,6 +60,15 @@ def test_without_labels_only_texts_without_letters_go(spark, folder):
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, folder).collect()] == [1]
 
 
+def test_null_and_empty_texts_pass_the_later_stages(spark, folder):
+    rows = [(1, None, None, None, None), (2, "", "aa", "web", 0), (None, None, None, None, None)]
+    docs = table(spark, rows, DOCUMENTS)
+    for _, apply in corpus_pipeline.STAGES[1:-1]:
+        assert rows_of(apply(spark, docs, folder)) == in_order(rows)
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder)
+    assert rows_of(pieces, "doc_id", "length") == [(None, 1), (1, 1), (2, 1)]
+
+
 @pytest.mark.parametrize("apply", [apply for _, apply in corpus_pipeline.STAGES])
 def test_an_empty_table(spark, folder, apply):
     assert apply(spark, table(spark, [], DOCUMENTS), folder).collect() == []

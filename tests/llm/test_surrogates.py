@@ -1,12 +1,15 @@
 """All people, addresses, numbers and credentials here are made up for the tests."""
 
 import re
+import unicodedata
+from hashlib import sha256
 from ipaddress import ip_address
 
 import pytest
+from pyspark.sql import functions as F
 
-from gamekin.llm.entities import GIVEN_NAMES
-from gamekin.llm.surrogates import assign_surrogates, replace_entities
+from gamekin.llm.people import GIVEN_NAMES
+from gamekin.llm.surrogates import _draw, assign_surrogates, replace_entities
 from tests.llm.corpora import ODD_TEXTS, prose, runs_python, table, with_clashing_columns
 from tests.support import in_order, limits, rows_of
 
@@ -15,6 +18,9 @@ MENTIONS = {
     "Ñandú+x@Example.ORG": "email",
     "+1 (017) 555-0113": "phone",
     "212-555-0142": "phone",
+    "212 555 0142": "phone",
+    "020 7946 0958": "phone",
+    "01 99 00 12 34": "phone",
     "+49 30 5550 1234": "phone",
     "192.0.2.17": "ipv4",
     "2001:db8::8a2e:370:7334": "ipv6",
@@ -86,12 +92,47 @@ def test_another_key_gives_other_surrogates(spark, surrogates):
     assert replaced(spark, ["192.0.2.17"], "another key") != [surrogates["192.0.2.17"]]
 
 
-def test_entities_stay_distinct_even_when_their_format_is_full(spark):
+def test_unlisted_names_are_found_by_context_and_shape_and_nothing_else_changes(spark):
+    marked = [
+        "We met [Aisha] [Khan] and [Wei] [Zhang]. Ask [Wei].",
+        "FOR [JOHN] [SMITH] ONLY",
+        "See the list.\n[Smith], [John]\n[Blorp], [Maria] (1999)",
+        "Then [John] F. [Kennedy] and J. K. [Zorble] left with [Tivo] Q. [Marn].",
+        "Dr. [محمد] [علي] and Prof. [王伟] agreed.",
+        "My name is [Ngozi] [Adeyemi]. [Oyelaran] [Folu] said so to [Hans] von [Quitt].",
+        "[Sarah] [May] came. May is warm, says Mrs. [May].",
+        "Vitamin C. Then Plan B. The Smith chart of New York shows 100 212 555 0142 77. Later, John left Paris, France.",
+    ]
+    texts = [re.sub(r"[][]", "", text) for text in marked]
+    for text, new in zip(marked, replaced(spark, texts), strict=True):
+        pieces = re.split(r"[][]", text)
+        found = re.fullmatch(r"(\w+)".join(map(re.escape, pieces[::2])), new).groups()
+        assert len(set(zip(pieces[1::2], found, strict=True))) == len(set(found)) == len(set(pieces[1::2]))
+        for old, surrogate in zip(pieces[1::2], found, strict=True):
+            assert old != surrogate and old.isupper() == surrogate.isupper()
+            assert unicodedata.name(old[0]).split()[0] == unicodedata.name(surrogate[0]).split()[0]
+
+
+def test_gender_follows_the_title_and_no_real_name_is_handed_out(spark):
+    women, men = (GIVEN_NAMES["Latin", gender].split() for gender in ("female", "male"))
+    found = replaced(spark, ["Mrs. Gertrude", "Mr. Tobias", *(f"{name} Quill" for name in women[:45])])
+    hers, his, *others = found[0].split()[1], found[1].split()[1], *(text.split()[0] for text in found[2:])
+    assert his in men and len({hers, *others} - set(women[:45])) == 46
+    assert all(name in women or name.endswith("na") for name in [hers, *others])
+
+
+def test_a_full_format_is_settled_as_one_by_one_and_its_overflow_is_reported(spark):
     entities = {f"ssn:{number}" for number in range(10)} | {f"ssn:{number}" for number in range(100, 400)}
-    assigned = assign_surrogates(table(spark, [(entity,) for entity in entities], "entity string"), "test key")
-    chosen = dict(rows_of(assigned.where("entity LIKE 'ssn:%'")))
-    assert chosen.keys() == entities and len(set(chosen.values()) - entities) == len(entities)
-    assert sum(len(entity) == len(surrogate) for entity, surrogate in chosen.items()) > 280
+    mentions = table(spark, [(entity, None) for entity in entities], "entity string, role string")
+    chosen, secret, attempt = {}, sha256(b"test key").hexdigest(), 0
+    while len(chosen) < len(entities):
+        for entity, draw in rows_of(mentions.select("entity", _draw(F.col("entity"), F.col("role"), secret, attempt))):
+            if entity not in chosen and draw not in entities and draw not in chosen.values():
+                chosen[entity] = draw
+        attempt += 1
+    expected = [(entity, surrogate, len(surrogate) > len(entity)) for entity, surrogate in sorted(chosen.items())]
+    assert rows_of(assign_surrogates(mentions, "test key")) == expected
+    assert 10 <= sum(overlong for *_, overlong in expected) < 30
 
 
 def test_odd_rows_and_clean_texts_stay_as_they_are(spark, surrogates):
