@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return the columns that they were given, so a stage can be rerun, or left out, on its own.
+Texts of any length are taken whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,24 +55,31 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a ``benchmark`` item, or the whole of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a ``benchmark`` item, or the whole of a shorter one.
+
+    Each row is judged alone, so repeated rows share their fate. Null and empty texts stay.
+    """
     docs = with_settings(docs, SMALL_BATCHES)
     scanned = find_contamination(_shielded(docs), read_table(spark, sf_dir, "benchmark"), window=10)
     return scanned.where("n_hit = 0").select("row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and correct ``n_chars`` where a text changes. Every row stays."""
+    """Put surrogates in place of personal data, and correct ``n_chars`` where a text changes. Every row stays.
+
+    Null and empty texts are left as they are, and repeated rows get the same surrogates.
+    """
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(F.col("n_entities") > 0, length).otherwise(F.col("row.n_chars")))
-    return replace_entities(_shielded(docs), surrogate_key(spark)).select(row.alias("row")).select("row.*")
+    return replace_entities(_shielded(docs), surrogate_key(docs)).select(row.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a sequence of 2048 tokens.
 
+    A null or empty text gives one piece that holds only the end id. Every row is packed, also a repeated one.
     ``gamekin.llm.packing.assemble_sequences`` turns these rows into one padded row per sequence.
     """
     docs = with_settings(docs, SMALL_BATCHES)
