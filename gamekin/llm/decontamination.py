@@ -143,7 +143,8 @@ def _scanned_by_parts(documents: DataFrame, items: DataFrame, window: int, state
 
     span = F.struct("start", "end", "first_word", "end_word")
     spans = hits.groupBy("digest").agg(_united(F.collect_list(span)).alias("spans"))
-    origins = balanced_join(hits.selectExpr("digest", "passage AS id").distinct(), sources.select("id", "item_id"), "id")
+    quoted = hits.selectExpr("digest", "passage AS id").distinct()
+    origins = balanced_join(quoted, sources.select("id", "item_id"), "id")
     named = origins.groupBy("digest").agg(F.collect_set("item_id").alias("items"))
     texts = scanned.select("digest", "n_words").distinct().join(spans, "digest", "left").join(named, "digest", "left")
     found = F.struct("n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "items")))

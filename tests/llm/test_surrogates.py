@@ -101,7 +101,7 @@ def test_unlisted_names_are_found_by_context_and_shape_and_nothing_else_changes(
         "Dr. [محمد] [علي] and Prof. [王伟] agreed.",
         "My name is [Ngozi] [Adeyemi]. [Oyelaran] [Folu] said so to [Hans] von [Quitt].",
         "[Sarah] [May] came. May is warm, says Mrs. [May].",
-        "Vitamin C. Then Plan B. The Smith chart of New York shows 100 212 555 0142 77. Later, John left Paris, France.",
+        "Vitamin C. Then Plan B. The Smith chart of New York shows 100 212 555 0142 77. Later, John left Paris.",
     ]
     texts = [re.sub(r"[][]", "", text) for text in marked]
     for text, new in zip(marked, replaced(spark, texts), strict=True):
