@@ -56,6 +56,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def expire_with_application(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this run has just made removed when the application ends."""
+    files, location = _locate(spark, path)
+    files.deleteOnExit(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority that Spark takes it to have."""
     files, location = _locate(spark, path)

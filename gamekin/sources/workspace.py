@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from gamekin.functions.names import quoted
+from gamekin.sources import store
 
 _PLANNING = Lock()
 
@@ -77,7 +78,7 @@ def stage(frame: DataFrame) -> Staged:
 
 
 def write_through(frame: DataFrame) -> DataFrame:
-    """Cut lineage with a Parquet table.
+    """Cut lineage with a Parquet table in a new folder, which lasts as long as the application.
 
     A checkpoint inherits its plan's size estimate, which a loop of self-joins squares on every pass until
     planning stalls. Files carry their true size.
@@ -85,6 +86,7 @@ def write_through(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark)
     frame.write.parquet(path)
+    store.expire_with_application(spark, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
