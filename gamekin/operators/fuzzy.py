@@ -10,6 +10,7 @@ have some rare pair of letters near the same place (``gamekin.operators.grams``)
 letters, which rules out whole blocks (``gamekin.operators.envelopes``).
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,8 @@ PROBE_COST, POSTING_COST = 8, 1
 # An approximate search finds this share of the best matches that have at least this score.
 RECALL, RECALL_SCORE = 0.98, 80
 
+log = logging.getLogger(__name__)
+
 
 def fuzzy_join(
     left: DataFrame, left_text: str, right: DataFrame, right_text: str, min_score: int = MIN_SCORE
@@ -103,6 +106,7 @@ def approximate_best_match(rows: DataFrame, text: str, candidates: Staged, min_s
     close = _matches(calibration_sample(unsettled), candidates, max(min_score, RECALL_SCORE), best_only=True)
     known = close.groupBy("text").agg(F.max(F.struct("score", "id"))["id"]).toDF("id", "neighbor_id")
     if not (forest := minhash.forest_covering(sets, unsettled.rows + candidates.rows, known, RECALL)):
+        log.warning("No forest saves work among %d names, so the titles are matched exactly", candidates.rows)
         return best_match(rows, text, candidates, min_score)
     places, trees = forest
     near = compare_in_buckets(unsettled, candidates, places, _kernel(candidates, min_score, True), trees)

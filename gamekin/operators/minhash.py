@@ -1,8 +1,7 @@
 """Buckets in which sets with many common tokens are likely to meet.
 
 Sets come as ``(id, tokens)``, the tokens being 64-bit hashes. Two sets have the same lowest token under a random
-shuffle with a chance equal to their Jaccard score. Sets may also have the ``weights`` and ``lead`` of a vector table.
-Then a token wins in proportion to its squared weight, among the leading and the trailing tokens in turn.
+shuffle with a chance equal to their Jaccard score.
 """
 
 import math
@@ -10,10 +9,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamekin.kernels.arrays import flattened, ranges
+from gamekin.kernels.arrays import flattened
 from gamekin.limits import Limits
 from gamekin.operators.ordering import number_rows
 from gamekin.sources.workspace import checkpoint, stage
@@ -81,30 +80,15 @@ def _min_hash_keys(sets: DataFrame, trials: range, combine: Callable[[list[np.nd
         for batch in batches:
             tokens, lengths = flattened(batch["tokens"])
             tokens, starts = tokens.view(np.uint64), np.cumsum(lengths) - lengths
-            if weighted:
-                masses = np.maximum(flattened(batch["weights"])[0] ** 2, 1e-100)
-                trailing = ranges(np.zeros_like(lengths), lengths) >= np.repeat(batch["lead"], lengths)
-
-            def winners(shuffled: np.ndarray, trial: int) -> np.ndarray:
-                if not weighted:
-                    return np.minimum.reduceat(shuffled, starts)
-                clocks = -np.log((shuffled + 1.0) / 2.0**64) / masses * np.where(trailing == trial % 2, 1, 1e100)
-                first = clocks == np.repeat(np.minimum.reduceat(clocks, starts), lengths)
-                return np.maximum.reduceat(shuffled * first, starts)
-
             for trial in trials:
                 # The tokens are hashes already, so multiplying by an odd number is enough to shuffle them anew.
                 factors = np.random.default_rng(trial).integers(1 << 64, size=HASHES_PER_KEY, dtype=np.uint64) | 1
-                keys = combine([winners(tokens * factor, trial) for factor in factors]).view(np.int64)
+                keys = combine([np.minimum.reduceat(tokens * factor, starts) for factor in factors]).view(np.int64)
                 yield pa.record_batch({"id": batch["id"], "trial": np.full(len(keys), trial), "key": keys})
 
-    def filled(name: str) -> Column:
-        return F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(F.lit(0))).alias(name)
-
-    weighted = "weights" in sets.columns
+    tokens = F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit(0))).alias("tokens")
     schema = f"id {sets.schema['id'].dataType.simpleString()}, trial long, key long"
-    columns = [filled("tokens"), filled("weights"), "lead"] if weighted else [filled("tokens")]
-    return sets.select("id", *columns).mapInArrow(keys_of, schema)
+    return sets.select("id", tokens).mapInArrow(keys_of, schema)
 
 
 def _as_path(hashes: list[np.ndarray]) -> np.ndarray:
