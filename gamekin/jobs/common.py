@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -72,18 +73,18 @@ def corpus_of(
     catalog, descriptions, stop_words = tables.games if games is None else games, tables.descriptions, tables.stop_words
 
     def by_content() -> str:
-        inputs = catalog.to(StructType.fromDDL(schemas.GAMES)), descriptions.to(StructType.fromDDL(schemas.DESCRIPTIONS))
-        return store.content_label(*inputs, settings=stop_words)
+        inputs = (catalog, schemas.GAMES), (descriptions, schemas.DESCRIPTIONS)
+        return store.content_label(*(table.to(StructType.fromDDL(used)) for table, used in inputs), settings=stop_words)
 
     def by_files() -> str:
         locations = [store.readable_path(tables.spark, tables.paths[name]) for name in ("games", "game_descriptions")]
-        files = manifests.files_label(tables.spark, locations, stop_words)
-        return manifests.remembered_label(tables.spark, f"{out}/manifest", files, by_content)
+        return manifests.files_label(tables.spark, locations, stop_words)
 
+    remembered = partial(manifests.remembered_label, tables.spark, f"{out}/manifest", by_files, by_content)
     return Corpus(
         lambda: content_dataset(catalog, descriptions, stop_words),
         f"{out}/features" if out else None,
-        identify=by_files if out and games is None else by_content,
+        identify=remembered if out and games is None else by_content,
         overwrite=overwrite,
         spark=tables.spark,
     )

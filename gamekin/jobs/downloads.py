@@ -47,4 +47,5 @@ def _cells(table: DataFrame, are_votes: bool) -> DataFrame:
     cells = table.selectExpr(f"{_RECORD} AS record_no", f"posexplode(array({values})) AS (place, value)").dropna()
     if are_votes:
         cells = cells.where((F.col("value") != 0) | (F.col("place") == names.index("appid")))
-    return cells.select("record_no", string_array(names)[F.col("place")].alias("column_name"), F.col("value").cast("string"))
+    name = string_array(names)[F.col("place")].alias("column_name")
+    return cells.select("record_no", name, F.col("value").cast("string"))

@@ -182,7 +182,8 @@ class _Lists:
         if (lane := walked.shape[1] // lanes) < 1 or not len(rows):
             return
         ours, theirs = norms[0][rows], norms[1][: lanes * lane]
-        scores = self.metric.from_products(*(part.astype(rough) for part in (walked[rows, : len(theirs)], ours, theirs)))
+        products = walked[rows, : len(theirs)].astype(rough, copy=False)
+        scores = self.metric.from_products(products, ours.astype(rough), theirs.astype(rough))
         closest = np.argmin if self.metric.is_distance else np.argmax
         columns = closest(scores.reshape(-1, lanes, lane), axis=2) + lane * np.arange(lanes)
         at_least = closeness_of(self.metric, walked[rows[:, None], columns].astype(float), ours, theirs[columns])

@@ -28,7 +28,7 @@ class WordTable:
     def __init__(self, words: DataFrame):
         self.words = stage(words)
         self.slots = min(self.words.rows // WORDS_PER_MASK + 1, MAX_MASKS)
-        self.masks = checkpoint(self.words.frame.groupBy(self._slot().alias("slot")).agg(F.bit_or(_bits()).alias("mask")))
+        self.masks = checkpoint(self.words.frame.groupBy(self._slot()).agg(F.bit_or(_bits())).toDF("slot", "mask"))
         self.label = store.content_label(self.words.frame)
 
     def __repr__(self) -> str:
@@ -46,7 +46,7 @@ class WordTable:
         marked = balanced_join(keyed, listed.agg(F.flatten(F.collect_list("places")).alias("_gone")), "_digest", "left")
 
         kept = F.array_except(F.transform(tokens, lambda _, place: place), F.coalesce("_gone", F.array()))
-        return marked.withColumn(column, F.transform(kept, lambda place: tokens[place])).select(*map(quoted, rows.columns))
+        return marked.withColumn(column, F.transform(kept, lambda place: tokens[place])).drop("_digest", "_gone")
 
     def _slot(self) -> Column:
         return F.pmod(F.shiftright(F.xxhash64("word"), 6 * BITS_PER_WORD), F.lit(self.slots))

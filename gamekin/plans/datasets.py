@@ -56,7 +56,8 @@ def usable_descriptions(descriptions: DataFrame, stop_words: WordList, without:
     usable = unique_descriptions(_with_verdict(descriptions, stop_words).where("usable"))
     if without is not None:
         usable = usable.join(without, "appid", "left_anti")
-    return with_clean_text(usable.toDF("appid", "clean_text"), "clean_text", description_words("clean_text"), stop_words)
+    texts = usable.toDF("appid", "clean_text")
+    return with_clean_text(texts, "clean_text", description_words("clean_text"), stop_words)
 
 
 def content_dataset(games: DataFrame, descriptions: DataFrame, stop_words: WordList) -> DataFrame:

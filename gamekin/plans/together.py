@@ -12,7 +12,7 @@ from gamekin.limits import Limits
 from gamekin.metrics import DOT, POSITIVE
 from gamekin.operators.joins import balanced_join
 from gamekin.operators.neighbors import nearest
-from gamekin.operators.ranking import top_k
+from gamekin.operators.search import closest
 from gamekin.operators.vectors import pack_vectors
 from gamekin.sources.workspace import checkpoint, stage
 
@@ -32,20 +32,21 @@ def handed_in_together(matches: DataFrame, k: int) -> DataFrame:
     is_short = F.col("games") <= Limits.of(matches.sparkSession).paired_rows
 
     members = entries.where(is_short).groupBy("list_id").agg(F.collect_list("id").alias("ids"))
-    pairs = members.selectExpr("explode(ids) AS id", "ids").selectExpr("id", "explode(ids) AS neighbor_id", "1L AS short")
+    pairs = members.withColumn("id", F.explode("ids")).selectExpr("id", "explode(ids) AS neighbor_id", "1L AS short")
     in_long_lists = balanced_join(entries.where(~is_short), popularity, "id")
     vectors = pack_vectors(in_long_lists.selectExpr("id", "list_id AS feature", "1 / sqrt(lists) AS weight"))
     if not vectors.isEmpty():
         pairs = pairs.union(_long_list_partners(in_long_lists, vectors, k).withColumn("short", F.lit(0)))
-    counted = checkpoint(pairs.where("id != neighbor_id").groupBy("id", "neighbor_id").agg(F.sum("short").alias("short")))
+    per_pair = pairs.where("id != neighbor_id").groupBy("id", "neighbor_id")
+    counted = checkpoint(per_pair.agg(F.sum("short").alias("short")))
 
     long_lists = F.coalesce("features", F.array())
     games = stage(popularity.frame.join(vectors, "id", "left").select("id", "lists", long_lists.alias("ours")))
     others = games.derive(games.frame.toDF("neighbor_id", "their_lists", "theirs"))
     both = balanced_join(balanced_join(counted, games, "id"), others, "neighbor_id")
     shared = both.withColumn("shared_lists", F.col("short") + F.size(F.array_intersect("ours", "theirs")))
-    scored = shared.withColumn("score", F.expr("round(shared_lists / sqrt(double(lists) * their_lists), 6)"))
-    ranked = top_k(scored.select("id", "neighbor_id", "shared_lists", "score"), ["id"], [F.desc("score"), "neighbor_id"], k)
+    score = "round(shared_lists / sqrt(double(lists) * their_lists), 6) AS score"
+    ranked = closest(shared.selectExpr("id", "neighbor_id", "shared_lists", score), k, DOT.sign)
     return ranked.selectExpr("id AS appid", "rank", "neighbor_id", "shared_lists", "score")
 
 

@@ -27,7 +27,7 @@ from gamekin.sources.workspace import checkpoint
 
 # The first scan keeps the loose ends of a split up to this size. Longer ones are fetched again if they prove real.
 MAX_GUESSED_BYTES = 1 << 18
-_SURVEY = "split long, file string, start long, quotes long, guesses array<struct<ends: long, head: binary, tail: binary>>"
+_GUESS = "struct<ends: long, head: binary, tail: binary>"
 
 
 class MalformedCsvError(ValueError):
@@ -72,7 +72,7 @@ class SplitCsv:
         parser = _Parser(self.location, len(self.header), types, keep_empty)
         parsed = StructType([*fields, StructField("record_no", LongType())])
 
-        # Three numbers for each split, of which Spark holds a longer list already. A broadcast keeps the lines in order.
+        # The broadcast keeps the lines in order. It is smaller than the list of splits that Spark holds anyway.
         lines = self.lines.join(F.broadcast(self.splits.select("split", "inside", "before")), "split")
         whole = lines.drop("file").mapInArrow(parser.whole_records, parsed)
         rows = whole.union(self.straddlers.where("record_no > 0").mapInArrow(parser.joined_records, parsed))
@@ -99,7 +99,7 @@ def _surveyed(lines: DataFrame, max_bytes: int | None) -> DataFrame:
             columns = [[split], [file], [start], [guesses[0].inside], pa.array([ends], kind)]
             yield pa.record_batch(columns, ["split", "file", "start", "quotes", "guesses"])
 
-    return lines.mapInArrow(survey, _SURVEY)
+    return lines.mapInArrow(survey, f"split long, file string, start long, quotes long, guesses array<{_GUESS}>")
 
 
 def _settled(lines: DataFrame) -> DataFrame:
@@ -113,7 +113,8 @@ def _settled(lines: DataFrame) -> DataFrame:
     counts = surveyed.select("split", "file", "start", "quotes", "guesses.ends")
     placed = counts.withColumns({"inside": earlier("quotes") % 2, "is_last": F.lead("start").over(in_file).isNull()})
     numbered = placed.withColumn("ends", F.expr("ends[int(inside)]")).withColumn("before", earlier("ends"))
-    return _with_true_guess(surveyed.join(F.broadcast(numbered.select("split", "inside", "before", "is_last")), "split"))
+    states = F.broadcast(numbered.select("split", "inside", "before", "is_last"))
+    return _with_true_guess(surveyed.join(states, "split"))
 
 
 def _with_true_guess(splits: DataFrame) -> DataFrame:

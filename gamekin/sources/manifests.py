@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from gamekin.concurrency import concurrently
 from gamekin.sources import store
 
 
@@ -14,15 +15,17 @@ def files_label(spark: SparkSession, locations: Sequence[str], settings: object
     return store.content_label(manifest, settings=(list(locations), settings))
 
 
-def remembered_label(spark: SparkSession, path: str, files: str, content_label: Callable[[], str]) -> str:
-    """The content label noted at ``path`` for that ``files_label``, or else a newly computed one, which is noted.
+def remembered_label(spark: SparkSession, path: str, by_files: Callable[[], str], by_content: Callable[[], str]) -> str:
+    """The content label noted at ``path`` for the same ``files_label``, or else a newly computed one, which is noted.
 
     Files that were only copied or touched cost one scan, after which everything stored for them is reused. A change
     that keeps both the size and the modification time of a file goes unnoticed.
     """
-    noted = store.current_version(spark, path)
-    if noted and noted.label.startswith(f"{files}-"):
+    if (noted := store.current_version(spark, path)) is None:
+        files, content = concurrently(spark, by_files, by_content)
+    elif noted.label.startswith(f"{(files := by_files())}-"):
         return noted.label.removeprefix(f"{files}-")
-    label = content_label()
-    with store.publishing(spark, path, f"{files}-{label}"):
-        return label
+    else:
+        content = by_content()
+    with store.publishing(spark, path, f"{files}-{content}"):
+        return content

@@ -35,7 +35,8 @@ def start_term_counts(
         stored = counts.read().toDF("term", "games_before", "occurrences_before", "last_batch")
         due = frequencies(batch).join(stored, "term", "left").where(f"coalesce(last_batch < {batch_id}, true)")
         sums = "game_count + coalesce(games_before, 0)", "occurrences + coalesce(occurrences_before, 0)"
-        counts.upsert(due.selectExpr("term", *sums, f"{batch_id}L").toDF("term", "game_count", "occurrences", "batch_id"))
+        added = due.selectExpr("term", *sums, f"{batch_id}L")
+        counts.upsert(added.toDF("term", "game_count", "occurrences", "batch_id"))
 
     if isinstance(stop_words, WordTable):
         counts.create(small_table(games.sparkSession, [], f"{_COUNTS}, batch_id long"))

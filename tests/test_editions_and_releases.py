@@ -39,7 +39,8 @@ def test_editions_are_merged_along_chains_of_studios(spark, tmp_path):
 
 def test_games_requested_together_equal_brute_force(spark, any_scale, monkeypatch):
     rng = random.Random(6)
-    rows = [(rng.choice([0, 1, rng.randrange(70)]), rng.choice([None, 1, *rng.sample(range(60), 6)])) for _ in range(400)]
+    games = rng.choices([*[None, 1] * 10, *range(60)], k=400)
+    rows = [(rng.choice([0, 1, rng.randrange(70)]), appid) for appid in games]
     lists = {appid: {number for number, other in rows if other == appid} for _, appid in rows if appid is not None}
 
     def score(a: int, b: int) -> float | None:
@@ -61,7 +62,8 @@ def test_a_list_of_the_whole_catalog_is_not_expanded_into_pairs(spark):
 
 def test_a_newly_listed_game_trades_its_partners(spark, worked, tmp_path):
     impact = releases.release_impact(spark, worked, str(tmp_path))
-    assert rows_of(impact.where("appid = 9")) == [("description_neighbors", 9, 0, 2, 0), ("new_game_neighbors", 9, 2, 0, 0)]
+    newcomer = rows_of(impact.where("appid = 9").drop("appid"))
+    assert newcomer == [("description_neighbors", 0, 2, 0), ("new_game_neighbors", 2, 0, 0)]
     assert rows_of(impact.where("appid = 1 AND job LIKE 'd%'")) == [("description_neighbors", 1, 1, 2, 1)]
     pairs = similarity.pairwise_cosine(spark, worked, threshold=0.1, catalog=f"{tmp_path}/next_catalog")
     assert (3, 9) in rows_of(pairs, "appid_a", "appid_b")

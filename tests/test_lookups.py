@@ -53,7 +53,8 @@ def test_a_batch_of_responses_reads_only_its_part_of_the_catalog(spark, tmp_path
 
     with limits(spark, bucket_rows=2000):
         catalog_after(range(1))
-        for path in [*sorted(tmp_path.glob("out/*/catalog_games/*/rows/*/*.parquet"))[1:], Path(tables, "games.parquet")]:
+        spoil(Path(tables, "games.parquet"))
+        for path in sorted(tmp_path.glob("out/*/catalog_games/*/rows/*/*.parquet"))[1:]:
             spoil(path)
         refreshed = catalog_after(range(1, 1200))
     assert rows_of(refreshed, "appid", "positive_ratings") == [(n, n + 1 if n < 1200 else 0) for n in range(12_000)]
