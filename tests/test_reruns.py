@@ -73,9 +73,9 @@ def test_features_are_reused_unless_half_written_or_overwritten(spark, worked, t
     assert rows_of(datasets.feature_store(spark, None, str(tmp_path))) == built
     leave_half_written(tmp_path / "features" / "text")
     assert rows_of(datasets.feature_store(spark, worked, str(tmp_path))) == built
-    assert versions(tmp_path) == {"features/meta": 1, "features/text": 2}
+    assert versions(tmp_path) == {"features/meta": 1, "features/text": 2, "manifest": 1}
     assert rows_of(datasets.feature_store(spark, worked, str(tmp_path), overwrite=True)) == built
-    assert versions(tmp_path) == {"features/meta": 2, "features/text": 3}
+    assert versions(tmp_path) == {"features/meta": 2, "features/text": 3, "manifest": 1}
 
 
 def test_index_settings_are_built_and_replaced_one_by_one(spark, worked, tmp_path):

@@ -4,6 +4,7 @@ import csv
 import json
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -162,8 +163,8 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert Path(first).parent.name in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_refuses_to_keep_scratch_data_on_one_machine(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+def test_a_cluster_refuses_to_keep_scratch_data_on_one_machine():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/home/spark-warehouse"})
     with pytest.raises(ValueError, match="Set spark.checkpoint.dir"):
-        scratch_folder(spark)
+        scratch_folder(cluster)
