@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +33,8 @@ from gamekin.sources.workspace import write_through
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 SLICE_BYTES = 4 << 20
+# Counts are added up over this many slices before the shuffle. A chunk that occurs once in them is no hot key there.
+SLICES_PER_TALLY = 8
 # A longer chunk is no word. It is not counted, and its copies are spread over the tasks by their documents.
 MAX_WORD_BYTES = 1024
 # Appended to a serialised model, this sets its normaliser to no character map, no added marker and no trimming.
@@ -64,7 +67,7 @@ def encode(
     texts = documents.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))
     frequent = context.broadcast(_frequent_chunks(texts, shared, table_bytes))
 
-    key = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
+    key = _return_address(texts).alias("key")
     rare_chunks = _column(frequent, _ChunkTable.rare_chunks, "array<binary>")("text")
     rare = texts.select(key, F.posexplode_outer(rare_chunks).alias("position", "chunk")).where("chunk IS NOT NULL")
     salt = F.when(F.length("chunk") > MAX_WORD_BYTES, F.col("key"))
@@ -72,11 +75,11 @@ def encode(
     answers = together.select("key", "position", _column(shared, _Model.segment, "binary")("chunk").alias("ids"))
     returned = answers.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
 
-    waiting = texts.select(key, _column(frequent, _ChunkTable.row_numbers, "binary")("text").alias("rows"))
+    waiting = texts.select(key, "doc_id", _column(frequent, _ChunkTable.row_numbers, "binary")("text").alias("rows"))
     ids = _column(frequent, _ChunkTable.assemble, "array<int>", SLICE_BYTES // 4)("rows", "rare")
     start, end = ([model.library.bos_id()] if add_start else []), ([model.library.eos_id()] if add_end else [])
     framed = F.concat(F.lit(start).cast("array<int>"), ids, F.lit(end).cast("array<int>"))
-    return waiting.join(returned.hint("merge"), "key", "left").select("key.doc_id", framed.alias("ids"))
+    return waiting.join(returned.hint("merge"), "key", "left").select("doc_id", framed.alias("ids"))
 
 
 def decode(encoded: DataFrame, model_file: str, ids: str = "ids", into: str = "text") -> DataFrame:
@@ -90,6 +93,12 @@ def decode(encoded: DataFrame, model_file: str, ids: str = "ids", into: str = "t
     return encoded.withColumn(into, _column(shared, _Model.decode, "string", SLICE_BYTES // 4)(listed))
 
 
+def _return_address(texts: DataFrame) -> Column:
+    """What tells the texts apart. It travels with every rare chunk, so it is the bare id if that is enough."""
+    ambiguous = texts.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+    return F.col("doc_id") if ambiguous.isEmpty() else F.struct("doc_id", F.xxhash64("text").alias("digest"))
+
+
 def _column(shared: Broadcast, method: Callable, result: str, max_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
     """A method of a broadcast object as a column function."""
     return sliced_udf(lambda *columns: method(shared.value, *columns), result, max_bytes=max_bytes)
@@ -99,13 +108,14 @@ def _frequent_chunks(texts: DataFrame, model: Broadcast, room: int) -> "_ChunkTa
     """Count the chunks of the whole corpus, and segment as many of the commonest as are sure to fit ``room`` bytes."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], max_bytes=SLICE_BYTES):
-                chunks, _ = model.value.chunks(batch["text"][rows])
-                yield pa.record_batch(chunks.value_counts().flatten(), ["chunk", "n"])
+        parts = (batch["text"][rows] for batch in batches for rows in slices(batch["text"], max_bytes=SLICE_BYTES))
+        tallies = (pa.table(model.value.chunks(part)[0].value_counts().flatten(), ["chunk", "n"]) for part in parts)
+        for run in batched(tallies, SLICES_PER_TALLY):
+            sums = pa.concat_tables(run).group_by("chunk", use_threads=False).aggregate([("n", "sum")])
+            yield from sums.filter(pc.field("n_sum") > 1).rename_columns({"n_sum": "n"}).to_batches()
 
     words = texts.select("text").mapInArrow(counted, "chunk binary, n long").where(F.length("chunk") <= MAX_WORD_BYTES)
-    repeated = write_through(words.groupBy("chunk").agg(F.sum("n").alias("n")).where("n > 1"))
+    repeated = write_through(words.groupBy("chunk").agg(F.sum("n").alias("n")))
     # A few thousand classes in the order of the counts. A chunk has at most one id per byte, two offsets and a hash.
     standing = (F.floor(F.log2("n") * 4) * 16 + F.pmod(F.xxhash64("chunk"), F.lit(16))).alias("standing")
     most_bytes = F.sum(F.length("chunk") * (1 + model.value.id_type.itemsize) + 20)
