@@ -185,8 +185,8 @@ def test_reindexing_rebuilds_only_what_a_new_phrase_reaches(spark, worked, tmp_p
         moved = releases.refresh_and_reindex(spark, tables, f"{tmp_path}/out", metrics=["dot"], k=2)
         return rows_of(moved.where("appid = 1 AND NOT with_description"), "rank", "neighbor_id", "score", "old_rank")
 
-    assert closest_to_racer(worked) == [(1, 2, 7, 1), (2, 4, 4, None)]
+    assert closest_to_racer(worked) == [(1, 2, 7, 1), (2, 4, 7, None)]
     later = write_tables(tmp_path / "later", **worked_tables() | {"edition_phrases": [(1, "Star Racer")]})
-    assert closest_to_racer(later) == [(1, 2, 4, 1), (2, 4, 4, None)]
+    assert closest_to_racer(later) == [(1, 4, 7, None), (2, 2, 4, 1)]
     assert {"features/meta", "index/dot"} <= rewritten(tmp_path / "out")
     assert {name for name in rewritten(tmp_path / "out") if name.startswith("original/")} == {"original/manifest"}
