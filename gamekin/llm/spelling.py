@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gamekin.limits import parallelism
 from gamekin.llm.ranges import range_cuts, range_number
-from gamekin.operators.joins import balanced_join
+from gamekin.operators.stacking import stacked
 from gamekin.sources.workspace import write_through
 
 # A run of unaccented Latin letters and of the upper part of Latin-1.
@@ -61,14 +61,8 @@ def group_spellings(
     paths = write_through(_trie_paths(counts, slice_letters))
     words = paths.where("forward").selectExpr("word", "n", "position AS id", "path AS prefixes")
     suffixes = paths.where("NOT forward").selectExpr("word", "path AS suffixes")
-    near = write_through(_neighborhoods(_places(words.join(suffixes.hint("merge"), "word")), dominance))
-
-    variants = _with_roots(near.where("form_id IS NOT NULL").select("id", "form_id"))
-    variants = balanced_join(variants, words.selectExpr("id AS form_id", "word AS form", "n AS form_n"), "form_id")
-    variants = balanced_join(variants, words.selectExpr("id AS root_id", "word AS root"), "root_id")
-    joined = words.join(near.hint("merge"), "id", "left").join(variants.hint("merge"), "id", "left")
-    root, n_near = F.coalesce("root", "word"), F.coalesce("n_near", F.lit(0))
-    return joined.select("word", "form", root.alias("root"), "n", n_near.alias("n_near"), "form_n")
+    near = _neighborhoods(_places(words.join(suffixes.hint("merge"), "word")), dominance)
+    return _with_roots(write_through(words.drop("prefixes").join(near.hint("merge"), "id", "left").fillna(0, "n_near")))
 
 
 class _Cut(NamedTuple):
@@ -161,12 +155,17 @@ def _neighborhoods(places: DataFrame, dominance: int) -> DataFrame:
     return totals.select("id", "n_near", form_id.alias("form_id"))
 
 
-def _with_roots(variants: DataFrame) -> DataFrame:
-    """Add ``root_id`` to ``(id, form_id)``. Counts double along a chain and steps double per pass: seven at most."""
-    reached = variants.selectExpr("id", "form_id", "form_id AS root_id")
-    while True:
-        jumped = balanced_join(reached, reached.selectExpr("id AS root_id", "root_id AS onward"), "root_id", "left")
-        stored = write_through(jumped.selectExpr("id", "form_id", "coalesce(onward, root_id) AS root_id", "onward"))
-        reached = stored.drop("onward")
-        if stored.where("onward IS NOT NULL").isEmpty():
-            return reached
+def _with_roots(words: DataFrame) -> DataFrame:
+    """Hand each root down from forms to their variants, one generation at a time.
+
+    Counts halve with each generation, so there are few. A root may gather any share of the words, but a form has at
+    most one variant per possible edit, so no key of these joins is hot.
+    """
+    variants, generations = words.where("form_id IS NOT NULL"), []
+    unformed = {"form": F.lit(None).cast("string"), "root": F.col("word"), "form_n": F.lit(None).cast("long")}
+    generation = words.where("form_id IS NULL").withColumns(unformed)
+    while not generations or not generation.isEmpty():
+        generations.append(generation.select("word", "form", "root", "n", "n_near", "form_n"))
+        forms = generation.where("n_near > 0").selectExpr("id AS form_id", "word AS form", "root", "n AS form_n")
+        generation = write_through(variants.join(forms.hint("merge"), "form_id"))
+    return stacked(generations)
