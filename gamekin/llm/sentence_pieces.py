@@ -72,8 +72,10 @@ def encode(
     rare = texts.select(key, F.posexplode_outer(rare_chunks).alias("position", "chunk")).where("chunk IS NOT NULL")
     salt = F.when(F.length("chunk") > MAX_WORD_BYTES, F.col("key"))
     together = rare.repartition("chunk", salt).sortWithinPartitions("chunk")
-    answers = together.select("key", "position", _column(shared, _Model.segment, "binary")("chunk").alias("ids"))
-    returned = answers.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
+    # The position leads the ids as four bytes, which sort like a number and shuffle smaller than a field of their own.
+    answer = F.concat(F.unhex(F.lpad(F.hex("position"), 8, "0")), _column(shared, _Model.segment, "binary")("chunk"))
+    in_order = F.transform(F.sort_array(F.collect_set("answer")), lambda placed: F.substr(placed, F.lit(5)))
+    returned = together.select("key", answer.alias("answer")).groupBy("key").agg(in_order.alias("rare"))
 
     waiting = texts.select(key, "doc_id", _column(frequent, _ChunkTable.row_numbers, "binary")("text").alias("rows"))
     ids = _column(frequent, _ChunkTable.assemble, "array<int>", SLICE_BYTES // 4)("rows", "rare")
