@@ -10,7 +10,6 @@ have some rare pair of letters near the same place (``gamekin.operators.grams``)
 letters, which rules out whole blocks (``gamekin.operators.envelopes``).
 """
 
-import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +22,9 @@ from gamekin.kernels.subsequence import matches_in_tile
 from gamekin.operators import grams, minhash
 from gamekin.operators.envelopes import compare_in_envelopes
 from gamekin.operators.joins import balanced_join, expand_pairs
-from gamekin.operators.search import calibration_sample
+from gamekin.operators.search import weighted_sample
 from gamekin.operators.stacking import stacked
-from gamekin.operators.tiles import Kernel, compare_by_key, compare_directly, compare_in_buckets, worth_routing
+from gamekin.operators.tiles import Kernel, compare_by_key, compare_directly, compare_in_groups, worth_routing
 from gamekin.sources.workspace import Staged, checkpoint, stage
 
 MIN_SCORE = 60
@@ -40,8 +39,6 @@ PROBE_COST, POSTING_COST = 8, 1
 # An approximate search finds this share of the best matches that have at least this score.
 RECALL, RECALL_SCORE = 0.98, 80
 
-log = logging.getLogger(__name__)
-
 
 def fuzzy_join(
     left: DataFrame, left_text: str, right: DataFrame, right_text: str, min_score: int = MIN_SCORE
@@ -94,23 +91,27 @@ def approximate_best_match(rows: DataFrame, text: str, candidates: Staged, min_s
     """Like ``best_match`` with less effort per text, so that a distant best match may be missed.
 
     A text is compared with the candidates near it in a min-hash forest of letter triples. An equal one is always found.
-    The forest grows until it reaches ``RECALL`` on a sample. Where that saves no work, the search is exact.
+    The forest grows until it reaches ``RECALL`` on a sample whose best matches are found exactly. That sample favours
+    the texts that many rows hold, for which a miss would count many times, and it keeps its answers.
     """
-    texts = _distinct(_keyed(rows, text, "_text"), "_text")
-    equal = candidates.frame.join(texts.frame, "id").selectExpr("id AS text", "*", "100L AS score")
-    unsettled = stage(texts.frame.join(candidates.frame, "id", "left_anti"))
-
-    padded = F.concat(F.lit("  "), "id", F.lit("  "))
-    triples = F.transform(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1), lambda text: F.xxhash64(text))
-    sets = unsettled.frame.unionByName(candidates.frame.select("id")).withColumn("tokens", triples)
-    close = _matches(calibration_sample(unsettled), candidates, max(min_score, RECALL_SCORE), best_only=True)
-    known = close.groupBy("text").agg(F.max(F.struct("score", "id"))["id"]).toDF("id", "neighbor_id")
-    if not (forest := minhash.forest_covering(sets, unsettled.rows + candidates.rows, known, RECALL)):
-        log.warning("No forest saves work among %d names, so the titles are matched exactly", candidates.rows)
-        return best_match(rows, text, candidates, min_score)
-    places, trees = forest
-    near = compare_in_buckets(unsettled, candidates, places, _kernel(candidates, min_score, True), trees)
-    return _with_best(rows, text, equal.unionByName(near.distinct()))
+    texts = checkpoint(_keyed(rows, text, "_text").groupBy(F.col("_text").alias("id")).count())
+    equal = candidates.frame.join(texts, "id", "left_semi").selectExpr("id AS text", "*", "100L AS score")
+    counted = stage(texts.join(candidates.frame, "id", "left_anti"))
+    unsettled, sample = counted.derive(counted.frame.select("id")), weighted_sample(counted, "count")
+    known = checkpoint(_matches(sample, candidates, max(min_score, RECALL_SCORE), best_only=True))
+
+    sets = unsettled.frame.unionByName(candidates.frame.select("id")).withColumn("tokens", _triples("id"))
+    sought = known.groupBy("text").agg(F.max(F.struct("score", "id"))["id"]).toDF("id", "neighbor_id")
+    forest = minhash.forest_covering(sets, unsettled.rows + candidates.rows, sought, RECALL)
+    places = forest.selectExpr("id", "bucket AS group").hint("merge")
+    visits, shelved = (stage(side.frame.join(places, "id")) for side in (unsettled, candidates))
+    near = compare_in_groups(unsettled, visits, shelved, _kernel(candidates, min_score, best_only=True))
+    return _with_best(rows, text, equal.unionByName(near.unionByName(known).distinct()))
+
+
+def _triples(text: str) -> Column:
+    padded = F.concat(F.lit("  "), text, F.lit("  "))
+    return F.transform(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1), lambda triple: F.xxhash64(triple))
 
 
 def _keyed(rows: DataFrame, text: str, into: str) -> DataFrame:

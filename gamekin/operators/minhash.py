@@ -34,43 +34,36 @@ def forest(sets: DataFrame, set_count: int, trees: range) -> DataFrame:
     """``(id, tree, bucket)``: in each tree the sets are sorted by a few min-hashes and cut into equal buckets.
 
     This is the LSH forest of Bawa, Condie and Ganesan (2005). Cutting by position instead of by hash value gives
-    buckets of a fixed size however common a token is.
+    buckets of a fixed size however common a token is: the square root of the number of sets, up to ``pack_rows``.
     """
     rows_per_tree = max(set_count, 1)
-    bucket_rows = rows_per_tree / math.ceil(rows_per_tree / Limits.of(sets.sparkSession).pack_rows)
+    buckets = max(math.isqrt(rows_per_tree), math.ceil(rows_per_tree / Limits.of(sets.sparkSession).pack_rows))
     paths = checkpoint(_min_hash_keys(sets, trees, _as_path).withColumnRenamed("trial", "tree"))
-    bucket = F.floor(F.col("position") % rows_per_tree / bucket_rows)
+    bucket = F.floor(F.col("position") % rows_per_tree / (rows_per_tree / buckets))
     ordered = number_rows(paths, ["tree", "key", "id"], "position")
     return ordered.select("id", "tree", F.xxhash64("tree", bucket).alias("bucket"))
 
 
-def forest_covering(sets: DataFrame, set_count: int, pairs: DataFrame, share: float) -> tuple[DataFrame, int] | None:
-    """The smallest forest in which ``share`` of the sample ``pairs`` ``(id, neighbor_id)`` meet, and its size.
+def forest_covering(sets: DataFrame, set_count: int, pairs: DataFrame, share: float) -> DataFrame:
+    """A forest in which ``share`` of a sample of ``pairs`` ``(id, neighbor_id)`` meet.
 
-    None if such a forest would compare as many pairs as there are, so that an exact search is the better one.
+    It has at least ``FIRST_TREES`` trees, and beyond those no more than it needs.
     """
-    worthwhile = math.ceil(set_count / Limits.of(sets.sparkSession).pack_rows) - 1
-    if worthwhile < 1:
-        return None
     sample = stage(pairs.select("id", "neighbor_id"))
-    trees = min(FIRST_TREES, worthwhile)
+    needed, trees = math.ceil(share * sample.rows), FIRST_TREES
     places = checkpoint(forest(sets, set_count, range(trees)))
-    while True:
-        # Both broadcasts hold at most one row per sample pair and tree.
-        ours = F.broadcast(places.join(F.broadcast(sample.frame), "id"))
-        meetings = places.withColumnRenamed("id", "neighbor_id").join(ours, ["neighbor_id", "tree", "bucket"])
-        first_meetings = meetings.groupBy("id", "neighbor_id").agg(F.min("tree").alias("tree"))
-        met = 0
-        for tree, count in sorted(first_meetings.groupBy("tree").count().collect()):
-            met += count
-            if met >= share * sample.rows:
-                return places.where(F.col("tree") <= tree), tree + 1
-        if not sample.rows:
-            return places, trees
-        if trees == worthwhile:
-            return None
-        more = min(2 * trees, worthwhile)
-        places, trees = places.unionByName(checkpoint(forest(sets, set_count, range(trees, more)))), more
+    while len(meetings := _first_meetings(places, sample.frame)) < needed:
+        places, trees = places.unionByName(checkpoint(forest(sets, set_count, range(trees, 2 * trees)))), 2 * trees
+    return places.where(F.col("tree") <= max([FIRST_TREES - 1, *meetings[:needed]]))
+
+
+def _first_meetings(places: DataFrame, sample: DataFrame) -> list[int]:
+    """The first tree in which each sample pair shares a bucket, in ascending order. Pairs that never do are absent."""
+    # Both broadcasts hold at most one row per sample pair and tree.
+    ours = F.broadcast(places.join(F.broadcast(sample), "id"))
+    meetings = places.withColumnRenamed("id", "neighbor_id").join(ours, ["neighbor_id", "tree", "bucket"])
+    first = meetings.groupBy("id", "neighbor_id").agg(F.min("tree").alias("tree"))
+    return sorted(row.tree for row in first.select("tree").collect())
 
 
 def _min_hash_keys(sets: DataFrame, trials: range, combine: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:

@@ -84,7 +84,7 @@ def floors_of(best: DataFrame, depth: int) -> DataFrame:
 
 def arbitrary_rows(table: Staged, count: int, seed: str) -> DataFrame:
     """The ``count`` rows whose ``id`` hashes lowest: a random choice, but the same on every run."""
-    draw = (F.xxhash64("id", F.lit(seed)) / 2.0**64) + 0.5
+    draw = _draw(seed)
     # The generous filter spares every task from sending its own ``count`` rows to the final sort.
     return table.frame.where(draw * table.rows <= 8 * count + 64).orderBy(draw, "id").limit(count)
 
@@ -94,6 +94,17 @@ def calibration_sample(queries: Staged) -> Staged:
     return stage(arbitrary_rows(queries, CALIBRATION_QUERIES, "calibration"))
 
 
+def weighted_sample(queries: Staged, weight: str) -> Staged:
+    """Like ``calibration_sample``, but each query is drawn in proportion to a positive ``weight``, which is dropped.
+
+    The weight divides an exponential waiting time, and the shortest waits win (Efraimidis and Spirakis, "Weighted
+    random sampling with a reservoir", 2006).
+    """
+    wait = -F.log1p(-_draw("calibration")) / F.col(weight)
+    early = queries.frame.where(wait * queries.rows <= 8 * CALIBRATION_QUERIES + 64)
+    return stage(early.orderBy(wait, "id").limit(CALIBRATION_QUERIES).drop(weight))
+
+
 def safe_recall(recall: float) -> float:
     """The recall to reach on that sample, so that chance does not leave the whole table below the one asked for."""
     return recall + (1 - recall) / 5
@@ -110,5 +121,10 @@ def first_copies(vectors: DataFrame, count: int) -> DataFrame:
     return top_k(vectors.withColumn("digest", digest(vectors)), ["digest"], ["id"], count)
 
 
+def _draw(seed: str) -> Column:
+    """A number between 0 and 1 that depends on a row's ``id`` alone."""
+    return F.xxhash64("id", F.lit(seed)) / 2.0**64 + 0.5
+
+
 def _bare(copies: Staged) -> Staged:
     return copies.derive(copies.frame.drop("digest", "rank"))

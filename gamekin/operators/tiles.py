@@ -156,12 +156,6 @@ def compare_by_key(
     return routed.unionByName(compare_directly(broad, right, kernel))
 
 
-def compare_in_buckets(left: Staged, right: Staged, places: DataFrame, kernel: Kernel, per_row: int) -> DataFrame:
-    """Compare the rows that share a bucket. ``places`` puts each ``id`` in ``per_row`` buckets of bounded size."""
-    places = places.withColumns({"left_blocks": F.lit(1), "right_blocks": F.lit(1)})
-    return _compare_placed(left, right, places, places, kernel, per_row * (left.rows + right.rows))
-
-
 def at_one_level(keys: DataFrame) -> DataFrame:
     """``(id, key)`` rows as probes or postings for a search that has no use for levels."""
     return keys.select("id", "key", *(F.lit(0).alias(name) for name in ("level", "low", "high")))

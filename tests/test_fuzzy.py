@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from gamekin import effort
 from gamekin.kernels.subsequence import matches_in_tile
 from gamekin.operators import fuzzy
-from gamekin.sources.workspace import small_table
+from gamekin.operators.search import CALIBRATION_QUERIES, weighted_sample
+from gamekin.sources.workspace import small_table, stage
 from tests.brute_force import fuzzy_score
 from tests.support import limits, rows_of
 
@@ -145,3 +146,34 @@ def test_titles_with_a_fair_match_meet_only_part_of_the_names_of_similar_length(
     tied = {title: [row for row in best if row[0] == title] for title in typed}
     assert found == [(title, rows[0][1:2], rows[0][2], len(rows)) for title, rows in tied.items()]
     assert work["met"] < 0.6 * pairs_of_similar_length(typed, names, 74)
+
+
+def test_approximate_matches_reach_their_recall_on_a_share_of_the_pairs_that_falls_as_the_catalog_grows(spark):
+    def share(size: int) -> float:
+        names = store_titles(size)
+        typed = roughly_typed(names, size // 2)
+        candidates = fuzzy.match_candidates(small_table(spark, zip(names), "name string"), "name")
+        with effort.measured(spark) as work:
+            resolved = fuzzy.approximate_best_match(small_table(spark, zip(typed), "title string"), "title", candidates)
+            found = rows_of(resolved, "title", "match.name", "score")
+        assert [title for title, _, _ in found] == typed
+        assert all(score == fuzzy_score(title, name) >= 60 for title, name, score in found if name)
+        best = {(title, score) for title, _, score in scores_in_tile(typed, names, 80, best_only=True)}
+        assert len(best & {(title, score) for title, _, score in found}) >= 0.95 * len(best)
+        return work["met"] / (len(typed) * len(names))
+
+    assert 1.5 * share(8000) < share(2000) < 1
+
+
+def test_the_texts_of_many_rows_are_in_the_sample(spark):
+    counts = [(f"title {number}", 1 if number % 1000 else 3000) for number in range(5000)]
+    sample = weighted_sample(stage(small_table(spark, counts, "id string, count long")), "count")
+    assert sample.rows == CALIBRATION_QUERIES
+    assert {(text,) for text, count in counts if count > 1} < set(rows_of(sample.frame))
+
+
+@pytest.mark.parametrize(("titles", "catalog"), [([], ["moon"]), (["moon", "", None], []), (["MOON"], ["moon"])])
+def test_approximate_matching_with_nothing_to_search(spark, titles, catalog):
+    candidates = fuzzy.match_candidates(small_table(spark, zip(catalog), "name string"), "name")
+    resolved = fuzzy.approximate_best_match(small_table(spark, zip(titles), "title string"), "title", candidates)
+    assert dict(rows_of(resolved, "title", "score")) == dict.fromkeys(titles, 100 if catalog else None)
