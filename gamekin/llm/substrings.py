@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamekin.kernels.arrays import flattened, ranges
+from gamekin.kernels.arrays import flattened, gathered, ranges
 from gamekin.limits import parallelism
 from gamekin.llm.batches import (
     Words,
@@ -39,6 +39,8 @@ from gamekin.llm.batches import (
 BUCKET_TEXT_BYTES = 8 << 20
 # The more text a slice holds, the longer and the fewer are the lists that it sends to the buckets.
 SLICE_TEXT_BYTES = 2 << 20
+# More entries than an ordinary bucket has. Only a hash that very many slices send fills this much.
+HELD_ENTRIES = 1 << 21
 RESULT = "doc_id long, text binary, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -52,7 +54,7 @@ def remove_repeats(documents: DataFrame, window: int = 13, period: int = 7) -> D
     Returns ``(doc_id, text, n_words, n_removed, removed)`` per row, where ``text`` is what remains with its white
     space, and ``removed`` lists the spans of the original text in code points. A null text stays null and has no
     words. A row without ``doc_id`` is left alone and affects no other. Rows with the same ``doc_id`` count as copies
-    of one document and lose the words at the same places. Other columns are ignored.
+    of one document and lose the words at the same places. Other columns are ignored, and an empty table gives no rows.
 
     Args:
         period: A longer period hashes fewer anchors, but shorter ones, which more often match by chance.
@@ -89,11 +91,9 @@ def _postings_schema(hash_type: str) -> str:
 def _recurring(postings: DataFrame, buckets: int, first_too: bool) -> DataFrame:
     """``(doc_id, positions)`` of the hashes that a lower document has too, or any other if ``first_too``."""
 
-    def settle(bucket: pa.Table) -> pa.Table:
-        hashes, ids, positions, recurs = (flattened(column)[0] for column in bucket.columns[1:])
-        lowest, highest = _extremes(hashes, ids)
-        found = recurs | (lowest < (highest if first_too else ids))
-        return pa.table(_bucketed(ids[found].view(np.uint64), buckets, doc_id=ids[found], position=positions[found]))
+    def settle(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, positions in _repeats_in(bucket, first_too):
+            yield _bucketed(ids.view(np.uint64), buckets, doc_id=ids, position=positions)
 
     def gather(bucket: pa.Table) -> pa.Table:
         ids, positions = (flattened(column)[0] for column in bucket.columns[1:])
@@ -103,6 +103,32 @@ def _recurring(postings: DataFrame, buckets: int, first_too: bool) -> DataFrame:
     return found.groupBy("bucket").applyInArrow(gather, "doc_id long, positions array<int>")
 
 
+def _repeats_in(
+    bucket: Iterator[pa.RecordBatch], first_too: bool, room: int = HELD_ENTRIES
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and positions of a bucket's recurring entries, some at a time.
+
+    Whenever ``room`` further entries have arrived, those above the lowest document of their hash are let go. Memory
+    thus grows with the bucket's distinct hashes, not with how often one occurs.
+    """
+
+    def judged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        hashes, ids, positions, recurs = gathered(parts)
+        lowest, highest = _extremes(hashes, ids)
+        return hashes, ids, positions, recurs | (lowest < (highest if first_too else ids)), ids == lowest
+
+    held, arrived = [], 0
+    for batch in bucket:
+        if arrived >= room:
+            hashes, ids, positions, recurs, leading = judged(held)
+            yield ids[~leading], positions[~leading]
+            held, arrived = [tuple(field[leading] for field in (hashes, ids, positions, recurs))], 0
+        held.append(tuple(flattened(column)[0] for column in batch.columns[1:]))
+        arrived += len(held[-1][0])
+    _, ids, positions, recurs, _ = judged(held)
+    yield ids[recurs], positions[recurs]
+
+
 def _anchors(
     batches: Iterator[pa.RecordBatch], cover: list[int], window: int, period: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:

@@ -2,11 +2,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gamekin.llm.substrings import _postings, difference_cover, remove_repeats
+from gamekin.llm.substrings import _postings, _repeats_in, difference_cover, remove_repeats
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns, words
-from tests.support import in_order
+from tests.support import in_order, settings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -83,5 +84,32 @@ def test_a_hash_that_all_documents_hold_is_spread_over_the_buckets():
     assert max(map(len, postings["doc_id"].to_pylist())) < 400
 
 
+@pytest.mark.parametrize("first_too", [False, True])
+def test_a_bucket_lets_a_hash_of_every_slice_go_as_it_arrives(first_too):
+    draws = np.random.default_rng(6)
+    hashes = np.where(draws.random(20_000) < 0.98, 0, draws.integers(300, size=20_000))
+    ids, found, most_held = draws.integers(-9000, 9000, 20_000), [], 0
+
+    def arriving():
+        nonlocal most_held
+        for places in np.arange(len(ids)).reshape(-1, 50):
+            most_held = max(most_held, places[0] - len(found))
+            columns = [0], [hashes[places]], [ids[places]], [places], [np.zeros(len(places), bool)]
+            yield pa.record_batch(list(columns), ["bucket", "hash", "doc_id", "position", "recurs"])
+
+    for _, positions in _repeats_in(arriving(), first_too, room=100):
+        found.extend(positions)
+    spans = {value: (ids[hashes == value].min(), ids[hashes == value].max()) for value in set(hashes)}
+    lowest, highest = np.array([spans[value] for value in hashes]).T
+    assert sorted(found) == np.flatnonzero(lowest < (highest if first_too else ids)).tolist()
+    assert most_held < 500
+
+
+def test_a_bucket_may_arrive_in_many_batches(spark):
+    rows = [(key, prose(key, 80, 2)) for key in range(40)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        assert_exact(table(spark, rows), rows)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(table(spark, [])).collect() == []
