@@ -71,8 +71,7 @@ def cluster_vectors(vectors: DataFrame, k: int, rounds: int, *, seed: int = 0, p
     vectors = vectors.select(F.col("vec_id").cast("long"), "vector")
     if any(k * len(row.vector) > MAX_CENTROID_CELLS for row in vectors.take(1)):
         raise ValueError(f"{k} centroids would have more than {MAX_CENTROID_CELLS} components")
-    draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256).asc_nulls_last()
-    drawn = np.array([row.vector for row in vectors.orderBy(draw, "vector").take(max(k, PIVOT_CANDIDATES))], np.int64)
+    drawn = _drawn(vectors, max(k, PIVOT_CANDIDATES), seed)
     fixed, centroids = _far_apart(drawn[:PIVOT_CANDIDATES], pivots), drawn[:k].copy()
 
     schema = "vec_id long, vector array<long>, to_pivots array<double>"
@@ -149,6 +148,22 @@ def lower_bounds(ours: np.ndarray, theirs: np.ndarray, spans: np.ndarray) -> np.
     return bounds
 
 
+def _drawn(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
+    """The ``count`` vectors with the lowest hashes, in that order.
+
+    Only a few times as many pass a bar on the hash, or every task would send its own lowest to be merged. The bar is
+    raised if repeated or null ids leave too few below it.
+    """
+    draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
+    share = 2 * count / max(vectors.count(), 1)
+    while True:
+        passing = vectors.where(draw < f"{int(share * 2**64):016x}") if share < 1 else vectors
+        lowest = passing.orderBy(draw.asc_nulls_last(), "vector").take(count)
+        if len(lowest) == count or share >= 1:
+            return np.array([row.vector for row in lowest], np.int64)
+        share *= 16
+
+
 def _means(cached: DataFrame, assigner: _Assigner) -> np.ndarray:
     sums = cached.mapInArrow(assigner.sums, "cluster long, place long, total decimal(38), size long")
     moved = assigner.centroids.copy()

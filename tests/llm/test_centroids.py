@@ -56,6 +56,8 @@ CASES = {
     "far from the origin": blobs(90, 3, 900, offset=2**61),
     "distances beyond 64 bits": [*blobs(40, 3, 50), *((100 + key, [2**50 * (key - 4)] * 16) for key in range(9))],
     "copies, repeated and null ids": [(1, [4, 4])] * 40 + [(1, [0, 9]), (None, [7, 7]), (None, [-3, 2]), (2, [4, 4])],
+    "more vectors than are drawn from": [(key, [key % 97, key % 89]) for key in range(3000)],
+    "too few ids below the first bar": [(key if key < 4 else None, [key % 31, key % 7]) for key in range(3000)],
     "fewer vectors than centroids": [(1, [5]), (2, [5])],
     "no vectors": [],
 }

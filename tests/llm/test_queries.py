@@ -82,3 +82,8 @@ def test_embedding_clusters_are_those_of_plain_k_means(spark, sample, database):
     embeddings = database.sql("SELECT vec_id, embedding FROM embeddings").fetchall()
     rows = [(key, [math.floor(1024 * x) for x in embedding]) for key, embedding in embeddings]
     assert rows_of(queries.embedding_clusters(spark, sample), *COLUMNS) == plain_clusters(rows, 8, 10, 3)
+
+
+def test_embedding_clusters_equal_their_sql(spark, sample, database):
+    found = queries.embedding_clusters(spark, sample).select(*COLUMNS).toArrow()
+    assert_same_rows(found, database.sql(statement("embedding_clusters")).to_arrow_table())
