@@ -47,6 +47,8 @@ RECORDS = (
 )
 # About what the headers of a record take.
 HEADER_BYTES = 512
+# One task sorts and writes a shard, and starts it over if its executor is lost.
+MAX_SHARD_BYTES = 2 << 30
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -72,7 +74,7 @@ def write_archives(
             replaces the old one for readers, and deletes nothing.
         max_file_bytes: No file is larger than this after compression, unless it holds a single page.
         min_revisit_bytes: Smaller payloads are always written in full.
-        shards: By default the square root of the megabytes to write, so that both their number and size grow slowly.
+        shards: By default the ``shard_count`` of the bytes to write.
         compression: The gzip level.
     """
     spark, folder = pages.sparkSession, store.qualified(pages.sparkSession, folder)
@@ -84,7 +86,7 @@ def write_archives(
 
     weight = F.col("size") + HEADER_BYTES
     total = index.agg(F.sum(weight)).first()[0] or 0
-    cuts = range_cuts(index, "key", weight, total, shards or math.isqrt(total >> 20) + 1)
+    cuts = range_cuts(index, "key", weight, total, shards or shard_count(total))
     # Payloads are shuffled only once: a note on each revisit travels to its page's shard and meets the page there.
     both = rows.unionByName(_revisits(index, min_revisit_bytes), allowMissingColumns=True)
     sharded = both.withColumn("shard", range_number(both, "key", cuts)).repartitionById(len(cuts) + 1, "shard")
@@ -110,6 +112,11 @@ def read_archives(spark: SparkSession, folder: str, *, with_payload: bool = True
     return files.repartition(parallelism(spark), "file").mapInArrow(read, RECORDS)
 
 
+def shard_count(total_bytes: int) -> int:
+    """The root of the megabytes, so that shards grow slowly in both number and size, up to ``MAX_SHARD_BYTES``."""
+    return max(math.isqrt(total_bytes >> 20), total_bytes // MAX_SHARD_BYTES) + 1
+
+
 def _sort_key() -> Column:
     """The host from right to left, the path and the page id. The id lets even one address span several shards."""
     address = r"(?s)^(?:[^:/?#]+://)?([^/?#]*)(.*)"

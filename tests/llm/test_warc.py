@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from gamekin.llm.warc import _ArchiveFile, read_archives, write_archives
+from gamekin.llm.warc import MAX_SHARD_BYTES, _ArchiveFile, read_archives, shard_count, write_archives
 from gamekin.sources.store import NotBuiltError
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns
 from tests.support import in_order, limits, rows_of, settings
@@ -97,3 +97,8 @@ def test_damage_is_an_error(spark, tmp_path):
     (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(data).replace(b"gone", b"here")))
     with pytest.raises(PythonException, match="does not match its digest"):
         read_archives(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("total", [0, 10**6, 10**10, 10**14, 10**15])
+def test_shards_stay_bounded_however_much_is_written(total):
+    assert total / shard_count(total) <= MAX_SHARD_BYTES
