@@ -50,6 +50,14 @@ def test_least_and_greatest_values_both_estimate_the_similarity():
     assert (ours == theirs).mean(axis=(1, 2)).var() < 1.15 * 0.6 * 0.4 / ours[0].size
 
 
+def test_pairs_right_at_the_threshold_share_a_bucket():
+    method = MinMaxHash()
+    pairs = [(" ".join(text[:39]), " ".join(text[5:])) for text in (words(number, 44) for number in range(10_000))]
+    assert {4 * len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in pairs[:100]} == {3}
+    ours, theirs = (method.sketch(pa.array(side)).field("buckets").flatten() for side in zip(*pairs, strict=True))
+    assert np.equal(ours, theirs).reshape(len(pairs), -1).any(axis=1).all()
+
+
 def test_borderline_families_equal_brute_force(spark, any_scale):
     rows = borderline_families()
     assert rows_of(group_near_duplicates(table(spark, rows))) == brute_force(rows)

@@ -1,5 +1,6 @@
 """All people, addresses, numbers and credentials here are made up for the tests."""
 
+import random
 import re
 import unicodedata
 from hashlib import sha256
@@ -113,6 +114,41 @@ def test_unlisted_names_are_found_by_context_and_shape_and_nothing_else_changes(
             assert unicodedata.name(old[0]).split()[0] == unicodedata.name(surrogate[0]).split()[0]
 
 
+def planted_sentences() -> list[str]:
+    """Sentences with personal data in brackets, and sentences that only look as if they had some."""
+    draws = random.Random(7)
+    given, family = "Maria John Priya Kevin Ngozi Tivo Aisha Wei".split(), "Khan Smith Quill Marn Adeyemi Folu".split()
+    forms = [
+        "Please ask Dr. [{given}] [{family}] about it.",
+        "It was signed by [{given}] [{family}] on Monday.",
+        "Last week [{given}] [{family}] said that prices fell.",
+        "We thank [{given}] T. [{family}] for the photos.",
+        "The prize went to [{given}] [{family}] again.",
+        "Write to [{given}.{number}@example.org] today.",
+        "Ring [212-555-0{number}] after six.",
+        "The request came from [192.0.2.{number}] twice.",
+        "The form shows [000-12-3{number}] in its first box.",
+        "Order 2024-01-{number} left New York on 15 March for the Grand Hotel.",
+        "Version 2.1.{number} of Apache Spark costs 1,{number}.00 in South Africa.",
+        "See Table B. The Pacific Ocean covers {number} 000 000 square miles.",
+    ]
+    filled = (
+        form.format(given=draws.choice(given), family=draws.choice(family), number=draws.randrange(100, 200))
+        for form in forms * 40
+    )
+    return [*filled, *(f"Then {firm} said that prices rose." for firm in ("Acme Tools", "Northern Rail", "City Hall"))]
+
+
+def test_precision_and_recall_on_planted_words(spark, record_property):
+    marked = planted_sentences()
+    texts = [re.sub(r"[][]", "", text) for text in marked]
+    words = list(zip(*(" ".join(side).split() for side in (marked, texts, replaced(spark, texts))), strict=True))
+    planted = {place for place, (word, _, _) in enumerate(words) if word.startswith("[")}
+    changed = {place for place, (_, old, new) in enumerate(words) if old != new}
+    record_property("words", {"planted": len(planted), "changed": len(changed), "both": len(planted & changed)})
+    assert len(planted & changed) >= max(0.9 * len(planted), 0.95 * len(changed))
+
+
 def test_gender_follows_the_title_and_no_real_name_is_handed_out(spark):
     women, men = (GIVEN_NAMES["Latin", gender].split() for gender in ("female", "male"))
     found = replaced(spark, ["Mrs. Gertrude", "Mr. Tobias", *(f"{name} Quill" for name in women[:45])])
