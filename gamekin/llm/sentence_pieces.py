@@ -19,7 +19,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 
 from gamekin.functions.names import quoted
 from gamekin.kernels.arrays import flattened
-from gamekin.llm.batches import bounds_of, cut_bytes, joined_bytes, lists, sliced_udf, slices
+from gamekin.llm.batches import bounds_of, cut_bytes, joined_bytes, lists, scramble, sliced_udf, slices
 from gamekin.llm.expressions import or_empty
 from gamekin.sources.workspace import write_through
 
@@ -37,8 +36,11 @@ SLICE_BYTES = 4 << 20
 SLICES_PER_TALLY = 8
 # A longer chunk is no word. It is not counted, and its copies are spread over the tasks by their documents.
 MAX_WORD_BYTES = 1024
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Appended to a serialised model, this sets its normaliser to no character map, no added marker and no trimming.
 _WITHOUT_NORMALIZER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+# The same, but with a marker added before each text.
+_ONLY_MARKING = b"\x1a\x06\x12\x00\x18\x01\x20\x00"
 
 
 def default_model_file() -> str:
@@ -78,7 +80,7 @@ def encode(
     returned = together.select("key", answer.alias("answer")).groupBy("key").agg(in_order.alias("rare"))
 
     waiting = texts.select(key, "doc_id", _column(frequent, _ChunkTable.row_numbers, "binary")("text").alias("rows"))
-    ids = _column(frequent, _ChunkTable.assemble, "array<int>", SLICE_BYTES // 4)("rows", "rare")
+    ids = _column(frequent, _ChunkTable.assemble, "array<int>")("rows", "rare")
     start, end = ([model.library.bos_id()] if add_start else []), ([model.library.eos_id()] if add_end else [])
     framed = F.concat(F.lit(start).cast("array<int>"), ids, F.lit(end).cast("array<int>"))
     return waiting.join(returned.hint("merge"), "key", "left").select("doc_id", framed.alias("ids"))
@@ -92,7 +94,7 @@ def decode(encoded: DataFrame, model_file: str, ids: str = "ids", into: str = "t
     """
     shared = encoded.sparkSession.sparkContext.broadcast(_Model(Path(model_file).read_bytes()))
     listed = F.coalesce(F.col(quoted(ids)), F.array().cast("array<int>"))
-    return encoded.withColumn(into, _column(shared, _Model.decode, "string", SLICE_BYTES // 4)(listed))
+    return encoded.withColumn(into, _column(shared, _Model.decode, "string")(listed))
 
 
 def _return_address(texts: DataFrame) -> Column:
@@ -101,9 +103,9 @@ def _return_address(texts: DataFrame) -> Column:
     return F.col("doc_id") if ambiguous.isEmpty() else F.struct("doc_id", F.xxhash64("text").alias("digest"))
 
 
-def _column(shared: Broadcast, method: Callable, result: str, max_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
+def _column(shared: Broadcast, method: Callable, result: str) -> Callable[..., Column]:
     """A method of a broadcast object as a column function."""
-    return sliced_udf(lambda *columns: method(shared.value, *columns), result, max_bytes=max_bytes)
+    return sliced_udf(lambda *columns: method(shared.value, *columns), result)
 
 
 def _frequent_chunks(texts: DataFrame, model: Broadcast, room: int) -> "_ChunkTable":
@@ -118,9 +120,9 @@ def _frequent_chunks(texts: DataFrame, model: Broadcast, room: int) -> "_ChunkTa
 
     words = texts.select("text").mapInArrow(counted, "chunk binary, n long").where(F.length("chunk") <= MAX_WORD_BYTES)
     repeated = write_through(words.groupBy("chunk").agg(F.sum("n").alias("n")))
-    # A few thousand classes in the order of the counts. A chunk has at most one id per byte, two offsets and a hash.
+    # A few thousand classes in the order of the counts. A chunk has at most one id per byte, and 32 bytes of index.
     standing = (F.floor(F.log2("n") * 4) * 16 + F.pmod(F.xxhash64("chunk"), F.lit(16))).alias("standing")
-    most_bytes = F.sum(F.length("chunk") * (1 + model.value.id_type.itemsize) + 20)
+    most_bytes = F.sum(F.length("chunk") * (1 + model.value.id_type.itemsize) + 32)
     lowest = None
     for rank, size in sorted(repeated.groupBy(standing).agg(most_bytes).collect(), reverse=True):
         if (room := room - size) < 0:
@@ -138,7 +140,7 @@ class _Model:
         self.serialized = serialized
 
     def __getstate__(self) -> dict:
-        return {"serialized": self.serialized}
+        return {"serialized": self.serialized, "only_marks": self.only_marks}
 
     @cached_property
     def library(self) -> SentencePieceProcessor:
@@ -148,6 +150,13 @@ class _Model:
     def segmenter(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.serialized + _WITHOUT_NORMALIZER)
 
+    @cached_property
+    def only_marks(self) -> bool:
+        """Whether the normaliser does no more than mark each space and the start of a text."""
+        marking = SentencePieceProcessor(model_proto=self.serialized + _ONLY_MARKING)
+        is_unchanged = marking.serialized_model_proto() == self.library.serialized_model_proto()
+        return is_unchanged and self.library.normalize("a") == f"{MARKER}a"
+
     @cached_property
     def id_type(self) -> np.dtype:
         return np.dtype("<u2" if len(self.library) <= 1 << 16 else "<u4")
@@ -167,18 +176,26 @@ class _Model:
 
     def require_separate_words(self) -> None:
         pieces = self.library.id_to_piece(list(range(len(self.library))))
-        if MARKER not in pieces or any(re.search(f"[^{MARKER}]{MARKER}|.\n|\n.", piece, re.DOTALL) for piece in pieces):
+        is_marked = MARKER in pieces and MARKER in self.segmenter.normalize("a b")
+        if not is_marked or any(re.search(f"[^{MARKER}]{MARKER}|.\n|\n.", piece, re.DOTALL) for piece in pieces):
             raise ValueError("The model has pieces that span words or lines, so its words cannot be segmented alone")
 
+    def normalized(self, texts: pa.Array) -> pa.Array:
+        """The texts as the model sees them, but with a space for each marker, which is a third as long."""
+        texts = texts.cast(pa.large_binary())
+        if self.only_marks:
+            texts = pc.if_else(pc.greater(pc.binary_length(texts), 0), pc.binary_replace_slice(texts, 0, 0, " "), texts)
+        else:
+            texts = pa.array(map(self.library.normalize, texts.to_pylist()), pa.large_binary())
+        return pc.replace_substring(texts, MARKER, " ")
+
     def chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The chunks of all normalised texts in order, and the bounds of each text among them."""
-        marked = pa.array(map(self.library.normalize, texts.cast(pa.large_binary()).to_pylist()), pa.large_binary())
-        data, text_bounds = joined_bytes(marked)
-        octets, (first, second, third) = np.frombuffer(data, np.uint8), MARKER.encode()
-        borders = np.zeros(len(octets) + 1, bool)
-        markers = (octets[:-2] == first) & (octets[1:-1] == second) & (octets[2:] == third)
-        borders[: len(markers)] = markers
-        borders[3 : len(markers) + 3] &= ~markers
+        data, text_bounds = joined_bytes(self.normalized(texts))
+        octets = np.frombuffer(data, np.uint8)
+        spaces = octets == ord(" ")
+        borders = np.append(spaces, False)
+        borders[1:] &= ~spaces
         # Without byte pieces a line break is unknown, and merges with the unknown characters beside it.
         if self.library.is_byte(self.library.piece_to_id("<0x0A>")):
             breaks = np.flatnonzero(octets == ord("\n"))
@@ -220,9 +237,15 @@ class _ChunkTable:
     def __init__(self, model: _Model, table: pa.Table):
         self.model = model
         self.chunks, self.ids = (pa.concat_arrays([pa.array([b""]), *table[name].chunks]) for name in ("chunk", "ids"))
-        hashes = _hashes(self.chunks)
-        self.by_hash = np.argsort(hashes).astype(np.int32)
-        self.hashes = hashes[self.by_hash]
+        self.hashes = _hashes(self.chunks)
+        # An open-addressed index that is at most half full. Where rows want the same slot, the commoner one gets it.
+        self.slots = np.zeros(2 << len(self.chunks).bit_length(), np.int32)
+        rows, step = np.arange(1, len(self.chunks)), 0
+        while len(rows):
+            wanted, first = np.unique(self._slot(self.hashes[rows], step), return_index=True)
+            free = self.slots[wanted] == 0
+            self.slots[wanted[free]] = rows[first[free]]
+            rows, step = np.delete(rows, first[free]), step + 1
 
     def rare_chunks(self, texts: pa.Array) -> pa.Array:
         """The chunks of each text that the table lacks, in order."""
@@ -254,13 +277,29 @@ class _ChunkTable:
 
     def _rows_of(self, chunks: pa.Array) -> np.ndarray:
         """A hash finds the row and the bytes confirm it, so a collision only makes a chunk rare."""
-        coded = chunks.dictionary_encode()
-        rows = self.by_hash.take(np.searchsorted(self.hashes, _hashes(coded.dictionary)), mode="clip")
-        confirmed = np.asarray(pc.equal(self.chunks.take(rows), coded.dictionary))
-        return (rows * confirmed)[np.asarray(coded.indices)]
+        hashes = _hashes(chunks)
+        rows = self.slots.take(self._slot(hashes, 0))
+        searching, step = np.flatnonzero((rows > 0) & (self.hashes.take(rows) != hashes)), 1
+        while len(searching):
+            rows[searching] = found = self.slots.take(self._slot(hashes[searching], step))
+            searching, step = searching[(found > 0) & (self.hashes.take(found) != hashes[searching])], step + 1
+        return rows * np.asarray(pc.equal(self.chunks.take(rows), chunks))
+
+    def _slot(self, hashes: np.ndarray, step: int) -> np.ndarray:
+        return (hashes.view(np.int64) + step) & (len(self.slots) - 1)
 
 
 def _hashes(chunks: pa.Array) -> np.ndarray:
-    step = 1 << 16
-    parts = (chunks[start : start + step].to_numpy(zero_copy_only=False) for start in range(0, len(chunks), step))
-    return np.fromiter((xxhash.xxh3_64_intdigest(chunk) for part in parts for chunk in part), np.uint64, len(chunks))
+    """A hash of each chunk, taken eight bytes at a time and no further than a frequent chunk can reach."""
+    lengths = np.asarray(pc.binary_length(chunks), np.int64)
+    data = pa.concat_arrays([chunks]).buffers()[2].to_pybytes()
+    eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
+
+    def folded(hashes: np.ndarray, starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+        hashes = scramble(hashes ^ (eights[starts] & _FIRST_BYTES.take(left, mode="clip")))
+        if len(longer := np.flatnonzero(left > 8)):
+            hashes[longer] = folded(hashes[longer], starts[longer] + 8, left[longer] - 8)
+        return hashes
+
+    seeds = scramble(lengths.view(np.uint64))
+    return scramble(folded(seeds, bounds_of(lengths)[:-1], np.minimum(lengths, MAX_WORD_BYTES)))

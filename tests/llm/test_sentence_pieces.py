@@ -4,10 +4,13 @@ import random
 import struct
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from gamekin.llm.sentence_pieces import MARKER, decode, default_model_file, encode
+from gamekin.llm.sentence_pieces import MARKER, _ChunkTable, _Model, decode, default_model_file, encode
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns
 from tests.support import in_order, rows_of
 
@@ -19,6 +22,16 @@ def library() -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=default_model_file())
 
 
+@pytest.fixture(scope="module")
+def model() -> _Model:
+    return _Model(Path(default_model_file()).read_bytes())
+
+
+def chunk_table(model: _Model, chunks: list[bytes]) -> _ChunkTable:
+    listed = pa.array(chunks, pa.binary())
+    return _ChunkTable(model, pa.table({"chunk": listed, "ids": model.segment(listed).cast(pa.binary())}))
+
+
 def awkward_rows() -> list[tuple]:
     draws = random.Random(8)
     mixed = ["".join(draws.choices(FRAGMENTS, k=draws.randint(1, 30))) for _ in range(400)]
@@ -40,6 +53,23 @@ def test_ids_equal_the_librarys_however_many_chunks_are_broadcast(spark, library
     assert found == in_order((key, own, library.decode(own)) for (key, _), own in zip(rows, ids, strict=True))
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=5))
+def test_frequent_and_rare_chunks_assemble_to_the_librarys_ids(model, texts):
+    column = pa.array(["skipped", *texts])[1:]
+    frequent = chunk_table(model, model.chunks(column)[0].unique().to_pylist()[::2])
+    rare = frequent.rare_chunks(column)
+    answers = pa.ListArray.from_arrays(rare.offsets, model.segment(rare.flatten()))
+    assert frequent.assemble(frequent.row_numbers(column), answers).to_pylist() == model.library.encode(texts)
+
+
+def test_no_frequent_chunk_is_taken_for_rare_however_alike_they_are(model):
+    addresses = [f"https://example.org/{number}/index.html" for number in range(20_000)]
+    frequent = chunk_table(model, [f" {address}".encode() for address in addresses[::2]])
+    (rare,) = frequent.rare_chunks(pa.array([" ".join(addresses)])).to_pylist()
+    assert rare == [f" {address}".encode() for address in addresses[1::2]]
+
+
 def test_a_very_long_text_makes_the_round_trip(spark):
     text = prose(2, 900_000)
     encoded = encode(table(spark, [(1, text)]), default_model_file(), add_start=True, add_end=False)
