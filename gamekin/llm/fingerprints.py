@@ -10,6 +10,8 @@ survives only slight edits and a sparse one heavy ones, so the share of agreeing
 import math
 import random
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 IDF_BAND = (math.log(10), math.log(10_000))
 # A subset with h halvings keeps each term of the lexicon with probability 2^-h. The sparsest serve the longest texts.
 HALVINGS = tuple(halvings for halvings in range(1, 15) for _ in range(4))
+# The subsets with this many halvings or more hold only an eighth of the terms between them, and are picked from those.
+SPARSE_HALVINGS = 6
 
 
 def build_lexicon(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
@@ -71,14 +75,18 @@ def fingerprint_texts(
     carried = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("carried"))
     hashed = words.select(*named, "whole", carried.alias("carried"), "term")
     marked = balanced_join(hashed, lexicon.select("term", F.col("term").alias("kept")), "term", "left")
-    needed = marked.where("kept IS NOT NULL OR carried IS NOT NULL")
+    subsets = list(zip(subset_masks(halvings), (count >= SPARSE_HALVINGS for count in halvings), strict=True))
+    in_sparse = reduce(or_, (F.col("kept").bitwiseAND(mask) == 0 for mask, sparse in subsets if sparse), F.lit(False))
+    needed = marked.where("kept IS NOT NULL OR carried IS NOT NULL").withColumn("few", F.when(in_sparse, F.col("kept")))
     reduced = needed.groupBy(*named, "whole").agg(
-        F.first("carried", ignorenulls=True).alias("carried"), F.sort_array(F.collect_set("kept")).alias("terms")
+        F.first("carried", ignorenulls=True).alias("carried"),
+        F.sort_array(F.collect_set("kept")).alias("terms"),
+        F.sort_array(F.collect_set("few")).alias("sparse_terms"),
     )
 
     terms = F.col("terms")
     primary = F.hex(F.when(F.size(terms) >= min_terms, F.xxhash64(terms)).otherwise(F.col("carried.all_terms")))
-    signatures = [_signature(terms, mask) for mask in subset_masks(halvings)]
+    signatures = [_signature(F.col("sparse_terms") if sparse else terms, mask) for mask, sparse in subsets]
     return reduced.select(
         *(F.col(name).alias(key) for name, key in named.items()),
         "carried.columns.*",
