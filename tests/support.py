@@ -1,6 +1,8 @@
 """Comparing results, and changing settings for the length of a test."""
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
@@ -58,6 +60,24 @@ def limits(spark: SparkSession, **values: int) -> AbstractContextManager[None]:
     return settings(spark, {PREFIX + name: value for name, value in values.items()})
 
 
+@contextmanager
+def shuffled(spark: SparkSession) -> Iterator[Counter]:
+    """The ``bytes`` and ``rows`` that all stages within the block wrote to shuffles, known once it ends."""
+    context, written, tag = spark.sparkContext, Counter(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield written
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if context.statusTracker().getStageInfo(number):
+            stage = engine.statusStore().lastStageAttempt(number)
+            written.update(bytes=stage.shuffleWriteBytes(), rows=stage.shuffleWriteRecords())
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each input table."""
     connection = duckdb.connect()

@@ -20,7 +20,7 @@ from gamekin.operators.vectors import pack_vectors
 from gamekin.sources.workspace import small_table, stage
 from tests.brute_force import Vector, lowest_connected, ranked, rounded, vector_score
 from tests.catalogs import themed_vectors
-from tests.support import AS_IF_HUGE, assert_close, limits, rows_of
+from tests.support import AS_IF_HUGE, assert_close, limits, rows_of, shuffled
 
 K = 3
 
@@ -139,6 +139,20 @@ def test_vectors_do_not_travel_to_blocks_that_cannot_improve_their_lists(spark,
     assert work["met"] < 0.12 * len(genres) ** 2
 
 
+@pytest.mark.parametrize("among_themselves", [True, False])
+def test_more_blocks_do_not_mean_more_shuffled_copies(spark, among_themselves):
+    table = packed(spark, themed_vectors(1600))
+
+    def search(blocks: int) -> tuple[list[tuple], int]:
+        with limits(spark, block_rows=1600 // blocks), shuffled(spark) as written:
+            found = rows_of(nearest(table if among_themselves else table.select("*"), table, COSINE, K))
+        return found, written["bytes"]
+
+    (coarse, few), (fine, many) = search(2), search(16)
+    assert fine == coarse
+    assert 0 < many < 1.7 * few
+
+
 def look_alikes(count: int) -> dict[int, Vector]:
     """A crowd with the same common words, which differ in a few rarer ones and in their counts."""
     rng = random.Random(12)
