@@ -216,6 +216,17 @@ def test_similar_pairs(vectors, any_scale, metric, threshold):
     assert_close(rows_of(similar_pairs(vectors, METRICS[metric], threshold), "id_a", "id_b", "score"), expected)
 
 
+def test_long_sets_are_not_shuffled_once_for_each_of_their_words(spark):
+    rng = random.Random(8)
+    words = [rng.sample(range(4000), 100) for _ in range(300)]
+    sets = dict(enumerate(words + [chosen[: 55 + number % 10] for number, chosen in enumerate(words)]))
+    table = packed(spark, {id_: {f"m{word}": 1 for word in chosen} for id_, chosen in sets.items()})
+    with limits(spark, **AS_IF_HUGE | {"block_rows": 100}), shuffled(spark) as written:
+        found = rows_of(similar_pairs(table, JACCARD, 0.6), "id_a", "id_b", "score")
+    assert found == [(id_, id_ + 300, (55 + id_ % 10) / 100) for id_ in range(300) if id_ % 10 >= 5]
+    assert 0 < written["bytes"] < 4 * 16 * sum(map(len, sets.values()))
+
+
 def test_similarity_groups(vectors, any_scale):
     links = [(a, b) for a, b in combinations(VECTORS, 2) if score("jaccard", a, b) >= 0.5]
     assert dict(rows_of(similarity_groups(vectors, JACCARD, 0.5))) == lowest_connected(VECTORS, links)
