@@ -12,7 +12,7 @@ from gamekin.metrics import COSINE, POSITIVE
 from gamekin.operators.neighbors import approximately_nearest, nearest
 from tests.brute_force import vector_score
 from tests.catalogs import themed_vectors
-from tests.support import connect, expected_rows, limits, rows_of
+from tests.support import connect, expected_rows, limits, rows_of, shuffled
 from tests.test_sparse_search import packed
 
 
@@ -75,6 +75,16 @@ def test_the_recall_is_reached_on_a_share_of_the_pairs_that_falls_as_the_table_g
     assert 2 * share(4500) < share(1500) < 0.7
 
 
+def test_a_table_of_many_blocks_reaches_the_recall_without_shuffling_proposals(spark):
+    vectors = themed_vectors(1500)
+    table = packed(spark, vectors)
+    with limits(spark, block_rows=100), shuffled(spark) as written:
+        found = rows_of(approximately_nearest(table, 20))
+    exact_lists = rows_of(nearest(table, table, COSINE, 20, floor=POSITIVE))
+    assert_good_lists(found, exact_lists, lambda a, b: vector_score("cosine", vectors[a], vectors[b]), sign=1)
+    assert 0 < written["rows"] < 100 * len(vectors)
+
+
 def test_dense_neighbors(spark, tables):
     vectors = dict(connect(tables).sql("SELECT vec_id, embedding FROM embeddings").fetchall())
     exact_lists = [tuple(row.values())[1:] for row in exact(tables, "knn_join") if row["metric"] == "euclidean"]
