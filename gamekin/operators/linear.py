@@ -2,6 +2,7 @@
 
 Input is a long table ``(id, feature, weight)``, and a model is a table ``(feature, loadings)`` that covers every
 feature. Multiplying the two, either way round, is a join and a sum. Only matrices of outputs by outputs are collected.
+The long table is stored once ``as_matrix``, and only the much smaller models are shuffled from pass to pass.
 """
 
 from collections.abc import Iterator
@@ -12,24 +13,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamekin.kernels.arrays import flattened
-from gamekin.operators.joins import balanced_join
+from gamekin.operators.links import PART, Links
 from gamekin.sources.workspace import Staged, checkpoint, stage
 
 # The feature that a regression gives to every row.
 INTERCEPT = ""
 
 
-def project(entries: DataFrame, model: DataFrame | Staged, outputs: int) -> DataFrame:
+def as_matrix(entries: DataFrame) -> Links:
+    """A long table, stored for any number of multiplications."""
+    return Links(entries, "id", "feature")
+
+
+def project(entries: Links, model: DataFrame | Staged, outputs: int) -> DataFrame:
     """``(id, products)``: each row's dot product with each output of a ``(feature, loadings)`` table."""
-    products = per_output("coalesce(sum(weight * loadings[{0}]), 0D)", outputs).alias("products")
-    return balanced_join(entries, model, "feature", "left").groupBy("id").agg(products)
+    cells = entries.joined(by_other=model if isinstance(model, Staged) else stage(model), how="left")
+    return cells.groupBy(PART, "id").agg(_weighted_sums(outputs).alias("products")).drop(PART)
 
 
-def pull_back(entries: DataFrame, responses: Staged, outputs: int) -> DataFrame:
+def pull_back(entries: Links, responses: Staged, outputs: int) -> DataFrame:
     """``(feature, loadings)``: the rows' ``(id, values)``, summed onto each feature by its weight in them."""
-    transposed = entries.selectExpr("feature AS id", "id AS feature", "weight")
-    as_model = responses.derive(responses.frame.toDF("feature", "loadings"))
-    return project(transposed, as_model, outputs).toDF("feature", "loadings")
+    cells = entries.joined(by_own=responses.derive(responses.frame.toDF("id", "loadings")), how="left")
+    return cells.groupBy("feature").agg(_weighted_sums(outputs).alias("loadings"))
 
 
 def per_output(formula: str, outputs: int, *constants: np.ndarray) -> Column:
@@ -43,13 +48,13 @@ def totals(table: DataFrame, formula: str, outputs: int) -> np.ndarray:
     return np.array(table.agg(per_output(f"coalesce(sum({formula}), 0D)", outputs)).first()[0])
 
 
-def principal_directions(entries: DataFrame, count: int, iterations: int = 4) -> DataFrame:
+def principal_directions(entries: Links, count: int, iterations: int = 4) -> DataFrame:
     """Up to ``count`` orthonormal directions that keep the most of the uncentred rows, as a model table.
 
     Randomised subspace iteration (Halko, Martinsson and Tropp, "Finding structure with randomness", 2011).
     """
     tried = count + max(count // 2, 8)
-    images = stage(entries.select("id").distinct().withColumn("values", _noise("id", tried)))
+    images = stage(entries.frame.select("id").distinct().withColumn("values", _noise("id", tried)))
     for _ in range(iterations):
         basis = _orthonormal(stage(pull_back(entries, _orthonormal(images, tried), tried)), tried)
         images = stage(project(entries, basis, tried))
@@ -57,7 +62,7 @@ def principal_directions(entries: DataFrame, count: int, iterations: int = 4) ->
     return _times(basis.frame, rotation[:, :count])
 
 
-def rough_clusters(entries: DataFrame, count: int, iterations: int = 6) -> DataFrame:
+def rough_clusters(entries: Links, count: int, iterations: int = 6) -> DataFrame:
     """``(id, cluster)`` after a few k-means passes over rows of unit length. Equal rows get the same cluster.
 
     All but the last passes assign by angle, since by distance sparse rows would flock to the shortest centre.
@@ -67,7 +72,7 @@ def rough_clusters(entries: DataFrame, count: int, iterations: int = 6) -> DataF
         return fits.selectExpr("id", "array_position(fits, array_max(fits)) - 1 AS cluster")
 
     random_fits = per_output("sum(weight * xxhash64(feature, {0}))", count).alias("fits")
-    members = assigned(entries.groupBy("id").agg(random_fits))
+    members = assigned(entries.frame.groupBy(PART, "id").agg(random_fits))
     for remaining in reversed(range(iterations)):
         chosen = stage(members.select("id", per_output("int(cluster = {0})", count).alias("values")))
         sums = stage(pull_back(entries, chosen, count))
@@ -104,7 +109,7 @@ def out_of_fold_ridge(
     """
     fold = f"int(pmod(xxhash64(id), {folds}))"
     entries = entries.union(targets.select("id", F.lit(INTERCEPT), F.lit(1.0)))
-    training = checkpoint(entries.join(targets.where("target IS NOT NULL"), "id"))
+    training = as_matrix(entries.join(targets.where("target IS NOT NULL"), "id"))
 
     def each(formula: str, *constants: np.ndarray) -> Column:
         return per_output(formula, folds, *constants)
@@ -113,7 +118,7 @@ def out_of_fold_ridge(
         return f"if({fold} = {{0}}, 0D, {value})"
 
     usage, pull = (each(f"sum({unless_own(value)})") for value in ("weight", "weight * target"))
-    sums = stage(training.groupBy("feature").agg(usage.alias("usage"), pull.alias("pull")))
+    sums = stage(training.frame.groupBy("feature").agg(usage.alias("usage"), pull.alias("pull")))
     everyone = sums.frame.where(F.col("feature") == INTERCEPT)
     examples = totals(everyone, "usage[{0}]", folds)
     means = totals(everyone, "pull[{0}]", folds) / np.maximum(examples, 1)
@@ -143,11 +148,16 @@ def out_of_fold_ridge(
         state = state.withColumn("direction", each("residual[{0}] * scale[{0}] + {1} * direction[{0}]", after / before))
         before = after
 
-    predicted = targets.join(project(entries, sums.derive(state.select("feature", "loadings")), folds), "id")
+    model = sums.derive(state.select("feature", "loadings"))
+    predicted = targets.join(project(as_matrix(entries), model, folds), "id")
     prediction = each("if({1} > 0, products[{0}], NULL)", examples)[F.expr(fold)]
     return predicted.select("id", "target", prediction.alias("prediction"))
 
 
+def _weighted_sums(outputs: int) -> Column:
+    return per_output("coalesce(sum(weight * loadings[{0}]), 0D)", outputs)
+
+
 def _noise(key: str, outputs: int) -> Column:
     """Random numbers between -1 and 1 that depend on the key alone."""
     return per_output(f"xxhash64({key}, {{0}}) / pow(2, 63)", outputs)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamekin.operators import linear
-from gamekin.sources.workspace import checkpoint, stage
+from gamekin.operators.links import Links
+from gamekin.sources.workspace import Staged, checkpoint, stage
 
 # Shelves are final once no more than this share of the games lie nearer to another shelf's centre.
 RESTLESS_SHARE = 0.05
@@ -24,11 +25,11 @@ def shelves(weights: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
 
     Returns the members as ``(appid, cluster_id, squared_distance)`` and the centres as ``(cluster_id, term, weight)``.
     """
-    weights = checkpoint(weights)
-    members = stage(linear.rough_clusters(_entries(weights), count).toDF("appid", "cluster_id"))
+    entries = _entries(weights)
+    members = stage(linear.rough_clusters(entries, count).toDF("appid", "cluster_id"))
     for number in range(1, MAX_PASSES + 1):
-        centres = checkpoint(_centres(weights, members.frame))
-        placed = checkpoint(_distances(weights, centres).join(members.frame, "appid"))
+        centres = checkpoint(_centres(entries, members))
+        placed = checkpoint(_distances(entries, centres).join(members.frame, "appid"))
         own = F.col("distances")[F.col("cluster_id")]
         restless = placed.where(own > F.col("nearest.squared_distance") + 1e-9).count()
         log.info("Pass %d: %d of %d games are nearer to another shelf", number, restless, members.rows)
@@ -40,7 +41,7 @@ def shelves(weights: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
 
 def nearest_shelves(weights: DataFrame, centres: DataFrame) -> DataFrame:
     """``(appid, cluster_id, squared_distance)`` for the nearest of the centres that ``shelves`` found."""
-    return _distances(weights, centres).select("appid", "nearest.cluster_id", "nearest.squared_distance")
+    return _distances(_entries(weights), centres).select("appid", "nearest.cluster_id", "nearest.squared_distance")
 
 
 def latent_directions(weights: DataFrame, count: int) -> DataFrame:
@@ -60,18 +61,19 @@ def as_components(vectors: DataFrame) -> DataFrame:
     return cells.selectExpr("appid", "bigint(pos + 1) AS component", "col AS coordinate")
 
 
-def _entries(weights: DataFrame) -> DataFrame:
-    return weights.selectExpr("appid AS id", "term AS feature", "weight")
+def _entries(weights: DataFrame) -> Links:
+    return linear.as_matrix(weights.selectExpr("appid AS id", "term AS feature", "weight"))
 
 
-def _centres(weights: DataFrame, members: DataFrame) -> DataFrame:
+def _centres(entries: Links, members: Staged) -> DataFrame:
     """The mean of each cluster's members."""
-    one_row_per_cluster = F.broadcast(members.groupBy("cluster_id").count())
-    sums = weights.join(members, "appid").groupBy("cluster_id", "term").agg(F.sum("weight").alias("total"))
+    one_row_per_cluster = F.broadcast(members.frame.groupBy("cluster_id").count())
+    cells = entries.joined(by_own=members.derive(members.frame.withColumnRenamed("appid", "id")))
+    sums = cells.groupBy("cluster_id", F.col("feature").alias("term")).agg(F.sum("weight").alias("total"))
     return sums.join(one_row_per_cluster, "cluster_id").selectExpr("cluster_id", "term", "total / count AS weight")
 
 
-def _distances(weights: DataFrame, centres: DataFrame) -> DataFrame:
+def _distances(entries: Links, centres: DataFrame) -> DataFrame:
     """Each unit-length game's squared ``distances`` as a map from cluster to distance, and the ``nearest``."""
     lengths = sorted(centres.groupBy("cluster_id").agg(F.sum(F.col("weight") ** 2)).collect())
     loadings = F.array(*(F.sum(F.when(F.col("cluster_id") == cluster, F.col("weight"))) for cluster, _ in lengths))
@@ -80,7 +82,7 @@ def _distances(weights: DataFrame, centres: DataFrame) -> DataFrame:
     clusters = F.lit([cluster for cluster, _ in lengths]).cast("array<bigint>")
     squared_lengths = F.lit([length for _, length in lengths]).cast("array<double>")
     distances = F.zip_with("products", squared_lengths, lambda dot, own: F.greatest(1 + own - 2 * dot, F.lit(0.0)))
-    measured = linear.project(_entries(weights), model, len(lengths)).select(
+    measured = linear.project(entries, model, len(lengths)).select(
         F.col("id").alias("appid"), distances.alias("squared_distance"), clusters.alias("cluster_id")
     )
     return measured.select(

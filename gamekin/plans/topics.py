@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamekin.functions.names import string_array
-from gamekin.operators.joins import balanced_join
-from gamekin.operators.linear import per_output, pull_back, rough_clusters, totals
+from gamekin.operators.linear import as_matrix, per_output, pull_back, rough_clusters, totals
 from gamekin.operators.ranking import top_k
 from gamekin.plans.features import TEXT, Corpus
 from gamekin.sources.workspace import checkpoint, stage
@@ -28,14 +27,14 @@ def topic_mixes(corpus: Corpus, count: int) -> DataFrame:
 
     ``top_terms`` names a topic by its weightiest words. A game without description terms gets the overall mix.
     """
-    entries = checkpoint(corpus.weights(TEXT).toDF("id", "feature", "weight"))
+    entries = as_matrix(corpus.weights(TEXT).toDF("id", "feature", "weight"))
     start = per_output(f"int(cluster = {{0}}) * {1 - INITIAL_DOUBT}D + {INITIAL_DOUBT / count}D", count)
     games = stage(rough_clusters(entries, count).select("id", start.alias("mix")))
     terms = stage(pull_back(entries, games, count))
 
     for _ in range(PASSES):
         sizes = np.maximum(totals(terms.frame, "loadings[{0}]", count), 1e-300)
-        cells = balanced_join(balanced_join(entries, terms, "feature"), games, "id")
+        cells = entries.joined(by_own=games, by_other=terms)
         cells = cells.withColumn("odds", per_output("mix[{0}] * loadings[{0}] / {1}", count, sizes))
         cells = cells.withColumn("unit", F.expr(f"weight / ({' + '.join(f'odds[{at}]' for at in range(count))})"))
         both = cells.groupingSets([["id"], ["feature"]], "id", "feature")

@@ -8,11 +8,13 @@ import pytest
 
 from gamekin.jobs import learning
 from gamekin.plans import themes
+from gamekin.plans.features import Corpus
+from gamekin.plans.topics import topic_mixes
 from gamekin.sources import store
 from gamekin.sources.workspace import small_table, write_through
 from tests.brute_force import ranked, rounded, vector_score
 from tests.catalogs import RAW_TAGS, game, write_tables
-from tests.support import assert_close, connect, expected_rows, rows_of
+from tests.support import assert_close, connect, expected_rows, limits, rows_of, shuffled
 
 THEMES = [[f"{theme}{word}" for word in range(12)] for theme in ("car", "crop", "pawn")]
 
@@ -124,6 +126,17 @@ def test_topics_find_themes_that_only_rare_words_carry(spark, tmp_path):
         assert set(max(mix for mix in mixes if mix[0] == appid)[2].split()) <= set(THEMES[appid % 3])
 
 
+def test_models_too_large_to_broadcast_do_not_shuffle_the_weights_on_every_pass(spark):
+    rng, games, words = random.Random(4), 1500, 80
+    texts = [" ".join(f"w{appid % 2}x{word}" for word in rng.sample(range(100), words)) for appid in range(games)]
+    dataset = small_table(spark, enumerate(texts), "appid long, about_the_game string")
+    corpus = Corpus(write_through(dataset.selectExpr("*", "'' AS name", "'' AS recommendation_info")))
+    with limits(spark, broadcast_bytes=0), shuffled(spark) as written:
+        leading = rows_of(topic_mixes(corpus, 2).where("share > 0.9"), "appid", "top_terms")
+    assert [(appid, terms[:2]) for appid, terms in leading] == [(appid, f"w{appid % 2}") for appid in range(games)]
+    assert 0 < written["rows"] < 7 * games * words
+
+
 def test_tag_suggestions_beat_the_commonest_tags(spark, sample, tmp_path):
     connection = connect(sample)
     games = sorted(expected_rows(connection, "content_dataset")["appid"].to_pylist())
