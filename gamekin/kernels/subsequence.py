@@ -10,13 +10,15 @@ import numpy as np
 import pyarrow as pa
 
 from gamekin.effort import Count
-from gamekin.kernels.arrays import gathered, ranges, strips, true_cells
+from gamekin.kernels.arrays import STRIP_CELLS, gathered, ranges, strips, true_cells
 
 # The letters that one machine word stands for. Its top bit is kept free for the carry.
 WORD_LETTERS = 63
 _ALL_LETTERS = np.uint64((1 << WORD_LETTERS) - 1)
 # Letters are counted in this many bins. A profile is exact for counts up to this depth.
 BINS, DEPTH = 32, 2
+# About this many words are aligned at a time, from at most this many texts, however many pairs a tile has to score.
+LANES, STRIP_TEXTS = 1 << 15, 512
 
 
 class Texts(NamedTuple):
@@ -58,7 +60,7 @@ def matches_in_tile(
         kept = scores >= floors[strip][rows]
         found.append((rows[kept] + strip.start, columns[kept], scores[kept].astype(np.int64)))
 
-    for strip in strips(left.num_rows, right.num_rows // 4):
+    for strip in strips(left.num_rows, max(right.num_rows // 4, STRIP_CELLS // STRIP_TEXTS)):
         ceilings = our_profiles[strip] @ their_profiles
         ceilings /= our_lengths[strip, None] + their_lengths
         if best_only:
@@ -66,7 +68,11 @@ def matches_in_tile(
             columns = ceilings.argmax(axis=1)[rows]
             score(strip, rows, columns)
             ceilings[rows, columns] = 0
-        score(strip, *true_cells(ceilings >= floors[strip, None] - 0.51))
+        rows, columns = true_cells(ceilings >= floors[strip, None] - 0.51)
+        lanes = np.cumsum((-(-ours.lengths[strip] // WORD_LETTERS))[rows])
+        cuts = np.searchsorted(lanes, np.arange(LANES, lanes.max(initial=0), LANES))
+        for pairs in zip(np.split(rows, cuts), np.split(columns, cuts), strict=True):
+            score(strip, *pairs)
     rows, columns, scores = gathered(found)
     rows, columns, scores = (field[scores >= floors[rows]] for field in (rows, columns, scores))
     return right.take(columns).add_column(0, "text", left["id"].take(rows)).append_column("score", pa.array(scores))

@@ -1,6 +1,7 @@
 """Fuzzy joins equal brute force. The titles are made up, and misspelt on purpose."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -177,3 +178,17 @@ def test_approximate_matching_with_nothing_to_search(spark, titles, catalog):
     candidates = fuzzy.match_candidates(small_table(spark, zip(catalog), "name string"), "name")
     resolved = fuzzy.approximate_best_match(small_table(spark, zip(titles), "title string"), "title", candidates)
     assert dict(rows_of(resolved, "title", "score")) == dict.fromkeys(titles, 100 if catalog else None)
+
+
+def test_a_tile_of_anagrams_is_aligned_in_little_memory():
+    rng = random.Random(6)
+    texts = sorted({"".join(rng.sample("abcdefghijkl", 12)) for _ in range(4000)})
+    left, right = pa.table({"id": texts[:500]}), pa.table({"id": texts})
+    tracemalloc.start()
+    try:
+        found = matches_in_tile(left, right, 95, best_only=False)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [{"text": text, "id": text, "score": 100} for text in texts[:500]]
+    assert peak < 120 << 20
