@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from gamekin.kernels.arrays import (
     best_per_row,
@@ -14,6 +15,8 @@ from gamekin.kernels.arrays import (
     to_millionths,
     true_cells,
 )
+from gamekin.kernels.impacts import NO_FINDS, Ranking
+from gamekin.metrics import COSINE
 
 # Distances that differ by less than this part may be equal. It is far above their float error.
 TOLERANCE = 1e-9
@@ -22,6 +25,32 @@ ROUNDING_MARGIN = 2e-3
 CENTRING_PASSES = 4
 
 
+class DenseRanking(Ranking):
+    """A ``Ranking`` of dense vectors by one Euclidean or cosine distance, in which no block is ruled out."""
+
+    def within(self, block: pa.Table) -> pa.Table:
+        return self._nearest(block, block)
+
+    def between(self, left: pa.Table, right: pa.Table) -> pa.Table:
+        return pa.concat_tables([self._nearest(left, right), self._nearest(right, left)])
+
+    def in_reach(self, left: pa.Table, right: pa.Table) -> tuple[pa.Table, pa.Table]:
+        return left, right
+
+    def _nearest(self, rows: pa.Table, items: pa.Table) -> pa.Table:
+        if not len(queries := rows.filter(rows["asks"])):
+            return NO_FINDS
+        self.count(met=len(queries) * len(items))
+        full = np.asarray(pc.list_value_length(queries["floors"])) > 0
+        last = queries["floors"].combine_chunks().flatten().take(pa.array(np.cumsum(full) - 1, mask=~full))
+        _, ids, closeness = last.flatten()
+        floored = queries.append_column("floor", pc.divide(closeness, -1e6)).append_column("floor_id", ids)
+        found = nearest_in_tile(floored, items, COSINE in self.metrics, self.k)
+        closeness = 0 - np.rint(found["score"].to_numpy() * 1e6)
+        fields = [found["id"], np.zeros(len(found), int), found["neighbor_id"], closeness]
+        return pa.table(fields, schema=NO_FINDS.schema)
+
+
 def by_length(vectors: pa.Array | pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """For each vector length, the rows that have it and their vectors as a matrix."""
     values, lengths = flattened(vectors)

@@ -2,26 +2,33 @@
 
 The vectors are cut into the cells of a ``PivotTree``. A query visits its own cell and then every cell that could hold
 something nearer (exact), or a fixed number of the nearest cells (approximate). No pair meets twice.
+
+A visit is a shuffled copy of the query. Evenly spread vectors would visit a good part of all cells, so they search
+stored blocks in waves instead.
 """
 
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamekin import effort
 from gamekin.concurrency import concurrently
 from gamekin.kernels import dense
 from gamekin.limits import Limits
-from gamekin.metrics import COSINE, metric_named
+from gamekin.metrics import COSINE, EUCLIDEAN, metric_named
 from gamekin.operators.pivots import PivotTree
 from gamekin.operators.search import FOUND, calibration_sample, closest, floors_of, ranked_neighbors, safe_recall
 from gamekin.operators.tiles import Kernel, block_rows, compare_directly, compare_in_groups, worth_routing
+from gamekin.operators.waves import cut, distance_covering, search_in_waves
 from gamekin.sources.workspace import Staged, checkpoint, stage
 
 METRICS = ("euclidean", "cosine")
 # Routing a vector costs about as much as this many signatures.
 SIGNATURES_PER_VECTOR = 3
+# Queries travel to their cells as long as they visit no more than this many on average, or this share of all.
+FEW_VISITS, VISITED_SHARE = 8, 1 / 8
 
 
 def knn_join(queries: DataFrame, items: DataFrame, metric: str, k: int) -> DataFrame:
@@ -88,14 +95,53 @@ def _search_exactly(queries: Staged, items: Staged, depth: int, on_sphere: bool,
     best = checkpoint(closest(compare_in_groups(queries, homes, tree.members, kernel), depth, sign=-1))
 
     raised = queries.derive(checkpoint(queries.frame.join(floors_of(best, depth), "id", "left")))
-    # Vectors of length 1 or 0 at cosine distance d are at most sqrt(2 d) apart.
-    lenient = F.col("floor") + 1e-6
-    ranged = raised.derive(raised.frame.withColumn("reach", F.sqrt(2 * lenient) if on_sphere else lenient))
-    # Zero vectors are nearer in space than by cosine, so a reach must take in enough others beside their copies.
-    cells = tree.cells_in_reach(ranged, 2 * depth if on_sphere else depth).select("id", "group")
-    visits = stage(cells.join(homes.frame.hint("merge"), ["id", "group"], "left_anti"))
+
+    def cells(asking: Staged) -> DataFrame:
+        # Vectors of length 1 or 0 at cosine distance d are at most sqrt(2 d) apart.
+        lenient = F.col("floor") + 1e-6
+        ranged = asking.derive(asking.frame.withColumn("reach", F.sqrt(2 * lenient) if on_sphere else lenient))
+        # Zero vectors are nearer in space than by cosine, so a reach must take in enough others beside their copies.
+        return tree.cells_in_reach(ranged, 2 * depth if on_sphere else depth).select("id", "group")
+
+    sample = calibration_sample(raised)
+    if _too_many(cells(sample).count() / max(sample.rows, 1), tree):
+        return _in_waves(None if are_items else queries, items, _blocks(tree), on_sphere, depth)
+    visits = stage(cells(raised).join(homes.frame.hint("merge"), ["id", "group"], "left_anti"))
     return best.drop("rank").unionByName(compare_in_groups(raised, visits, tree.members, kernel))
 
 
+def _too_many(visits: float, tree: PivotTree) -> bool:
+    leaves = (level.frame.where("leaf").count() for level in tree.levels)
+    return visits > FEW_VISITS and visits > VISITED_SHARE * sum(leaves)
+
+
+def _blocks(tree: PivotTree) -> tuple[DataFrame, int]:
+    """The ``places`` of a search in waves, cell after cell, and the number of blocks."""
+    members = tree.members.frame.select("id", "group", F.lit(True).alias("is_item"), _room(tree.members))
+    places, count = cut(members, ["group", "id"], F.col("room"))
+    return places.drop("group"), count
+
+
+def _room(side: Staged) -> Column:
+    return F.lit(Limits.of(side.frame.sparkSession).block_bytes // block_rows(side)).alias("room")
+
+
+def _in_waves(
+    queries: Staged | None,
+    items: Staged,
+    blocks: tuple[DataFrame, int],
+    on_sphere: bool,
+    depth: int,
+    farthest: int | None = None,
+) -> DataFrame:
+    places, count = blocks
+    if queries:
+        home = F.pmod(F.xxhash64("id"), F.lit(count)).alias("block")
+        places = places.unionByName(queries.frame.select("id", F.lit(False).alias("is_item"), _room(queries), home))
+    ranking = dense.DenseRanking((COSINE if on_sphere else EUCLIDEAN,), depth, None, effort.counter())
+    found = search_in_waves(queries, items, places, count, ranking, farthest)
+    return found.select("id", "neighbor_id", (F.abs("closeness") / 1e6).alias("score"))
+
+
 def _kernel(on_sphere: bool, depth: int) -> Kernel:
     return Kernel(partial(dense.nearest_in_tile, on_sphere=on_sphere, k=depth), FOUND)

@@ -16,7 +16,7 @@ from gamekin.operators.scalar import nearest_values
 from gamekin.operators.search import CALIBRATION_QUERIES
 from gamekin.sources.workspace import small_table, stage
 from tests.brute_force import ranked, rounded, vector_score
-from tests.support import assert_close, limits, rows_of
+from tests.support import assert_close, limits, rows_of, shuffled
 
 
 def usable_vectors() -> dict[int, list[float]]:
@@ -78,6 +78,20 @@ def test_a_tree_of_several_levels_finds_the_exact_neighbors_of_other_queries_in_
     assert work["met"] < 0.1 * 300 * len(points)
 
 
+@pytest.mark.parametrize(("metric", "asking"), [("euclidean", 600), ("cosine", 500)])
+def test_evenly_spread_vectors_are_not_copied_to_every_cell(spark, metric, asking):
+    points = np.random.default_rng(5).normal(size=(600, 200))
+    table = small_table(spark, enumerate(points.tolist()), "id long, vector array<double>")
+    queries = table if asking == len(points) else table.where(f"id < {asking}")
+    with limits(spark, block_rows=40, comparisons_per_signature=0), shuffled(spark) as written:
+        found = rows_of(knn_join(queries, table, metric, 3))
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    gaps = 1 - unit @ unit.T if metric == "cosine" else [np.linalg.norm(points - point, axis=1) for point in points]
+    expected = ranked(range(asking), range(600), 3, lambda a, b: None if a == b else rounded(gaps[a][b]), lowest=True)
+    assert_close(found, expected)
+    assert 0 < written["bytes"] < 22 * points.nbytes
+
+
 def test_cells_stay_bounded_and_within_their_radii_when_all_distances_tie(spark):
     corners = np.eye(400).tolist()
     tree = PivotTree(stage(small_table(spark, enumerate(corners), "id long, vector array<double>")), cell_rows=30)
