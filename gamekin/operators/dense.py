@@ -67,6 +67,9 @@ def approximate_knn_join(items: DataFrame, k: int, recall: float = 0.9) -> DataF
         place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "group"))
         places = cells(sample, None).withColumn("place", place).join(F.broadcast(needed), ["id", "group"])
         beam = math.ceil(places.agg(F.percentile("place", safe_recall(recall))).first()[0] or 1)
+        if candidates.rows > block_rows(candidates) and _too_many(beam, tree):
+            blocks = _blocks(tree)
+            return _in_waves(None, candidates, blocks, False, depth, distance_covering(*blocks, known, recall))
         return compare_in_groups(queries, stage(cells(queries, beam).select("id", "group")), tree.members, kernel)
 
     usable = _usable(items, on_sphere=False)

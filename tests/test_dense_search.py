@@ -92,6 +92,16 @@ def test_evenly_spread_vectors_are_not_copied_to_every_cell(spark, metric, askin
     assert 0 < written["bytes"] < 22 * points.nbytes
 
 
+def test_the_approximate_search_does_not_copy_evenly_spread_vectors_to_most_cells(spark):
+    points, k = np.random.default_rng(6).normal(size=(600, 200)), 10
+    table = small_table(spark, enumerate(points.tolist()), "id long, vector array<double>")
+    with limits(spark, block_rows=60, pack_rows=16), shuffled(spark) as written:
+        found = dense.approximate_knn_join(table, k).collect()
+    last = [np.sort(np.linalg.norm(points - point, axis=1))[k] for point in points]
+    assert sum(row.score <= last[row.id] + 1e-6 for row in found) >= 0.9 * len(points) * k
+    assert 0 < written["bytes"] < 45 * points.nbytes
+
+
 def test_cells_stay_bounded_and_within_their_radii_when_all_distances_tie(spark):
     corners = np.eye(400).tolist()
     tree = PivotTree(stage(small_table(spark, enumerate(corners), "id long, vector array<double>")), cell_rows=30)
