@@ -4,8 +4,10 @@ import random
 
 import pytest
 
+from gamekin.metrics import DOT
+from gamekin.operators.neighbors import nearest
 from gamekin.operators.search import first_copies
-from tests.support import shuffled
+from tests.support import limits, rows_of, shuffled
 from tests.test_sparse_search import packed
 
 GAMES, WORDS = 400, 200
@@ -34,3 +36,10 @@ def test_only_vectors_with_a_copy_are_shuffled_to_find_the_first_copies(spark, v
         found = sorted((row.id, row.first, row.rank) for row in first_copies(vectors, 2).collect())
     assert found == [(id_, id_, 1) for id_ in range(GAMES - 3)] + [(GAMES - 3, 0, 2)]
     assert 0 < written["bytes"] < 0.1 * VECTOR_BYTES
+
+
+def test_vectors_reach_their_blocks_in_one_shuffle(spark, vectors):
+    with limits(spark, block_rows=GAMES // 4), shuffled(spark) as written:
+        found = rows_of(nearest(vectors, vectors, DOT, 1), "id", "neighbor_id")
+    assert [(id_, other // 4) for id_, other in found[4:-4]] == [(id_, id_ // 4) for id_ in range(4, GAMES - 4)]
+    assert 0 < written["bytes"] < 1.7 * VECTOR_BYTES
