@@ -6,7 +6,7 @@ import pytest
 
 from gamekin.metrics import DOT
 from gamekin.operators.neighbors import nearest
-from gamekin.operators.search import first_copies
+from gamekin.operators.search import first_copies, ranked_neighbors
 from tests.support import limits, rows_of, shuffled
 from tests.test_sparse_search import packed
 
@@ -43,3 +43,18 @@ def test_vectors_reach_their_blocks_in_one_shuffle(spark, vectors):
         found = rows_of(nearest(vectors, vectors, DOT, 1), "id", "neighbor_id")
     assert [(id_, other // 4) for id_, other in found[4:-4]] == [(id_, id_ // 4) for id_ in range(4, GAMES - 4)]
     assert 0 < written["bytes"] < 1.7 * VECTOR_BYTES
+
+
+def test_lists_too_large_to_broadcast_are_shuffled_only_to_rank_them(spark, vectors):
+    def search(distinct, candidates, depth):
+        finds = distinct.frame.selectExpr("id", f"explode(sequence(1, {depth})) AS place")
+        return finds.selectExpr("id", "xxhash64(id, place) AS neighbor_id", "sqrt(id + 1 / place) AS score")
+
+    def lists(broadcast_bytes: int) -> tuple[list[tuple], int]:
+        with limits(spark, broadcast_bytes=broadcast_bytes), shuffled(spark) as written:
+            found = rows_of(ranked_neighbors(vectors, vectors, 100, search, sign=1))
+        return found, written["bytes"]
+
+    (expected, broadcast), (found, joined) = lists(1 << 25), lists(20_000)
+    assert found == expected and len(found) == 100 * GAMES
+    assert 0 < joined < 1.3 * broadcast
