@@ -9,7 +9,7 @@ A vector table has one row per item:
 - ``labels`` (optional): hashes of properties that rule out any neighbour that shares one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamekin.sources.workspace import checkpoint
@@ -22,10 +22,33 @@ def pack_vectors(entries: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     many but weigh little together, such as a description beside a few words of metadata.
     """
     trailing = F.col("trailing") if "trailing" in entries.columns else F.lit(False)
-    feature, weight = F.xxhash64("feature").alias("feature"), F.col("weight").cast("double").alias("weight")
-    filled = entries.select("id", F.struct(trailing.alias("trailing"), feature, weight).alias("entry"))
+    filled = _as_entries(entries, trailing)
     rows = filled if ids is None else filled.unionByName(ids.select("id"), allowMissingColumns=True)
-    packed = rows.groupBy("id").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    return _as_vectors(_collected(rows))
+
+
+def pack_side_by_side(ids: DataFrame, *tables: DataFrame) -> DataFrame:
+    """``pack_vectors`` for the ``ids`` of several long tables, of which the first leads and the others trail.
+
+    Each is packed alone, so one that Spark has already partitioned by ``id`` is not shuffled again.
+    """
+    packed, names = ids.select("id").distinct(), [f"entries{number}" for number in range(len(tables))]
+    for name, table in zip(names, tables, strict=True):
+        part = _collected(_as_entries(table, F.lit(name != names[0]))).toDF("id", name)
+        packed = packed.join(part.hint("merge"), "id", "left")
+    return _as_vectors(packed.withColumn("entries", F.concat(*(F.coalesce(name, F.array()) for name in names))))
+
+
+def _as_entries(table: DataFrame, trailing: Column) -> DataFrame:
+    feature, weight = F.xxhash64("feature").alias("feature"), F.col("weight").cast("double").alias("weight")
+    return table.select("id", F.struct(trailing.alias("trailing"), feature, weight).alias("entry"))
+
+
+def _collected(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("id").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+
+
+def _as_vectors(packed: DataFrame) -> DataFrame:
     lead = F.size(F.array_remove(F.col("entries.trailing"), True))
     features, weights = F.col("entries.feature").alias("features"), F.col("entries.weight").alias("weights")
     return checkpoint(packed.select("id", features, weights, lead.alias("lead")))

@@ -1,6 +1,7 @@
 """Games as vectors: counts of the terms in their metadata, beside TF-IDF weights of the terms in their description."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from gamekin.concurrency import concurrently, for_each, once
 from gamekin.functions.text import run_lengths, terms
 from gamekin.operators.joins import balanced_join
 from gamekin.operators.stacking import stacked_by
-from gamekin.operators.vectors import pack_vectors
+from gamekin.operators.vectors import pack_side_by_side
 from gamekin.sources import store
 from gamekin.sources.workspace import Staged, checkpoint, stage
 
@@ -158,14 +159,13 @@ class Corpus:
     @once
     def vectors(self, blocks: tuple[str, ...]) -> DataFrame:
         """A vector table with a row for every game. Searches route by the first block."""
-        features, ids = concurrently(self.spark, lambda: self.features(blocks), lambda: self.ids)
-        entries = features.select(
-            F.col("appid").alias("id"),
-            feature_name(F.col("block")),
-            "weight",
-            (F.col("block") != blocks[0]).alias("trailing"),
+        weights = (partial(self.weights, block) for block in blocks)
+        ids, *tables = concurrently(self.spark, lambda: self.ids, *weights)
+        entries = (
+            table.select(F.col("appid").alias("id"), feature_name(F.lit(block)), "weight")
+            for block, table in zip(blocks, tables, strict=True)
         )
-        return pack_vectors(entries, ids)
+        return pack_side_by_side(ids, *entries)
 
 
 def _side_by_side(blocks: dict[str, DataFrame]) -> DataFrame:

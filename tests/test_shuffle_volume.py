@@ -7,6 +7,8 @@ import pytest
 from gamekin.metrics import DOT
 from gamekin.operators.neighbors import nearest
 from gamekin.operators.search import first_copies, ranked_neighbors
+from gamekin.plans.features import BLOCKS, Corpus
+from gamekin.sources.workspace import small_table, write_through
 from tests.support import limits, rows_of, shuffled
 from tests.test_sparse_search import packed
 
@@ -58,3 +60,25 @@ def test_lists_too_large_to_broadcast_are_shuffled_only_to_rank_them(spark, vect
     (expected, broadcast), (found, joined) = lists(1 << 25), lists(20_000)
     assert found == expected and len(found) == 100 * GAMES
     assert 0 < joined < 1.3 * broadcast
+
+
+@pytest.fixture
+def corpus(spark) -> Corpus:
+    """Every text has ``WORDS`` terms, of which one is its own. Four games in a row share three words of metadata."""
+    rng = random.Random(2)
+
+    def game(appid: int) -> tuple:
+        words = (f"w{word} " * rng.randint(1, 3) for word in rng.sample(range(2 * WORDS), WORDS - 1))
+        return appid, "", " ".join(f"{word}{appid // 4}" for word in "abc"), "".join(words) + f"own{appid}"
+
+    schema = "appid long, name string, recommendation_info string, about_the_game string"
+    return Corpus(write_through(small_table(spark, map(game, range(GAMES)), schema)))
+
+
+def test_weights_are_packed_where_they_were_computed(spark, corpus):
+    with shuffled(spark) as weighing:
+        corpus.features().toArrow()
+    with shuffled(spark) as packing:
+        found = rows_of(corpus.vectors(BLOCKS).selectExpr("id", "lead", "size(features)", "slice(weights, 1, 3)"))
+    assert found == [(appid, 3, 3 + WORDS, [1, 1, 1]) for appid in range(GAMES)]
+    assert 0 < packing["bytes"] < 1.3 * weighing["bytes"]
