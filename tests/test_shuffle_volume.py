@@ -8,6 +8,7 @@ from gamekin.metrics import DOT
 from gamekin.operators.neighbors import nearest
 from gamekin.operators.search import first_copies, ranked_neighbors
 from gamekin.plans.features import BLOCKS, Corpus
+from gamekin.plans.index import with_old_ranks
 from gamekin.sources.workspace import small_table, write_through
 from tests.support import limits, rows_of, shuffled
 from tests.test_sparse_search import packed
@@ -82,3 +83,16 @@ def test_weights_are_packed_where_they_were_computed(spark, corpus):
         found = rows_of(corpus.vectors(BLOCKS).selectExpr("id", "lead", "size(features)", "slice(weights, 1, 3)"))
     assert found == [(appid, 3, 3 + WORDS, [1, 1, 1]) for appid in range(GAMES)]
     assert 0 < packing["bytes"] < 1.3 * weighing["bytes"]
+
+
+def test_old_ranks_are_looked_up_list_by_list(spark):
+    def index(games: int, shift: int):
+        lists = spark.range(games).selectExpr("'dot' AS metric", "true AS with_description", "id AS appid")
+        ranks = lists.selectExpr("*", "explode(sequence(1L, 20L)) AS rank")
+        return write_through(ranks.selectExpr("*", f"rank + {shift} AS neighbor_id", "1 / rank AS score"))
+
+    with shuffled(spark) as written:
+        found = rows_of(with_old_ranks(index(49, 0), index(50, 2)), "appid", "rank", "old_rank")
+    places = [(appid, rank) for appid in range(50) for rank in range(1, 21)]
+    assert found == [(appid, rank, rank + 2 if rank <= 18 and appid < 49 else None) for appid, rank in places]
+    assert 0 < written["rows"] <= 99
