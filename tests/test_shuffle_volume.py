@@ -7,15 +7,17 @@ import pytest
 from gamekin.metrics import DOT
 from gamekin.operators.neighbors import nearest
 from gamekin.operators.search import first_copies, ranked_neighbors
+from gamekin.plans import impact
 from gamekin.plans.features import BLOCKS, Corpus
 from gamekin.plans.index import with_old_ranks
 from gamekin.sources.workspace import small_table, write_through
-from tests.support import limits, rows_of, shuffled
+from tests.support import limits, rows_of, settings, shuffled
 from tests.test_sparse_search import packed
 
 GAMES, WORDS = 400, 200
 # The size of all vectors, each entry being a hash and a weight.
 VECTOR_BYTES = 16 * GAMES * WORDS
+NO_GUESSED_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def long_vectors() -> dict[int, dict[str, float]]:
@@ -96,3 +98,13 @@ def test_old_ranks_are_looked_up_list_by_list(spark):
     places = [(appid, rank) for appid in range(50) for rank in range(1, 21)]
     assert found == [(appid, rank, rank + 2 if rank <= 18 and appid < 49 else None) for appid, rank in places]
     assert 0 < written["rows"] <= 99
+
+
+def test_comparing_pairs_of_two_catalogs_leaves_the_vectors_in_place(spark, vectors):
+    def find(searched):
+        return searched.where("id = 5").selectExpr("id AS id_a", "id + 1 AS id_b")
+
+    with settings(spark, NO_GUESSED_BROADCASTS), shuffled(spark) as written:
+        found = rows_of(impact.of_pairs(vectors, vectors.where("id != 5"), find))
+    assert found == [(5, 1, 0, 0), (6, 1, 0, 0)]
+    assert 0 < written["bytes"] < 0.5 * VECTOR_BYTES
