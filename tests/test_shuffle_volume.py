@@ -8,7 +8,7 @@ from gamekin.metrics import DOT
 from gamekin.operators.neighbors import nearest
 from gamekin.operators.search import first_copies, ranked_neighbors
 from gamekin.plans import impact
-from gamekin.plans.features import BLOCKS, Corpus
+from gamekin.plans.features import BLOCKS, TEXT, Corpus, tfidf
 from gamekin.plans.index import with_old_ranks
 from gamekin.sources.workspace import small_table, write_through
 from tests.support import limits, rows_of, settings, shuffled
@@ -108,3 +108,11 @@ def test_comparing_pairs_of_two_catalogs_leaves_the_vectors_in_place(spark, vect
         found = rows_of(impact.of_pairs(vectors, vectors.where("id != 5"), find))
     assert found == [(5, 1, 0, 0), (6, 1, 0, 0)]
     assert 0 < written["bytes"] < 0.5 * VECTOR_BYTES
+
+
+def test_a_vocabulary_too_large_to_broadcast_is_joined_to_the_rare_terms_only(spark, corpus):
+    expected = rows_of(corpus.weights(TEXT))
+    with limits(spark, broadcast_bytes=corpus.rarities.bytes * 3 // 4), shuffled(spark) as written:
+        found = rows_of(tfidf(corpus.description_bags, corpus.rarities))
+    assert found == expected
+    assert 0 < written["rows"] < 0.2 * GAMES * WORDS
