@@ -5,12 +5,13 @@ import random
 import pytest
 
 from gamekin.metrics import DOT
+from gamekin.operators.links import Links
 from gamekin.operators.neighbors import nearest
 from gamekin.operators.search import first_copies, ranked_neighbors
 from gamekin.plans import impact
 from gamekin.plans.features import BLOCKS, TEXT, Corpus, tfidf
 from gamekin.plans.index import with_old_ranks
-from gamekin.sources.workspace import small_table, write_through
+from gamekin.sources.workspace import small_table, stage, write_through
 from tests.support import limits, rows_of, settings, shuffled
 from tests.test_sparse_search import packed
 
@@ -116,3 +117,19 @@ def test_a_vocabulary_too_large_to_broadcast_is_joined_to_the_rare_terms_only(sp
         found = rows_of(tfidf(corpus.description_bags, corpus.rarities))
     assert found == expected
     assert 0 < written["rows"] < 0.2 * GAMES * WORDS
+
+
+def wide_rows(spark, count: int, key: str):
+    """Rows of 1,600 bytes that cannot be compressed."""
+    wide = "transform(sequence(0, 199), place -> xxhash64(id, place)) AS wide"
+    return stage(spark.range(count).selectExpr(f"id AS {key}", wide))
+
+
+def test_a_table_of_the_own_key_goes_straight_to_its_parts(spark):
+    with limits(spark, broadcast_bytes=0):
+        links = Links(spark.range(600).selectExpr("int(id DIV 2) AS game", "id AS word"), "game", "word")
+    table = wide_rows(spark, 290, "game")
+    with shuffled(spark) as written:
+        found = rows_of(links.joined(by_own=table, how="left"), "word", "wide")
+    assert found == rows_of(links.frame.join(table.frame, "game", "left"), "word", "wide")
+    assert 0 < written["bytes"] < 1.3 * table.bytes
