@@ -133,3 +133,14 @@ def test_a_table_of_the_own_key_goes_straight_to_its_parts(spark):
         found = rows_of(links.joined(by_own=table, how="left"), "word", "wide")
     assert found == rows_of(links.frame.join(table.frame, "game", "left"), "word", "wide")
     assert 0 < written["bytes"] < 1.3 * table.bytes
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_model_rows_that_all_parts_need_are_not_copied_to_each(spark, how):
+    table = wide_rows(spark, 190, "word")
+    with limits(spark, broadcast_bytes=table.bytes * 2 // 3):
+        links = Links(spark.range(2000).selectExpr("id AS game", "if(id < 200, id, id % 100) AS word"), "game", "word")
+    with shuffled(spark) as written:
+        found = rows_of(links.joined(by_other=table, how=how), "game", "wide")
+    assert found == rows_of(links.frame.join(table.frame, "word", how), "game", "wide")
+    assert 0 < written["bytes"] < 1.3 * table.bytes
