@@ -18,6 +18,7 @@ from gamekin.concurrency import concurrently
 from gamekin.kernels import dense
 from gamekin.limits import Limits
 from gamekin.metrics import COSINE, EUCLIDEAN, metric_named
+from gamekin.operators.joins import measured_join
 from gamekin.operators.pivots import PivotTree
 from gamekin.operators.search import FOUND, calibration_sample, closest, floors_of, ranked_neighbors, safe_recall
 from gamekin.operators.tiles import Kernel, block_rows, compare_directly, compare_in_groups, worth_routing
@@ -97,7 +98,7 @@ def _search_exactly(queries: Staged, items: Staged, depth: int, on_sphere: bool,
     homes = stage(homes.select("id", "group"))
     best = checkpoint(closest(compare_in_groups(queries, homes, tree.members, kernel), depth, sign=-1))
 
-    raised = queries.derive(checkpoint(queries.frame.join(floors_of(best, depth), "id", "left")))
+    raised = queries.derive(checkpoint(measured_join(queries.frame, floors_of(best, depth), "id", "left")))
 
     def cells(asking: Staged) -> DataFrame:
         # Vectors of length 1 or 0 at cosine distance d are at most sqrt(2 d) apart.

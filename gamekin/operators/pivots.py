@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamekin.kernels import dense
-from gamekin.operators.joins import balanced_join
+from gamekin.operators.joins import balanced_join, measured_join
 from gamekin.operators.ranking import top_k
 from gamekin.operators.stacking import stacked
 from gamekin.operators.tiles import Kernel, compare_in_groups
@@ -38,8 +38,8 @@ class PivotTree:
         waiting, cells = _at_roots(items), []
         parents = waiting.frame.groupBy("group").agg(F.count("*").alias("size"), F.lit(False).alias("stuck"))
         for depth in count():
-            rows = items.frame.join(waiting.frame.hint("merge"), "id")
-            samples = top_k(rows, ["group"], [F.xxhash64("id", F.lit(depth))], SAMPLE_ROWS).join(parents, "group")
+            drawn = top_k(waiting.frame, ["group"], [F.xxhash64("id", F.lit(depth))], SAMPLE_ROWS)
+            samples = measured_join(items.frame, drawn.join(parents, "group"), "id")
             chosen = samples.groupBy("group").applyInArrow(
                 lambda sample: dense.chosen_pivots(sample, cell_rows, MAX_CHILDREN),
                 "group long, place long, vector array<double>, family long",
@@ -55,7 +55,7 @@ class PivotTree:
             if not waiting.rows:
                 break
             parents = self.levels[-1].frame.selectExpr("id AS group", "size", "size > 0.9 * family AS stuck")
-        self.members = items.derive(checkpoint(items.frame.join(stacked(cells).hint("merge"), "id")))
+        self.members = items.derive(checkpoint(measured_join(items.frame, stacked(cells), "id")))
 
     def homes(self, queries: Staged) -> DataFrame:
         """``(id, group)``: the cell that each query would belong to. One of a length that no row has gets none."""

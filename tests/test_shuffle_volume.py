@@ -7,6 +7,7 @@ import pytest
 from gamekin.metrics import DOT
 from gamekin.operators.links import Links
 from gamekin.operators.neighbors import nearest
+from gamekin.operators.pivots import PivotTree
 from gamekin.operators.search import first_copies, ranked_neighbors
 from gamekin.plans import impact
 from gamekin.plans.features import BLOCKS, TEXT, Corpus, tfidf
@@ -144,3 +145,11 @@ def test_model_rows_that_all_parts_need_are_not_copied_to_each(spark, how):
         found = rows_of(links.joined(by_other=table, how=how), "game", "wide")
     assert found == rows_of(links.frame.join(table.frame, "word", how), "game", "wide")
     assert 0 < written["bytes"] < 1.3 * table.bytes
+
+
+def test_a_pivot_tree_draws_its_samples_before_it_fetches_their_vectors(spark):
+    items = stage(spark.range(5000).selectExpr("id", "transform(sequence(1, 64), n -> xxhash64(id, n) / 1e18D) vector"))
+    with shuffled(spark) as written:
+        tree = PivotTree(items, 5000)
+    assert rows_of(tree.members.frame, "id", "vector") == rows_of(items.frame)
+    assert 0 < written["bytes"] < 3 * items.bytes
