@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gamekin.concurrency import for_each
 from gamekin.metrics import COSINE, EUCLIDEAN, JACCARD, POSITIVE, Metric, metric_named
-from gamekin.operators.joins import balanced_join
+from gamekin.operators.joins import balanced_join, measured_join
 from gamekin.operators.neighbors import nearest
 from gamekin.operators.pairs import similarity_groups
 from gamekin.operators.scalar import nearest_values
@@ -33,7 +33,7 @@ def as_lists(neighbors: DataFrame) -> DataFrame:
 
 def only(vectors: DataFrame, games: DataFrame | None) -> DataFrame:
     """The rows whose ``id`` is in the single column of ``games``; all of them if that is None."""
-    return vectors if games is None else vectors.join(games.toDF("id").distinct(), "id", "left_semi")
+    return vectors if games is None else measured_join(vectors, games.toDF("id").distinct(), "id", "left_semi")
 
 
 def content_neighbors(

@@ -12,6 +12,7 @@ from gamekin.operators.search import first_copies, ranked_neighbors
 from gamekin.plans import impact
 from gamekin.plans.features import BLOCKS, TEXT, Corpus, tfidf
 from gamekin.plans.index import with_old_ranks
+from gamekin.plans.similarity import only
 from gamekin.sources.workspace import small_table, stage, write_through
 from tests.support import limits, rows_of, settings, shuffled
 from tests.test_sparse_search import packed
@@ -153,3 +154,11 @@ def test_a_pivot_tree_draws_its_samples_before_it_fetches_their_vectors(spark):
         tree = PivotTree(items, 5000)
     assert rows_of(tree.members.frame, "id", "vector") == rows_of(items.frame)
     assert 0 < written["bytes"] < 3 * items.bytes
+
+
+def test_picking_the_games_asked_for_leaves_the_vectors_in_place(spark, vectors):
+    asked = small_table(spark, zip([7, 7, 9, None, -1]), "query_id long")
+    with settings(spark, NO_GUESSED_BROADCASTS), shuffled(spark) as written:
+        found = rows_of(only(vectors, asked))
+    assert found == rows_of(vectors.where("id IN (7, 9)"))
+    assert written["bytes"] < 0.1 * VECTOR_BYTES
