@@ -13,7 +13,7 @@ from gamekin.functions.text import list_pieces, terms
 from gamekin.limits import Limits
 from gamekin.metrics import DOT, POSITIVE
 from gamekin.operators.fuzzy import best_match, match_candidates
-from gamekin.operators.joins import balanced_join
+from gamekin.operators.joins import balanced_join, measured_join
 from gamekin.operators.neighbors import nearest
 from gamekin.operators.ordering import number_rows
 from gamekin.operators.ranking import top_k
@@ -122,11 +122,22 @@ def keyword_search(requests: DataFrame, corpus: Corpus, stop_words: WordList, k:
 
 
 def explain(lists: DataFrame, features: DataFrame, count: int) -> DataFrame:
-    """For each game and neighbour of ``lists``, the shared features that add most to their dot product."""
+    """For each game and neighbour of ``lists``, the shared features that add most to their dot product.
+
+    A shared word of metadata adds at least 1 and wins ties, and one of a description adds at most 1. So the long
+    descriptions are fetched only for the pairs that share fewer than ``count`` words of metadata.
+    """
     pairs = checkpoint(lists.selectExpr("appid AS query_id", "neighbor_id AS item_id"))
+    by_metadata = checkpoint(_greatest_parts(pairs, features.where(F.col("block") == META), count))
+    settled = by_metadata.where(F.col("term_rank") == count).select(*pairs.columns)
+    others = _greatest_parts(checkpoint(pairs.join(settled, pairs.columns, "left_anti")), features, count)
+    return by_metadata.join(settled, pairs.columns, "left_semi").unionByName(others)
+
+
+def _greatest_parts(pairs: DataFrame, features: DataFrame, count: int) -> DataFrame:
     involved = pairs.select(F.explode(F.array("query_id", "item_id")).alias("appid")).distinct()
     weights = F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "block", "term"), "weight")))
-    by_game = stage(features.join(involved, "appid").groupBy("appid").agg(weights))
+    by_game = stage(measured_join(features, involved, "appid").groupBy("appid").agg(weights))
     ours = pairs.join(by_game.frame.toDF("query_id", "ours"), "query_id")
     both = balanced_join(ours, by_game.derive(by_game.frame.toDF("item_id", "theirs")), "item_id")
 

@@ -9,7 +9,7 @@ from gamekin.operators.links import Links
 from gamekin.operators.neighbors import nearest
 from gamekin.operators.pivots import PivotTree
 from gamekin.operators.search import first_copies, ranked_neighbors
-from gamekin.plans import impact
+from gamekin.plans import impact, recommend
 from gamekin.plans.features import BLOCKS, TEXT, Corpus, tfidf
 from gamekin.plans.index import with_old_ranks
 from gamekin.plans.similarity import only
@@ -162,3 +162,16 @@ def test_picking_the_games_asked_for_leaves_the_vectors_in_place(spark, vectors)
         found = rows_of(only(vectors, asked))
     assert found == rows_of(vectors.where("id IN (7, 9)"))
     assert written["bytes"] < 0.1 * VECTOR_BYTES
+
+
+def test_descriptions_travel_only_with_the_pairs_that_metadata_does_not_explain(spark, corpus):
+    siblings = [(a, b) for a in range(GAMES) for b in range(GAMES) if a != b and a // 4 == b // 4]
+    lists = small_table(spark, [*siblings, (0, 9)], "appid long, neighbor_id long")
+    features = write_through(corpus.features())
+    with limits(spark, broadcast_bytes=10_000), shuffled(spark) as written:
+        found = rows_of(recommend.explain(lists, features, 3))
+    words = list(enumerate("abc", start=1))
+    expected = [(a, b, rank, "meta", f"{word}{a // 4}", 1) for a, b in siblings for rank, word in words]
+    assert [row for row in found if row[:2] != (0, 9)] == expected
+    assert [row[2:4] for row in found if row[:2] == (0, 9)] == [(rank, "text") for rank, _ in words]
+    assert 0 < written["bytes"] < 0.3 * VECTOR_BYTES
