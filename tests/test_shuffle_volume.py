@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from gamekin.jobs import learning
 from gamekin.metrics import DOT
 from gamekin.operators.links import Links
 from gamekin.operators.neighbors import nearest
@@ -14,6 +15,7 @@ from gamekin.plans.features import BLOCKS, TEXT, Corpus, tfidf
 from gamekin.plans.index import with_old_ranks
 from gamekin.plans.similarity import only
 from gamekin.sources.workspace import small_table, stage, write_through
+from tests.catalogs import game, write_tables
 from tests.support import limits, rows_of, settings, shuffled
 from tests.test_sparse_search import packed
 
@@ -73,12 +75,12 @@ def corpus(spark) -> Corpus:
     """Every text has ``WORDS`` terms, of which one is its own. Four games in a row share three words of metadata."""
     rng = random.Random(2)
 
-    def game(appid: int) -> tuple:
+    def listing(appid: int) -> tuple:
         words = (f"w{word} " * rng.randint(1, 3) for word in rng.sample(range(2 * WORDS), WORDS - 1))
         return appid, "", " ".join(f"{word}{appid // 4}" for word in "abc"), "".join(words) + f"own{appid}"
 
     schema = "appid long, name string, recommendation_info string, about_the_game string"
-    return Corpus(write_through(small_table(spark, map(game, range(GAMES)), schema)))
+    return Corpus(write_through(small_table(spark, map(listing, range(GAMES)), schema)))
 
 
 def test_weights_are_packed_where_they_were_computed(spark, corpus):
@@ -175,3 +177,12 @@ def test_descriptions_travel_only_with_the_pairs_that_metadata_does_not_explain(
     assert [row for row in found if row[:2] != (0, 9)] == expected
     assert [row[2:4] for row in found if row[:2] == (0, 9)] == [(rank, "text") for rank, _ in words]
     assert 0 < written["bytes"] < 0.3 * VECTOR_BYTES
+
+
+def test_latent_vectors_are_fitted_and_projected_on_one_copy_of_the_weights(spark, corpus, tmp_path):
+    texts = rows_of(corpus.dataset, "appid", "about_the_game")
+    tables = write_tables(tmp_path, games=[game(appid, "Go") for appid, _ in texts], game_descriptions=texts)
+    with shuffled(spark) as written:
+        cells = rows_of(learning.latent_description_vectors(spark, tables, components=2))
+    assert [cell[:2] for cell in cells] == [(appid, component) for appid in range(GAMES) for component in (1, 2)]
+    assert 0 < written["rows"] < 2.5 * GAMES * WORDS
