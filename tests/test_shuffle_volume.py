@@ -1,13 +1,15 @@
 """Wide rows are shuffled no more often than a step needs. All games and texts here are made up."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from gamekin.jobs import learning
-from gamekin.metrics import DOT
+from gamekin.metrics import DOT, METRICS
 from gamekin.operators.links import Links
 from gamekin.operators.neighbors import nearest
+from gamekin.operators.pairs import similar_pairs
 from gamekin.operators.pivots import PivotTree
 from gamekin.operators.search import first_copies, ranked_neighbors
 from gamekin.plans import impact, recommend
@@ -15,8 +17,9 @@ from gamekin.plans.features import BLOCKS, TEXT, Corpus, tfidf
 from gamekin.plans.index import with_old_ranks
 from gamekin.plans.similarity import only
 from gamekin.sources.workspace import small_table, stage, write_through
+from tests.brute_force import rounded, vector_score
 from tests.catalogs import game, write_tables
-from tests.support import limits, rows_of, settings, shuffled
+from tests.support import assert_close, limits, rows_of, settings, shuffled
 from tests.test_sparse_search import packed
 
 GAMES, WORDS = 400, 200
@@ -186,3 +189,14 @@ def test_latent_vectors_are_fitted_and_projected_on_one_copy_of_the_weights(spar
         cells = rows_of(learning.latent_description_vectors(spark, tables, components=2))
     assert [cell[:2] for cell in cells] == [(appid, component) for appid in range(GAMES) for component in (1, 2)]
     assert 0 < written["rows"] < 2.5 * GAMES * WORDS
+
+
+@pytest.mark.parametrize(("metric", "threshold"), [("dot", 4), ("cosine", 0.923), ("euclidean", 1.43)])
+def test_trailing_features_do_not_travel_with_each_signature(spark, vectors, metric, threshold):
+    whole = long_vectors()
+    siblings = [(a, b) for a, b in combinations(whole, 2) if next(iter(whole[a])) in whole[b]]
+    scored = [(a, b, rounded(vector_score(metric, whole[a], whole[b])), 2 * (12 + WORDS)) for a, b in siblings]
+    with limits(spark, comparisons_per_signature=0, routed_percent=10**9, pack_rows=64), shuffled(spark) as written:
+        found = rows_of(similar_pairs(vectors, METRICS[metric], threshold))
+    assert_close(found, [pair for pair in scored if METRICS[metric].sign * (pair[2] - threshold) >= 0])
+    assert found and 0 < written["bytes"] < 5 * VECTOR_BYTES
