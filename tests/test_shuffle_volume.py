@@ -9,7 +9,7 @@ from gamekin.jobs import learning
 from gamekin.metrics import DOT, METRICS
 from gamekin.operators.links import Links
 from gamekin.operators.neighbors import nearest
-from gamekin.operators.pairs import similar_pairs
+from gamekin.operators.pairs import approximately_similar_pairs, similar_pairs
 from gamekin.operators.pivots import PivotTree
 from gamekin.operators.search import first_copies, ranked_neighbors
 from gamekin.plans import impact, recommend
@@ -200,3 +200,14 @@ def test_trailing_features_do_not_travel_with_each_signature(spark, vectors, met
         found = rows_of(similar_pairs(vectors, METRICS[metric], threshold))
     assert_close(found, [pair for pair in scored if METRICS[metric].sign * (pair[2] - threshold) >= 0])
     assert found and 0 < written["bytes"] < 5 * VECTOR_BYTES
+
+
+def test_long_sets_do_not_travel_with_each_band(spark):
+    rng, half = random.Random(8), GAMES // 2
+    words = [rng.sample(range(20_000), WORDS) for _ in range(half)]
+    sets = enumerate(words + [chosen[: 180 if number % 4 else 119] for number, chosen in enumerate(words)])
+    table = packed(spark, {id_: {f"m{word}": 1 for word in chosen} for id_, chosen in sets})
+    with limits(spark, routed_percent=10**9, pack_rows=64), shuffled(spark) as written:
+        found = rows_of(approximately_similar_pairs(table, 0.6))
+    assert found == [(id_, id_ + half, 0.9, WORDS + 180) for id_ in range(half) if id_ % 4]
+    assert 0 < written["bytes"] < 5 * VECTOR_BYTES
