@@ -112,9 +112,9 @@ class SimilarityIndex:
             return
 
         marks = touched.derive(touched.frame.selectExpr("id AS neighbor_id", "true AS stale"))
-        steady_lists = old.drop("fingerprint").join(touched.frame, "id", "left_anti")
+        steady_lists = measured_join(old.drop("fingerprint"), touched, "id", "left_anti")
         intact = balanced_join(steady_lists, marks, "neighbor_id", "left").where("stale IS NULL").drop("stale")
-        steady, fresh = (vectors.join(touched.frame, "id", how) for how in ("left_anti", "left_semi"))
+        steady, fresh = (measured_join(vectors, touched, "id", how) for how in ("left_anti", "left_semi"))
         challengers = nearest(steady, fresh, metric, k, itself="keep")
         merged = closest(intact.unionByName(challengers).drop("rank"), k, metric.sign)
 
@@ -125,7 +125,8 @@ class SimilarityIndex:
         checked = merged.join(last_places, "id", "left").withColumn("certain", certain)
         repaired = checkpoint(checked.where(f"last_place IS NULL OR certain = {k}").drop("last_place", "certain"))
 
-        unsettled = vectors.join(repaired.where("rank = 1"), "id", "left_anti")
+        lacking = vectors.select("id").join(repaired.where("rank = 1"), "id", "left_anti")
+        unsettled = measured_join(vectors, lacking, "id", "left_semi")
         self._write(corpus, setting, repaired.unionByName(nearest(unsettled, vectors, metric, k)), k)
 
     def _write(self, corpus: Corpus, setting: Setting, neighbors: DataFrame, k: int) -> None:

@@ -14,7 +14,7 @@ from gamekin.operators.pivots import PivotTree
 from gamekin.operators.search import first_copies, ranked_neighbors
 from gamekin.plans import impact, recommend
 from gamekin.plans.features import BLOCKS, TEXT, Corpus, tfidf
-from gamekin.plans.index import with_old_ranks
+from gamekin.plans.index import Setting, SimilarityIndex, with_old_ranks
 from gamekin.plans.similarity import only
 from gamekin.sources.workspace import small_table, stage, write_through
 from tests.brute_force import rounded, vector_score
@@ -211,3 +211,17 @@ def test_long_sets_do_not_travel_with_each_band(spark):
         found = rows_of(approximately_similar_pairs(table, 0.6))
     assert found == [(id_, id_ + half, 0.9, WORDS + 180) for id_ in range(half) if id_ % 4]
     assert 0 < written["bytes"] < 5 * VECTOR_BYTES
+
+
+def test_an_index_update_picks_the_changed_games_without_shuffling_all_vectors(spark, corpus, tmp_path):
+    index, setting = SimilarityIndex(spark, str(tmp_path)), Setting(DOT, with_description=False)
+    wordy = corpus.dataset.withColumn("recommendation_info", corpus.dataset["about_the_game"])
+    index.build(Corpus(wordy.where("appid > 0")), [setting], 2)
+    grown = Corpus(wordy)
+    everyone = grown.vectors(BLOCKS[:1])
+    with shuffled(spark) as one_copy:
+        everyone.repartition("id").toArrow()
+    with settings(spark, NO_GUESSED_BROADCASTS), shuffled(spark) as written:
+        index.update(grown, setting)
+    assert rows_of(index.lists(setting, 2)) == rows_of(nearest(everyone, everyone, DOT, 2))
+    assert 0 < written["bytes"] < 4 * one_copy["bytes"]
