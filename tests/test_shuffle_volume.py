@@ -58,6 +58,13 @@ def test_vectors_reach_their_blocks_in_one_shuffle(spark, vectors):
     assert 0 < written["bytes"] < 1.7 * VECTOR_BYTES
 
 
+def test_a_few_queries_are_searched_where_the_items_are(spark, vectors):
+    with limits(spark, block_rows=GAMES // 4), shuffled(spark) as written:
+        found = rows_of(nearest(vectors.where("id BETWEEN 4 AND 11"), vectors, DOT, 1), "id", "neighbor_id")
+    assert [(id_, other // 4) for id_, other in found] == [(id_, id_ // 4) for id_ in range(4, 12)]
+    assert 0 < written["bytes"] < 0.2 * VECTOR_BYTES
+
+
 def test_lists_too_large_to_broadcast_are_shuffled_only_to_rank_them(spark, vectors):
     def search(distinct, candidates, depth):
         finds = distinct.frame.selectExpr("id", f"explode(sequence(1, {depth})) AS place")
