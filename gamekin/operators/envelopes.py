@@ -7,6 +7,7 @@ envelope, or lacks, cannot be part of a common subsequence. That bounds its scor
 
 import math
 from string import ascii_lowercase
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +22,19 @@ from gamekin.sources.workspace import Staged, checkpoint, stage
 COUNTED = dict.fromkeys(ascii_lowercase, 2) | dict.fromkeys("aeinort", 3) | {" ": 4}
 SORTING_BITS = 32
 CLASSES_PER_DOUBLING = 8
+# The blocks and envelopes of each table that has been searched, by block size, for as long as that table is in use.
+_SORTED: WeakKeyDictionary[DataFrame, dict[int, tuple[Staged, Staged]]] = WeakKeyDictionary()
 
 
 def compare_in_envelopes(left: Staged, right: Staged, min_score: int, kernel: Kernel) -> DataFrame:
-    """Compare each left text, in the column ``id``, once with each block of right texts that may hold a match."""
-    blocks = right.derive(checkpoint(_in_blocks(right)))
-    envelopes = blocks.frame.groupBy("group", "class").agg(
-        F.bit_or("letters").alias("some_have"),
-        F.bit_and("letters").alias("all_have"),
-        F.min("foreign").alias("least_foreign"),
-        F.max("foreign").alias("most_foreign"),
-        F.min("length").alias("shortest"),
-        F.max("length").alias("longest"),
-    )
+    """Compare each left text, in the column ``id``, once with each block of right texts that may hold a match.
+
+    The right texts are sorted once, however many searches or batches of a stream are compared with them.
+    """
+    known, size = _SORTED.setdefault(right.frame, {}), block_rows(right)
+    if size not in known:
+        known[size] = _enveloped(right)
+    blocks, envelopes = known[size]
     score, length = F.lit(min_score), F.col("length")
     ends = (length_class(bound(length, score), CLASSES_PER_DOUBLING) for bound in (shortest_match, longest_match))
     asking = _described(left.frame.select("id")).withColumn("class", F.explode(F.sequence(*ends)))
@@ -47,6 +48,20 @@ def compare_in_envelopes(left: Staged, right: Staged, min_score: int, kernel: Ke
     return compare_in_groups(left, visits, blocks.derive(blocks.frame.select("group", *right.frame.columns)), kernel)
 
 
+def _enveloped(texts: Staged) -> tuple[Staged, Staged]:
+    """The texts ``_in_blocks``, and the envelope of each block."""
+    blocks = texts.derive(checkpoint(_in_blocks(texts)))
+    envelopes = blocks.frame.groupBy("group", "class").agg(
+        F.bit_or("letters").alias("some_have"),
+        F.bit_and("letters").alias("all_have"),
+        F.min("foreign").alias("least_foreign"),
+        F.max("foreign").alias("most_foreign"),
+        F.min("length").alias("shortest"),
+        F.max("length").alias("longest"),
+    )
+    return blocks, stage(envelopes)
+
+
 def _described(texts: DataFrame) -> DataFrame:
     """Add the ``length``, the mask of ``letters``, and how many letters are ``foreign`` to ASCII."""
     fields, shift = [], 0

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from gamekin import effort
 from gamekin.kernels.subsequence import matches_in_tile
-from gamekin.operators import fuzzy
+from gamekin.operators import envelopes, fuzzy
 from gamekin.operators.search import CALIBRATION_QUERIES, weighted_sample
 from gamekin.sources.workspace import small_table, stage
 from tests.brute_force import fuzzy_score
@@ -137,6 +137,18 @@ def test_envelopes_rule_out_more_pairs_than_lengths_do_and_lose_none(spark):
     assert work["met"] < 0.9 * pairs_of_similar_length(typed, names, 60)
 
 
+def test_candidates_are_sorted_once_for_any_number_of_batches(spark, monkeypatch):
+    names, sortings, sort = store_titles(300), [], envelopes._in_blocks
+    monkeypatch.setattr(envelopes, "_in_blocks", lambda texts: sortings.append(texts) or sort(texts))
+    candidates = fuzzy.match_candidates(small_table(spark, zip(names), "name string"), "name")
+    typed = sorted(set(roughly_typed(names, 20)))
+    for batch in (typed[::2], typed[1::2]):
+        with limits(spark, comparisons_per_signature=0):
+            found = fuzzy._matches(stage(small_table(spark, zip(batch), "id string")), candidates, 60)
+            assert rows_of(found, "text", "id", "score") == scores_in_tile(batch, names, 60)
+    assert len(sortings) == 1
+
+
 def test_titles_with_a_fair_match_meet_only_part_of_the_names_of_similar_length(spark):
     names = store_titles(4000)
     best = [row for row in scores_in_tile(roughly_typed(names, 100), names, 74, best_only=True) if row[2] <= 87]
