@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 
 from gamekin.effort import Count
 from gamekin.kernels.arrays import flattened, gathered, ranges, to_millionths, true_cells
+from gamekin.kernels.counts import COUNT, are_small_counts, count_products
 from gamekin.kernels.sparse import DENSE_SHARE, Entries, ListedProducts, all_products, numbered
-from gamekin.metrics import COSINE, Metric
+from gamekin.metrics import COSINE, DOT, EUCLIDEAN, Metric
 
 FINDS = "id long, metric long, neighbor_id long, closeness double"
 NO_FINDS = pa.table({name: np.empty(0, int) for name in ("id", "metric", "neighbor_id")} | {"closeness": np.empty(0)})
@@ -101,6 +102,10 @@ class Ranking(NamedTuple):
         triangle, both_ask = left is right, pc.any(right["asks"]).as_py()
         weights = None if by_presence else "weights"
         ours, theirs, features = numbered(Entries.of(left, "features", weights), Entries.of(right, "features", weights))
+        labelled, metrics = "labels" in left.column_names, {own.metric for own, _ in lists}
+        if not labelled and metrics <= {DOT, EUCLIDEAN} and are_small_counts(ours) and are_small_counts(theirs):
+            self._fill_by_counts(ours, theirs, features, lists, triangle, both_ask)
+            return
         our_norms, their_norms = ours.squared_norms(), theirs.squared_norms()
         typical = np.median(our_norms), np.median(their_norms)
         tiers = _tiers(ours, theirs, features, SKIPPED_SHARE * min(own.product_needed(*typical) for own, _ in lists))
@@ -109,7 +114,6 @@ class Ranking(NamedTuple):
         moderate = ((side == 0) | (side > 1e-15) & (side < 1e15) for side in (our_norms, their_norms))
         rough = np.float32 if all(map(np.all, moderate)) else np.float64
         our_tiers, their_tiers = (_tier_norms(side, tiers).astype(rough) for side in (ours, theirs))
-        labelled = "labels" in left.column_names
         barred = labelled and all_products(*(Entries.of(s, "labels", None) for s in (left, right)), triangle=triangle)
 
         for strip, walked in all_products(ours.having(tiers < 0), theirs.having(tiers < 0), triangle=triangle):
@@ -130,12 +134,40 @@ class Ranking(NamedTuple):
             within, columns = true_cells(hopeful & allowed if labelled else hopeful)
             rows = within + strip.start
             products = walked[within, columns] + rest(rows, columns)
-            self.count(scored=len(rows))
-            mirrored = rows != columns if triangle else slice(None)
+            self._offer(lists, rows, columns, products, our_norms[rows], their_norms[columns])
+
+    def _fill_by_counts(
+        self, ours: Entries, theirs: Entries, features: int, lists: list, triangle: bool, both_ask: bool
+    ) -> None:
+        """Products and squared distances of counts are whole numbers, which cost less to compute than to bound."""
+        our_norms, their_norms = ours.squared_norms(), theirs.squared_norms()
+        our_squares, their_squares = our_norms.astype(COUNT), their_norms.astype(COUNT)
+        for strip, products in count_products(ours, theirs, features, triangle):
+            across, hopeful = slice(products.shape[1]), np.zeros(products.shape, bool)
             for own, other in lists:
-                closeness = closeness_of(own.metric, products.copy(), our_norms[rows], their_norms[columns])
-                own.offer(rows, columns, closeness)
-                other.offer(columns[mirrored], rows[mirrored], closeness[mirrored])
+                own.foresee(strip, products, (our_norms[strip, None], their_norms[across]), np.float32, None)
+                nearness = products
+                if own.metric.is_distance:
+                    nearness = products - their_squares[across]
+                    nearness += products
+                    nearness -= our_squares[strip, None]
+                hopeful |= nearness >= own.whole_floors(strip, nearness.dtype)[:, None]
+                if both_ask:
+                    hopeful |= nearness >= other.whole_floors(across, nearness.dtype)
+            if triangle:
+                hopeful[:, strip] &= np.tri(len(hopeful), dtype=bool)
+            within, columns = true_cells(hopeful)
+            rows = within + strip.start
+            self._offer(lists, rows, columns, products[within, columns], our_norms[rows], their_norms[columns])
+
+    def _offer(self, lists: list, rows: np.ndarray, columns: np.ndarray, products: np.ndarray, *norms) -> None:
+        """Score pairs for the lists of both of their rows."""
+        self.count(scored=len(rows))
+        for own, other in lists:
+            closeness = closeness_of(own.metric, products.astype(float), *norms)
+            mirrored = rows != columns if own is other else slice(None)
+            own.offer(rows, columns, closeness)
+            other.offer(columns[mirrored], rows[mirrored], closeness[mirrored])
 
 
 def only_asking(block: pa.Table, chosen: np.ndarray) -> pa.Table:
@@ -202,6 +234,12 @@ class _Lists:
         floors = self.floors[rows] - 1
         return floors * (1 - MARGIN * np.sign(floors)) * (self.metric.sign / 1e6)
 
+    def whole_floors(self, rows: slice, kind: np.dtype) -> np.ndarray:
+        """The least whole product, or negated squared distance, that reaches the ``lenient_floors``."""
+        floors, span = self.lenient_floors(rows), np.iinfo(kind)
+        least = np.ceil(-floors * np.abs(floors) if self.metric.is_distance else floors)
+        return least.clip(span.min, span.max).astype(kind)
+
     def foresee(self, strip: slice, walked: np.ndarray, norms: tuple, rough: type, allowed: np.ndarray | None) -> None:
         """Give first floors to rows without a full list. The skipped lists can only add to the walked products."""
         lanes, rows = 8 * self.k, np.flatnonzero(self.floor_ids[strip] == _ANY_ID)
