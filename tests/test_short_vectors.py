@@ -49,3 +49,11 @@ def test_counts_are_ranked_without_floating_point_products(monkeypatch, weights)
 def test_counts_too_large_for_two_bytes_stay_exact():
     vectors, ranking = short_vectors(0, [1, 2, 300]), Ranking([DOT, EUCLIDEAN], K, None, lambda **_: None)
     assert_exact(ranking, [ranking.within(as_block(vectors, lambda _: True))], list(vectors), vectors)
+
+
+def test_dot_products_alone_are_ranked_for_a_block_that_asks_one_that_does_not(monkeypatch):
+    monkeypatch.delattr(impacts, "all_products")
+    ours, theirs = short_vectors(1000, [1, 1, 2]), short_vectors(0, [1, 1, 2])
+    left, right = as_block(ours, lambda _: True), as_block(theirs, lambda _: False)
+    ranking = Ranking([DOT], K, None, lambda **_: None)
+    assert_exact(ranking, [ranking.within(left), ranking.between(left, right)], list(ours), ours | theirs)
