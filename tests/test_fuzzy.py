@@ -11,12 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gamekin import effort
+from gamekin.kernels import subsequence
 from gamekin.kernels.subsequence import matches_in_tile
 from gamekin.operators import envelopes, fuzzy
 from gamekin.operators.search import CALIBRATION_QUERIES, weighted_sample
 from gamekin.sources.workspace import small_table, stage
 from tests.brute_force import fuzzy_score
-from tests.support import limits, rows_of
+from tests.support import limits, rows_of, shuffled
 
 
 def misspelt_titles(seed: int, count: int) -> dict[int, str | None]:
@@ -204,3 +205,33 @@ def test_a_tile_of_anagrams_is_aligned_in_little_memory():
         tracemalloc.stop()
     assert found.to_pylist() == [{"text": text, "id": text, "score": 100} for text in texts[:500]]
     assert peak < 120 << 20
+
+
+@pytest.mark.parametrize("min_score", [30, 60, 65])
+def test_weak_matches_of_short_texts_are_exact_without_aligning_pair_by_pair(monkeypatch, min_score):
+    monkeypatch.delattr(subsequence, "_lcs")
+    rng = random.Random(min_score)
+    lengths = [*range(1, 13)] * 26 + [31, 32, 33, 62, 63]
+    ours, theirs = (sorted({"".join(rng.choices("abcdé 🎲xyz", k=n)) for n in lengths + more}) for more in ([], [140]))
+    matches = [(a, b, score) for a in ours for b in theirs if (score := fuzzy_score(a, b)) >= min_score]
+    tops = {a: score for a, _, score in sorted(matches, key=lambda match: match[2])}
+    assert scores_in_tile(ours, theirs, min_score) == matches
+    assert scores_in_tile(ours, theirs, min_score, best_only=True) == [row for row in matches if row[2] == tops[row[0]]]
+
+
+def test_a_large_tile_of_short_and_long_texts_equals_its_small_parts():
+    names = store_titles(2500)
+    names += [" ".join(names[start : start + 4]) for start in range(0, 2400, 60)]
+    typed = roughly_typed(names, 700)
+    parts = (scores_in_tile(typed[start : start + 100], names, 60) for start in range(0, len(typed), 100))
+    assert scores_in_tile(typed, names, 60) == [row for part in parts for row in part]
+
+
+def test_a_title_is_not_shuffled_to_every_block_for_a_weak_match(spark):
+    names = store_titles(4000)
+    typed = roughly_typed(names, 2000)
+    tables = small_table(spark, zip(typed), "title string"), "title", small_table(spark, zip(names), "name string")
+    with limits(spark, comparisons_per_signature=600, block_rows=400), shuffled(spark) as written:
+        found = rows_of(fuzzy.fuzzy_join(*tables, "name"))
+    assert found == scores_in_tile(typed, names, 60)
+    assert written["rows"] < len(found) + 3 * (len(typed) + len(names))
