@@ -235,3 +235,15 @@ def test_a_title_is_not_shuffled_to_every_block_for_a_weak_match(spark):
         found = rows_of(fuzzy.fuzzy_join(*tables, "name"))
     assert found == scores_in_tile(typed, names, 60)
     assert written["rows"] < len(found) + 3 * (len(typed) + len(names))
+
+
+def test_titles_without_a_close_match_are_not_shuffled_to_every_block_of_candidates(spark):
+    names = store_titles(4000)
+    typed = roughly_typed(names, 2000)
+    candidates = fuzzy.match_candidates(small_table(spark, zip(names), "name string"), "name")
+    with limits(spark, comparisons_per_signature=600, block_rows=400), shuffled(spark) as written:
+        resolved = fuzzy.best_match(small_table(spark, zip(typed), "title string"), "title", candidates)
+        found = dict(rows_of(resolved, "title", "score"))
+    best = {title: score for title, _, score in scores_in_tile(typed, names, 60, best_only=True)}
+    assert found == dict.fromkeys(typed) | best
+    assert written["rows"] < 7 * (len(typed) + len(names))
