@@ -3,6 +3,7 @@
 A tile's posting lists are ordered by their impact: the squared weight that they hold for the work of walking them. The
 weakest, such as those of common words, are skipped, and all that they could add is bounded by a few norms per vector.
 A pair is scored only if the walked lists and that bound together reach the floor of one of its two rows.
+Short vectors whose lists are full need not meet most of a tile at all; ``gamekin.kernels.prefixes`` picks their pairs.
 
 Rows come with ``asks``, which says whether they want a list from this tile, and with ``floors``: the last place of
 each full list found so far. *Closeness* is a score in millionths, negated for distances.
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from gamekin.effort import Count
+from gamekin.kernels import prefixes
 from gamekin.kernels.arrays import flattened, gathered, ranges, to_millionths, true_cells
 from gamekin.kernels.counts import COUNT, are_small_counts, count_products
 from gamekin.kernels.sparse import DENSE_SHARE, Entries, ListedProducts, all_products, numbered
@@ -31,6 +33,8 @@ PRESUMED_OVERLAP = 0.15
 TIERS = 15
 # Bounds are taken in single precision, and widened by far more than its relative error.
 MARGIN = 1e-5
+# The metrics that ``prefixes`` can bound, and the fewest rows on the larger side of a tile that repay its index.
+INDEXED_METRICS, INDEXED_ROWS = frozenset({DOT, COSINE}), 4096
 _ANY_ID = np.iinfo(np.int64).max
 
 
@@ -44,16 +48,23 @@ class Ranking(NamedTuple):
 
     def within(self, block: pa.Table) -> pa.Table:
         """The ``FINDS`` of a block among its own rows."""
+        if len(block) >= 2 * INDEXED_ROWS and self._can_index(block):
+            halves = block[: len(block) // 2], block[len(block) // 2 :]
+            found, last_places = self.best([self.within(half) for half in halves])
+            return pa.concat_tables([found, self.between(*(with_floors(half, last_places) for half in halves))])
         block = block.sort_by("id")
         return pa.concat_tables(self._finds(block, block))
 
     def between(self, left: pa.Table, right: pa.Table) -> pa.Table:
         """The ``FINDS`` of each of two blocks in the other."""
         left, right = left.sort_by("id"), right.sort_by("id")
+        indexed = []
+        if max(len(left), len(right)) >= INDEXED_ROWS and self._can_index(left) and self._can_index(right):
+            left, right, indexed = self._through_index(left, right)
         unasking = left.filter(pc.invert(left["asks"]))
         parts = (left.filter(left["asks"]), right), (right.filter(right["asks"]), unasking)
         found = (finds for sides in parts if all(map(len, sides)) for finds in self._finds(*sides))
-        return pa.concat_tables([NO_FINDS, *found])
+        return pa.concat_tables([NO_FINDS, *indexed, *found])
 
     def in_reach(self, left: pa.Table, right: pa.Table) -> tuple[pa.Table, pa.Table]:
         """Both blocks, in which a row still ``asks`` only if the other's greatest weights allow a better neighbour."""
@@ -88,6 +99,39 @@ class Ranking(NamedTuple):
         places = numbers - np.maximum.accumulate(numbers * opens)
         return found.filter(places < self.k), found.filter(places == self.k - 1)
 
+    def _can_index(self, block: pa.Table) -> bool:
+        is_plain = len(block) and "labels" not in block.column_names and INDEXED_METRICS.issuperset(self.metrics)
+        return bool(is_plain) and prefixes.suits(Entries.of(block, "features", "weights"))
+
+    def _through_index(self, left: pa.Table, right: pa.Table) -> tuple[pa.Table, pa.Table, list[pa.Table]]:
+        """Answer the rows whose lists end above zero. Returns both blocks, in which only the others ask, and finds."""
+        blocks, numbers = (left, right), range(len(self.metrics))
+        ids = [block["id"].to_numpy() for block in blocks]
+        lists = [[_Lists(self, number, blocks[side], ids[1 - side]) for number in numbers] for side in (0, 1)]
+        served = [np.all([own.ends_above_zero() for own in side], axis=0) for side in lists]
+        if not any(map(np.any, served)):
+            return left, right, []
+        self.count(met=len(left) * len(right) - (~served[0]).sum() * (~served[1]).sum())
+        *sides, features = numbered(*(Entries.of(block, "features", "weights") for block in blocks))
+        norms = [side.squared_norms() for side in sides]
+        units = [np.where(of > 0, of, 1) ** -0.5 for of in norms]
+        directions = [s._replace(weights=s.weights * unit[s.rows]) for s, unit in zip(sides, units, strict=True)]
+        for number, metric in enumerate(self.metrics):
+            postings = prefixes.indexed(*(directions if metric == COSINE else sides), features)
+            for ours, theirs in ((0, 1), (1, 0)):
+                own, exact = lists[ours][number], None
+                needed = np.where(served[ours], own.needed_scores(), np.inf)
+                for rows, columns, bounds in prefixes.reaching(postings[ours], postings[theirs], needed):
+                    hopeful = own.admits(rows, to_millionths(bounds), own.partner_ids[columns])
+                    cells = np.sort((rows * sides[theirs].height + columns)[hopeful])
+                    rows, columns = np.divmod(cells[np.diff(cells, prepend=-1) > 0], sides[theirs].height)
+                    self.count(scored=len(rows))
+                    exact = exact or ListedProducts(sides[ours], sides[theirs])
+                    pair_norms = norms[ours][rows], norms[theirs][columns]
+                    own.offer(rows, columns, closeness_of(metric, exact(rows, columns), *pair_norms))
+        finds = [own.finds() for side in lists for own in side]
+        return only_asking(left, ~served[0]), only_asking(right, ~served[1]), finds
+
     def _finds(self, left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
         """Metrics that use the same weights share their products, and so do the two directions of a pair."""
         self.count(met=len(left) * (len(left) + 1) // 2 if left is right else len(left) * len(right))
@@ -234,6 +278,14 @@ class _Lists:
         floors = self.floors[rows] - 1
         return floors * (1 - MARGIN * np.sign(floors)) * (self.metric.sign / 1e6)
 
+    def ends_above_zero(self) -> np.ndarray:
+        """The asking rows with a full list that no partner without a common feature can enter."""
+        return (self.floor_ids != _ANY_ID) & (self.floors > 0) & np.isfinite(self.floors)
+
+    def needed_scores(self) -> np.ndarray:
+        """Scores just below the least that round to each row's floor."""
+        return (self.floors - 0.501) / 1e6
+
     def whole_floors(self, rows: slice, kind: np.dtype) -> np.ndarray:
         """The least whole product, or negated squared distance, that reaches the ``lenient_floors``."""
         floors, span = self.lenient_floors(rows), np.iinfo(kind)
@@ -268,12 +320,13 @@ class _Lists:
         return pa.table(fields, ["id", "metric", "neighbor_id", "closeness"])
 
     def _settle(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keep each row's best ``k``, and make the last of a full list its floor."""
+        """Keep each row's best ``k`` different partners, and make the last of a full list its floor."""
         rows, columns, closeness = gathered(self.found)
         values, standings = np.unique(-closeness, return_inverse=True)
-        order = np.argsort((rows * len(values) + standings) * len(self.partner_ids) + columns)
-        counts = np.bincount(rows)
-        places = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+        order = np.argsort(keys := (rows * len(values) + standings) * len(self.partner_ids) + columns)
+        order = order[np.diff(keys[order], prepend=-1) > 0]
+        counts = np.bincount(rows[order])
+        places = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
         last, kept = order[places == self.k - 1], order[places < self.k]
         last = last[closeness[last] >= self.floors[rows[last]]]
         self.floors[rows[last]], self.floor_ids[rows[last]] = closeness[last], self.partner_ids[columns[last]]

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamekin import effort
-from gamekin.kernels.impacts import FINDS, Ranking
+from gamekin.kernels.counts import MAX_MEAN_FEATURES
+from gamekin.kernels.impacts import FINDS, INDEXED_METRICS, INDEXED_ROWS, Ranking
 from gamekin.limits import Limits
 from gamekin.metrics import Metric
 from gamekin.operators.joins import balanced_join
@@ -26,6 +27,8 @@ from gamekin.sources.workspace import Staged, checkpoint
 
 # Rows are sorted by this many of their commonest features.
 SORTING_FEATURES = 6
+# Blocks that are searched through an index hold up to this many times the rows, and no more bytes.
+MAX_WIDENING = 8
 _FEATURE_BYTES = 16
 
 
@@ -45,7 +48,7 @@ def search(
         found = compare(*sides, Kernel(ranking.between, FINDS, counted_as=None))
         found = checkpoint(found) if len(metrics) > 1 else found
     else:
-        found = search_in_waves(queries, items, *_places(queries, items), ranking)
+        found = search_in_waves(queries, items, *_places(queries, items, _widening(items, metrics)), ranking)
     return [_under(found, number, metric) for number, metric in enumerate(metrics)]
 
 
@@ -61,10 +64,20 @@ def _under(found: DataFrame, number: int, metric: Metric) -> DataFrame:
     return found.where(F.col("metric") == number).select("id", "neighbor_id", (score / 1e6).alias("score"))
 
 
-def _places(queries: Staged | None, items: Staged) -> tuple[DataFrame, int]:
+def _widening(items: Staged, metrics: Sequence[Metric]) -> int:
+    """An indexed tile costs more for its rows than for its pairs, so its blocks grow as long as each core has one."""
+    is_short = items.bytes <= items.rows * MAX_MEAN_FEATURES * _FEATURE_BYTES
+    if not is_short or "labels" in items.frame.columns or not INDEXED_METRICS.issuperset(metrics):
+        return 1
+    cores = items.frame.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(items.rows // (cores * max(block_rows(items), INDEXED_ROWS)), MAX_WIDENING))
+
+
+def _places(queries: Staged | None, items: Staged, widening: int = 1) -> tuple[DataFrame, int]:
     """``(id, is_item, room, block)`` and the number of blocks, which are bounded in the rows and bytes of items."""
     limits = Limits.of(items.frame.sparkSession)
-    room = F.greatest(F.size("features") * _FEATURE_BYTES, F.lit(max(limits.block_bytes // limits.block_rows, 1)))
+    least_room = max(limits.block_bytes // (limits.block_rows * widening), 1)
+    room = F.greatest(F.size("features") * _FEATURE_BYTES, F.lit(least_room))
 
     def entries(side: Staged, is_item: bool) -> DataFrame:
         feature = F.explode_outer(F.slice("features", 1, F.col("lead"))).alias("feature")
