@@ -9,7 +9,7 @@ import pytest
 
 from gamekin.kernels import impacts, prefixes
 from gamekin.kernels.impacts import Ranking, with_floors
-from gamekin.metrics import COSINE, DOT
+from gamekin.metrics import COSINE, DOT, POSITIVE
 from gamekin.operators import blocks
 from gamekin.operators.neighbors import nearest
 from tests.brute_force import Vector
@@ -67,3 +67,18 @@ def test_wider_blocks_of_short_vectors_give_the_same_lists(spark, monkeypatch):
     with limits(spark, block_rows=10):
         assert rows_of(nearest(table, table, DOT, K)) == expected
     assert max(counts) <= len(vectors) // 40 + 1
+
+
+def test_full_lists_of_votes_are_improved_without_the_products_of_all_pairs(monkeypatch):
+    vectors, work = profiles(9000, list(range(1, 900))), Counter()
+    ranking = Ranking([COSINE], K, POSITIVE, lambda **amounts: work.update(amounts))
+    (left, own), (right, other) = (floored(ranking, dict([*vectors.items()][half::2])) for half in range(2))
+    monkeypatch.delattr(impacts, "all_products")
+    work.clear()
+    found = ranking.best([own, other, ranking.between(left, right)])[0]
+    assert work["scored"] < 0.002 * len(left) * len(right)
+
+    matrix = np.array([[vector.get(feature, 0) for feature in range(120)] for vector in vectors.values()], float)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    expected = np.argsort(-np.floor(matrix[::10] @ matrix.T * 1e6 + 0.5), kind="stable")[:, :K]
+    assert found["neighbor_id"].to_numpy().reshape(-1, K)[::10].tolist() == expected.tolist()
